@@ -45,11 +45,12 @@ def _cube_axis(name: str) -> Column:
     sizes = F.col("document.size")
     place = F.array_position("document.id", name).cast("int")
     entries = F.map_entries(F.try_element_at("document.dimension", F.lit(name))["category"]["index"])
-    codes = F.transform(entries, lambda entry: F.struct(entry["value"].alias("position"), entry["key"].alias("code")))
+    ordered = F.sort_array(F.arrays_zip(entries["value"].alias("position"), entries["key"].alias("code")))
     return F.struct(
         _product(F.slice(sizes, place + 1, F.array_size(sizes))).alias("stride"),
         F.get(sizes, place - 1).alias("length"),
-        F.sort_array(codes).alias("codes"),
+        ordered["position"].alias("positions"),
+        ordered["code"].alias("codes"),
     )
 
 
@@ -63,9 +64,9 @@ def _cube_cells() -> Column:
 def _cube_code(axis: Column, cell: Column) -> Column:
     """A cell's code on one axis. The codes are searched only if their positions have gaps."""
     position = F.try_mod(F.floor(F.try_divide(cell, axis["stride"])), axis["length"])
-    expected = F.get(axis["codes"], position.try_cast("int"))
-    searched = F.get(axis["codes"], F.array_position(axis["codes"]["position"], position).cast("int") - 1)
-    return F.when(expected["position"] == position, expected["code"]).otherwise(searched["code"])
+    gapless = F.get(axis["positions"], position.try_cast("int")) == position
+    index = F.when(gapless, position).otherwise(F.array_position(axis["positions"], position) - 1)
+    return F.get(axis["codes"], index.cast("int"))
 
 
 def normalise_harmonised_indexes(pages: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def normalise_harmonised_indexes(pages: DataFrame) -> DataFrame:
 
 def _series_axis(dimensions: Column, name: str) -> Column:
     """An SDMX series dimension: its place in the series keys and its codes."""
-    place = F.array_position(dimensions["id"], name.upper()).cast("int") - 1
+    # Written as dimensions["id"], this trips up the pruning of nested columns in Spark 4.1.
+    names = F.transform(dimensions, lambda dimension: dimension["id"])
+    place = F.array_position(names, name.upper()).cast("int") - 1
     codes = F.transform(F.get(dimensions, place)["values"], lambda code: F.coalesce(code["id"], code["value"]))
     return F.struct(place.alias("place"), codes.alias("codes"))
 
