@@ -12,8 +12,11 @@ from pricestrata.functions import all_present
 from pricestrata.functions.dates import utc_day
 from pricestrata.functions.numbers import is_positive, midpoint
 from pricestrata.functions.text import canonical_barcode
+from pricestrata.ingest.crowd import DATASET
 from pricestrata.operators.joins import join_groups
 from pricestrata.operators.medians import exact_medians
+from pricestrata.operators.sequences import Sequences
+from pricestrata.operators.turnover import compare_snapshots
 from pricestrata.reporting import log
 from pricestrata.session import materialize
 from pricestrata.sources.tables import read_table
@@ -48,6 +51,20 @@ def coverage(dumps: DataFrame) -> DataFrame:
     )
 
 
+def compare_dumps(dumps: DataFrame) -> DataFrame:
+    """The reports that each full dump added, deleted, kept and, among the kept, corrected in any column."""
+    content = F.sha2(F.to_json(F.struct(*dumps.drop("fetched_at").columns)), 256)
+    versions = dumps.select(F.lit(DATASET).alias("dataset"), "id", "fetched_at", content.alias("content")).distinct()
+    histories = Sequences.plan(dumps, ["id"], "fetched_at")
+    rows = histories.with_previous(versions, "before", F.struct("fetched_at", "content"))
+    corrected = F.count_if(F.col("content") != F.col("before.content"))
+    return (
+        compare_snapshots(rows, ["dataset"], F.col("before.fetched_at"), corrected)
+        .withColumnsRenamed({"dropped": "deleted", "measure": "corrected"})
+        .drop("dataset", "measure_so_far")
+    )
+
+
 def blend_prices(shelf: DataFrame, reports: DataFrame) -> DataFrame:
     """A monthly dollar price per barcode: the mean of the shelf median and the crowd median, or the only one."""
 
@@ -140,6 +157,11 @@ def approx_crowd_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(read_table(spark, data_dir, "crowd_prices"))
 
 
+def crowd_dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the crowd data changed between dumps. Deleted reports matter, because compaction keeps them."""
+    return compare_dumps(read_table(spark, data_dir, "crowd_prices"))
+
+
 def cross_source_price_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine what stores list with what shoppers report into one monthly price per barcode."""
     shelf = current.sightings(read_table(spark, data_dir, "shelf_prices"))

@@ -13,7 +13,10 @@ from pricestrata.functions import all_present
 from pricestrata.functions.dates import month_ordinal
 from pricestrata.functions.numbers import is_finite, is_positive
 from pricestrata.operators.dedup import keep_latest
+from pricestrata.operators.joins import lookup
 from pricestrata.operators.sequences import Sequences
+from pricestrata.plans import DEFAULT_NOW
+from pricestrata.session import materialize
 from pricestrata.sources.tables import read_table
 
 
@@ -74,6 +77,30 @@ def fill_gaps(values: DataFrame) -> DataFrame:
     )
 
 
+def overdue(values: DataFrame, today: dt.date, grace_months: int = 2) -> DataFrame:
+    """The series that have fallen silent while others of their dataset go on.
+
+    A series is overdue once it lags its dataset's latest month by more than its longest gap so far plus
+    ``grace_months``, so that quarterly and patchy series are held to their own rhythm. Future dates are ignored.
+    """
+    month = month_ordinal("date")
+    gap = month - F.lag(month).over(Window.partitionBy(*SERIES).orderBy("date"))
+    series = (
+        monthly_values(values)
+        .where(F.col("date") <= today)
+        .withColumn("gap", F.coalesce(gap, F.lit(1)))
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("months"), F.max("date").alias("last_date"), F.max("gap").alias("longest_gap"))
+    )
+    series = materialize(series, "series")
+    fronts = series.groupBy("dataset").agg(F.max("last_date").alias("dataset_last_date"))
+    return (
+        lookup(series, fronts, ["dataset"])
+        .withColumn("months_behind", month_ordinal("dataset_last_date") - month_ordinal("last_date"))
+        .where(F.col("months_behind") > F.col("longest_gap") + grace_months)
+    )
+
+
 def series_as_known_at(
     spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2026, 2, 1, tzinfo=dt.UTC)
 ) -> DataFrame:
@@ -94,3 +121,8 @@ def index_rebase_and_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every series monthly and gapless, saying how stale each carried value is."""
     return fill_gaps(current.series_values(spark, data_dir))
+
+
+def stalled_series(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Find series that their source has stopped updating, which no check of a whole batch would notice."""
+    return overdue(current.series_values(spark, data_dir), now.date())

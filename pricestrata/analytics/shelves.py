@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.analytics.current import PRODUCT, SIGHTING, sightings
@@ -14,7 +14,7 @@ from pricestrata.operators.components import component_roots
 from pricestrata.operators.dedup import keep_latest
 from pricestrata.operators.joins import join_groups
 from pricestrata.operators.sequences import Sequences
-from pricestrata.session import materialize
+from pricestrata.operators.turnover import compare_snapshots
 from pricestrata.sources.tables import read_table
 
 # Units on packs, each with its base unit and how many of those it holds.
@@ -41,57 +41,28 @@ def _with_last_sighting(shelf: DataFrame, priced_only: bool) -> DataFrame:
     return _product_histories(shelf).with_previous(rows, "before", F.struct("fetched_at", "price"))
 
 
-def _compare_snapshots(shelf: DataFrame, priced_only: bool, measure: Column) -> tuple[DataFrame, Sequences]:
-    """A row per store and snapshot with its ``products``, how many were ``kept`` and a ``measure`` of those.
-
-    A product was kept if it was last seen at the store's previous snapshot. No product was seen later than that,
-    so only those with the latest earlier sighting can qualify, and snapshots need not be joined to each other.
-    """
-    snapshots = (
-        _with_last_sighting(shelf, priced_only)
-        .groupBy("store_id", "fetched_at", F.col("before.fetched_at").alias("seen_at"))
-        .agg(F.count("*").alias("products"), measure.alias("measure"))
-        .groupBy("store_id", "fetched_at")
-        .agg(F.sum("products").alias("products"), F.max(F.struct("seen_at", "products", "measure")).alias("latest"))
-    )
-    snapshots = materialize(snapshots, "snapshots")
-    visits = Sequences.plan(snapshots, ["store_id"], "fetched_at")
-    kept = F.when(F.col("latest.seen_at") == F.col("previous_fetched_at"), F.col("latest"))
-    compared = visits.with_previous(snapshots, "previous_fetched_at", "fetched_at").withColumns(
-        {"kept": F.coalesce(kept["products"], F.lit(0)), "measure": F.coalesce(kept["measure"], F.lit(0))}
-    )
-    return compared, visits
-
-
 def compare_assortments(shelf: DataFrame) -> DataFrame:
     """The products added, dropped, kept and repriced at each of a store's snapshots but its first."""
     repriced = is_finite("price") & is_finite("before.price") & (F.col("price") != F.col("before.price"))
-    snapshots, visits = _compare_snapshots(shelf, priced_only=False, measure=F.count_if(repriced))
+    rows = _with_last_sighting(shelf, priced_only=False)
     return (
-        visits.with_previous(snapshots, "products_before", "products")
+        compare_snapshots(rows, ["store_id"], F.col("before.fetched_at"), F.count_if(repriced))
         .where(F.isnotnull("previous_fetched_at"))
-        .select(
-            "store_id",
-            "fetched_at",
-            "previous_fetched_at",
-            (F.col("products") - F.col("kept")).alias("added"),
-            (F.col("products_before") - F.col("kept")).alias("dropped"),
-            "kept",
-            F.col("measure").alias("repriced"),
-        )
+        .withColumnRenamed("measure", "repriced")
+        .drop("measure_so_far")
     )
 
 
 def chained_index(shelf: DataFrame) -> DataFrame:
     """A chained Jevons index per store: each link is the geometric mean price change of the products it kept."""
     mean_log_change = F.avg(F.log("price") - F.log("before.price"))
-    snapshots, visits = _compare_snapshots(shelf, priced_only=True, measure=mean_log_change)
-    return visits.with_earlier_sum(snapshots, "earlier_links", "measure").select(
+    rows = _with_last_sighting(shelf, priced_only=True)
+    return compare_snapshots(rows, ["store_id"], F.col("before.fetched_at"), mean_log_change).select(
         "store_id",
         "fetched_at",
         F.col("kept").alias("matched"),
         F.exp("measure").alias("link"),
-        (100 * F.exp(F.col("earlier_links") + F.col("measure"))).alias("price_index"),
+        (100 * F.exp("measure_so_far")).alias("price_index"),
     )
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricestrata.functions import ColumnOrName, as_column
 from pricestrata.functions.dates import utc_day
@@ -38,32 +40,38 @@ class Feed:
     inspect: Callable[[DataFrame], None] | None = None
     summarise: Callable[[DataFrame], None] | None = None
 
-    def ingest(self, tables: Tables, raw: RawFolders, only: Collection[str] | None = None) -> DataFrame:
-        """Store each landed run as one raw batch, and return the stored rows with their bookkeeping.
+    def ingest(
+        self, tables: Tables, raw: RawFolders, only: Collection[str] | None = None, since: dt.datetime | None = None
+    ) -> StructType:
+        """Store each landed run as one raw batch, and return the schema of the stored rows.
 
-        A run that is landed again replaces its own batch, and one without usable rows writes nothing. ``only``
-        limits the work to some of the feed's datasets.
+        A run that is ingested again replaces its own batch, and one without usable rows writes nothing. ``only``
+        limits the work to some of the feed's datasets, and ``since`` to the runs fetched from then on.
         """
-        inputs = [tables(name) for name in self.tables]
+        datasets = [name for name in self.datasets if only is None or name in only]
+        inputs = [_fetched_since(tables(name), since) for name in self.tables]
         if self.inspect:
             self.inspect(inputs[0])
         rows = self.normalise(*inputs)
         if len(self.datasets) == 1:
             rows = rows.withColumn("dataset", F.lit(self.datasets[0]))
-        wanted = F.col("dataset").isin([name for name in self.datasets if only is None or name in only])
-        raw.write_runs(rows.where(wanted), self.name)
-        stored = raw.read_like(rows).where(wanted & F.col("run").endswith(f"_{self.name}"))
+        raw.write_runs(rows.where(F.col("dataset").isin(datasets)), self.name)
         if self.summarise:
-            self.summarise(stored)
-        return stored
+            self.summarise(_fetched_since(raw.read_runs(rows.schema, datasets, self.name), since))
+        return rows.schema
 
     def run(self, spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
         """Ingest from the tables of a data folder into a lake, by default a new one; return the stored rows."""
         raw = RawFolders(spark, f"{lake_root or work_folder(spark, 'lake')}/raw")
-        stored = self.ingest(partial(read_table, spark, data_dir), raw).drop("arrival", *FOLDER_COLUMNS)
+        schema = self.ingest(partial(read_table, spark, data_dir), raw)
+        stored = raw.read_runs(schema, self.datasets, self.name).drop("arrival", *FOLDER_COLUMNS)
         return stored if len(self.datasets) > 1 else stored.drop("dataset")
 
 
+def _fetched_since(table: DataFrame, since: dt.datetime | None) -> DataFrame:
+    return table.where(F.col("fetched_at") >= since) if since and "fetched_at" in table.columns else table
+
+
 def of_feeds(landed: DataFrame, *feeds: str) -> DataFrame:
     """The landed pages or lines of the given feeds."""
     return landed.where(F.col("feed").isin(*feeds))

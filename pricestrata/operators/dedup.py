@@ -22,11 +22,9 @@ def rank_top(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName],
     """The first ``count`` rows of each key in the given order, numbered in column ``rank``. Null keys are equal.
 
     Spark applies the limit in every map task before the shuffle (a partial ``WindowGroupLimit``), so a key
-    sends at most ``count`` rows per task however many it has. The hash leads the sort: it settles almost every
-    comparison, where a key's first column, such as the dataset's name, often settles none.
+    sends at most ``count`` rows per task however many it has.
     """
-    columns = [quoted(name) for name in key]
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*map(quoted, key)).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 

@@ -3,39 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.functions.numbers import midpoint
 from pricestrata.operators.joins import join_groups
+from pricestrata.operators.skew import HOT_KEY_ROWS
+from pricestrata.session import materialize
 
-# Bands per doubling of the value, coarse to fine. All doubles fall into about 2**21 coarse bands, a coarse band
-# holds 2**21 fine ones and a fine band about 2**22 doubles, so no window is longer than that.
-BANDS_PER_OCTAVE = (2.0**10, 2.0**31)
+# Bands per doubling of the value, coarse to fine. All doubles fall into about 2**19 coarse bands, a coarse band
+# holds 2**22 fine ones and a fine band about 2**22 doubles, so no window is longer than that.
+BANDS_PER_OCTAVE = (2.0**8, 2.0**30)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """``count`` and ``median`` of a finite, positive ``value`` per group; the mean of the middle two if even.
 
-    Spark's own median gathers all values of a group in the memory of one task. Here a histogram of each group
-    tells which band holds its middle, a finer histogram of that band narrows it down, and the last one has a
-    bar per value. Only counts are ever brought together.
+    Spark's own median gathers a group's values in the memory of one task, so it is used only for groups that have
+    been counted and found small. ``rows`` are read several times and should be cheap to compute.
     """
-    tallies = rows.groupBy(*group, F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
-    bands = [F.floor(F.log2("_value") * per_octave) for per_octave in BANDS_PER_OCTAVE] + [F.col("_value")]
-
-    bars = _histogram(tallies, group, bands[0])
-    totals = {"count": F.sum("_rows").over(Window.partitionBy(*group)), "_below": F.lit(0)}
-    middle = _middle_bars(bars.withColumns(totals), group)
-    for coarse, fine in zip(bands, bands[1:]):
-        candidates = join_groups(tallies.withColumn("_band", coarse), middle, [*group, "_band"])
-        middle = _middle_bars(_histogram(candidates, [*group, "count", "_below"], fine), group)
-    return middle.groupBy(*group, "count").agg(midpoint(F.min("_band"), F.max("_band")).alias("median"))
+    large = rows.groupBy(*group).count().where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+    if large.isEmpty():
+        return _in_memory(rows, group, value)
+    large = materialize(large, "groups")
+    small_medians = _in_memory(join_groups(rows, large, group, "anti"), group, value)
+    return small_medians.unionByName(_by_histograms(rows, large, group, value))
+
+
+def _in_memory(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*group).agg(F.count("*").alias("count"), F.median(value).alias("median"))
 
 
-def _histogram(tallies: DataFrame, by: Sequence[str], band: Column) -> DataFrame:
-    return tallies.groupBy(*by, band.alias("_band")).agg(F.sum("_rows").alias("_rows"))
+def _by_histograms(rows: DataFrame, sizes: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Close in on the middle of each group while shuffling nothing but counts.
+
+    A histogram tells which band holds the middle, a finer one of that band narrows it down, and the last one has
+    a bar per value.
+    """
+    rows = rows.select(*group, value)
+    bands = [F.lit(0), *(F.floor(F.log2(value) * per_octave) for per_octave in BANDS_PER_OCTAVE), F.col(value)]
+    middle = sizes.withColumns({"_band": bands[0], "_below": F.lit(0)})
+    for coarse, fine in pairwise(bands):
+        candidates = join_groups(rows.withColumn("_band", coarse), middle, [*group, "_band"])
+        bars = candidates.groupBy(*group, "count", "_below", fine.alias("_band")).agg(F.count("*").alias("_rows"))
+        middle = materialize(_middle_bars(bars, group), "bands")
+    return middle.groupBy(*group, "count").agg(midpoint(F.min("_band"), F.max("_band")).alias("median"))
 
 
 def _middle_bars(bars: DataFrame, group: Sequence[str]) -> DataFrame:

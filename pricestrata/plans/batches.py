@@ -71,7 +71,7 @@ def write_raw_batches(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
     history = read_stored_table(spark, data_dir, "series_history")
     raw = RawFolders(spark, work_folder(spark, "raw"))
     raw.write_daily(history, now.date())
-    return list_daily_batches(raw.read_like(history))
+    return list_daily_batches(raw.read_as(history.schema))
 
 
 def batch_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

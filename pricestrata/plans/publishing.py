@@ -84,9 +84,7 @@ def publish(curated: CuratedLayer, target: str, force: bool = False) -> list[Pub
     manifests = Manifests(folder / "manifests")
     current = manifests.latest()
 
-    names = curated.datasets()
-    snapshots = dict(zip(names, run_concurrently(spark, curated.read, names)))
-    local = dict(zip(names, run_concurrently(spark, DataFrame.count, list(snapshots.values()))))
+    local = curated.row_counts()
     published = {entry["dataset"]: entry["row_count"] for entry in current["datasets"]} if current else {}
     shrinkages = find_shrinkages(published, local)
     if not any(local.values()):
@@ -102,10 +100,10 @@ def publish(curated: CuratedLayer, target: str, force: bool = False) -> list[Pub
 
     def export(name: str) -> PublishedDataset:
         path = f"{release}/{name}"
-        snapshots[name].write.parquet((folder / path).path)
+        curated.read(name).write.parquet((folder / path).path)
         return PublishedDataset(name, category_of(name), local[name], (folder / path).parquet_bytes(), path)
 
-    datasets = run_concurrently(spark, export, names)
+    datasets = run_concurrently(spark, export, list(local))
     manifests.add({"published_at": published_at.isoformat(), "datasets": list(map(asdict, datasets))}, current)
     return datasets
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricestrata.concurrency import run_concurrently
 from pricestrata.ingest.feed import Feed
@@ -83,7 +82,7 @@ def refresh(
     if options.dry_run:
         return [DatasetRun(spec, "DRY RUN") for spec in specs]
 
-    failures = {} if landed is None else _ingest(lake, _fetched_since(landed, options.since), specs, feeds)
+    failures = {} if landed is None else _ingest(lake, landed, specs, feeds, options.since)
     ran = [spec for spec in specs if spec.name not in failures]
     batches = lake.run_per_scan(ran, lake.raw.count_batches)
 
@@ -111,15 +110,9 @@ def refresh(
     ]
 
 
-def _fetched_since(landed: Tables, since: dt.datetime | None) -> Tables:
-    def recent(name: str) -> DataFrame:
-        table = landed(name)
-        return table.where(F.col("fetched_at") >= since) if since and "fetched_at" in table.columns else table
-
-    return recent
-
-
-def _ingest(lake: Lake, landed: Tables, specs: Sequence[DatasetSpec], feeds: Sequence[Feed]) -> dict[str, str]:
+def _ingest(
+    lake: Lake, landed: Tables, specs: Sequence[DatasetSpec], feeds: Sequence[Feed], since: dt.datetime | None
+) -> dict[str, str]:
     """Run the feeds that fill any of the datasets; return the error of each dataset whose feed failed."""
     if not isinstance(lake.raw, RawFolders):
         raise ValueError("Consolidated raw tables are read-only; ingest needs a lake with batch folders.")
@@ -127,7 +120,7 @@ def _ingest(lake: Lake, landed: Tables, specs: Sequence[DatasetSpec], feeds: Seq
 
     def attempt(feed: Feed) -> Outcome:
         try:
-            feed.ingest(landed, lake.raw, only=wanted)
+            feed.ingest(landed, lake.raw, wanted, since)
         except Exception as error:
             log.exception("Feed %s failed", feed.name)
             return Outcome(failures=dict.fromkeys(wanted.intersection(feed.datasets), describe_error(error)))

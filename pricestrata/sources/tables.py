@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Finds a table by its name, for example ``functools.partial(read_table, spark, data_dir)``.
+Tables = Callable[[str], DataFrame]
+
 GROCERY_PAGES = """
     page_id bigint, feed string, fetched_at timestamp, zip_code string, store_id string, store_name string,
     term string,
@@ -57,19 +60,17 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have, for jobs that must notice missing or new ones."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Tables whose columns vary, such as yearly releases, have none."""
     if name not in SCHEMAS:
-        return spark.read.parquet(f"{data_dir}/{name}.parquet", mergeSchema=True)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-class Tables(Protocol):
-    """Finds a table by name, for example ``functools.partial(read_table, spark, data_dir)``."""
-
-    def __call__(self, name: str, /) -> DataFrame: ...
+        return spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

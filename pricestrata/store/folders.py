@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
@@ -28,6 +31,10 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, self.path.rpartition("/")[0])
 
+    def partition(self, column: str, value: str) -> Folder:
+        """The subfolder in which Spark stores the rows with this value."""
+        return self / f"{column}={_ESCAPED_IN_FOLDER_NAMES.sub(lambda found: quote(found[0], safe=''), value)}"
+
     @property
     def partition_value(self) -> str:
         """The value that a folder named ``column=value`` stands for."""

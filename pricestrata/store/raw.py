@@ -15,6 +15,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pricestrata.functions.dates import utc_day, utc_stamp
 from pricestrata.operators.dedup import rank_top
@@ -156,15 +157,20 @@ class RawFolders:
         )
         self._write(lookup(rows, last_of_each_day, ["dataset", "batch_no"]), F.col("run"), F.col("run").cast("string"))
 
-    def read_like(self, rows: DataFrame) -> DataFrame:
-        """Read the whole layer with the columns of ``rows`` and the folder columns, which filters can prune by."""
-        schema = rows.withColumns({name: F.lit("") for name in FOLDER_COLUMNS}).schema
-        if not self.root.glob("dataset=*"):
+    def read_as(self, schema: StructType, batches: str = "dataset=*") -> DataFrame:
+        """Read the folders matching ``batches`` with a known schema, followed by the folder columns as text."""
+        schema = StructType([*schema, *(StructField(name, StringType()) for name in FOLDER_COLUMNS)])
+        folders = [folder.path for folder in self.root.glob(batches)]
+        if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.root.path).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.root.path).parquet(*folders).select(*schema.names)
+
+    def read_runs(self, schema: StructType, datasets: Sequence[str], feed: str) -> DataFrame:
+        """Read what :meth:`write_runs` has stored of one feed."""
+        return self.read_as(schema, f"dataset={{{','.join(datasets)}}}/year=*/month=*/run=*_{feed}")
 
     def _folder(self, spec: DatasetSpec) -> Folder:
-        return self.root / f"dataset={spec.name}"
+        return self.root.partition("dataset", spec.name)
 
     def _write(self, rows: DataFrame, day: Column, run: Column) -> None:
         folders = {"year": F.year(day), "month": F.lpad(F.month(day).cast("string"), 2, "0"), "run": run}

@@ -9,7 +9,8 @@ Layout of one table::
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,20 +63,14 @@ class SnapshotTable:
         content = {"schema": schema.jsonValue(), "partition_by": None, "parts": {WHOLE_TABLE: version}}
         self.manifests.add(content, self.manifests.latest())
 
-    def merge(
-        self,
-        incoming: DataFrame,
-        partition_by: str,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        parts: Collection[int] | None = None,
+    def rewrite(
+        self, partition_by: str, parts: Collection[int], merge: Callable[[DataFrame | None], DataFrame]
     ) -> None:
-        """Rewrite the parts that ``incoming`` touches as ``combine(stored, incoming)`` and keep the others' files.
+        """Replace some parts by what ``merge`` makes of their stored rows (None if there are none).
 
-        ``partition_by`` must depend on key columns only, so that all versions of a row meet in one part. Where
-        nothing is stored yet, ``incoming`` is written as it is. Callers that know the touched ``parts`` save a
-        pass. A table that was laid out differently is rewritten once as a whole.
+        The other parts keep their files. ``partition_by`` must depend on key columns only, so that all versions of
+        a row meet in one part. A table that was laid out differently is rewritten once as a whole.
         """
-        parts = parts_of(incoming, partition_by) if parts is None else parts
         manifest = self.manifests.latest()
         if manifest and not parts:
             return
@@ -83,7 +78,7 @@ class SnapshotTable:
         touched = set(stored)
         if manifest and manifest["partition_by"] == partition_by:
             touched &= {str(part) for part in parts}
-        rows = combine(self._read(manifest, touched), incoming) if touched else incoming
+        rows = merge(self._read(manifest, touched) if touched else None)
 
         version = self.folder / f"version={_new_version()}"
         rows.select("*", part_number(partition_by)).write.parquet(version.path, partitionBy="part")
@@ -126,7 +121,7 @@ class CuratedLayer:
         self.root = Folder(spark, root)
 
     def table(self, dataset: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, (self.root / f"dataset={dataset}").path)
+        return SnapshotTable(self.spark, self.root.partition("dataset", dataset).path)
 
     def datasets(self) -> list[str]:
         """The datasets that have a snapshot."""
@@ -137,17 +132,26 @@ class CuratedLayer:
         rows = self.table(dataset).read()
         return None if rows is None else rows.drop("arrival")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the snapshot of each dataset named in column ``dataset``, in one job; return the written rows."""
+    def read_together(self, datasets: Sequence[str]) -> DataFrame:
+        """The snapshots of one or more datasets of the same shape, told apart by column ``dataset``."""
+        return reduce(DataFrame.union, (self.read(name).select(F.lit(name).alias("dataset"), "*") for name in datasets))
+
+    def row_counts(self) -> dict[str, int]:
+        """The size of every snapshot, taken from the files' footers in one job."""
+        names = self.datasets()
+        if not names:
+            return {}
+        rows = reduce(DataFrame.union, (self.read(name).select(F.lit(name).alias("dataset")) for name in names))
+        return dict.fromkeys(names, 0) | dict(rows.groupBy("dataset").count().collect())
+
+    def replace(self, rows: DataFrame) -> list[str]:
+        """Replace the snapshot of each dataset named in column ``dataset``, all in one job; return the names."""
         version = _new_version()
         # The dynamic mode stages each job's files apart, so jobs for other datasets may run at the same time.
         writer = rows.withColumn("version", F.lit(version)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root.path, mode="overwrite", partitionBy=["dataset", "version"])
         written = self.root.glob(f"dataset=*/version={version}")
-        if not written:
-            return empty_frame(self.spark, rows.schema)
         schema = StructType([field for field in rows.schema if field.name != "dataset"])
         for folder in written:
             SnapshotTable(self.spark, folder.parent.path).adopt(folder.name, schema)
-        reader = self.spark.read.schema(rows.schema).option("basePath", self.root.path)
-        return reader.parquet(*(folder.path for folder in written)).drop("version")
+        return [folder.parent.partition_value for folder in written]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.operators.joins import join_groups
 from pricestrata.store.folders import Folder
-from pricestrata.store.snapshots import SnapshotTable, part_number
+from pricestrata.store.snapshots import SnapshotTable, part_number, parts_of
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,8 @@ class FileStream:
         def store(changed: DataFrame, _: int) -> None:
             changed.persist()
             try:
-                self.table.merge(changed, partition_by, _replacing(changed, key))
+                parts = parts_of(changed, partition_by)
+                self.table.rewrite(partition_by, parts, _replacing(changed.select(*key), changed))
             finally:
                 changed.unpersist()
 
@@ -91,11 +92,15 @@ class FileStream:
             stored = self.spark.read.schema(entry.schema).parquet(history.path).where(F.col("part").isin(parts))
             mentioned = stored.where(F.col("increment") == number).select(*key).distinct()
             derived = derive(join_groups(stored.drop("increment", "part"), mentioned, key, "semi"))
-            self.table.merge(derived, partition_by, _replacing(mentioned, key), parts)
+            self.table.rewrite(partition_by, parts, _replacing(mentioned, derived))
 
         self.run(rows, store)
 
 
-def _replacing(outdated: DataFrame, key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge in which the incoming rows take the place of all stored rows of the ``outdated`` keys."""
-    return lambda stored, incoming: join_groups(stored, outdated.select(*key), key, "anti").unionByName(incoming)
+def _replacing(keys: DataFrame, rows: DataFrame) -> Callable[[DataFrame | None], DataFrame]:
+    """A merge in which ``rows`` take the place of whatever is stored for ``keys``."""
+
+    def merge(stored: DataFrame | None) -> DataFrame:
+        return rows if stored is None else join_groups(stored, keys, keys.columns, "anti").unionByName(rows)
+
+    return merge

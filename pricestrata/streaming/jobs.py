@@ -85,3 +85,12 @@ def summarise_weekly_quotes(stream: FileStream) -> None:
         )
     )
     stream.keep_aggregates(summaries, key, "year(week_start) * 4 + quarter(week_start)")
+
+
+STREAMS = {
+    "market-prices": curate_market_prices,
+    "grocery-catalog": maintain_grocery_catalog,
+    "shelf-price-changes": log_shelf_price_changes,
+    "batch-quality": watch_batch_quality,
+    "weekly-quotes": summarise_weekly_quotes,
+}
