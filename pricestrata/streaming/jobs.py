@@ -52,13 +52,14 @@ def watch_batch_quality(stream: FileStream, today: dt.date | None = None) -> Non
 
     Without ``today``, a date counts as future if it lies after the day on which its row arrives.
     """
-    rows = stream.read(SCHEMAS["series_history"])
+    last_day = F.lit(today) if today else utc_day(F.current_timestamp())
+    rows = stream.read(SCHEMAS["series_history"]).withColumn("is_future", F.col("date") > last_day)
     key = ["dataset", "batch_no"]
     watched = {"null_series": "series_id", "null_dates": "date", "null_values": "value"}
     counts = rows.groupBy(*key).agg(
         F.count("*").alias("row_count"),
         *(F.count_if(is_missing(of, rows.schema[of].dataType)).alias(name) for name, of in watched.items()),
-        F.count_if(F.col("date") > (today or utc_day(F.current_timestamp()))).alias("future_dates"),
+        F.count_if("is_future").alias("future_dates"),
     )
     worst_share = F.greatest(*watched) / F.col("row_count")
     severity = (

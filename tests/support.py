@@ -66,9 +66,21 @@ def line_rows(feed: str, *lines: str, **columns: Any) -> list[dict]:
     return [{"line_no": line_no, "line": line, **file} for line_no, line in enumerate(lines, 1)]
 
 
-def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+def grocery_page(page_id: int, feed: str, term: str, *products: tuple, **columns: Any) -> dict:
+    """A landed search page. Each product is its barcode, regular price and promotion price."""
+    listed = [
+        {"upc": upc, "description": "Milk", "items": [{"price": {"regular": regular, "promo": promo}}]}
+        for upc, regular, promo in products
+    ]
+    page = {"page_id": page_id, "feed": feed, "fetched_at": FETCHED, "store_id": "s", "term": term}
+    return page | {"products": listed} | columns
+
+
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in sorted order, nulls first."""
-    return _sorted_rows((result.select(*columns) if columns else result).toArrow())
+    if isinstance(result, DataFrame):
+        result = (result.select(*columns) if columns else result).toArrow()
+    return sorted(zip(*(column.to_pylist() for column in result.columns)), key=_sort_key)
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
@@ -84,7 +96,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order. Numbers may differ by floating-point error."""
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
-    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
@@ -100,10 +112,6 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
-
-
 def _sort_key(row: tuple) -> list[tuple]:
     def rank(value: Any) -> tuple:
         if isinstance(value, float):
