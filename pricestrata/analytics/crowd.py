@@ -11,11 +11,11 @@ from pricestrata.analytics import current
 from pricestrata.functions import all_present
 from pricestrata.functions.dates import utc_day
 from pricestrata.functions.numbers import is_positive, midpoint
-from pricestrata.functions.text import canonical_barcode
+from pricestrata.functions.text import canonical_barcode, fingerprint
 from pricestrata.ingest.crowd import DATASET
 from pricestrata.operators.joins import join_groups
 from pricestrata.operators.medians import exact_medians
-from pricestrata.operators.sequences import Sequences
+from pricestrata.operators.sequences import Sequences, previous
 from pricestrata.operators.turnover import compare_snapshots
 from pricestrata.reporting import log
 from pricestrata.session import materialize
@@ -53,10 +53,10 @@ def coverage(dumps: DataFrame) -> DataFrame:
 
 def compare_dumps(dumps: DataFrame) -> DataFrame:
     """The reports that each full dump added, deleted, kept and, among the kept, corrected in any column."""
-    content = F.sha2(F.to_json(F.struct(*dumps.drop("fetched_at").columns)), 256)
+    content = fingerprint(dumps.drop("fetched_at").columns)
     versions = dumps.select(F.lit(DATASET).alias("dataset"), "id", "fetched_at", content.alias("content")).distinct()
     histories = Sequences.plan(dumps, ["id"], "fetched_at")
-    rows = histories.with_previous(versions, "before", F.struct("fetched_at", "content"))
+    rows = histories.add(versions, before=previous(F.struct("fetched_at", "content")))
     corrected = F.count_if(F.col("content") != F.col("before.content"))
     return (
         compare_snapshots(rows, ["dataset"], F.col("before.fetched_at"), corrected)
@@ -101,7 +101,7 @@ def _with_price_band(reports: DataFrame) -> DataFrame:
     """How far each price lies from the median of its product and currency. No label goes into this."""
     product = F.coalesce(
         canonical_barcode("product_code"),
-        F.when(F.isnotnull("category_tag"), F.concat_ws("/", "category_tag", "price_per")),
+        F.when(F.isnotnull("category"), F.concat_ws("/", "category", "price_per")),
         F.lower(F.trim("product_name")),
     )
     rows = reports.withColumns({"product": product, "step": F.rint(F.log("price") * STEPS_PER_LOG_UNIT)})

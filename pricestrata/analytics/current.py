@@ -33,7 +33,8 @@ def produce_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crowd_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keep_latest(read_table(spark, data_dir, "crowd_prices"), ["id"], ties_are_copies=True)
+    dumps = read_table(spark, data_dir, "crowd_prices").withColumnRenamed("category_tag", "category")
+    return keep_latest(dumps, ["id"], ties_are_copies=True)
 
 
 def sightings(shelf_prices: DataFrame) -> DataFrame:

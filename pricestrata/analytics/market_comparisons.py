@@ -66,7 +66,7 @@ DEAR_MARKETS = """
 def outliers(prices: DataFrame) -> DataFrame:
     """Prices over ten times or under a tenth of the median of their commodity, unit, price type and year."""
     peers = ["commodity_id", "unit", "pricetype", "price_year"]
-    columns = [*STALL, "pricetype", "date", "row_id", "unit", "usdprice"]
+    columns = [name for name in (*STALL, "pricetype", "date", "row_id", "unit", "usdprice") if name in prices.columns]
     rows = materialize(dollar_prices(prices).select(*columns), "prices").withColumn("price_year", F.year("date"))
     medians = exact_medians(rows, peers, "usdprice").where(F.col("count") >= MIN_PEERS)
     ratio = F.col("usdprice") / F.col("median")

@@ -32,7 +32,7 @@ def dollar_prices(prices: DataFrame, pricetype: str | None = None) -> DataFrame:
 
 
 def roll_up(prices: DataFrame) -> DataFrame:
-    """Retail dollar prices per kilogram by country, category and commodity, with subtotals. ``level`` 0 is the total."""
+    """Retail dollar prices per kilogram by country, category and commodity, with subtotals and a total."""
     levels = ("countryiso3", "category", "commodity")
     per_market = (
         prices.where((F.col("pricetype") == "Retail") & (F.col("unit") == "KG") & is_positive("usdprice"))
@@ -153,7 +153,7 @@ def pass_through(prices: DataFrame) -> DataFrame:
 
     points = (
         dollar_prices(prices)
-        .select(*STALL, "pricetype", "usdprice", F.dayofmonth("date").alias("day"), month_ordinal("date").alias("month"))
+        .withColumns({"day": F.dayofmonth("date"), "month": month_ordinal("date")})
         .repartition(*STALL)
         .groupBy(*STALL, "day", "month")
         .agg(dollars("Wholesale").alias("wholesale"), dollars("Retail").alias("retail"))

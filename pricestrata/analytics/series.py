@@ -36,6 +36,7 @@ def revisions(history: DataFrame) -> DataFrame:
     """A row per version of each raw observation: a run of fetches that gave the same value."""
     dated = history.where(all_present(*OBSERVATION, "fetched_at"))
     fetches = keep_latest(dated.where(is_finite("value")), [*OBSERVATION, "fetched_at"])
+    fetches = fetches.select(*OBSERVATION, "fetched_at", "value")
     runs = Sequences.plan(dated, OBSERVATION, "fetched_at").with_runs(fetches, "value")
     return runs.groupBy(*OBSERVATION, F.col("run").cast("int").alias("version")).agg(
         F.min("value").alias("value"),

@@ -13,7 +13,7 @@ from pricestrata.functions.numbers import is_finite, is_positive
 from pricestrata.operators.components import component_roots
 from pricestrata.operators.dedup import keep_latest
 from pricestrata.operators.joins import join_groups
-from pricestrata.operators.sequences import Sequences
+from pricestrata.operators.sequences import Sequences, previous
 from pricestrata.operators.turnover import compare_snapshots
 from pricestrata.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def _with_last_sighting(shelf: DataFrame, priced_only: bool) -> DataFrame:
     """Each sighting of a product with the time and price of the one ``before``."""
     rows = sightings(shelf).select(*SIGHTING, "price")
     rows = rows.where(is_positive("price")) if priced_only else rows
-    return _product_histories(shelf).with_previous(rows, "before", F.struct("fetched_at", "price"))
+    return _product_histories(shelf).add(rows, before=previous(F.struct("fetched_at", "price")))
 
 
 def compare_assortments(shelf: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def offer_spells(shelf: DataFrame) -> DataFrame:
     on_offer = F.coalesce((promo > 0) & (promo < regular) & is_finite(regular), F.lit(False))
     return (
         _product_histories(shelf)
-        .with_runs(sightings(shelf).withColumn("on_offer", on_offer), "on_offer")
+        .with_runs(sightings(shelf).select(*SIGHTING, promo, regular, on_offer.alias("on_offer")), "on_offer")
         .where("on_offer")
         .groupBy(*PRODUCT, "run")
         .agg(

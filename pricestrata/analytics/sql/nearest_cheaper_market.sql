@@ -2,7 +2,9 @@ WITH offers AS (
     SELECT * FROM ({{analytics.dollar_prices}})
     WHERE pricetype = 'Retail' AND unit IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 ),
-latest AS (SELECT * FROM offers QUALIFY row_number() OVER (PARTITION BY market_id, commodity_id ORDER BY date DESC) = 1),
+latest AS (
+    SELECT * FROM offers QUALIFY row_number() OVER (PARTITION BY market_id, commodity_id ORDER BY date DESC) = 1
+),
 candidates AS (
     SELECT latest.row_id, other.market_id AS nearest_market_id, other.usdprice AS nearest_usdprice,
         2 * 6371 * asin(sqrt(least(1,

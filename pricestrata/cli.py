@@ -19,12 +19,13 @@ from pricestrata.plans import compaction, publishing, validation
 from pricestrata.plans.refresh import NothingSelected, RefreshOptions, refresh, refresh_report
 from pricestrata.registry import UnknownDataset
 from pricestrata.reporting import log
-from pricestrata.reports import REPORTS
+from pricestrata.reports import REPORTS, ReportInputs
 from pricestrata.session import build_session
 from pricestrata.sources.landing import Run, land_lines, land_pages
 from pricestrata.sources.tables import read_table, table_path
 from pricestrata.store.folders import Folder
 from pricestrata.store.lake import Lake, read_registry
+from pricestrata.store.snapshots import SnapshotTable
 from pricestrata.store.views import Layer, Views
 from pricestrata.streaming.increments import FileStream
 from pricestrata.streaming.jobs import STREAMS
@@ -34,13 +35,17 @@ OK, FAILED, MISUSED = 0, 1, 2
 Args = argparse.Namespace
 
 
+class MissingTable(ValueError):
+    """A command needs an input table that it was not pointed to."""
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args)
-    except (UnknownDataset, NothingSelected) as mistake:
+    except (UnknownDataset, NothingSelected, MissingTable) as mistake:
         print(mistake, file=sys.stderr)
         return MISUSED
 
@@ -113,10 +118,9 @@ def _publish(spark: SparkSession, args: Args) -> int:
 
 
 def _superseded(spark: SparkSession, args: Args) -> int:
-    """List the snapshot folders that are no longer in use, for a retention job to expire."""
-    curated = _lake(spark, args).curated
-    for name in curated.datasets():
-        for path in curated.table(name).superseded():
+    """List the snapshot versions in a lake or a stream's home that are not in use, for a retention job."""
+    for manifests in Folder(spark, args.folder).glob("{curated/*,table,history/latest}/_manifests"):
+        for path in SnapshotTable(spark, manifests.parent.path).superseded():
             print(path)
     return OK
 
@@ -143,8 +147,15 @@ def _sql(spark: SparkSession, args: Args) -> int:
 
 
 def _report(spark: SparkSession, args: Args) -> int:
-    """Run a ready-made analysis on the tables of a data folder."""
-    return _show(REPORTS[args.name](spark, args.data), args)
+    """Run an analysis or an audit on the lake."""
+
+    def table(name: str) -> DataFrame:
+        if (found := _optional_table(spark, args, name)) is None:
+            raise MissingTable(f"This report needs --data with the table {name}.")
+        return found
+
+    inputs = ReportInputs(_views(spark, args), table, args.today or dt.datetime.now(dt.UTC).date())
+    return _show(REPORTS[args.name](inputs), args)
 
 
 def _stream(spark: SparkSession, args: Args) -> int:
@@ -171,7 +182,8 @@ def _lake(spark: SparkSession, args: Args) -> Lake:
 
 def _views(spark: SparkSession, args: Args) -> Views:
     catalog = _optional_table(spark, args, "series_catalog")
-    return Views(_lake(spark, args), args.layer, ANALYTICS_VIEWS, {} if catalog is None else {"series_catalog": catalog})
+    lookups = {} if catalog is None else {"series_catalog": catalog}
+    return Views(_lake(spark, args), args.layer, ANALYTICS_VIEWS, lookups)
 
 
 def _show(result: DataFrame, args: Args) -> int:
@@ -214,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     datasets.add_argument("datasets", nargs="*", help="by default all")
 
     clock = argparse.ArgumentParser(add_help=False)
-    clock.add_argument("--today", type=dt.date.fromisoformat, help="dates after this one count as future")
+    clock.add_argument("--today", type=dt.date.fromisoformat, help="work as of this day instead of the clock's")
 
     parser = argparse.ArgumentParser(prog="pricestrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -256,7 +268,9 @@ def _parser() -> argparse.ArgumentParser:
     option("target", help="the publish folder")
     option("--force", action="store_true", help="publish even if datasets lose rows")
 
-    command("superseded", _superseded, lake)
+    option = command("superseded", _superseded)
+    option("folder")
+
     command("inventory", _inventory, views, datasets)
     command("describe", _describe, views, datasets)
 
@@ -272,9 +286,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("sql", _sql, views)
     option("statement")
 
-    option = command("report", _report, output)
+    option = command("report", _report, views, clock)
     option("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
-    option("--data", required=True, help="the folder with the input tables")
 
     option = command("stream", _stream, output)
     option("name", choices=sorted(STREAMS))

@@ -99,18 +99,18 @@ def utc_day(timestamp: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
+def day_stamp(date: ColumnOrName) -> Column:
+    """A date as text that sorts by time: 20260831. Arithmetic is several times faster than a date formatter."""
+    return (F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)).cast("string")
+
+
 def utc_stamp(timestamp: ColumnOrName) -> Column:
-    """A timestamp as text that sorts by time and is safe in a folder name: 2026-08-31T031202.125000."""
+    """A timestamp as text that sorts by time and is safe in a folder name: 20260831T031202.125000."""
     second = F.pmod(F.unix_seconds(timestamp), F.lit(SECONDS_PER_DAY))
     clock = F.floor(second / 3600) * 10_000 + F.floor(second % 3600 / 60) * 100 + second % 60
     fraction = F.pmod(F.unix_micros(timestamp), F.lit(1_000_000))
-    return F.concat(
-        utc_day(timestamp).cast("string"),
-        F.lit("T"),
-        F.lpad(clock.cast("string"), 6, "0"),
-        F.lit("."),
-        F.lpad(fraction.cast("string"), 6, "0"),
-    )
+    clock, fraction = (F.lpad(number.cast("string"), 6, "0") for number in (clock, fraction))
+    return F.concat(day_stamp(utc_day(timestamp)), F.lit("T"), clock, F.lit("."), fraction)
 
 
 def as_date(value: ColumnOrName, stored_type: DataType) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricestrata.functions import ColumnOrName
+from pricestrata.functions import ColumnOrName, quoted
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -26,3 +28,9 @@ def qualified_id(name: ColumnOrName, separator: str, qualifier: ColumnOrName) ->
 def canonical_barcode(code: ColumnOrName) -> Column:
     """A barcode without the leading zeros that some sources lose; null if nothing is left."""
     return empty_to_null(F.ltrim(code, F.lit("0")))
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A SHA-256 digest of the columns' values, so that wide rows can be compared without shuffling them."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*map(quoted, columns)), exact_times), 256)

@@ -57,7 +57,8 @@ def _cube_axis(name: str) -> Column:
 def _cube_cells() -> Column:
     """``value`` as (key, value) entries. A dense cube sends an array, whose keys are left to the position."""
     value = F.col("document.value")
-    dense = F.arrays_zip(F.array().cast("array<string>").alias("key"), F.from_json(value, "array<string>").alias("value"))
+    no_keys = F.array().cast("array<string>")
+    dense = F.arrays_zip(no_keys.alias("key"), F.from_json(value, "array<string>").alias("value"))
     return F.when(value.startswith("["), dense).otherwise(F.map_entries(F.from_json(value, "map<string, string>")))
 
 

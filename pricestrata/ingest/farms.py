@@ -34,7 +34,8 @@ LANDING_LABELS = {
 def normalise_farm_prices(pages: DataFrame) -> DataFrame:
     """The records with a published value. Annual ones have period code 00 and are dated in January."""
     record = text_members([*FARM_LABELS.values(), "year", "begin_code", "Value"])
-    documents = with_document(of_feeds(pages, RECEIVED, PAID).where(~has_member("error")), f"struct<data array<{record}>>")
+    answers = of_feeds(pages, RECEIVED, PAID).where(~has_member("error"))
+    documents = with_document(answers, f"struct<data array<{record}>>")
     month = F.least(F.greatest(parse_number("begin_code"), F.lit(1)), F.lit(12)).cast("int")
     columns = {
         "dataset": "feed",

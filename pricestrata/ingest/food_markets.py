@@ -13,7 +13,7 @@ from pricestrata.functions.text import slug
 from pricestrata.ingest.feed import PROVENANCE, Feed, fetch_year, is_incremental, keep_recent_days, of_feeds
 from pricestrata.operators.dedup import keep_first
 from pricestrata.reporting import log_notices
-from pricestrata.sources.csv_lines import read_columns
+from pricestrata.sources.csv_lines import named, read_cells, read_columns, read_headers
 from pricestrata.sources.records import typed_rows, unchanged
 
 FIRST_MARKET_YEAR = 1990
@@ -41,7 +41,8 @@ def normalise_market_food_prices(lines: DataFrame) -> DataFrame:
         "price": parse_number("price"),
         "usdprice": parse_number("usdprice"),
     }
-    records = read_columns(of_feeds(lines, "market_food").where(_is_wanted_yearly_file()), list(columns))
+    lines = of_feeds(lines, "market_food")
+    records = read_cells(lines, read_headers(lines).where(_is_wanted_yearly_file()), named(*columns))
     return typed_rows(records, {**PROVENANCE, **columns}, required=["countryiso3", "commodity", "date", "price"])
 
 

@@ -10,6 +10,7 @@ from pricestrata.functions.numbers import parse_number
 from pricestrata.ingest.feed import PROVENANCE, Feed, catalog_of, of_feeds
 from pricestrata.operators.dedup import keep_first
 from pricestrata.operators.joins import lookup
+from pricestrata.operators.skew import spread
 from pricestrata.session import materialize
 from pricestrata.sources.json_pages import explode_records, with_document
 from pricestrata.sources.records import arrival, arrival_within, typed_rows, unchanged
@@ -44,7 +45,7 @@ def _page_observations(pages: DataFrame) -> DataFrame:
 
 def _file_observations(lines: DataFrame) -> DataFrame:
     """The observations in tab-separated files with padded cells. A short line lacks a value and drops out later."""
-    cells = lines.where(F.col("line_no") > 1).withColumn("cells", F.split("line", "\t"))
+    cells = spread(lines.where(F.col("line_no") > 1), "file_id", "line_no").withColumn("cells", F.split("line", "\t"))
     return cells.select(
         "fetched_at",
         arrival("file_id", "line_no").alias("arrival"),

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricestrata.functions import all_present
 from pricestrata.functions.numbers import parse_integer, parse_number
 from pricestrata.functions.text import empty_to_null
 from pricestrata.ingest.feed import PROVENANCE, Feed, of_feeds
 from pricestrata.operators.dedup import keep_first
+from pricestrata.reporting import log
+from pricestrata.sources.files import read_json_folder
 from pricestrata.sources.json_pages import read_records
 from pricestrata.sources.records import arrival, typed_rows, unchanged
+from pricestrata.sources.tables import GROCERY_PAGES
 
 # Words in the names of stores that exist only in the retailer's systems.
 TEST_STORE_WORDS = ("test", "forecast", "spoke")
@@ -44,14 +50,14 @@ def _listings(pages: DataFrame) -> DataFrame:
     )
 
 
-def _named_and_priced(listings: DataFrame) -> DataFrame:
-    return listings.where(F.isnotnull("upc") & F.isnotnull("product_name") & F.isnotnull("price"))
+def is_complete_listing() -> Column:
+    return all_present("upc", "product_name", "price")
 
 
 def normalise_grocery_prices(pages: DataFrame) -> DataFrame:
     """The first complete listing per run, store and barcode."""
     listings = _listings(of_feeds(pages, "grocery_products")).drop(*CHANNELS, "store_name", "match_term")
-    return keep_first(_named_and_priced(listings), LISTING_KEY)
+    return keep_first(listings.where(is_complete_listing()), LISTING_KEY)
 
 
 def sweep_listings(pages: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def first_per_search(listings: DataFrame) -> DataFrame:
 
 def catalog_candidates(listings: DataFrame) -> DataFrame:
     """The listings that may enter a catalog: the first of each search, if it is complete."""
-    return _named_and_priced(first_per_search(listings))
+    return first_per_search(listings).where(is_complete_listing())
 
 
 def normalise_grocery_catalog(pages: DataFrame) -> DataFrame:
@@ -75,6 +81,21 @@ def normalise_grocery_catalog(pages: DataFrame) -> DataFrame:
     return keep_first(catalog_candidates(sweep_listings(pages)), LISTING_KEY)
 
 
+def list_products_in_files(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
+    """A row per product on grocery pages saved as JSON files, logging how many documents were unreadable."""
+    landed = read_json_folder(spark, folder, GROCERY_PAGES, whole_files=whole_files)
+    unreadable = landed.unreadable.count()
+    log.log(logging.WARNING if unreadable else logging.INFO, "%d unreadable documents in %s", unreadable, folder)
+    return landed.documents.select("page_id", F.posexplode("products").alias("index", "product")).select(
+        "page_id",
+        (F.col("index") + 1).alias("position"),
+        "product.upc",
+        "product.description",
+        F.coalesce(F.array_size("product.items"), F.lit(0)).alias("item_count"),
+        F.get("product.items", 0)["price"]["regular"].alias("regular_price"),
+    )
+
+
 def normalise_electronics_prices(pages: DataFrame) -> DataFrame:
     """The first complete listing per run and article, at the sale price while it is on sale."""
     members = ["sku", "name", "manufacturer", "class", "department", "regularPrice", "salePrice", "onSale", "currency"]

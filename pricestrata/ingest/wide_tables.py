@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricestrata.functions import quoted
 from pricestrata.functions.dates import month_of_name, month_start, parse_month, year_start
 from pricestrata.functions.numbers import parse_number
 from pricestrata.functions.text import empty_to_null, qualified_id
 from pricestrata.ingest.feed import PROVENANCE, Feed, is_recent_year, keep_recent_days, of_feeds
+from pricestrata.operators.skew import spread
 from pricestrata.sources.csv_lines import named, read_cells, read_headers, split_cells
 from pricestrata.sources.records import arrival, typed_rows, unchanged
 
@@ -100,17 +102,17 @@ def normalise_commodity_sheets(lines: DataFrame) -> DataFrame:
 
 def normalise_drug_spending(releases: DataFrame) -> DataFrame:
     """A row per drug, maker and year with any spending figure. The years are found in the column names."""
-    present = {name.lower(): name for name in releases.columns}
+    present = {name.lower(): F.col(quoted(name)) for name in releases.columns}
     years = sorted(int(found[1]) for name in present if (found := re.fullmatch(r"tot_spndng_(\d{4})", name)))
     if not years:
         raise ValueError("The drug spending release has no yearly tot_spndng_ columns.")
 
     def figures_of(year: int) -> Column:
-        cells = (present.get(f"{prefix}_{year}") for prefix in DRUG_MEASURES.values())
-        texts = ((F.col(cell) if cell else F.lit(None)).cast("string") for cell in cells)
-        return F.struct(F.lit(year).alias("spending_year"), *(text.alias(name) for text, name in zip(texts, DRUG_MEASURES)))
+        cells = {name: present.get(f"{prefix}_{year}", F.lit(None)) for name, prefix in DRUG_MEASURES.items()}
+        texts = (cell.cast("string").alias(name) for name, cell in cells.items())
+        return F.struct(F.lit(year).alias("spending_year"), *texts)
 
-    yearly = releases.select(
+    yearly = spread(releases, "row_id").select(
         "row_id", "fetched_at", "brnd_name", "gnrc_name", "mftr_name", F.inline(F.array(*map(figures_of, years)))
     )
     columns = {

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.functions.geo import EARTH_RADIUS_KM, arc_of_chord, chord_of_arc, to_cartesian
 from pricestrata.operators.joins import join_groups
-from pricestrata.operators.sequences import Sequences
+from pricestrata.operators.sequences import Sequences, earlier_min, earlier_sum
 from pricestrata.operators.skew import CROWDED_CELL_ROWS
 from pricestrata.session import materialize
 
@@ -157,11 +157,12 @@ def _offers_in_crowds(offers: DataFrame, crowds: DataFrame, cell: list[str]) ->
 def _rank(visits: DataFrame, offers: DataFrame, cell: list[str], seeker: list[str], reach: float) -> DataFrame:
     """Settle crowds that lie wholly within reach on a ladder of their prices."""
     visits = visits.where((F.col("far") <= reach) & (F.col("one_spot") | ~F.col("counted")))
-    priced = offers.select(*cell, F.col("offer_price").alias("price"), F.struct("offer_id", "offer_price").alias("offer"))
-    prices = priced.unionByName(visits.select(*cell, "price"), allowMissingColumns=True)
+    offer = F.struct("offer_id", "offer_price").alias("offer")
+    prices = offers.select(*cell, F.col("offer_price").alias("price"), offer)
+    prices = prices.unionByName(visits.select(*cell, "price"), allowMissingColumns=True)
     rungs = prices.groupBy(*cell, "price").agg(F.count("offer").alias("offers"), F.min("offer").alias("offer"))
     ladders = Sequences.plan(prices, cell, "price")
-    rungs = ladders.with_earlier_min(ladders.with_earlier_sum(rungs, "below", "offers"), "first_below", "offer")
+    rungs = ladders.add(rungs, below=earlier_sum("offers"), first_below=earlier_min("offer"))
     return join_groups(visits, rungs, [*cell, "price"]).select(
         *seeker,
         F.when(~F.col("counted"), F.col("below")).alias("cheaper"),

@@ -8,12 +8,59 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricestrata.functions import ColumnOrName, as_column
+from pricestrata.functions import ColumnOrName
 from pricestrata.operators.joins import join_groups
-from pricestrata.operators.skew import hot_buckets, key_bucket
+from pricestrata.operators.skew import HOT_KEY_ROWS, hot_buckets, key_bucket
 from pricestrata.session import materialize
 
 SLICE_BITS = 8
+# Any key beyond this many longer ones holds under a thousandth of the rows, and a plain window serves it.
+MAX_HOT_KEYS = 1000
+
+
+@dataclass(frozen=True)
+class Look:
+    """A window function that can be put together from consecutive slices of a group.
+
+    Attributes:
+        along: the function itself, of a value over a window.
+        summarise: an aggregate of the value and the order that stands for a whole slice.
+        combine: joins what a row sees within its slice with what its slice sees of the other slices' summaries.
+    """
+
+    value: ColumnOrName
+    along: Callable[[ColumnOrName, WindowSpec], Column]
+    summarise: Callable[[ColumnOrName, str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def previous(value: ColumnOrName) -> Look:
+    """``value`` of the row before. It must not be null; wrap nullable columns in a struct."""
+    return Look(value, lambda seen, window: F.lag(seen).over(window), F.max_by, F.coalesce)
+
+
+def following(value: ColumnOrName) -> Look:
+    """``value`` of the row after. It must not be null; wrap nullable columns in a struct."""
+    return Look(value, lambda seen, window: F.lead(seen).over(window), F.min_by, F.coalesce)
+
+
+def earlier_sum(value: ColumnOrName) -> Look:
+    """The sum of ``value`` over the rows before, 0 for the first."""
+    return Look(
+        value,
+        lambda seen, window: F.coalesce(F.sum(seen).over(_earlier(window)), F.lit(0)),
+        lambda seen, _: F.sum(seen),
+        lambda within, carried: within + carried,
+    )
+
+
+def earlier_min(value: ColumnOrName) -> Look:
+    """The least ``value`` of the rows before, null for the first."""
+    return Look(value, lambda seen, window: F.min(seen).over(_earlier(window)), lambda seen, _: F.min(seen), F.least)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -26,7 +73,7 @@ class Sequences:
 
     key: tuple[str, ...]
     order: str
-    hot: tuple[int, ...] = ()
+    hot_hashes: tuple[int, ...] = ()
     cuts: DataFrame | None = None
 
     @classmethod
@@ -36,33 +83,32 @@ class Sequences:
         The cuts affect only the balance of the work. So ``rows`` may be a cheaper forerunner of the rows that
         are processed later, such as the raw table before deduplication.
         """
-        hot = hot_buckets(rows, key)
-        if not hot:
+        suspects = hot_buckets(rows, key)
+        if not suspects:
             return cls(tuple(key), order)
         slices = 2**SLICE_BITS
-        cuts = (
-            rows.select(key_bucket(key).alias("_bucket"), order)
-            .where(F.col("_bucket").isin(hot))
-            .groupBy("_bucket")
-            .agg(F.percentile_approx(order, [step / slices for step in range(1, slices)]).alias("_cuts"))
+        quantiles = F.percentile_approx(order, [step / slices for step in range(1, slices)])
+        # Copies and neighbours in the same bucket do not make a key hot, so distinct values are counted per key.
+        longest = (
+            rows.where(key_bucket(key).isin(suspects))
+            .select(F.xxhash64(*key).alias("_key_hash"), order)
+            .distinct()
+            .groupBy("_key_hash")
+            .agg(F.count("*").alias("length"), quantiles.alias("_cuts"))
+            .where(F.col("length") > HOT_KEY_ROWS.of(rows.sparkSession))
+            .orderBy(F.desc("length"))
+            .limit(MAX_HOT_KEYS)
         )
-        return cls(tuple(key), order, tuple(hot), materialize(cuts, "cuts"))
+        cuts = materialize(longest.drop("length"), "cuts")
+        return cls(tuple(key), order, tuple(row[0] for row in cuts.select("_key_hash").collect()), cuts)
 
-    def with_previous(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
-        """Add ``value`` of the row before. It must not be null; wrap nullable columns in a struct."""
-        return self._add(rows, name, value, _previous, F.max_by(value, self.order), F.coalesce)
-
-    def with_next(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
-        """Add ``value`` of the row after. It must not be null; wrap nullable columns in a struct."""
-        return self._add(rows, name, value, _next, F.min_by(value, self.order), F.coalesce)
-
-    def with_earlier_sum(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
-        """Add the sum of ``value`` over the rows before, 0 for the first."""
-        return self._add(rows, name, value, _earlier_sum, F.sum(value), _plus)
-
-    def with_earlier_min(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
-        """Add the least ``value`` of the rows before, null for the first."""
-        return self._add(rows, name, value, _earlier_min, F.min(value), F.least)
+    def add(self, rows: DataFrame, **looks: Look) -> DataFrame:
+        """Add a column per look. A look may use the columns of those before it."""
+        if not self.hot_hashes:
+            return self._add_to_whole_groups(rows, looks)
+        is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
+        ordinary = self._add_to_whole_groups(rows.where(~is_hot), looks)
+        return ordinary.unionByName(self._add_by_slices(rows.where(is_hot), looks))
 
     def with_runs(self, rows: DataFrame, state: str) -> DataFrame:
         """Number the unbroken runs of equal ``state``, which must not be null.
@@ -70,65 +116,34 @@ class Sequences:
         Adds ``run`` (from 1), ``state_before`` (of the row before) and ``next_at`` (the order value of the row
         after). Grouping by the key and ``run`` then describes each run.
         """
-        rows = self.with_next(self.with_previous(rows, "state_before", state), "next_at", self.order)
         starts_run = (~F.col(state).eqNullSafe(F.col("state_before"))).cast("int")
-        return self.with_earlier_sum(rows, "run", starts_run).withColumn("run", F.col("run") + starts_run)
-
-    def _add(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: ColumnOrName,
-        look: Callable[[Column, WindowSpec], Column],
-        slice_summary: Column,
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """``look`` along each slice, ``look`` along the summaries of a key's slices, and combine the two."""
-        if not self.hot:
-            return rows.withColumn(name, look(as_column(value), Window.partitionBy(*self.key).orderBy(self.order)))
-        rows = rows if self._slice in rows.columns else self._with_slice(rows)
-        slice_key = [*self.key, self._slice]
-        across = Window.partitionBy(*self.key).orderBy(self._slice)
-        carried = (
-            rows.where(key_bucket(self.key).isin(*self.hot))
-            .groupBy(*slice_key)
-            .agg(slice_summary.alias("_summary"))
-            .select(*slice_key, look(F.col("_summary"), across).alias("_carried"))
-        )
-        within = look(as_column(value), Window.partitionBy(*slice_key).orderBy(self.order))
-        joined = join_groups(rows, carried, slice_key, "left")
-        return joined.withColumn(name, combine(within, F.col("_carried"))).drop("_carried")
-
-    @property
-    def _slice(self) -> str:
-        """The slice column stays on the rows, so that several windows in a row share one shuffle."""
-        return "_".join(["_slice", *self.key, self.order])
+        rows = self.add(rows, state_before=previous(state), next_at=following(self.order), run=earlier_sum(starts_run))
+        return rows.withColumn("run", F.col("run") + starts_run)
+
+    def _add_to_whole_groups(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
+        window = Window.partitionBy(*self.key).orderBy(self.order)
+        for name, look in looks.items():
+            rows = rows.withColumn(name, look.along(look.value, window))
+        return rows
+
+    def _add_by_slices(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
+        rows = materialize(self._with_slice(rows), "slices")
+        slice_key = [*self.key, "_slice"]
+        within = Window.partitionBy(*slice_key).orderBy(self.order)
+        across = Window.partitionBy(*self.key).orderBy("_slice")
+        for name, look in looks.items():
+            summaries = rows.groupBy(*slice_key).agg(look.summarise(look.value, self.order).alias("_summary"))
+            carried = summaries.select(*slice_key, look.along("_summary", across).alias("_carried"))
+            rows = join_groups(rows, materialize(carried, "carried"), slice_key)
+            rows = rows.withColumn(name, look.combine(look.along(look.value, within), F.col("_carried")))
+            rows = rows.drop("_carried")
+        return rows.drop("_slice")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Binary search among the cuts; 0 for ordinary keys. At most 1,024 buckets with 255 cuts each are hot."""
-        located = rows.withColumn("_bucket", key_bucket(self.key)).join(F.broadcast(self.cuts), "_bucket", "left")
-        located = located.withColumn(self._slice, F.lit(0))
+        """Binary search among the key's cuts. Those of ``MAX_HOT_KEYS`` keys take 2 MB, which bounds the broadcast."""
+        located = rows.withColumns({"_key_hash": F.xxhash64(*self.key), "_slice": F.lit(0)})
+        located = located.join(F.broadcast(self.cuts), "_key_hash")
         for bit in reversed(range(SLICE_BITS)):
-            beyond = F.get("_cuts", F.col(self._slice) + 2**bit - 1) <= F.col(self.order)
-            located = located.withColumn(self._slice, F.col(self._slice) + F.when(beyond, 2**bit).otherwise(0))
-        return located.drop("_bucket", "_cuts")
-
-
-def _previous(value: Column, window: WindowSpec) -> Column:
-    return F.lag(value).over(window)
-
-
-def _next(value: Column, window: WindowSpec) -> Column:
-    return F.lead(value).over(window)
-
-
-def _earlier_sum(value: Column, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
-def _earlier_min(value: Column, window: WindowSpec) -> Column:
-    return F.min(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _plus(within: Column, carried: Column) -> Column:
-    return within + F.coalesce(carried, F.lit(0))
+            beyond = F.get("_cuts", F.col("_slice") + 2**bit - 1) <= F.col(self.order)
+            located = located.withColumn("_slice", F.col("_slice") + F.when(beyond, 2**bit).otherwise(0))
+        return located.drop("_key_hash", "_cuts")

@@ -23,7 +23,9 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pricestrata.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = Limit("spark.pricestrata.hotKeyRows", 200_000)
 CROWDED_CELL_ROWS = Limit("spark.pricestrata.crowdedCellRows", 256)
+SPREAD_ABOVE_BYTES = Limit("spark.pricestrata.spreadAboveBytes", 2 * 1024 * 1024)
 
+SPREAD_BELOW_BYTES_PER_CORE = 512 * 1024 * 1024
 KEY_BUCKETS = 4096
 HOT_FACTOR = 4
 
@@ -42,3 +44,15 @@ def hot_buckets(rows: DataFrame, key: Sequence[str]) -> list[int]:
     sizes = dict(rows.groupBy(key_bucket(key)).count().collect())
     limit = max(HOT_KEY_ROWS.of(rows.sparkSession), HOT_FACTOR * sum(sizes.values()) / KEY_BUCKETS)
     return sorted(bucket for bucket, size in sizes.items() if size > limit)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a scan's rows over all cores before costly work on each, if the scan has too few splits to do so.
+
+    A feed is a slice of a landed table and compresses very well, so below a few splits per core it would be parsed
+    by one or two tasks. Larger tables are left where they are read, and tiny ones are not worth a shuffle.
+    """
+    spark = rows.sparkSession
+    scanned_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    too_few_splits = scanned_bytes < spark.sparkContext.defaultParallelism * SPREAD_BELOW_BYTES_PER_CORE
+    return rows.repartition(*by) if too_few_splits and scanned_bytes > SPREAD_ABOVE_BYTES.of(spark) else rows

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricestrata.operators.sequences import Sequences
+from pricestrata.operators.sequences import Sequences, earlier_sum, previous
 from pricestrata.session import materialize
 
 
@@ -27,12 +27,13 @@ def compare_snapshots(rows: DataFrame, owner: Sequence[str], last_seen: Column,
         .agg(F.sum("members").alias("members"), F.max(F.struct("seen_at", "members", "measure")).alias("latest"))
     )
     snapshots = materialize(snapshots, "snapshots")
-    in_time = Sequences.plan(snapshots, owner, "fetched_at")
     kept = F.when(F.col("latest.seen_at") == F.col("previous.fetched_at"), F.col("latest"))
-    compared = in_time.with_previous(snapshots, "previous", F.struct("fetched_at", "members")).withColumns(
-        {"kept": F.coalesce(kept["members"], F.lit(0)), "measure": F.coalesce(kept["measure"], F.lit(0))}
+    compared = (
+        Sequences.plan(snapshots, owner, "fetched_at")
+        .add(snapshots, previous=previous(F.struct("fetched_at", "members")), earlier=earlier_sum(kept["measure"]))
+        .withColumns({"kept": F.coalesce(kept["members"], F.lit(0)), "measure": F.coalesce(kept["measure"], F.lit(0))})
     )
-    return in_time.with_earlier_sum(compared, "earlier", "measure").select(
+    return compared.select(
         *owner,
         "fetched_at",
         F.col("previous.fetched_at").alias("previous_fetched_at"),

@@ -22,7 +22,7 @@ def list_daily_batches(stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.min("date").alias("min_date"), F.max("date").alias("max_date"))
         .select(
             "dataset",
-            F.col("run").cast("date").alias("run_day"),
+            F.to_date("run", "yyyyMMdd").alias("run_day"),
             "batch_no",
             F.format_string("year=%s/month=%s", "year", "month").alias("folder"),
             "row_count",
@@ -34,7 +34,8 @@ def list_daily_batches(stored: DataFrame) -> DataFrame:
 
 def profile_batches(rows: DataFrame, entity: str = "series_id") -> DataFrame:
     """Size and coverage of each batch, flagging those under half the size of their dataset's previous one."""
-    profiles = rows.groupBy("dataset", "batch_no").agg(
+    batch = "batch_no" if "batch_no" in rows.columns else "run"
+    profiles = rows.groupBy("dataset", batch).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(entity).alias("series_count"),
         F.min("date").alias("min_date"),
@@ -42,7 +43,7 @@ def profile_batches(rows: DataFrame, entity: str = "series_id") -> DataFrame:
         F.max("fetched_at").alias("last_fetched_at"),
     )
     return (
-        profiles.withColumn("previous_rows", F.lag("row_count").over(Window.partitionBy("dataset").orderBy("batch_no")))
+        profiles.withColumn("previous_rows", F.lag("row_count").over(Window.partitionBy("dataset").orderBy(batch)))
         .withColumn("size_ratio", F.col("row_count") / F.col("previous_rows"))
         .withColumn("possible_loss", F.coalesce(F.col("size_ratio") < SHRUNK_BELOW, F.lit(False)))
     )

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.concurrency import run_concurrently
 from pricestrata.datasets import DATASETS, MARKET_FOOD, PRODUCE_RETAIL, SERIES_KEY
 from pricestrata.functions import quoted
 from pricestrata.ingest import crowd
-from pricestrata.operators.dedup import content_columns, curate, has_whole_key, identity_columns
+from pricestrata.operators.dedup import curate, identity_columns
 from pricestrata.operators.joins import join_groups
 from pricestrata.registry import DatasetSpec
 from pricestrata.reporting import empty_frame, report_frame
@@ -26,7 +26,6 @@ from pricestrata.store.snapshots import CuratedLayer, SnapshotTable, parts_of
 DUPLICATION_LIMIT_PCT = 5.0
 
 _REDUCTION = "dataset string, raw_rows bigint, curated_rows bigint, removed bigint, pct_removed double"
-_KEY_CONFLICTS = "dataset string, fetched_keys bigint, conflicting_keys bigint, hidden_rows bigint, most_variants bigint"
 _CROWD_REPORT = """id bigint, product_code string, barcode string, product_name string, retailer string, price double,
     currency string, date date, location_country_code string, fetched_at timestamp, raw_rows bigint"""
 
@@ -65,24 +64,24 @@ class Reduction:
 def compact(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction]:
     """Rebuild the snapshots of the named datasets, or of all. A dataset without raw rows is left alone.
 
-    Only raw rows are read, never an earlier snapshot, so a rerun repairs whatever a wrong key or a stop did.
+    Only raw rows are read, never an earlier snapshot, so a rerun repairs whatever a wrong key or a stop did. Rows
+    are counted in the files, because counters on a running job overcount when a lost executor's work is redone.
     """
 
     def rebuild(specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
         raw, key = lake.raw.read(specs), specs[0].natural_key
         before = {} if raw is None else dict(raw.groupBy("dataset").count().collect())
-        if not before:
-            return {}
-        # Spark counts the tasks of a job's last stage exactly once, so the written rows can be observed. The raw
-        # rows cannot: they pass through an earlier stage, which counts again when an executor is lost.
-        after = Observation()
-        counters = (F.count_if(F.col("dataset") == name).alias(name) for name in before)
-        lake.curated.replace(curate(raw, key).observe(after, *counters))
-        return {name: Reduction(name, before[name], rows, bool(key)) for name, rows in after.get.items()}
+        after = lake.curated.row_counts(lake.curated.replace(curate(raw, key))) if before else {}
+        return {name: Reduction(name, rows, after[name], bool(key)) for name, rows in before.items()}
 
     return lake.run_per_scan(lake.registry.pick(names), rebuild)
 
 
+def compact_rows(raw: DataFrame, spec: DatasetSpec, curated: CuratedLayer) -> DataFrame:
+    """Rebuild one dataset's snapshot from the given raw rows, and return it as written."""
+    return curated.table(spec.name).replace(curate(raw.drop("dataset"), spec.natural_key))
+
+
 def measure_duplication(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction]:
     """What :func:`compact` would remove. Reads only the key columns and writes nothing."""
 
@@ -97,23 +96,6 @@ def measure_duplication(lake: Lake, names: Iterable[str] | None = None) -> Outco
     return lake.run_per_scan(lake.registry.pick(names), count_keys)
 
 
-def find_key_conflicts(raw: DataFrame, natural_key: Sequence[str]) -> DataFrame:
-    """Per dataset, how often one fetch holds different rows under one natural key.
-
-    Versions from different fetches are revisions, and the newest rightly wins. Different rows in the same fetch
-    mean that the key is too coarse or the source contradicts itself, and compaction silently drops all but one.
-    """
-    key = [quoted(name) for name in dict.fromkeys([*natural_key, "dataset", "fetched_at"]) if name in raw.columns]
-    content = F.struct(*map(quoted, content_columns(raw.columns)))
-    fetched_keys = raw.groupBy(*key).agg(F.count_distinct(F.sha2(F.to_json(content), 256)).alias("variants"))
-    return fetched_keys.groupBy("dataset").agg(
-        F.count("*").alias("fetched_keys"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
-        F.sum(F.col("variants") - 1).alias("hidden_rows"),
-        F.max("variants").alias("most_variants"),
-    )
-
-
 def upsert(table: SnapshotTable, batches: DataFrame, key: Sequence[str], partition_by: str) -> None:
     """Merge raw batches into a curated table, rewriting only the parts that they touch.
 
@@ -155,8 +137,7 @@ def market_snapshot_columns(raw: DataFrame) -> DataFrame:
 def compact_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the curated market prices, in which the newest fetch of each price wins, and return them."""
     raw = market_snapshot_columns(read_table(spark, data_dir, "market_prices"))
-    table = CuratedLayer(spark, work_folder(spark, "curated")).table(MARKET_FOOD.name)
-    return table.replace(curate(raw, MARKET_FOOD.natural_key))
+    return compact_rows(raw, MARKET_FOOD, CuratedLayer(spark, work_folder(spark, "curated")))
 
 
 def compact_produce_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +161,7 @@ def compact_crowd_mixed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     if raw is None:
         return report
     raw = raw.unionByName(report.drop("raw_rows"), allowMissingColumns=True)
-    snapshot = lake.curated.table(spec.name).replace(curate(raw.drop("dataset"), spec.natural_key))
+    snapshot = compact_rows(raw, spec, lake.curated)
     absorbed = raw.groupBy(*spec.natural_key).agg(F.count("*").alias("raw_rows"))
     return join_groups(snapshot, absorbed, spec.natural_key).select(*report.columns)
 
@@ -195,19 +176,6 @@ def duplication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplication_report(spark, measure_duplication(Lake.over_tables(spark, data_dir)).results.values())
 
 
-def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the natural keys: count the distinct rows that each keyed dataset loses within a single fetch."""
-    lake = Lake.over_tables(spark, data_dir)
-
-    def audit(specs: Sequence[DatasetSpec]) -> dict[str, Row]:
-        raw, key = lake.raw.read(specs), specs[0].natural_key
-        if raw is None or not has_whole_key(raw.columns, key):
-            return {}
-        return {row.dataset: row for row in find_key_conflicts(raw, key).collect()}
-
-    return report_frame(spark, sorted(lake.run_per_scan(list(lake.registry), audit).results.values()), _KEY_CONFLICTS)
-
-
 def upsert_curated_series(spark: SparkSession, data_dir: str, last_compacted_batch: int = 3) -> DataFrame:
     """Compact the series history up to a batch, merge the later batches in, and show what that did to each key."""
     key = ("dataset", *SERIES_KEY)

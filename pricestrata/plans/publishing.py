@@ -84,7 +84,7 @@ def publish(curated: CuratedLayer, target: str, force: bool = False) -> list[Pub
     manifests = Manifests(folder / "manifests")
     current = manifests.latest()
 
-    local = curated.row_counts()
+    local = curated.row_counts(curated.datasets())
     published = {entry["dataset"]: entry["row_count"] for entry in current["datasets"]} if current else {}
     shrinkages = find_shrinkages(published, local)
     if not any(local.values()):
@@ -132,5 +132,6 @@ def shrinkage_report(spark: SparkSession, shrinkages: Sequence[Shrinkage]) -> Da
 def publish_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compact every registered dataset, publish them all, by default to a new folder, and return the manifest."""
     lake = Lake.over_tables(spark, data_dir)
-    compact(lake)
+    if failures := compact(lake).failures:
+        raise PublishRefused(f"These datasets could not be compacted: {', '.join(failures)}.")
     return manifest_report(spark, publish(lake.curated, target or work_folder(spark, "published")))

@@ -6,7 +6,8 @@ gaps AS (
     FROM batch
 ),
 checks AS (
-    SELECT 'not_empty' AS check_name, count(*)::DOUBLE AS observed, if(observed = 0, 'ERROR', 'OK') AS severity FROM batch
+    SELECT 'not_empty' AS check_name, count(*)::DOUBLE AS observed, if(observed = 0, 'ERROR', 'OK') AS severity
+    FROM batch
     UNION ALL
     SELECT 'required_cols', 0, 'OK'
     UNION ALL

@@ -18,7 +18,8 @@ checks AS (
     FROM newest, unnest(list_intersect(critical, names)) AS listed(name)
     GROUP BY dataset, name
     UNION ALL
-    SELECT dataset, 'future_dates', count(*) FILTER (TRY_CAST(cells ->> date_col AS DATE) > DATE '2026-09-01') AS future,
+    SELECT dataset, 'future_dates',
+        count(*) FILTER (TRY_CAST(cells ->> date_col AS DATE) > DATE '2026-09-01') AS future,
         if(future > 0, 'WARN', 'OK')
     FROM newest
     GROUP BY dataset

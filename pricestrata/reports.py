@@ -1,45 +1,111 @@
-"""The ready-made analyses that the command line runs by name. Each takes a session and a data folder."""
+"""The analyses and audits by name, wired to a lake."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from pricestrata.analytics import crowd, forecasting, market_comparisons, markets, produce, series, shelves
-from pricestrata.ingest.audit import audit_landed_pages
-from pricestrata.ingest.produce import truncated_report_notices
-from pricestrata.plans import batches, compaction
-
-REPORTS = {
-    report.__name__: report
-    for report in (
-        audit_landed_pages,
-        truncated_report_notices,
-        batches.batch_profile_history,
-        batches.catalog_coverage,
-        compaction.natural_key_conflicts,
-        crowd.approx_crowd_coverage,
-        crowd.cross_source_price_blend,
-        crowd.crowd_dump_changes,
-        crowd.predict_crowd_discounts,
-        forecasting.forecast_index_series,
-        market_comparisons.market_price_levels,
-        market_comparisons.markets_above_country_average,
-        market_comparisons.nearest_cheaper_market,
-        market_comparisons.price_outliers,
-        markets.approx_price_quantiles,
-        markets.market_price_rollup,
-        markets.monthly_price_pivot,
-        markets.price_pass_through,
-        markets.retail_wholesale_margin,
-        markets.rolling_price_statistics,
-        markets.top_price_risers,
-        produce.real_prices_as_of,
-        produce.weekly_basket_vs_index,
-        series.index_rebase_and_change,
-        series.series_as_known_at,
-        series.series_gap_fill,
-        series.series_revision_history,
-        series.stalled_series,
-        shelves.assortment_changes,
-        shelves.chained_shelf_price_index,
-        shelves.product_identity_groups,
-        shelves.promotion_spells,
-        shelves.shelf_unit_prices,
-    )
+from pricestrata.datasets import SERIES_KEY
+from pricestrata.ingest.audit import audit_pages
+from pricestrata.ingest.produce import RETAIL, WHOLESALE, find_truncated_reports
+from pricestrata.plans import batches, key_audit
+from pricestrata.sources.tables import Tables
+from pricestrata.store.views import Layer, Views
+
+HELD_OUT_DAYS = 120
+
+
+@dataclass(frozen=True)
+class ReportInputs:
+    """Where reports find their rows: datasets in a lake's views, landed rows and the catalog in its tables."""
+
+    views: Views
+    tables: Tables
+    today: dt.date
+
+    @property
+    def markets(self) -> DataFrame:
+        return self.views.load("market_food")
+
+    @property
+    def shelves(self) -> DataFrame:
+        return self.views.load("grocery_products")
+
+    @property
+    def crowd(self) -> DataFrame:
+        return self.views.load("crowd_reports")
+
+    @property
+    def quotes(self) -> DataFrame:
+        return self.views.load_together([RETAIL, WHOLESALE])
+
+    @property
+    def consumer_indexes(self) -> tuple[DataFrame, DataFrame]:
+        """The indexes, and the catalog that assigns them to commodities."""
+        return self.views.load("labor_cpi"), self.tables("series_catalog")
+
+    @property
+    def series(self) -> DataFrame:
+        return self.views.load_together(self._series_datasets)
+
+    @property
+    def series_history(self) -> DataFrame:
+        return Views(self.views.lake, Layer.RAW).load_together(self._series_datasets)
+
+    @property
+    def last_published_month(self) -> dt.date:
+        """A month's indexes come out during the next one, so the month before last is the latest complete one."""
+        return (self.today.replace(day=1) - dt.timedelta(days=45)).replace(day=1)
+
+    @property
+    def _series_datasets(self) -> list[str]:
+        return [spec.name for spec in self.views.lake.registry if spec.required == (*SERIES_KEY, "value")]
+
+
+REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
+    # The health of the fetchers and of the lake.
+    "audit_landed_pages": lambda of: audit_pages(of.tables("api_pages")),
+    "truncated_report_notices": lambda of: find_truncated_reports(of.tables("api_pages")),
+    "batch_profile_history": lambda of: batches.profile_batches(of.series_history),
+    "catalog_coverage": lambda of: batches.compare_with_catalog(of.series_history, of.tables("series_catalog")),
+    "natural_key_conflicts": lambda of: key_audit.audit_keys(of.views.lake),
+    # Index series.
+    "series_revision_history": lambda of: series.revisions(of.series_history),
+    "series_as_known_at": lambda of: series.as_known_at(
+        of.series_history, dt.datetime.combine(of.today, dt.time(), dt.UTC)
+    ),
+    "index_rebase_and_change": lambda of: series.rebase(of.series),
+    "series_gap_fill": lambda of: series.fill_gaps(of.series),
+    "stalled_series": lambda of: series.overdue(of.series, of.today),
+    "forecast_index_series": lambda of: forecasting.forecast(of.series, of.last_published_month),
+    # Food markets.
+    "market_price_rollup": lambda of: markets.roll_up(of.markets),
+    "monthly_price_pivot": lambda of: markets.seasonal_table(of.markets),
+    "approx_price_quantiles": lambda of: markets.price_quantiles(of.markets),
+    "rolling_price_statistics": lambda of: markets.trailing_year(of.markets),
+    "top_price_risers": lambda of: markets.steepest_rises(of.markets),
+    "retail_wholesale_margin": lambda of: markets.margins(of.markets),
+    "price_pass_through": lambda of: markets.pass_through(of.markets),
+    "price_outliers": lambda of: market_comparisons.outliers(of.markets),
+    "markets_above_country_average": lambda of: market_comparisons.dear_markets(of.views),
+    "nearest_cheaper_market": lambda of: market_comparisons.cheaper_markets_nearby(of.markets),
+    "market_price_levels": lambda of: market_comparisons.price_levels(of.markets),
+    # Produce.
+    "weekly_basket_vs_index": lambda of: produce.weekly_basket(of.views.load(RETAIL), *of.consumer_indexes),
+    "real_prices_as_of": lambda of: produce.real_prices(of.quotes, *of.consumer_indexes),
+    # Store shelves.
+    "assortment_changes": lambda of: shelves.compare_assortments(of.shelves),
+    "chained_shelf_price_index": lambda of: shelves.chained_index(of.shelves),
+    "promotion_spells": lambda of: shelves.offer_spells(of.shelves),
+    "shelf_unit_prices": lambda of: shelves.unit_prices(of.shelves),
+    "product_identity_groups": lambda of: shelves.barcode_groups(of.shelves),
+    # Shoppers' reports.
+    "approx_crowd_coverage": lambda of: crowd.coverage(of.tables("crowd_prices")),
+    "crowd_dump_changes": lambda of: crowd.compare_dumps(of.tables("crowd_prices")),
+    "cross_source_price_blend": lambda of: crowd.blend_prices(of.shelves, of.crowd),
+    "predict_crowd_discounts": lambda of: crowd.score_discounts(of.crowd, of.today - dt.timedelta(HELD_OUT_DAYS)),
 }

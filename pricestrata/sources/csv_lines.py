@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricestrata.functions import ColumnOrName, as_column, quoted
 from pricestrata.functions.text import empty_to_null
 from pricestrata.operators.joins import lookup
+from pricestrata.operators.skew import spread
 from pricestrata.sources.records import arrival
 
 LINE_COLUMNS = ("feed", "mode", "fetched_at")
@@ -61,12 +62,13 @@ def read_cells(
 ) -> DataFrame:
     """A row per line below the header, with a text column for each of ``positions``. Empty cells are null.
 
-    ``positions`` and ``labels`` are computed on ``headers``, once per file. For wide files, ``labels`` is an array
-    that says what each column stands for, null for columns to pass over. A line then gives a row per labelled
-    column, with its ``label`` and its ``cell``.
+    Only the files in ``headers`` are read, and ``positions`` and ``labels`` are computed there, once per file. For
+    wide files, ``labels`` is an array that says what each column stands for, null for columns to pass over. A line
+    then gives a row per labelled column, with its ``label`` and its ``cell``.
     """
     layout = [F.array(*positions.values()).alias("_positions"), *([] if labels is None else [labels.alias("_labels")])]
-    body = lookup(lines.where(F.col("line_no") > header_lines), headers.select("file_id", *layout), ["file_id"])
+    body = spread(lines.where(F.col("line_no") > header_lines), "file_id", "line_no")
+    body = lookup(body, headers.select("file_id", *layout), ["file_id"])
     picked = (
         empty_to_null(F.get("_cells", F.get("_positions", index))).alias(name) for index, name in enumerate(positions)
     )

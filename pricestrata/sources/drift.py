@@ -26,33 +26,31 @@ _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 _TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
-    """The Parquet files at any depth below an existing folder, leaving out those of unfinished writes."""
-    listing = spark.read.schema("unread int").parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return sorted(_GLOB_CHARACTERS.sub(r"\\\1", unquote(uri)) for uri in listing.inputFiles())
-
-
-def read_drifted_folder(spark: SparkSession, folder: str, declared: str = "") -> DataFrame | None:
-    """Read all Parquet files below a folder as in :func:`read_drifted_files`; None if there are none."""
-    files = list_parquet_files(spark, folder)
-    return read_drifted_files(spark, files, declared) if files else None
-
-
-def read_drifted_files(spark: SparkSession, files: Sequence[str], declared: str = "") -> DataFrame:
-    """Read files as one table, matching columns by name. A column that a file lacks is null in its rows.
-
-    Columns named in the ``declared`` schema get its types; the others get the narrowest type that holds all
-    their stored ones. A column that no file has does not appear, so that validation can notice it.
+def read_drifted_folder(
+    spark: SparkSession, folder: str, declared: str = "", file_column: str | None = None
+) -> DataFrame | None:
+    """Read the Parquet files at any depth below an existing folder as one table; None if there are none.
+
+    Columns are matched by name, and one that a file lacks is null in its rows. Those named in the ``declared``
+    schema get its types, the others the narrowest type that holds all their stored ones. A column that no file has
+    does not appear, so that validation can notice it. ``file_column`` adds the path of each row's file.
     """
-    shapes = _files_by_shape(spark, files)
+    listing = spark.read.schema("unread int").parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    shapes = _paths_by_shape(spark, sorted(_GLOB_CHARACTERS.sub(r"\\\1", unquote(uri)) for uri in listing.inputFiles()))
+    if not shapes:
+        return None
     stored_types = defaultdict(set)
     for shape in shapes:
         for field in shape:
             stored_types[field.name].add(field.dataType)
     wanted = {field.name: field.dataType for field in T.StructType.fromDDL(declared)} if declared else {}
     targets = {name: wanted.get(name) or common_type(types) for name, types in stored_types.items()}
-    parts = (_conform(spark.read.schema(shape).parquet(*paths), targets) for shape, paths in shapes.items())
-    return reduce(DataFrame.unionByName, parts)
+
+    def read_shape(shape: T.StructType) -> DataFrame:
+        rows = spark.read.schema(shape).parquet(*shapes[shape], pathGlobFilter="*.parquet")
+        return _conform(rows.withColumn(file_column, F.col("_metadata.file_path")) if file_column else rows, targets)
+
+    return reduce(DataFrame.unionByName, map(read_shape, shapes))
 
 
 def common_type(types: Iterable[T.DataType]) -> T.DataType:
@@ -70,17 +68,29 @@ def common_type(types: Iterable[T.DataType]) -> T.DataType:
     return T.StringType()
 
 
-def _files_by_shape(spark: SparkSession, files: Sequence[str]) -> dict[T.StructType, list[str]]:
-    """Read one footer per write, so the cost grows with the number of runs and not with their size."""
-    writes = defaultdict(list)
-    for path in files:
-        write_id = _WRITE_ID.search(path)
-        writes[write_id.group(1) if write_id else path].append(path)
-    footers = run_concurrently(spark, lambda paths: spark.read.parquet(paths[0]).schema, list(writes.values()))
-    shapes = defaultdict(list)
-    for shape, paths in zip(footers, writes.values()):
-        shapes[shape].extend(paths)
-    return shapes
+def _paths_by_shape(spark: SparkSession, files: Sequence[str]) -> dict[T.StructType, list[str]]:
+    """Read one footer per write, and name a folder instead of its files where they all have one shape.
+
+    The cost thus grows with the number of runs and not with their size.
+    """
+    write_of = {file: found[1] if (found := _WRITE_ID.search(file)) else file for file in files}
+    samples = {write: file for file, write in write_of.items()}
+    footers = run_concurrently(spark, lambda file: spark.read.parquet(file).schema, list(samples.values()))
+    shape_of = dict(zip(samples, footers))
+
+    folders = defaultdict(list)
+    for file in files:
+        folders[file.rpartition("/")[0]].append(file)
+    with_subfolders = {folder[: slash.start()] for folder in folders for slash in re.finditer("/", folder)}
+    paths = defaultdict(list)
+    for folder, members in folders.items():
+        shapes = {shape_of[write] for write in {write_of[file] for file in members}}
+        if len(shapes) == 1 and folder not in with_subfolders:
+            paths[shapes.pop()].append(folder)
+        else:
+            for file in members:
+                paths[shape_of[write_of[file]]].append(file)
+    return paths
 
 
 def _conform(rows: DataFrame, targets: dict[str, T.DataType]) -> DataFrame:

@@ -12,7 +12,7 @@ from pricestrata.functions import quoted
 from pricestrata.functions.dates import parse_iso_date
 from pricestrata.functions.numbers import parse_grouped_number, parse_integer
 from pricestrata.functions.text import empty_to_null
-from pricestrata.sources.json_pages import with_document
+from pricestrata.sources.json_pages import parse_bodies
 from pricestrata.sources.records import typed_rows, unchanged
 
 
@@ -67,7 +67,7 @@ def read_json_folder(spark: SparkSession, folder: str, schema: str, *, whole_fil
     """Read JSON objects, one per line or with ``whole_files`` one per file. A broken one gives no partial row."""
     texts = spark.read.text(folder, wholetext=whole_files)
     bodies = texts.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
-    parsed = with_document(bodies.where(F.col("body").rlike(r"\S")), f"struct<{schema}>")
+    parsed = parse_bodies(bodies.where(F.col("body").rlike(r"\S")), f"struct<{schema}>")
     readable = typed_rows(parsed, unchanged("document"), required=["document"])
     verdicts = typed_rows(parsed, {**unchanged("file", "body"), "broken": F.isnull("document")})
     return JsonFolder(readable.select("document.*"), verdicts.where("broken").drop("broken"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.functions import quoted
+from pricestrata.operators.skew import spread
 from pricestrata.sources.records import arrival
 
 PAGE_COLUMNS = ("feed", "mode", "fetched_at", "request")
@@ -24,6 +25,11 @@ def text_members(names: Sequence[str]) -> str:
 
 
 def with_document(pages: DataFrame, document_type: str) -> DataFrame:
+    """Parse landed pages as in :func:`parse_bodies`, on all cores."""
+    return parse_bodies(spread(pages, "page_id"), document_type)
+
+
+def parse_bodies(pages: DataFrame, document_type: str) -> DataFrame:
     """Add ``document``: the ``body`` read as ``document_type``, or null unless the whole body is valid JSON.
 
     Spark's parser stops after the first value and salvages parts of a cut-off one. So the body is put in an

@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricestrata.operators.joins import lookup
-from pricestrata.operators.sequences import Sequences
 from pricestrata.session import materialize
 
 
@@ -23,7 +22,7 @@ class Run:
     first_id: int = 1
 
     def columns(self) -> list[Column]:
-        return [F.lit(self.feed).alias("feed"), F.lit(self.mode).alias("mode"), F.lit(self.fetched_at).alias("fetched_at")]
+        return [F.lit(getattr(self, name)).alias(name) for name in ("feed", "mode", "fetched_at")]
 
 
 def land_pages(spark: SparkSession, folder: str, run: Run) -> DataFrame:
@@ -52,7 +51,8 @@ def land_lines(spark: SparkSession, folder: str, run: Run, encoding: str = "UTF-
     # The counters must not change between the two passes.
     lines = materialize(lines, "lines")
     blocks = lines.groupBy("path", "block").agg(F.min("counter").alias("first_counter"), F.count("*").alias("lines"))
-    offsets = Sequences(("path",), "block").with_earlier_sum(blocks, "lines_before", "lines")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
+    offsets = blocks.withColumn("lines_before", lines_so_far - F.col("lines"))
     offsets = materialize(offsets.join(_numbered_files(spark, folder, run), "path"), "blocks")
     return lookup(lines, offsets, ["path", "block"]).select(
         F.col("number").alias("file_id"),
@@ -66,9 +66,8 @@ def land_lines(spark: SparkSession, folder: str, run: Run, encoding: str = "UTF-
 def _numbered_files(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     """Number the files from their listing alone, without opening them."""
     listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    files = listing.select(F.col("_metadata.file_path").alias("path"), F.lit(run.feed).alias("feed"))
-    numbered = Sequences(("feed",), "path").with_earlier_sum(files, "files_before", F.lit(1))
-    return numbered.select("path", (F.col("files_before") + run.first_id).alias("number"))
+    files = listing.select(F.col("_metadata.file_path").alias("path"))
+    return files.withColumn("number", F.row_number().over(Window.orderBy("path")).cast("bigint") + run.first_id - 1)
 
 
 def _file_name() -> Column:

@@ -50,6 +50,12 @@ class Folder:
         matches = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
         return [Folder(self.spark, match) for match in matches]
 
+    def last_match(self, pattern: str) -> Folder | None:
+        """The last path of :meth:`glob`, without fetching all the others from the JVM."""
+        system, path = (self / pattern)._resolve()
+        matches = system.globStatus(path)
+        return Folder(self.spark, matches[-1].getPath().toString()) if matches else None
+
     def parquet_bytes(self) -> int:
         """The size of the Parquet files directly in this folder."""
         system, path = (self / "*.parquet")._resolve()
@@ -91,8 +97,8 @@ class Manifests:
         self.folder = folder
 
     def latest(self) -> dict[str, Any] | None:
-        manifests = self.folder.glob("*.json")
-        return json.loads(manifests[-1].read_text()) if manifests else None
+        manifest = self.folder.last_match("*.json")
+        return json.loads(manifest.read_text()) if manifest else None
 
     def add(self, content: dict[str, Any], based_on: dict[str, Any] | None) -> None:
         number = based_on["number"] + 1 if based_on else 1

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pricestrata.functions.dates import utc_day, utc_stamp
+from pricestrata.functions.dates import day_stamp, utc_day, utc_stamp
 from pricestrata.operators.dedup import rank_top
 from pricestrata.operators.joins import lookup
 from pricestrata.registry import DatasetSpec
@@ -118,9 +118,12 @@ class RawFolders:
         return self.read_folder(spec, folder) if folder.exists() else None
 
     def read_folder(self, spec: DatasetSpec, folder: Folder) -> DataFrame | None:
-        """The rows below one of a dataset's folders, such as a single batch, in its declared types."""
-        rows = read_drifted_folder(self.spark, folder.path, spec.schema)
-        return None if rows is None else rows.withColumn("dataset", F.lit(spec.name))
+        """The rows below one of a dataset's folders, in its declared types and with the ``run`` of their batch."""
+        rows = read_drifted_folder(self.spark, folder.path, spec.schema, file_column="_file")
+        if rows is None:
+            return None
+        run = F.regexp_extract("_file", "/run=([^/]+)/[^/]+$", 1)
+        return rows.withColumns({"dataset": F.lit(spec.name), "run": run}).drop("_file")
 
     def newest_batches(self, specs: Sequence[DatasetSpec]) -> NewestBatches | None:
         (spec,) = specs
@@ -155,7 +158,7 @@ class RawFolders:
             .groupBy("dataset", "run")
             .agg(F.max("batch_no").alias("batch_no"))
         )
-        self._write(lookup(rows, last_of_each_day, ["dataset", "batch_no"]), F.col("run"), F.col("run").cast("string"))
+        self._write(lookup(rows, last_of_each_day, ["dataset", "batch_no"]), F.col("run"), day_stamp("run"))
 
     def read_as(self, schema: StructType, batches: str = "dataset=*") -> DataFrame:
         """Read the folders matching ``batches`` with a known schema, followed by the folder columns as text."""

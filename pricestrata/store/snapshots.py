@@ -46,10 +46,16 @@ class SnapshotTable:
         self.folder = Folder(spark, path)
         self.manifests = Manifests(self.folder / "_manifests")
 
-    def read(self) -> DataFrame | None:
-        """The current rows, or None if nothing was ever written. Later writes do not affect the result."""
+    def read(self, parts: Collection[int] | None = None) -> DataFrame | None:
+        """The current rows, of some parts or of all; None if nothing was ever written.
+
+        Later writes do not affect the result.
+        """
         manifest = self.manifests.latest()
-        return self._read(manifest, manifest["parts"]) if manifest else None
+        if not manifest:
+            return None
+        stored = manifest["parts"].keys()
+        return self._read(manifest, stored if parts is None else stored & set(map(str, parts)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
@@ -96,7 +102,10 @@ class SnapshotTable:
             raise ValueError(f"{self.folder.path} is partitioned by {manifest['partition_by']}, not {partition_by}.")
 
     def superseded(self) -> list[str]:
-        """The version folders that the current table no longer uses, for a retention job to expire."""
+        """The version folders that the current table does not use, for a retention job to expire.
+
+        They may still be read, or still be being written, so only folders older than any running job should go.
+        """
         manifest = self.manifests.latest()
         in_use = {path.partition("/")[0] for path in manifest["parts"].values()} if manifest else set()
         return [version.path for version in self.folder.glob("version=*") if version.name not in in_use]
@@ -136,9 +145,8 @@ class CuratedLayer:
         """The snapshots of one or more datasets of the same shape, told apart by column ``dataset``."""
         return reduce(DataFrame.union, (self.read(name).select(F.lit(name).alias("dataset"), "*") for name in datasets))
 
-    def row_counts(self) -> dict[str, int]:
-        """The size of every snapshot, taken from the files' footers in one job."""
-        names = self.datasets()
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        """The sizes of existing snapshots, taken from the files' footers in one job."""
         if not names:
             return {}
         rows = reduce(DataFrame.union, (self.read(name).select(F.lit(name).alias("dataset")) for name in names))

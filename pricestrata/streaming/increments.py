@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pricestrata.operators.joins import join_groups
 from pricestrata.store.folders import Folder
-from pricestrata.store.snapshots import SnapshotTable, part_number, parts_of
+from pricestrata.store.snapshots import SnapshotTable, parts_of
+from pricestrata.streaming.history import KeyHistory
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,12 @@ class FileStream:
             reader = reader.option("maxFilesPerTrigger", self.files_per_increment)
         return reader.parquet(self.inbox)
 
-    def by_hash_of(self, column: str) -> str:
-        return f"pmod(xxhash64({column}), {self.buckets})"
+    def history(
+        self, key: Sequence[str], condense: Callable[[DataFrame], DataFrame], usable: Column
+    ) -> KeyHistory:
+        """The stream's history, cut into parts by the hash of the key's first column."""
+        partition_by = f"pmod(xxhash64({key[0]}), {self.buckets})"
+        return KeyHistory(Folder(self.spark, f"{self.home}/history"), key, partition_by, condense, usable)
 
     def run(self, updates: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply`` with each increment and its number. After a stop, the last increment may come again."""
@@ -58,49 +62,15 @@ class FileStream:
         """Store a streaming aggregation: after each increment, the groups that changed replace their rows."""
 
         def store(changed: DataFrame, _: int) -> None:
+            def merge(stored: DataFrame | None) -> DataFrame:
+                if stored is None:
+                    return changed
+                return join_groups(stored, changed.select(*key), key, "anti").unionByName(changed)
+
             changed.persist()
             try:
-                parts = parts_of(changed, partition_by)
-                self.table.rewrite(partition_by, parts, _replacing(changed.select(*key), changed))
+                self.table.rewrite(partition_by, parts_of(changed, partition_by), merge)
             finally:
                 changed.unpersist()
 
         self.run(aggregates, store)
-
-    def keep_derived(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        partition_by: str,
-        condense: Callable[[DataFrame], DataFrame],
-        derive: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Store what ``derive`` makes of each key's whole history, for results that a late row can overturn.
-
-        Each increment is condensed and appended to the history. Only the keys that it mentions are derived again,
-        and only their parts of the history and of the table are read.
-        """
-        history = Folder(self.spark, f"{self.home}/history")
-
-        def store(increment: DataFrame, number: int) -> None:
-            self.table.require_layout(partition_by)
-            entry = condense(increment).select("*", F.lit(number).alias("increment"), part_number(partition_by))
-            writer = entry.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(history.path, mode="overwrite", partitionBy=["increment", "part"])
-            parts = [int(part.partition_value) for part in history.glob(f"increment={number}/part=*")]
-
-            stored = self.spark.read.schema(entry.schema).parquet(history.path).where(F.col("part").isin(parts))
-            mentioned = stored.where(F.col("increment") == number).select(*key).distinct()
-            derived = derive(join_groups(stored.drop("increment", "part"), mentioned, key, "semi"))
-            self.table.rewrite(partition_by, parts, _replacing(mentioned, derived))
-
-        self.run(rows, store)
-
-
-def _replacing(keys: DataFrame, rows: DataFrame) -> Callable[[DataFrame | None], DataFrame]:
-    """A merge in which ``rows`` take the place of whatever is stored for ``keys``."""
-
-    def merge(stored: DataFrame | None) -> DataFrame:
-        return rows if stored is None else join_groups(stored, keys, keys.columns, "anti").unionByName(rows)
-
-    return merge

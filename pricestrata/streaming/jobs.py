@@ -11,14 +11,19 @@ from pricestrata.analytics.current import PRODUCT, SIGHTING, sightings
 from pricestrata.analytics.produce import usable_quotes
 from pricestrata.analytics.shelves import price_changes
 from pricestrata.datasets import MARKET_FOOD
-from pricestrata.functions.dates import utc_day
-from pricestrata.ingest.shops import catalog_candidates, first_per_search, sweep_listings
+from pricestrata.functions.dates import SECONDS_PER_DAY, utc_day
+from pricestrata.functions.numbers import is_positive
+from pricestrata.ingest.shops import catalog_candidates, first_per_search, is_complete_listing, sweep_listings
 from pricestrata.operators.dedup import content_columns, keep_first
 from pricestrata.operators.quality import NULL_SHARE_ERROR, NULL_SHARE_WARN, Severity, is_missing
 from pricestrata.plans.compaction import market_snapshot_columns, upsert
 from pricestrata.sources.tables import SCHEMAS
+from pricestrata.store.snapshots import parts_of
 from pricestrata.streaming.increments import FileStream
 
+# The change log is cut into periods of four weeks.
+LOG_PERIOD = f"unix_seconds(fetched_at) div {28 * SECONDS_PER_DAY}"
+
 
 def curate_market_prices(stream: FileStream) -> None:
     """Keep the curated market prices current. An increment rewrites only the years that it has prices for."""
@@ -33,18 +38,37 @@ def maintain_grocery_catalog(stream: FileStream) -> None:
     another search or an older sweep. That is why the first listing of every search is remembered.
     """
     columns = [*PRODUCT, "product_name", "price", "match_term", "fetched_at"]
+    history = stream.history(PRODUCT, first_per_search, is_complete_listing())
 
-    def current_listing(listings: DataFrame) -> DataFrame:
-        return keep_first(catalog_candidates(listings), PRODUCT, [F.desc("fetched_at"), "arrival"]).select(*columns)
+    def update(increment: DataFrame, number: int) -> None:
+        recorded = history.record(increment, number)
+        catalog = keep_first(catalog_candidates(recorded.context), PRODUCT, [F.desc("fetched_at"), "arrival"])
+        stream.table.rewrite(history.partition_by, recorded.parts, lambda _: catalog.select(*columns))
 
-    listings = sweep_listings(stream.read(SCHEMAS["grocery_pages"])).select(*columns, "arrival")
-    stream.keep_derived(listings, PRODUCT, stream.by_hash_of("store_id"), first_per_search, current_listing)
+    stream.run(sweep_listings(stream.read(SCHEMAS["grocery_pages"])).select(*columns, "arrival"), update)
 
 
 def log_shelf_price_changes(stream: FileStream) -> None:
-    """Keep a log of price changes per store and product, correcting entries that a late snapshot overturns."""
-    prices = stream.read(SCHEMAS["shelf_prices"]).select(*SIGHTING, "price", "row_id")
-    stream.keep_derived(prices, PRODUCT, stream.by_hash_of("store_id"), sightings, price_changes)
+    """Keep a log of price changes per store and product, correcting entries that a late snapshot overturns.
+
+    New rows can only affect a product's entries from their own time on, so older parts of the log stay untouched.
+    """
+    history = stream.history(PRODUCT, sightings, is_positive("price"))
+
+    def update(increment: DataFrame, number: int) -> None:
+        recorded = history.record(increment, number)
+
+        def entries(rows: DataFrame, affected: bool) -> DataFrame:
+            is_affected = F.coalesce(F.col("fetched_at") >= F.col("since"), F.lit(False))
+            return rows.join(recorded.keys, list(PRODUCT), "left").where(is_affected == affected).drop("since")
+
+        def merge(stored: DataFrame | None) -> DataFrame:
+            revised = entries(price_changes(recorded.context), affected=True)
+            return revised if stored is None else entries(stored, affected=False).unionByName(revised)
+
+        stream.table.rewrite(LOG_PERIOD, parts_of(entries(recorded.context, affected=True), LOG_PERIOD), merge)
+
+    stream.run(stream.read(SCHEMAS["shelf_prices"]).select(*SIGHTING, "price", "row_id"), update)
 
 
 def watch_batch_quality(stream: FileStream, today: dt.date | None = None) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricestrata import build_session
-from pricestrata.operators.skew import BROADCAST_BYTES, CROWDED_CELL_ROWS, HOT_KEY_ROWS
+from pricestrata.operators.skew import BROADCAST_BYTES, CROWDED_CELL_ROWS, HOT_KEY_ROWS, SPREAD_ABOVE_BYTES
 from tests.odd_rows import write_odd_tables
 
 
@@ -70,6 +70,7 @@ def as_if_huge(configure: Callable[[dict], None]) -> None:
             BROADCAST_BYTES.setting: -1,
             HOT_KEY_ROWS.setting: 8,
             CROWDED_CELL_ROWS.setting: 4,
+            SPREAD_ABOVE_BYTES.setting: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

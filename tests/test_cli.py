@@ -43,7 +43,7 @@ def test_from_fetched_files_to_a_published_release(spark, run, tmp_path):
     assert "|macro_cpi|curated|1 " in run("inventory", "macro_cpi", *lake)[1]
     assert "obs_status" in run("describe", "country_cpi", *lake)[1]
     assert run("publish", tmp_path / "published", *lake)[0] == 0
-    assert len(run("superseded", *lake)[1].splitlines()) == 2
+    assert len(run("superseded", tmp_path / "lake")[1].splitlines()) == 2
 
 
 def test_validation_lists_failed_checks_and_hides_empty_datasets(run, odd_dir, tmp_path):
@@ -58,10 +58,11 @@ def test_mistakes_end_with_their_own_status(run, tmp_path):
     status, shown = run("compact", "nosuch", "--lake", tmp_path)
     assert status == 2 and "labor_cpi" in shown
     assert run("refresh", "--stage", 3, "--lake", tmp_path)[0] == 2
+    assert run("report", "audit_landed_pages", "--lake", tmp_path)[0] == 2
 
 
 def test_reports_and_streams_run_by_name(run, small_dir, tmp_path):
-    assert "possible_loss" in run("report", "batch_profile_history", "--data", small_dir)[1]
+    assert "possible_loss" in run("report", "batch_profile_history", "--lake", tmp_path, "--raw-tables", small_dir)[1]
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{small_dir}/series_history.parquet", tmp_path / "inbox")
     assert "labor_cpi" in run("stream", "batch-quality", "--inbox", tmp_path / "inbox", "--home", tmp_path / "home")[1]

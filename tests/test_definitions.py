@@ -6,7 +6,9 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 import pricestrata
@@ -37,26 +39,39 @@ WITH_A_PATH_FOR_HUGE_INPUTS = [
 ]
 
 
-def assert_meets_definition(spark, folder: str, name: str) -> None:
-    job = JOBS[name]
-    assert_same_table(job(spark, folder).toArrow(), run_sql(folder, sql_definition(job)))
+def assert_meets_definition(result: pa.Table, folder: str, name: str) -> None:
+    assert_same_table(result, run_sql(folder, sql_definition(JOBS[name])))
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, odd_dir, request) -> dict[tuple[str, str], Future]:
+    """Run the jobs of the selected tests side by side, each in a session of its own: they mostly wait for planning."""
+    folders = {"test_on_the_sample_tables": data_dir, "test_on_odd_rows": odd_dir}
+    selected = [item for item in request.session.items if item.originalname in folders]
+    cases = [(folders[item.originalname], item.callspec.params["name"]) for item in selected]
+
+    def run(folder: str, name: str) -> pa.Table:
+        return JOBS[name](spark.newSession(), folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_meets_definition(spark, data_dir, name)
+def test_on_the_sample_tables(results, data_dir, name):
+    assert_meets_definition(results[data_dir, name].result(), data_dir, name)
 
 
 @pytest.mark.parametrize("name", ON_RAW_TABLES)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_meets_definition(spark, odd_dir, name)
+def test_on_odd_rows(results, odd_dir, name):
+    assert_meets_definition(results[odd_dir, name].result(), odd_dir, name)
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HUGE_INPUTS)
 def test_on_odd_rows_treated_as_huge(spark, odd_dir, as_if_huge, name):
-    assert_meets_definition(spark, odd_dir, name)
+    assert_meets_definition(JOBS[name](spark, odd_dir).toArrow(), odd_dir, name)
 
 
 @pytest.mark.parametrize("name", ["ingest_average_prices", "ingest_commodity_sheet", "ingest_fuel_retail"])
 def test_ingest_without_broadcasts(spark, small_dir, as_if_huge, name):
-    assert_meets_definition(spark, small_dir, name)
+    assert_meets_definition(JOBS[name](spark, small_dir).toArrow(), small_dir, name)

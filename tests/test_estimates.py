@@ -11,6 +11,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from pricestrata import DATASETS
 from pricestrata.analytics import crowd, current, forecasting, markets
 from pricestrata.definitions import read_definition
 from tests.support import assert_same_rows, day, frame, rows_of, run_sql
@@ -130,5 +131,6 @@ def test_held_out_labels_do_not_affect_scores(spark, small_dir):
 
 
 def test_reports_are_scored_without_any_training_rows(spark):
-    reports = frame(spark, "crowd_prices", [{"id": 1, "currency": "USD", "date": TRAIN_BEFORE, "price": 1.0}])
+    report = {"id": 1, "currency": "USD", "date": TRAIN_BEFORE, "price": 1.0}
+    reports = frame(spark, DATASETS["crowd_reports"].schema, [report])
     assert rows_of(crowd.score_discounts(reports, TRAIN_BEFORE)) == [(1, None, 0.5)]

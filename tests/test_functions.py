@@ -58,7 +58,7 @@ def test_text_is_read_or_becomes_null(spark, kind):
 def test_days_and_stamps_are_in_utc(spark):
     moments = [moment("2026-03-08 02:30:00.000001"), moment("1969-12-31 23:59:59.5")]
     assert evaluate(spark, dates.utc_day, "timestamp", moments) == [day("2026-03-08"), day("1969-12-31")]
-    stamps = ["2026-03-08T023000.000001", "1969-12-31T235959.500000"]
+    stamps = ["20260308T023000.000001", "19691231T235959.500000"]
     assert evaluate(spark, dates.utc_stamp, "timestamp", moments) == stamps
 
 

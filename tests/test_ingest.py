@@ -81,8 +81,8 @@ def test_a_run_replaces_only_its_own_batch(spark, tmp_path):
     assert ingest("again", (FETCHED, [{"year": 2020, "inflation": 3}]), (EARLIER, [])) == [(EARLIER, 1), (FETCHED, 3)]
     stored = tmp_path / "lake/raw/dataset=inflation_rates"
     assert sorted(str(batch.relative_to(stored)) for batch in stored.glob("*/*/*")) == [
-        "year=2026/month=07/run=2026-07-01T000000.000000_inflation_rates",
-        "year=2026/month=08/run=2026-08-31T050000.000000_inflation_rates",
+        "year=2026/month=07/run=20260701T000000.000000_inflation_rates",
+        "year=2026/month=08/run=20260831T050000.000000_inflation_rates",
     ]
 
 

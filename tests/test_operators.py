@@ -15,7 +15,7 @@ from pricestrata.operators.effects import fit_effects
 from pricestrata.operators.joins import join_as_of, join_groups, lookup
 from pricestrata.operators.medians import exact_medians
 from pricestrata.operators.proximity import cheaper_neighbours
-from pricestrata.operators.sequences import Sequences
+from pricestrata.operators.sequences import Sequences, earlier_min, earlier_sum, following, previous
 from tests.support import assert_same_rows, day, frame, physical_plan, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -70,9 +70,8 @@ def test_sequences_match_a_walk_through_each_key(spark, either_size):
     rows = [(key, step * step, value) for key, walk in values.items() for step, value in enumerate(walk)]
     rows = frame(spark, "key string, step bigint, value int", dice.sample(rows, len(rows)))
 
-    walks = Sequences.plan(rows, ["key"], "step")
-    rows = walks.with_next(walks.with_previous(rows, "previous", "value"), "next", "value")
-    rows = walks.with_earlier_min(walks.with_earlier_sum(rows, "sum", "value"), "min", "value")
+    looks = {"previous": previous, "next": following, "sum": earlier_sum, "min": earlier_min}
+    rows = Sequences.plan(rows, ["key"], "step").add(rows, **{name: look("value") for name, look in looks.items()})
     expected = [
         (key, nth * nth, [None, *walk][nth], [*walk, None][nth + 1], sum(walk[:nth]), min(walk[:nth], default=None))
         for key, walk in values.items()
@@ -84,7 +83,7 @@ def test_sequences_match_a_walk_through_each_key(spark, either_size):
 def test_sequences_spread_a_hot_key(spark, as_if_huge, configure):
     configure(NO_COALESCING)
     rows = spark.range(5000).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
-    lagged = Sequences.plan(rows, ["key"], "id").with_previous(rows, "previous", "id")
+    lagged = Sequences.plan(rows, ["key"], "id").add(rows, previous=previous("id"))
     assert largest_task_share(lagged.where("previous IS NOT NULL")) < 0.25
 
 

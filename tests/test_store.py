@@ -28,7 +28,7 @@ def test_a_batch_is_filed_whole_under_its_newest_fetch_and_replaces_that_day(spa
     batches = [(spec.name, 1, OLD, 1), (spec.name, 1, NEW, 2), (spec.name, 1, None, 3), (spec.name, 2, None, 4)]
     raw.write_daily(frame(spark, BATCH, batches), TODAY)
     folders = [batch.path.partition("macro_cpi/")[2] for batch in raw.batches(spec)]
-    assert folders == ["year=2026/month=02/run=2026-02-01", "year=2026/month=09/run=2026-09-01"]
+    assert folders == ["year=2026/month=02/run=20260201", "year=2026/month=09/run=20260901"]
 
     raw.write_daily(frame(spark, BATCH, [(spec.name, 3, NEW, 5)]), TODAY)
     assert rows_of(raw.read([spec]), "value") == [(4,), (5,)]

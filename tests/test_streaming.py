@@ -94,6 +94,24 @@ def test_late_rows_correct_and_withdraw_logged_changes(stream):
     assert after((6, "2026-04-01", 5.0)) == [(2, 5)]
 
 
+def test_rows_that_arrive_in_order_need_neither_the_archive_nor_the_old_log(stream):
+    def arrive(row_id: int, date: str, price: float | None) -> None:
+        row = {"store_id": "s", "upc": "1", "row_id": row_id, "fetched_at": moment(date), "price": price}
+        deliver(stream, arrow_table(SCHEMAS["shelf_prices"], [row]))
+        jobs.log_shelf_price_changes(stream)
+        for file in Path(stream.home).glob("history/archive/*/*/*.parquet"):
+            file.write_text("spoiled on purpose: reading this file fails")
+
+    arrive(1, "2026-01-01", 1.0)
+    arrive(2, "2026-02-01", 2.0)
+    old_log = set(stream.table.read().inputFiles())
+    arrive(3, "2026-04-01", 9.0)
+    arrive(4, "2026-04-01", None)
+    arrive(5, "2026-06-01", 3.0)
+    assert rows_of(stream.table.read(), "old_price", "new_price") == [(1, 2), (2, 3)]
+    assert old_log < set(stream.table.read().inputFiles())
+
+
 def test_a_late_incomplete_listing_brings_back_an_older_sweep(stream):
     def after(*pages: dict) -> list[tuple]:
         deliver(stream, arrow_table(SCHEMAS["grocery_pages"], pages))

@@ -58,6 +58,8 @@ def test_what_has_no_data_loads_empty_and_gets_no_view(spark, views):
     empty = views.load("staple_food", start="2024-01-01", columns=["period_date", "value"])
     assert (empty.dtypes, empty.count()) == ([("period_date", "date"), ("value", "double")], 0)
     assert views.load("starved").count() == 0
+    assert rows_of(views.sql("SELECT count(value) FROM staple_food")) == [(0,)]
+    assert not spark.catalog.tableExists("staple_food")
     assert views.register() == [PRICES, "dearest"]
     assert not spark.catalog.tableExists("starved")
     assert ("starved", "no data", None, None, None) in rows_of(views.inventory())
