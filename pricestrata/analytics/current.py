@@ -5,12 +5,14 @@ Rows are filtered only after the newest version is chosen, so a price that was l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricestrata.datasets import MARKET_FOOD, SERIES_KEY
 from pricestrata.functions import all_present
 from pricestrata.operators.dedup import keep_latest, merge_copies
+from pricestrata.operators.skew import KeyLoad
 from pricestrata.sources.tables import read_table
 
 SERIES = ("dataset", "series_id")
@@ -19,13 +21,18 @@ PRODUCT = ("store_id", "upc")
 SIGHTING = (*PRODUCT, "fetched_at")
 
 
-def market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keep_latest(read_table(spark, data_dir, "market_prices"), MARKET_FOOD.natural_key)
+def market_prices(spark: SparkSession, data_dir: str, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """``grouped_by`` names the key columns within which the caller goes on to work, which saves it a shuffle."""
+    return keep_latest(_grouped(read_table(spark, data_dir, "market_prices"), grouped_by), MARKET_FOOD.natural_key)
+
+
+def series_values(spark: SparkSession, data_dir: str, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """``grouped_by`` is as for :func:`market_prices`."""
+    return keep_latest(_grouped(read_table(spark, data_dir, "series_history"), grouped_by), OBSERVATION)
 
 
-def series_values(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    current = keep_latest(read_table(spark, data_dir, "series_history"), OBSERVATION)
-    return current.where(F.col("dataset") == dataset) if dataset else current
+def _grouped(raw: DataFrame, key: Sequence[str]) -> DataFrame:
+    return KeyLoad.measure(raw, key).colocate(raw) if key else raw
 
 
 def produce_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

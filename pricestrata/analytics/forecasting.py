@@ -78,7 +78,7 @@ def held_out_errors(forecasts: DataFrame) -> DataFrame:
 
 def forecast_index_series(spark: SparkSession, data_dir: str, origin: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
     """Forecast every index series six months ahead, and log how that compares with assuming no change."""
-    forecasts = materialize(forecast(current.series_values(spark, data_dir), origin), "forecasts")
+    forecasts = materialize(forecast(current.series_values(spark, data_dir, SERIES), origin), "forecasts")
     log.info(
         "Median relative error on %d held-out months: %s for the model, %s for the last value",
         *held_out_errors(forecasts).first(),

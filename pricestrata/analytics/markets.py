@@ -190,12 +190,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every market price beside the mean, range and volatility of its trailing year."""
-    return trailing_year(current.market_prices(spark, data_dir))
+    return trailing_year(current.market_prices(spark, data_dir, STALL))
 
 
 def top_price_risers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five steepest year-on-year retail price rises of each country and date."""
-    return steepest_rises(current.market_prices(spark, data_dir))
+    return steepest_rises(current.market_prices(spark, data_dir, STALL))
 
 
 def retail_wholesale_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,4 +205,4 @@ def retail_wholesale_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much of a wholesale price change reaches shoppers within the month."""
-    return pass_through(current.market_prices(spark, data_dir))
+    return pass_through(current.market_prices(spark, data_dir, STALL))

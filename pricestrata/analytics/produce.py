@@ -22,6 +22,20 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
     return usable.withColumn("week_start", F.trunc("date", "week"))
 
 
+def weekly_summaries(quotes: DataFrame) -> DataFrame:
+    """The number, mean and range of the distinct quotes per dataset, commodity, unit and week."""
+    return (
+        usable_quotes(quotes)
+        .groupBy("dataset", "commodity", "unit", "week_start")
+        .agg(
+            F.count("*").alias("quotes"),
+            F.avg("price").alias("mean_price"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
+    )
+
+
 def commodity_indexes(consumer_indexes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each commodity's index by date: the mean of the consumer series that the catalog assigns to it."""
     assigned = catalog.where((F.col("dataset") == LABOR_CPI.name) & F.isnotnull("commodity"))
@@ -85,6 +99,6 @@ def real_prices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take general inflation out of produce prices, using the index that was in effect on each day."""
     return real_prices(
         current.produce_quotes(spark, data_dir),
-        current.series_values(spark, data_dir, LABOR_CPI.name),
+        current.series_values(spark, data_dir).where(F.col("dataset") == LABOR_CPI.name),
         read_table(spark, data_dir, "series_catalog"),
     )

@@ -35,9 +35,9 @@ def as_known_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
 def revisions(history: DataFrame) -> DataFrame:
     """A row per version of each raw observation: a run of fetches that gave the same value."""
     dated = history.where(all_present(*OBSERVATION, "fetched_at"))
-    fetches = keep_latest(dated.where(is_finite("value")), [*OBSERVATION, "fetched_at"])
-    fetches = fetches.select(*OBSERVATION, "fetched_at", "value")
-    runs = Sequences.plan(dated, OBSERVATION, "fetched_at").with_runs(fetches, "value")
+    in_time = Sequences.plan(dated, OBSERVATION, "fetched_at")
+    fetches = keep_latest(in_time.load.colocate(dated.where(is_finite("value"))), [*OBSERVATION, "fetched_at"])
+    runs = in_time.with_runs(fetches.select(*OBSERVATION, "fetched_at", "value"), "value")
     return runs.groupBy(*OBSERVATION, F.col("run").cast("int").alias("version")).agg(
         F.min("value").alias("value"),
         F.min_by("state_before", "fetched_at").alias("previous_value"),
@@ -116,14 +116,14 @@ def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_rebase_and_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all series on a common base of 100, with their monthly and yearly rates of change."""
-    return rebase(current.series_values(spark, data_dir))
+    return rebase(current.series_values(spark, data_dir, SERIES))
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every series monthly and gapless, saying how stale each carried value is."""
-    return fill_gaps(current.series_values(spark, data_dir))
+    return fill_gaps(current.series_values(spark, data_dir, SERIES))
 
 
 def stalled_series(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Find series that their source has stopped updating, which no check of a whole batch would notice."""
-    return overdue(current.series_values(spark, data_dir), now.date())
+    return overdue(current.series_values(spark, data_dir, SERIES), now.date())

@@ -30,15 +30,17 @@ PACK_UNITS = {
 _PACK_SIZE = rf"\A(?:(\d++)pk/)?(?:(\d++)/(\d++)|(\d++(?:\.\d++)?))({'|'.join(PACK_UNITS)})\z"
 
 
-def _product_histories(shelf: DataFrame) -> Sequences:
-    return Sequences.plan(shelf.where(all_present(*PRODUCT)), PRODUCT, "fetched_at")
+def _product_histories(shelf: DataFrame) -> tuple[DataFrame, Sequences]:
+    """The sightings, and how to walk through each product's in time."""
+    in_time = Sequences.plan(shelf.where(all_present(*PRODUCT)), PRODUCT, "fetched_at")
+    return sightings(in_time.load.colocate(shelf)), in_time
 
 
 def _with_last_sighting(shelf: DataFrame, priced_only: bool) -> DataFrame:
     """Each sighting of a product with the time and price of the one ``before``."""
-    rows = sightings(shelf).select(*SIGHTING, "price")
+    rows, in_time = _product_histories(shelf)
     rows = rows.where(is_positive("price")) if priced_only else rows
-    return _product_histories(shelf).add(rows, before=previous(F.struct("fetched_at", "price")))
+    return in_time.add(rows.select(*SIGHTING, "price"), before=previous(F.struct("fetched_at", "price")))
 
 
 def compare_assortments(shelf: DataFrame) -> DataFrame:
@@ -86,9 +88,9 @@ def offer_spells(shelf: DataFrame) -> DataFrame:
     """The unbroken runs of sightings on offer. A snapshot that misses the product does not break one."""
     promo, regular = F.col("promo_price"), F.col("regular_price")
     on_offer = F.coalesce((promo > 0) & (promo < regular) & is_finite(regular), F.lit(False))
+    rows, in_time = _product_histories(shelf)
     return (
-        _product_histories(shelf)
-        .with_runs(sightings(shelf).select(*SIGHTING, promo, regular, on_offer.alias("on_offer")), "on_offer")
+        in_time.with_runs(rows.select(*SIGHTING, promo, regular, on_offer.alias("on_offer")), "on_offer")
         .where("on_offer")
         .groupBy(*PRODUCT, "run")
         .agg(

@@ -119,7 +119,7 @@ def _publish(spark: SparkSession, args: Args) -> int:
 
 def _superseded(spark: SparkSession, args: Args) -> int:
     """List the snapshot versions in a lake or a stream's home that are not in use, for a retention job."""
-    for manifests in Folder(spark, args.folder).glob("{curated/*,table,history/latest}/_manifests"):
+    for manifests in Folder(spark, args.folder).glob("{curated/*,table,history/*}/_manifests"):
         for path in SnapshotTable(spark, manifests.parent.path).superseded():
             print(path)
     return OK

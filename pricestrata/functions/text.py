@@ -31,6 +31,8 @@ def canonical_barcode(code: ColumnOrName) -> Column:
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """A SHA-256 digest of the columns' values, so that wide rows can be compared without shuffling them."""
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return F.sha2(F.to_json(F.struct(*map(quoted, columns)), exact_times), 256)
+    """A 128-bit hash of the columns' values, so that wide rows can be compared without shuffling them."""
+    values = [F.col(quoted(name)) for name in columns]
+    # Spark's hash skips nulls, so their places are hashed too.
+    first_half = F.xxhash64(*values, *map(F.isnull, values))
+    return F.struct(first_half.alias("first_half"), F.xxhash64(F.lit(1), *values).alias("second_half"))

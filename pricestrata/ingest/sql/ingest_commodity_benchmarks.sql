@@ -20,7 +20,7 @@ labels AS (
 ),
 observed AS (
     SELECT page_id, series_key, fetched_at, fetch_day, mode,
-        (dimensions ->> '$.observation[0].values[*].value')[TRY_CAST(entry.key AS UINTEGER) + 1] AS period,
+        (dimensions -> '$.observation[0].values[*]')[TRY_CAST(entry.key AS UINTEGER) + 1] ->> 'value' AS period,
         TRY_CAST(entry.value ->> if(entry.type = 'ARRAY', '$[0]', '$') AS DOUBLE) AS figure
     FROM series, json_each(observations) AS entry
 )

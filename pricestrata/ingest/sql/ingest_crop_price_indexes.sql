@@ -18,5 +18,5 @@ observations AS (
 )
 SELECT feed AS dataset, fetched_at, series_id, date, commodity, series_type, series_name, value
 FROM observations
-WHERE date IS NOT NULL AND isfinite(value)
+WHERE year(date) BETWEEN 1 AND 9999 AND isfinite(value)
 QUALIFY row_number() OVER (PARTITION BY feed, fetched_at, series_id, date ORDER BY arrival) = 1

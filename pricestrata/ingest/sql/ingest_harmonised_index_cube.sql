@@ -1,10 +1,10 @@
 WITH cubes AS (
-    SELECT *, doc ->> '$.id[*]' AS ids, (doc ->> '$.size[*]')::BIGINT[] AS sizes
+    SELECT *, doc ->> '$.id[*]' AS ids, TRY_CAST(doc ->> '$.size[*]' AS BIGINT[]) AS sizes
     FROM ({{ingest.valid_pages}})
     WHERE feed = 'union_hicp' AND json_type(doc, '$.value') IN ('ARRAY', 'OBJECT')
 ),
 codes AS (
-    SELECT page_id, dimension, entry.key AS code, entry.value::BIGINT AS step, sizes[axis] AS steps,
+    SELECT page_id, dimension, entry.key AS code, TRY_CAST(entry.value ->> '$' AS BIGINT) AS step, sizes[axis] AS steps,
         coalesce(list_product(sizes[axis + 1:]), 1)::BIGINT AS stride
     FROM cubes, unnest(ids) WITH ORDINALITY AS axes(dimension, axis),
         json_each(doc -> 'dimension' -> dimension -> 'category' -> 'index') AS entry
@@ -13,11 +13,11 @@ cells AS (
     SELECT page_id, fetched_at, fetch_day, mode, TRY_CAST(entry.key AS BIGINT) AS cell,
         TRY_CAST(entry.value ->> '$' AS DOUBLE) AS figure
     FROM cubes, json_each(doc -> 'value') AS entry
-    WHERE cell >= 0 AND cell < list_product(sizes) AND isfinite(figure)
+    WHERE list_count(sizes) = len(sizes) AND cell >= 0 AND cell < list_product(sizes) AND isfinite(figure)
 ),
 labelled AS (
-    SELECT cells.*, max(code) FILTER (dimension = 'geo') AS geo, max(code) FILTER (dimension = 'coicop') AS coicop,
-        max(code) FILTER (dimension = 'unit') AS unit, max(code) FILTER (dimension = 'time') AS period
+    SELECT cells.*, min(code) FILTER (dimension = 'geo') AS geo, min(code) FILTER (dimension = 'coicop') AS coicop,
+        min(code) FILTER (dimension = 'unit') AS unit, min(code) FILTER (dimension = 'time') AS period
     FROM cells JOIN codes ON codes.page_id = cells.page_id AND (cell // stride) % steps = step
     GROUP BY ALL
 )

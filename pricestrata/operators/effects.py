@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.operators.joins import fits_broadcast, salted_join
-from pricestrata.operators.skew import hot_buckets
+from pricestrata.operators.skew import KeyLoad
 from pricestrata.session import materialize
 
 SWEEPS_PER_PLAN = 2
@@ -41,5 +41,5 @@ def _joiner(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFr
     """Choose once how to attach a table with one effect per key; its size is the same in every sweep."""
     if fits_broadcast(rows.select(*key).distinct()):
         return lambda effects: rows.join(F.broadcast(effects), list(key))
-    hot = hot_buckets(rows, key)
+    hot = KeyLoad.measure(rows, key).hot
     return lambda effects: salted_join(rows, effects, key, "inner", hot)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.functions import quoted
-from pricestrata.operators.skew import BROADCAST_BYTES, hot_buckets, key_bucket
+from pricestrata.operators.skew import BROADCAST_BYTES, KeyLoad, key_bucket
 
 SALTS = 256
 ROW_OVERHEAD_BYTES = 32
@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, hot_buckets(rows, on))
+    return salted_join(rows, table, on, how, KeyLoad.measure(rows, on).hot)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.functions import ColumnOrName
 from pricestrata.operators.joins import join_groups
-from pricestrata.operators.skew import HOT_KEY_ROWS, hot_buckets, key_bucket
+from pricestrata.operators.skew import HOT_KEY_ROWS, KeyLoad, key_bucket
 from pricestrata.session import materialize
 
 SLICE_BITS = 8
@@ -65,13 +65,13 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Sequences:
-    """The rows of each ``key`` in the order of a column that is never null and unique within a key.
+    """The rows of each key in the order of a column that is never null and unique within a key.
 
     Ordinary keys use plain windows. A hot key is cut into 256 consecutive slices of about equal size. Windows run
     within the slices, and what crosses a cut is taken from a summary with one row per slice.
     """
 
-    key: tuple[str, ...]
+    load: KeyLoad
     order: str
     hot_hashes: tuple[int, ...] = ()
     cuts: DataFrame | None = None
@@ -83,14 +83,14 @@ class Sequences:
         The cuts affect only the balance of the work. So ``rows`` may be a cheaper forerunner of the rows that
         are processed later, such as the raw table before deduplication.
         """
-        suspects = hot_buckets(rows, key)
-        if not suspects:
-            return cls(tuple(key), order)
+        load = KeyLoad.measure(rows, key)
+        if not load.hot:
+            return cls(load, order)
         slices = 2**SLICE_BITS
         quantiles = F.percentile_approx(order, [step / slices for step in range(1, slices)])
         # Copies and neighbours in the same bucket do not make a key hot, so distinct values are counted per key.
         longest = (
-            rows.where(key_bucket(key).isin(suspects))
+            rows.where(key_bucket(key).isin(load.hot))
             .select(F.xxhash64(*key).alias("_key_hash"), order)
             .distinct()
             .groupBy("_key_hash")
@@ -100,7 +100,11 @@ class Sequences:
             .limit(MAX_HOT_KEYS)
         )
         cuts = materialize(longest.drop("length"), "cuts")
-        return cls(tuple(key), order, tuple(row[0] for row in cuts.select("_key_hash").collect()), cuts)
+        return cls(load, order, tuple(row[0] for row in cuts.select("_key_hash").collect()), cuts)
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        return self.load.key
 
     def add(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add a column per look. A look may use the columns of those before it."""

@@ -1,4 +1,4 @@
-"""Finding hot keys, and the session settings that say how large is too large."""
+"""Balancing rows over tasks, and the session settings that say how large is too large."""
 
 from __future__ import annotations
 
@@ -28,6 +28,7 @@ SPREAD_ABOVE_BYTES = Limit("spark.pricestrata.spreadAboveBytes", 2 * 1024 * 1024
 SPREAD_BELOW_BYTES_PER_CORE = 512 * 1024 * 1024
 KEY_BUCKETS = 4096
 HOT_FACTOR = 4
+EVEN_SHARE = 0.02
 
 
 def key_bucket(key: Sequence[str]) -> Column:
@@ -35,15 +36,35 @@ def key_bucket(key: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
 
 
-def hot_buckets(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The key buckets that are both large and far above the average, as one that holds a hot key is.
+@dataclass(frozen=True)
+class KeyLoad:
+    """How rows are distributed over a key.
 
-    Counting buckets instead of keys reads only the key columns and shuffles at most ``KEY_BUCKETS`` rows per
-    task. A key outside the returned buckets has at most ``HOT_KEY_ROWS`` rows or a thousandth of all rows.
+    Attributes:
+        hot: the buckets that are both large and far above the average, as one that holds a hot key is. Any key
+            outside them has at most ``HOT_KEY_ROWS`` rows or a thousandth of all rows.
+        is_even: no bucket is hot, and none holds a noticeable share of the rows either.
     """
-    sizes = dict(rows.groupBy(key_bucket(key)).count().collect())
-    limit = max(HOT_KEY_ROWS.of(rows.sparkSession), HOT_FACTOR * sum(sizes.values()) / KEY_BUCKETS)
-    return sorted(bucket for bucket, size in sizes.items() if size > limit)
+
+    key: tuple[str, ...]
+    hot: list[int]
+    is_even: bool
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: Sequence[str]) -> KeyLoad:
+        """Count buckets instead of keys: that reads only the key columns and shuffles a few thousand rows per task."""
+        sizes = dict(rows.groupBy(key_bucket(key)).count().collect())
+        total = sum(sizes.values())
+        limit = max(HOT_KEY_ROWS.of(rows.sparkSession), HOT_FACTOR * total / KEY_BUCKETS)
+        hot = sorted(bucket for bucket, size in sizes.items() if size > limit)
+        return cls(tuple(key), hot, not hot and max(sizes.values(), default=0) <= EVEN_SHARE * total)
+
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by the key now, so that deduplication and all later steps within it share that one shuffle.
+
+        Uneven rows are left alone. Each step then shuffles for itself, after shedding copies in the map tasks.
+        """
+        return rows.repartition(*self.key) if self.is_even else rows
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

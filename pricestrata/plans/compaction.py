@@ -96,8 +96,8 @@ def measure_duplication(lake: Lake, names: Iterable[str] | None = None) -> Outco
     return lake.run_per_scan(lake.registry.pick(names), count_keys)
 
 
-def upsert(table: SnapshotTable, batches: DataFrame, key: Sequence[str], partition_by: str) -> None:
-    """Merge raw batches into a curated table, rewriting only the parts that they touch.
+def upsert(table: SnapshotTable, batches: DataFrame, key: Sequence[str], partition_by: str) -> list[int]:
+    """Merge raw batches into a curated table, rewriting only the parts that they touch; return those parts.
 
     The outcome equals a compaction of all rows at once, in whatever order and however often batches arrive.
     """
@@ -105,7 +105,9 @@ def upsert(table: SnapshotTable, batches: DataFrame, key: Sequence[str], partiti
     def keep_current(stored: DataFrame | None) -> DataFrame:
         return curate(batches if stored is None else stored.unionByName(batches, allowMissingColumns=True), key)
 
-    table.rewrite(partition_by, parts_of(batches, partition_by), keep_current)
+    parts = parts_of(batches, partition_by)
+    table.rewrite(partition_by, parts, keep_current)
+    return parts
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

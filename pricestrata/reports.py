@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pricestrata.analytics import crowd, forecasting, market_comparisons, markets, produce, series, shelves
-from pricestrata.datasets import SERIES_KEY
 from pricestrata.ingest.audit import audit_pages
 from pricestrata.ingest.produce import RETAIL, WHOLESALE, find_truncated_reports
 from pricestrata.plans import batches, key_audit
@@ -63,7 +62,7 @@ class ReportInputs:
 
     @property
     def _series_datasets(self) -> list[str]:
-        return [spec.name for spec in self.views.lake.registry if spec.required == (*SERIES_KEY, "value")]
+        return [spec.name for spec in self.views.lake.registry if spec.raw_table == "series_history"]
 
 
 REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {

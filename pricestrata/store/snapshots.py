@@ -22,6 +22,8 @@ from pricestrata.store.folders import Folder, Manifests
 
 WHOLE_TABLE = "all"
 MAX_PARTS = 100_000
+# Every task writes a file to each part. Beyond this many, a shuffle is cheaper than all the small files.
+MAX_FILES_PER_TASK = 16
 
 
 def part_number(partition_by: str) -> Column:
@@ -87,7 +89,10 @@ class SnapshotTable:
         rows = merge(self._read(manifest, touched) if touched else None)
 
         version = self.folder / f"version={_new_version()}"
-        rows.select("*", part_number(partition_by)).write.parquet(version.path, partitionBy="part")
+        placed = rows.select("*", part_number(partition_by))
+        if len(parts) > MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", "part")
+        placed.write.parquet(version.path, partitionBy="part")
         kept = {part: path for part, path in stored.items() if part not in touched}
         written = {part.partition_value: f"{version.name}/{part.name}" for part in version.glob("part=*")}
         schema = _with_columns_of(rows.schema, manifest) if kept else rows.schema

@@ -6,12 +6,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pricestrata.operators.joins import join_groups
+from pricestrata.session import materialize
 from pricestrata.store.folders import Folder
 from pricestrata.store.snapshots import SnapshotTable, parts_of
 from pricestrata.streaming.history import KeyHistory
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class FileStream:
@@ -24,8 +28,8 @@ class FileStream:
         files_per_increment: the most files to take at once; by default all that have arrived.
         interval: how often to look for files, such as "5 minutes". Without it, the stream works off what has
             arrived and ends.
-        buckets: into how many parts a table is cut by hash. Raise it to keep a part at a few gigabytes; it must
-            not change once the stream has run.
+        buckets: into how many parts tables and state are cut by hash. Raise it to keep a part at a few gigabytes;
+            it must not change once the stream has run.
     """
 
     spark: SparkSession
@@ -39,38 +43,50 @@ class FileStream:
     def table(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.home}/table")
 
+    def helper_table(self, name: str) -> SnapshotTable:
+        """A table that the stream keeps for its own use."""
+        return SnapshotTable(self.spark, f"{self.home}/history/{name}")
+
     def read(self, schema: str) -> DataFrame:
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.files_per_increment:
             reader = reader.option("maxFilesPerTrigger", self.files_per_increment)
         return reader.parquet(self.inbox)
 
-    def history(
-        self, key: Sequence[str], condense: Callable[[DataFrame], DataFrame], usable: Column
-    ) -> KeyHistory:
+    def history(self, key: Sequence[str], condense: Callable[[DataFrame], DataFrame], usable: Column) -> KeyHistory:
         """The stream's history, cut into parts by the hash of the key's first column."""
         partition_by = f"pmod(xxhash64({key[0]}), {self.buckets})"
         return KeyHistory(Folder(self.spark, f"{self.home}/history"), key, partition_by, condense, usable)
 
     def run(self, updates: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply`` with each increment and its number. After a stop, the last increment may come again."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = updates.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        writer.start(checkpointLocation=f"{self.home}/checkpoint").awaitTermination()
+        self._start(updates, apply).awaitTermination()
 
     def keep_aggregates(self, aggregates: DataFrame, key: Sequence[str], partition_by: str) -> None:
         """Store a streaming aggregation: after each increment, the groups that changed replace their rows."""
 
-        def store(changed: DataFrame, _: int) -> None:
+        def store(increment: DataFrame, _: int) -> None:
+            # Written first, because every further pass over the increment would run the stateful operators again.
+            changed = materialize(increment.hint("rebalance"), "changes")
+
             def merge(stored: DataFrame | None) -> DataFrame:
                 if stored is None:
                     return changed
                 return join_groups(stored, changed.select(*key), key, "anti").unionByName(changed)
 
-            changed.persist()
-            try:
-                self.table.rewrite(partition_by, parts_of(changed, partition_by), merge)
-            finally:
-                changed.unpersist()
+            self.table.rewrite(partition_by, parts_of(changed, partition_by), merge)
+
+        # A stream keeps a state store per shuffle partition that the session has at its start, and commits each
+        # after every increment. The session's own number is sized for whole tables, far too many for aggregates.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.buckets)
+        try:
+            query = self._start(aggregates, store)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        query.awaitTermination()
 
-        self.run(aggregates, store)
+    def _start(self, updates: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = updates.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.home}/checkpoint")

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.analytics.current import PRODUCT, SIGHTING, sightings
-from pricestrata.analytics.produce import usable_quotes
+from pricestrata.analytics.produce import usable_quotes, weekly_summaries
 from pricestrata.analytics.shelves import price_changes
-from pricestrata.datasets import MARKET_FOOD
+from pricestrata.datasets import MARKET_FOOD, PRODUCE_RETAIL
 from pricestrata.functions.dates import SECONDS_PER_DAY, utc_day
 from pricestrata.functions.numbers import is_positive
 from pricestrata.ingest.shops import catalog_candidates, first_per_search, is_complete_listing, sweep_listings
-from pricestrata.operators.dedup import content_columns, keep_first
+from pricestrata.operators.dedup import keep_first
 from pricestrata.operators.quality import NULL_SHARE_ERROR, NULL_SHARE_WARN, Severity, is_missing
 from pricestrata.plans.compaction import market_snapshot_columns, upsert
 from pricestrata.sources.tables import SCHEMAS
 from pricestrata.store.snapshots import parts_of
 from pricestrata.streaming.increments import FileStream
 
-# The change log is cut into periods of four weeks.
+# The change log is cut into periods of four weeks, and quotes into quarters, which hold whole weeks.
 LOG_PERIOD = f"unix_seconds(fetched_at) div {28 * SECONDS_PER_DAY}"
+QUOTE_PERIOD = "year(week_start) * 4 + quarter(week_start)"
 
 
 def curate_market_prices(stream: FileStream) -> None:
@@ -95,21 +96,18 @@ def watch_batch_quality(stream: FileStream, today: dt.date | None = None) -> Non
 
 
 def summarise_weekly_quotes(stream: FileStream) -> None:
-    """Keep weekly price summaries per commodity and unit, counting a quote once however often it is fetched."""
-    rows = stream.read(SCHEMAS["produce_quotes"])
-    key = ["dataset", "commodity", "unit", "week_start"]
-    summaries = (
-        usable_quotes(rows.select(*content_columns(rows.columns)))
-        .dropDuplicates()
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("quotes"),
-            F.avg("price").alias("mean_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-    )
-    stream.keep_aggregates(summaries, key, "year(week_start) * 4 + quarter(week_start)")
+    """Keep weekly price summaries per commodity and unit, counting a quote once however often it is fetched.
+
+    A copy may come any time later, so all distinct quotes are remembered. They lie in a table cut by date rather
+    than in streaming state, which could never shrink: an increment then touches only the weeks that it quotes.
+    """
+    distinct_quotes = stream.helper_table("quotes")
+
+    def update(increment: DataFrame, _: int) -> None:
+        parts = upsert(distinct_quotes, increment, PRODUCE_RETAIL.natural_key, QUOTE_PERIOD)
+        stream.table.rewrite(QUOTE_PERIOD, parts, lambda _: weekly_summaries(distinct_quotes.read(parts)))
+
+    stream.run(usable_quotes(stream.read(SCHEMAS["produce_quotes"])), update)
 
 
 STREAMS = {

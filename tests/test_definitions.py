@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -13,6 +14,7 @@ import pytest
 
 import pricestrata
 from pricestrata.definitions import sql_definition
+from tests.mangled_feeds import write_mangled_tables
 from tests.support import assert_same_table, run_sql
 
 
@@ -26,6 +28,7 @@ def _defined_jobs() -> dict[str, Callable]:
 
 JOBS = _defined_jobs()
 ON_RAW_TABLES = [name for name, job in JOBS.items() if ".ingest." not in job.__module__]
+ON_LANDED_TEXT = [name for name, job in JOBS.items() if re.search("api_pages|csv_lines", sql_definition(job))]
 WITH_A_PATH_FOR_HUGE_INPUTS = [
     "assortment_changes",
     "chained_shelf_price_index",
@@ -44,9 +47,14 @@ def assert_meets_definition(result: pa.Table, folder: str, name: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, odd_dir, request) -> dict[tuple[str, str], Future]:
+def mangled_dir(data_dir, tmp_path_factory) -> str:
+    return write_mangled_tables(data_dir, tmp_path_factory.mktemp("mangled"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, odd_dir, mangled_dir, request) -> dict[tuple[str, str], Future]:
     """Run the jobs of the selected tests side by side, each in a session of its own: they mostly wait for planning."""
-    folders = {"test_on_the_sample_tables": data_dir, "test_on_odd_rows": odd_dir}
+    folders = {"test_on_the_sample_tables": data_dir, "test_on_odd_rows": odd_dir, "test_on_mangled_feeds": mangled_dir}
     selected = [item for item in request.session.items if item.originalname in folders]
     cases = [(folders[item.originalname], item.callspec.params["name"]) for item in selected]
 
@@ -67,6 +75,11 @@ def test_on_odd_rows(results, odd_dir, name):
     assert_meets_definition(results[odd_dir, name].result(), odd_dir, name)
 
 
+@pytest.mark.parametrize("name", ON_LANDED_TEXT)
+def test_on_mangled_feeds(results, mangled_dir, name):
+    assert_meets_definition(results[mangled_dir, name].result(), mangled_dir, name)
+
+
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HUGE_INPUTS)
 def test_on_odd_rows_treated_as_huge(spark, odd_dir, as_if_huge, name):
     assert_meets_definition(JOBS[name](spark, odd_dir).toArrow(), odd_dir, name)

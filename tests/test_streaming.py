@@ -9,10 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from pricestrata.analytics import current
-from pricestrata.analytics.produce import usable_quotes
+from pricestrata.analytics.produce import weekly_summaries
 from pricestrata.analytics.shelves import price_changes
 from pricestrata.plans.compaction import compact_market_prices
 from pricestrata.sources.tables import SCHEMAS, read_table
@@ -23,8 +22,7 @@ from tests.support import NAN, arrow_table, assert_same_table, day, grocery_page
 
 
 @pytest.fixture
-def stream(spark, tmp_path, configure) -> FileStream:
-    configure({"spark.sql.shuffle.partitions": 2})
+def stream(spark, tmp_path) -> FileStream:
     (tmp_path / "inbox").mkdir()
     return FileStream(spark, str(tmp_path / "inbox"), str(tmp_path / "home"), files_per_increment=1, buckets=3)
 
@@ -35,9 +33,7 @@ def deliver(stream: FileStream, rows: pa.Table) -> None:
 
 
 def weekly_summary(spark, folder):
-    weeks = usable_quotes(current.produce_quotes(spark, folder)).groupBy("dataset", "commodity", "unit", "week_start")
-    figures = {"quotes": F.count, "mean_price": F.avg, "min_price": F.min, "max_price": F.max}
-    return weeks.agg(*(figure("price").alias(name) for name, figure in figures.items()))
+    return weekly_summaries(current.produce_quotes(spark, folder))
 
 
 def all_price_changes(spark, folder):
