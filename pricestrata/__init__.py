@@ -1,7 +1,8 @@
 """A lake of consumer prices on Spark: landed feeds, raw batches, curated snapshots and price analytics."""
 
 from pricestrata.datasets import DATASETS
-from pricestrata.registry import DatasetSpec, Registry, UnknownDataset, ValueRange
+from pricestrata.errors import UnknownDataset, UsageError
+from pricestrata.registry import DatasetSpec, Registry, ValueRange
 from pricestrata.session import build_session
 from pricestrata.store.lake import Lake
 from pricestrata.store.views import AnalyticsView, Layer, Views
@@ -14,6 +15,7 @@ __all__ = [
     "Layer",
     "Registry",
     "UnknownDataset",
+    "UsageError",
     "ValueRange",
     "Views",
     "build_session",

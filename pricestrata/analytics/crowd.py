@@ -54,9 +54,9 @@ def coverage(dumps: DataFrame) -> DataFrame:
 def compare_dumps(dumps: DataFrame) -> DataFrame:
     """The reports that each full dump added, deleted, kept and, among the kept, corrected in any column."""
     content = fingerprint(dumps.drop("fetched_at").columns)
-    versions = dumps.select(F.lit(DATASET).alias("dataset"), "id", "fetched_at", content.alias("content")).distinct()
-    histories = Sequences.plan(dumps, ["id"], "fetched_at")
-    rows = histories.add(versions, before=previous(F.struct("fetched_at", "content")))
+    versions = dumps.select(F.lit(DATASET).alias("dataset"), "id", "fetched_at", content.alias("content"))
+    in_time = Sequences.plan(dumps, ["id"], "fetched_at")
+    rows = in_time.add(in_time.load.colocate(versions).distinct(), before=previous(F.struct("fetched_at", "content")))
     corrected = F.count_if(F.col("content") != F.col("before.content"))
     return (
         compare_snapshots(rows, ["dataset"], F.col("before.fetched_at"), corrected)

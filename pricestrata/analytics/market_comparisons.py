@@ -68,7 +68,8 @@ def outliers(prices: DataFrame) -> DataFrame:
     peers = ["commodity_id", "unit", "pricetype", "price_year"]
     columns = [name for name in (*STALL, "pricetype", "date", "row_id", "unit", "usdprice") if name in prices.columns]
     rows = materialize(dollar_prices(prices).select(*columns), "prices").withColumn("price_year", F.year("date"))
-    medians = exact_medians(rows, peers, "usdprice").where(F.col("count") >= MIN_PEERS)
+    # Once written, the medians have a known size, and the prices need no shuffle to meet them if that is small.
+    medians = materialize(exact_medians(rows, peers, "usdprice").where(F.col("count") >= MIN_PEERS), "medians")
     ratio = F.col("usdprice") / F.col("median")
     return (
         join_groups(rows, medians, peers)

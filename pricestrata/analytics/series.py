@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from pricestrata.analytics import current
 from pricestrata.analytics.current import OBSERVATION, SERIES
+from pricestrata.clock import DEFAULT_NOW
 from pricestrata.functions import all_present
 from pricestrata.functions.dates import month_ordinal
 from pricestrata.functions.numbers import is_finite, is_positive
 from pricestrata.operators.dedup import keep_latest
 from pricestrata.operators.joins import lookup
 from pricestrata.operators.sequences import Sequences
-from pricestrata.plans import DEFAULT_NOW
 from pricestrata.session import materialize
 from pricestrata.sources.tables import read_table
 

@@ -9,15 +9,17 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.analytics.views import ANALYTICS_VIEWS
+from pricestrata.clock import utc_today
 from pricestrata.datasets import DATASETS
+from pricestrata.errors import UsageError
 from pricestrata.ingest.feeds import FEEDS, LEGACY_FEEDS
-from pricestrata.plans import compaction, publishing, validation
-from pricestrata.plans.refresh import NothingSelected, RefreshOptions, refresh, refresh_report
-from pricestrata.registry import UnknownDataset
+from pricestrata.plans import compaction, incremental, publishing, validation
+from pricestrata.plans.refresh import RefreshOptions, refresh, refresh_report
 from pricestrata.reporting import log
 from pricestrata.reports import REPORTS, ReportInputs
 from pricestrata.session import build_session
@@ -35,18 +37,14 @@ OK, FAILED, MISUSED = 0, 1, 2
 Args = argparse.Namespace
 
 
-class MissingTable(ValueError):
-    """A command needs an input table that it was not pointed to."""
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args)
-    except (UnknownDataset, NothingSelected, MissingTable) as mistake:
-        print(mistake, file=sys.stderr)
+    except (UsageError, AnalysisException) as mistake:
+        print(str(mistake).strip().partition("\n")[0], file=sys.stderr)
         return MISUSED
 
 
@@ -72,6 +70,7 @@ def _refresh(spark: SparkSession, args: Args) -> int:
         dry_run=args.dry_run,
         validate=not args.no_validate,
         compact=not args.no_compact,
+        incremental=args.incremental,
         strict=args.strict,
         today=args.today,
     )
@@ -83,7 +82,8 @@ def _refresh(spark: SparkSession, args: Args) -> int:
 
 def _compact(spark: SparkSession, args: Args) -> int:
     """Rebuild curated snapshots from the raw rows."""
-    outcome = compaction.compact(_lake(spark, args), args.datasets or None)
+    job = incremental.compact_incrementally if args.incremental else compaction.compact
+    outcome = job(_lake(spark, args), args.datasets or None)
     _show(compaction.compaction_report(spark, outcome.results.values()), args)
     return _report_failures(outcome.failures)
 
@@ -151,16 +151,16 @@ def _report(spark: SparkSession, args: Args) -> int:
 
     def table(name: str) -> DataFrame:
         if (found := _optional_table(spark, args, name)) is None:
-            raise MissingTable(f"This report needs --data with the table {name}.")
+            raise UsageError(f"This report needs --data with the table {name}.")
         return found
 
-    inputs = ReportInputs(_views(spark, args), table, args.today or dt.datetime.now(dt.UTC).date())
+    inputs = ReportInputs(_views(spark, args), table, args.today or utc_today())
     return _show(REPORTS[args.name](inputs), args)
 
 
 def _stream(spark: SparkSession, args: Args) -> int:
     """Keep a table up to date from the Parquet files that arrive in a folder."""
-    stream = FileStream(spark, args.inbox, args.home, args.files_per_increment, args.interval, args.buckets)
+    stream = FileStream(spark, args.inbox, args.home, args.files_per_increment, args.interval, args.buckets, args.table)
     STREAMS[args.name](stream)
     table = stream.table.read()
     return OK if table is None else _show(table, args)
@@ -228,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--today", type=dt.date.fromisoformat, help="work as of this day instead of the clock's")
 
+    merging = argparse.ArgumentParser(add_help=False)
+    merging.add_argument("--incremental", action="store_true", help="merge only new batches into the snapshots")
+
     parser = argparse.ArgumentParser(prog="pricestrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -245,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--backfill", action="store_true", help="keep the whole history that the files hold")
     option("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
 
-    option = command("refresh", _refresh, lake, clock)
+    option = command("refresh", _refresh, lake, clock, merging)
     option("--stage", type=int, help="run only the sources of this stage")
     option("--only", type=_names, default=(), help="sources to run, separated by commas")
     option("--skip", type=_names, default=(), help="sources to leave out, separated by commas")
@@ -256,7 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="do not compact a dataset that fails validation")
     option("--legacy", action="store_true", help="also ingest the older product search")
 
-    command("compact", _compact, lake, datasets)
+    command("compact", _compact, lake, datasets, merging)
 
     option = command("duplication", _duplication, lake, datasets)
     option("--report-only", action="store_true", help="do not fail above the limit")
@@ -293,6 +296,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=sorted(STREAMS))
     option("--inbox", required=True, help="where the files arrive")
     option("--home", required=True, help="where the table and the stream's progress are kept")
+    option("--table", help="maintain this table, such as a lake's curated/dataset=NAME, instead of one in the home")
     option("--files-per-increment", type=int)
     option("--interval", help="keep running and look for files this often, such as '5 minutes'")
     option("--buckets", type=int, default=FileStream.buckets, help="parts of tables that are cut by hash")

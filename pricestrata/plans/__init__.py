@@ -3,9 +3,3 @@
 Each module has the job itself, which takes a :class:`~pricestrata.store.lake.Lake`, and ready-made runs of it
 that take a session and a data folder.
 """
-
-import datetime as dt
-
-# The ready-made runs judge dates and freshness as of this moment unless given another, so that they can be
-# repeated. The command line uses the clock.
-DEFAULT_NOW = dt.datetime(2026, 9, 1, tzinfo=dt.UTC)

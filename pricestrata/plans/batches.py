@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricestrata.clock import DEFAULT_NOW
 from pricestrata.operators.joins import lookup
 from pricestrata.operators.quality import SHRUNK_BELOW
-from pricestrata.plans import DEFAULT_NOW
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import read_stored_table, read_table
 from pricestrata.store.raw import RawFolders

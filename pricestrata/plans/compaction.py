@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.concurrency import run_concurrently
-from pricestrata.datasets import DATASETS, MARKET_FOOD, PRODUCE_RETAIL, SERIES_KEY
+from pricestrata.datasets import DATASETS, MARKET_FOOD, PRODUCE_RETAIL
 from pricestrata.functions import quoted
 from pricestrata.ingest import crowd
 from pricestrata.operators.dedup import curate, identity_columns
@@ -21,7 +21,7 @@ from pricestrata.reporting import empty_frame, report_frame
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import Lake, Outcome
-from pricestrata.store.snapshots import CuratedLayer, SnapshotTable, parts_of
+from pricestrata.store.snapshots import CuratedLayer
 
 DUPLICATION_LIMIT_PCT = 5.0
 
@@ -96,28 +96,6 @@ def measure_duplication(lake: Lake, names: Iterable[str] | None = None) -> Outco
     return lake.run_per_scan(lake.registry.pick(names), count_keys)
 
 
-def upsert(table: SnapshotTable, batches: DataFrame, key: Sequence[str], partition_by: str) -> list[int]:
-    """Merge raw batches into a curated table, rewriting only the parts that they touch; return those parts.
-
-    The outcome equals a compaction of all rows at once, in whatever order and however often batches arrive.
-    """
-
-    def keep_current(stored: DataFrame | None) -> DataFrame:
-        return curate(batches if stored is None else stored.unionByName(batches, allowMissingColumns=True), key)
-
-    parts = parts_of(batches, partition_by)
-    table.rewrite(partition_by, parts, keep_current)
-    return parts
-
-
-def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``after`` with the ``action`` that led to each row: inserted, updated (another ``row_id`` won) or kept."""
-    earlier = F.col("_earlier_row_id")
-    action = F.when(earlier.isNull(), "inserted").when(earlier == F.col("row_id"), "kept").otherwise("updated")
-    joined = join_groups(after, before.select(*key, F.col("row_id").alias("_earlier_row_id")), key, "left")
-    return joined.select(*after.columns, action.alias("action"))
-
-
 def compaction_report(spark: SparkSession, reductions: Iterable[Reduction]) -> DataFrame:
     rows = sorted((*reduction.figures, reduction.flagged) for reduction in reductions)
     return report_frame(spark, rows, f"{_REDUCTION}, flagged boolean")
@@ -176,15 +154,3 @@ def compact_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which datasets hold too many repeated rows to be queried uncompacted."""
     return duplication_report(spark, measure_duplication(Lake.over_tables(spark, data_dir)).results.values())
-
-
-def upsert_curated_series(spark: SparkSession, data_dir: str, last_compacted_batch: int = 3) -> DataFrame:
-    """Compact the series history up to a batch, merge the later batches in, and show what that did to each key."""
-    key = ("dataset", *SERIES_KEY)
-    history = read_table(spark, data_dir, "series_history").select(*key, "value", "fetched_at", "row_id", "batch_no")
-    is_new = F.col("batch_no") > last_compacted_batch
-    table = SnapshotTable(spark, work_folder(spark, "series"))
-    upsert(table, history.where(~is_new), key, "year(date)")
-    before = table.read()
-    upsert(table, history.where(is_new), key, "year(date)")
-    return label_changes(before, table.read(), key)

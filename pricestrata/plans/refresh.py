@@ -9,28 +9,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricestrata.clock import DEFAULT_NOW
 from pricestrata.concurrency import run_concurrently
+from pricestrata.errors import NothingSelected
 from pricestrata.ingest.feed import Feed
 from pricestrata.ingest.feeds import FEEDS
 from pricestrata.operators.quality import Verdict
-from pricestrata.plans import DEFAULT_NOW
 from pricestrata.plans.compaction import Reduction, compact
+from pricestrata.plans.incremental import compact_incrementally
 from pricestrata.plans.validation import validate_store
 from pricestrata.registry import DatasetSpec
 from pricestrata.reporting import describe_error, log, report_frame
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import Tables, read_table
 from pricestrata.store.lake import Lake, Outcome, read_registry
-from pricestrata.store.raw import RawFolders
 
 REFRESH_REPORT = """dataset string, source string, stage int, status string, batches bigint, raw_rows bigint,
     curated_rows bigint, errors bigint, warnings bigint, failure string"""
 
 
-class NothingSelected(ValueError):
-    """The options leave no source to run."""
-
-
 @dataclass(frozen=True)
 class RefreshOptions:
     """What a refresh covers.
@@ -39,6 +36,7 @@ class RefreshOptions:
         stage, only, skip: choose sources; by default all run.
         since: ingest only the runs fetched at or after this moment.
         dry_run: only say what would run.
+        incremental: merge new batches into the snapshots instead of rebuilding them.
         strict: do not compact a dataset that fails validation, and count it as failed.
         today: the day after which dates count as future; by default the clock's.
     """
@@ -50,6 +48,7 @@ class RefreshOptions:
     dry_run: bool = False
     validate: bool = True
     compact: bool = True
+    incremental: bool = False
     strict: bool = False
     today: dt.date | None = None
 
@@ -95,7 +94,8 @@ def refresh(
                 failures[verdict.dataset] = "its newest batch failed validation"
 
     sound = [spec.name for spec in ran if spec.name not in failures]
-    compacted = compact(lake, sound) if options.compact else Outcome()
+    compaction = compact_incrementally if options.incremental else compact
+    compacted = compaction(lake, sound) if options.compact else Outcome()
     failures |= batches.failures | compacted.failures
     return [
         DatasetRun(
@@ -114,13 +114,11 @@ def _ingest(
     lake: Lake, landed: Tables, specs: Sequence[DatasetSpec], feeds: Sequence[Feed], since: dt.datetime | None
 ) -> dict[str, str]:
     """Run the feeds that fill any of the datasets; return the error of each dataset whose feed failed."""
-    if not isinstance(lake.raw, RawFolders):
-        raise ValueError("Consolidated raw tables are read-only; ingest needs a lake with batch folders.")
-    wanted = {spec.name for spec in specs}
+    raw, wanted = lake.batch_folders, {spec.name for spec in specs}
 
     def attempt(feed: Feed) -> Outcome:
         try:
-            feed.ingest(landed, lake.raw, wanted, since)
+            feed.ingest(landed, raw, wanted, since)
         except Exception as error:
             log.exception("Feed %s failed", feed.name)
             return Outcome(failures=dict.fromkeys(wanted.intersection(feed.datasets), describe_error(error)))
@@ -165,6 +163,10 @@ def refresh_selected_datasets(
     skip: tuple[str, ...] = ("produce",),
     now: dt.datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Validate and compact the stored raw rows of some sources, leaving all other datasets untouched."""
+    """Validate and compact the stored raw rows of some sources, leaving all other datasets untouched.
+
+    The default selection shows each rule at work: the stage rules out grocery, ``skip`` overrides ``only``, and a
+    name that is no source merely draws a warning.
+    """
     runs = refresh(Lake.over_tables(spark, data_dir), None, RefreshOptions(stage, only, skip, today=now.date()))
     return refresh_report(spark, runs).drop("stage", "status", "batches", "failure")

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricestrata.clock import DEFAULT_NOW, utc_today
 from pricestrata.datasets import DATASETS, MARKET_FOOD
 from pricestrata.operators.quality import (
     MAX_AGE_HOURS,
@@ -20,7 +21,6 @@ from pricestrata.operators.quality import (
     check_size,
     measure,
 )
-from pricestrata.plans import DEFAULT_NOW
 from pricestrata.registry import DatasetSpec, Registry
 from pricestrata.reporting import log, report_frame
 from pricestrata.sources.tables import read_stored_table
@@ -53,7 +53,7 @@ def validate_batch(
 
 def validate_store(lake: Lake, names: Sequence[str] | None = None, today: dt.date | None = None) -> list[Verdict]:
     """Check the newest raw batch of the named datasets, or of all. Stored batches need not be fresh."""
-    today = today or dt.datetime.now(dt.UTC).date()
+    today = today or utc_today()
     names = lake.registry.names if names is None else names
 
     def check_newest(specs: Sequence[DatasetSpec]) -> dict[str, Verdict]:

@@ -9,19 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from pricestrata.errors import UnknownDataset
 from pricestrata.reporting import log
 
 MAX_DATASETS = 10_000
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
-class UnknownDataset(ValueError):
-    """A name that is not registered."""
-
-    def __init__(self, name: str, known: Iterable[str]):
-        super().__init__(f"Unknown dataset {name!r}. Known datasets: {', '.join(sorted(known))}")
-
-
 @dataclass(frozen=True)
 class ValueRange:
     """The plausible values of a column, bounds included. A breach is a warning unless ``is_error``."""

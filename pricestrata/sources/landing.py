@@ -64,7 +64,7 @@ def land_lines(spark: SparkSession, folder: str, run: Run, encoding: str = "UTF-
 
 
 def _numbered_files(spark: SparkSession, folder: str, run: Run) -> DataFrame:
-    """Number the files from their listing alone, without opening them."""
+    """Number the files without opening them. The window holds only their listing, as Spark's own file index does."""
     listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     files = listing.select(F.col("_metadata.file_path").alias("path"))
     return files.withColumn("number", F.row_number().over(Window.orderBy("path")).cast("bigint") + run.first_id - 1)

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from pricestrata.concurrency import run_concurrently
 from pricestrata.datasets import DATASETS
+from pricestrata.errors import UsageError
 from pricestrata.registry import DatasetSpec, Registry
 from pricestrata.reporting import describe_error, log
 from pricestrata.session import work_folder
@@ -69,6 +70,13 @@ class Lake:
         curated = CuratedLayer(spark, f"{root or work_folder(spark, 'lake')}/curated")
         return cls(spark, read_registry(spark, data_dir) if registry is None else registry, raw, curated)
 
+    @property
+    def batch_folders(self) -> RawFolders:
+        """The raw layer, for jobs that write or track single batches."""
+        if not isinstance(self.raw, RawFolders):
+            raise UsageError("This job needs a lake with batch folders, not one over consolidated raw tables.")
+        return self.raw
+
     def run_per_scan(
         self, specs: Sequence[DatasetSpec], job: Callable[[Sequence[DatasetSpec]], Mapping[str, Result]]
     ) -> Outcome[Result]:

@@ -7,7 +7,7 @@ tables that hold several datasets each (:class:`RawTables`). The jobs work on bo
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pricestrata.errors import UsageError
 from pricestrata.functions.dates import day_stamp, utc_day, utc_stamp
 from pricestrata.operators.dedup import rank_top
 from pricestrata.operators.joins import lookup
@@ -115,20 +116,24 @@ class RawFolders:
     def read(self, specs: Sequence[DatasetSpec]) -> DataFrame | None:
         (spec,) = specs
         folder = self._folder(spec)
-        return self.read_folder(spec, folder) if folder.exists() else None
+        return self._read_folder(spec, folder) if folder.exists() else None
 
-    def read_folder(self, spec: DatasetSpec, folder: Folder) -> DataFrame | None:
-        """The rows below one of a dataset's folders, in its declared types and with the ``run`` of their batch."""
-        rows = read_drifted_folder(self.spark, folder.path, spec.schema, file_column="_file")
-        if rows is None:
-            return None
-        run = F.regexp_extract("_file", "/run=([^/]+)/[^/]+$", 1)
-        return rows.withColumns({"dataset": F.lit(spec.name), "run": run}).drop("_file")
+    def batch_versions(self, spec: DatasetSpec) -> dict[str, str]:
+        """For each batch's folder name, the name of a file in it, which changes whenever the batch is written again."""
+        return {batch.name: file.name for batch in self.batches(spec) if (file := batch.last_match("*.parquet"))}
+
+    def read_batches(self, spec: DatasetSpec, names: Collection[str]) -> DataFrame:
+        """The rows of some of the batches that :meth:`batch_versions` lists."""
+        return self._read_folder(spec, self._folder(spec) / f"year=*/month=*/{{{','.join(sorted(names))}}}")
+
+    def count_rows(self, spec: DatasetSpec) -> int:
+        folder = self._folder(spec)
+        return count_parquet_rows(folder) if folder.exists() else 0
 
     def newest_batches(self, specs: Sequence[DatasetSpec]) -> NewestBatches | None:
         (spec,) = specs
         batches = self.batches(spec)
-        newest = self.read_folder(spec, batches[-1]) if batches else None
+        newest = self._read_folder(spec, batches[-1]) if batches else None
         if newest is None:
             return None
         try:
@@ -175,6 +180,14 @@ class RawFolders:
     def _folder(self, spec: DatasetSpec) -> Folder:
         return self.root.partition("dataset", spec.name)
 
+    def _read_folder(self, spec: DatasetSpec, folder: Folder) -> DataFrame | None:
+        """The rows below one of a dataset's folders, in its declared types and with the ``run`` of their batch."""
+        rows = read_drifted_folder(self.spark, folder.path, spec.schema, file_column="_file")
+        if rows is None:
+            return None
+        run = F.regexp_extract("_file", "/run=([^/]+)/[^/]+$", 1)
+        return rows.withColumns({"dataset": F.lit(spec.name), "run": run}).drop("_file")
+
     def _write(self, rows: DataFrame, day: Column, run: Column) -> None:
         folders = {"year": F.year(day), "month": F.lpad(F.month(day).cast("string"), 2, "0"), "run": run}
         writer = rows.withColumns(folders).write.option("partitionOverwriteMode", "dynamic")
@@ -188,4 +201,4 @@ def count_parquet_rows(folder: Folder) -> int:
 
 def _refuse_folder_columns(rows: DataFrame) -> None:
     if clashes := [name for name in rows.columns if name.lower() in FOLDER_COLUMNS]:
-        raise ValueError(f"Rename {', '.join(clashes)}: the raw layer's folder names would replace these columns.")
+        raise UsageError(f"Rename {', '.join(clashes)}: the raw layer's folder names would replace these columns.")

@@ -9,7 +9,7 @@ Layout of one table::
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricestrata.errors import UsageError
 from pricestrata.reporting import empty_frame
 from pricestrata.store.folders import Folder, Manifests
 
@@ -59,20 +60,29 @@ class SnapshotTable:
         stored = manifest["parts"].keys()
         return self._read(manifest, stored if parts is None else stored & set(map(str, parts)))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def built_from(self) -> dict[str, Any] | None:
+        """What the last writer recorded about its input, if anything."""
+        manifest = self.manifests.latest()
+        return manifest and manifest.get("built_from")
+
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, built_from: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        version = f"version={_new_version()}"
-        rows.write.parquet((self.folder / version).path)
-        self.adopt(version, rows.schema)
+        parts = self._write(rows, partition_by)
+        self._commit(rows.schema, partition_by, parts, built_from, self.manifests.latest())
         return self.read()
 
     def adopt(self, version: str, schema: StructType) -> None:
         """Make a completely written subfolder the whole table."""
-        content = {"schema": schema.jsonValue(), "partition_by": None, "parts": {WHOLE_TABLE: version}}
-        self.manifests.add(content, self.manifests.latest())
+        self._commit(schema, None, {WHOLE_TABLE: version}, None, self.manifests.latest())
 
     def rewrite(
-        self, partition_by: str, parts: Collection[int], merge: Callable[[DataFrame | None], DataFrame]
+        self,
+        partition_by: str,
+        parts: Collection[int],
+        merge: Callable[[DataFrame | None], DataFrame],
+        built_from: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace some parts by what ``merge`` makes of their stored rows (None if there are none).
 
@@ -87,24 +97,16 @@ class SnapshotTable:
         if manifest and manifest["partition_by"] == partition_by:
             touched &= {str(part) for part in parts}
         rows = merge(self._read(manifest, touched) if touched else None)
-
-        version = self.folder / f"version={_new_version()}"
-        placed = rows.select("*", part_number(partition_by))
-        if len(parts) > MAX_FILES_PER_TASK:
-            placed = placed.hint("rebalance", "part")
-        placed.write.parquet(version.path, partitionBy="part")
+        written = self._write(rows, partition_by, gather=len(parts) > MAX_FILES_PER_TASK)
         kept = {part: path for part, path in stored.items() if part not in touched}
-        written = {part.partition_value: f"{version.name}/{part.name}" for part in version.glob("part=*")}
         schema = _with_columns_of(rows.schema, manifest) if kept else rows.schema
-        self.manifests.add(
-            {"schema": schema.jsonValue(), "partition_by": partition_by, "parts": kept | written}, manifest
-        )
+        self._commit(schema, partition_by, kept | written, built_from, manifest)
 
     def require_layout(self, partition_by: str) -> None:
         """Refuse to go on if the table exists and is partitioned in another way."""
         manifest = self.manifests.latest()
         if manifest and manifest["partition_by"] != partition_by:
-            raise ValueError(f"{self.folder.path} is partitioned by {manifest['partition_by']}, not {partition_by}.")
+            raise UsageError(f"{self.folder.path} is partitioned by {manifest['partition_by']}, not {partition_by}.")
 
     def superseded(self) -> list[str]:
         """The version folders that the current table does not use, for a retention job to expire.
@@ -115,6 +117,27 @@ class SnapshotTable:
         in_use = {path.partition("/")[0] for path in manifest["parts"].values()} if manifest else set()
         return [version.path for version in self.folder.glob("version=*") if version.name not in in_use]
 
+    def _write(self, rows: DataFrame, partition_by: str | None, gather: bool = False) -> dict[str, str]:
+        """Write a new version folder, and return the path of each part in it."""
+        version = self.folder / f"version={_new_version()}"
+        if partition_by is None:
+            rows.write.parquet(version.path)
+            return {WHOLE_TABLE: version.name}
+        placed = rows.select("*", part_number(partition_by))
+        (placed.hint("rebalance", "part") if gather else placed).write.parquet(version.path, partitionBy="part")
+        return {part.partition_value: f"{version.name}/{part.name}" for part in version.glob("part=*")}
+
+    def _commit(
+        self,
+        schema: StructType,
+        partition_by: str | None,
+        parts: Mapping[str, str],
+        built_from: Mapping[str, Any] | None,
+        based_on: dict[str, Any] | None,
+    ) -> None:
+        content = {"schema": schema.jsonValue(), "partition_by": partition_by, "parts": parts, "built_from": built_from}
+        self.manifests.add(content, based_on)
+
     def _read(self, manifest: dict[str, Any], parts: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
         paths = [(self.folder / manifest["parts"][part]).path for part in sorted(parts)]

@@ -30,6 +30,7 @@ class FileStream:
             arrived and ends.
         buckets: into how many parts tables and state are cut by hash. Raise it to keep a part at a few gigabytes;
             it must not change once the stream has run.
+        table_path: a table to maintain instead of the one in ``home``, such as a snapshot of a lake.
     """
 
     spark: SparkSession
@@ -38,10 +39,11 @@ class FileStream:
     files_per_increment: int | None = None
     interval: str | None = None
     buckets: int = 8
+    table_path: str | None = None
 
     @property
     def table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.home}/table")
+        return SnapshotTable(self.spark, self.table_path or f"{self.home}/table")
 
     def helper_table(self, name: str) -> SnapshotTable:
         """A table that the stream keeps for its own use."""

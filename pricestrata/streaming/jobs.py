@@ -11,25 +11,25 @@ from pricestrata.analytics.current import PRODUCT, SIGHTING, sightings
 from pricestrata.analytics.produce import usable_quotes, weekly_summaries
 from pricestrata.analytics.shelves import price_changes
 from pricestrata.datasets import MARKET_FOOD, PRODUCE_RETAIL
-from pricestrata.functions.dates import SECONDS_PER_DAY, utc_day
+from pricestrata.functions.dates import utc_day
 from pricestrata.functions.numbers import is_positive
 from pricestrata.ingest.shops import catalog_candidates, first_per_search, is_complete_listing, sweep_listings
 from pricestrata.operators.dedup import keep_first
 from pricestrata.operators.quality import NULL_SHARE_ERROR, NULL_SHARE_WARN, Severity, is_missing
-from pricestrata.plans.compaction import market_snapshot_columns, upsert
+from pricestrata.plans.compaction import market_snapshot_columns
+from pricestrata.plans.incremental import BY_FOUR_WEEKS_OF_FETCHES, BY_YEAR, upsert
 from pricestrata.sources.tables import SCHEMAS
 from pricestrata.store.snapshots import parts_of
 from pricestrata.streaming.increments import FileStream
 
-# The change log is cut into periods of four weeks, and quotes into quarters, which hold whole weeks.
-LOG_PERIOD = f"unix_seconds(fetched_at) div {28 * SECONDS_PER_DAY}"
+# Quotes are stored by quarter, in such a way that a week is never split.
 QUOTE_PERIOD = "year(week_start) * 4 + quarter(week_start)"
 
 
 def curate_market_prices(stream: FileStream) -> None:
     """Keep the curated market prices current. An increment rewrites only the years that it has prices for."""
     prices = market_snapshot_columns(stream.read(SCHEMAS["market_prices"]))
-    stream.run(prices, lambda increment, _: upsert(stream.table, increment, MARKET_FOOD.natural_key, "year(date)"))
+    stream.run(prices, lambda increment, _: upsert(stream.table, increment, MARKET_FOOD.natural_key, BY_YEAR))
 
 
 def maintain_grocery_catalog(stream: FileStream) -> None:
@@ -67,7 +67,8 @@ def log_shelf_price_changes(stream: FileStream) -> None:
             revised = entries(price_changes(recorded.context), affected=True)
             return revised if stored is None else entries(stored, affected=False).unionByName(revised)
 
-        stream.table.rewrite(LOG_PERIOD, parts_of(entries(recorded.context, affected=True), LOG_PERIOD), merge)
+        parts = parts_of(entries(recorded.context, affected=True), BY_FOUR_WEEKS_OF_FETCHES)
+        stream.table.rewrite(BY_FOUR_WEEKS_OF_FETCHES, parts, merge)
 
     stream.run(stream.read(SCHEMAS["shelf_prices"]).select(*SIGHTING, "price", "row_id"), update)
 

@@ -58,6 +58,8 @@ def test_mistakes_end_with_their_own_status(run, tmp_path):
     status, shown = run("compact", "nosuch", "--lake", tmp_path)
     assert status == 2 and "labor_cpi" in shown
     assert run("refresh", "--stage", 3, "--lake", tmp_path)[0] == 2
+    assert run("sql", "SELECT nope FROM labor_cpi", "--lake", tmp_path)[0] == 2
+    assert run("load", "grocery_products", "--start", "2026-01-01", "--lake", tmp_path)[0] == 2
     assert run("report", "audit_landed_pages", "--lake", tmp_path)[0] == 2
 
 

@@ -8,8 +8,9 @@ import pytest
 
 from pricestrata import DATASETS, DatasetSpec, Lake, UnknownDataset
 from pricestrata.definitions import read_definition
+from pricestrata.errors import NothingSelected
 from pricestrata.plans.compaction import Reduction, compact
-from pricestrata.plans.refresh import NothingSelected, RefreshOptions, refresh, refresh_all_sources
+from pricestrata.plans.refresh import RefreshOptions, refresh, refresh_all_sources
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import read_registry
 from tests.support import day, page_rows, rows_of, run_sql, write_tables

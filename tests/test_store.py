@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricestrata import DATASETS
-from pricestrata.plans.compaction import upsert
+from pricestrata.plans.incremental import upsert
 from pricestrata.session import shared_folder
 from pricestrata.store.raw import RawFolders
 from pricestrata.store.snapshots import SnapshotTable
