@@ -122,7 +122,7 @@ def score_discounts(reports: DataFrame, train_before: dt.date) -> DataFrame:
     """The probability of a discount for every usable report that was not trained on.
 
     The model is the share of discounts in each price band among the labelled reports before ``train_before``,
-    drawn towards the overall share where a band has few of them.
+    drawn towards the overall share where a band has few of them. Its quality on the later ones is logged.
     """
     label = F.col("price_is_discounted")
     usable = reports.where(all_present("currency", "date") & is_positive("price"))
@@ -135,7 +135,9 @@ def score_discounts(reports: DataFrame, train_before: dt.date) -> DataFrame:
     rates = {band: (discounts + PRIOR_WEIGHT * overall) / (seen + PRIOR_WEIGHT) for band, discounts, seen in bands}
     model = F.lit([rates.get(band, overall) for band in range(LOWEST_BAND, NO_COMPARISON_BAND + 1)])
     score = F.get(model, F.col("band") - LOWEST_BAND)
-    return examples.where(~F.col("is_training")).select("id", "label", score.alias("score"))
+    scored = examples.where(~F.col("is_training")).select("id", "label", score.alias("score"))
+    log.info("Area under the ROC curve on the held-out labelled reports: %s", area_under_roc(scored))
+    return scored
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -172,6 +174,4 @@ def predict_crowd_discounts(
     spark: SparkSession, data_dir: str, train_before: dt.date = dt.date(2026, 5, 1)
 ) -> DataFrame:
     """Score recent and unlabelled reports as likely discounts, so that offers can be kept out of price indexes."""
-    scored = score_discounts(current.crowd_reports(spark, data_dir), train_before)
-    log.info("Area under the ROC curve on the held-out labelled reports: %s", area_under_roc(scored))
-    return scored
+    return score_discounts(current.crowd_reports(spark, data_dir), train_before)

@@ -66,21 +66,17 @@ def forecast(values: DataFrame, origin: dt.date, horizon: int = 6) -> DataFrame:
     )
 
 
-def held_out_errors(forecasts: DataFrame) -> DataFrame:
-    """The number of forecasts with an actual, and the median relative error of the model and of the last value."""
-    actual = F.col("actual")
-    return forecasts.agg(
-        F.count(actual).alias("judged"),
-        F.percentile_approx(F.abs(F.col("forecast") - actual) / actual, 0.5).alias("model_error"),
-        F.percentile_approx(F.abs(F.col("last_value") - actual) / actual, 0.5).alias("last_value_error"),
-    )
-
-
-def forecast_index_series(spark: SparkSession, data_dir: str, origin: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
-    """Forecast every index series six months ahead, and log how that compares with assuming no change."""
-    forecasts = materialize(forecast(current.series_values(spark, data_dir, SERIES), origin), "forecasts")
+def forecast_and_judge(values: DataFrame, origin: dt.date) -> DataFrame:
+    """:func:`forecast`, logging how it fares against assuming no change on the months that are already known."""
+    forecasts, actual = materialize(forecast(values, origin), "forecasts"), F.col("actual")
+    errors = (F.percentile_approx(F.abs(F.col(guess) - actual) / actual, 0.5) for guess in ("forecast", "last_value"))
     log.info(
         "Median relative error on %d held-out months: %s for the model, %s for the last value",
-        *held_out_errors(forecasts).first(),
+        *forecasts.agg(F.count(actual), *errors).first(),
     )
     return forecasts
+
+
+def forecast_index_series(spark: SparkSession, data_dir: str, origin: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Forecast every index series six months ahead from its own history, and log the held-out error."""
+    return forecast_and_judge(current.series_values(spark, data_dir, SERIES), origin)

@@ -18,7 +18,7 @@ from pricestrata.clock import utc_today
 from pricestrata.datasets import DATASETS
 from pricestrata.errors import UsageError
 from pricestrata.ingest.feeds import FEEDS, LEGACY_FEEDS
-from pricestrata.plans import compaction, incremental, publishing, validation
+from pricestrata.plans import batches, compaction, incremental, publishing, validation
 from pricestrata.plans.refresh import RefreshOptions, refresh, refresh_report
 from pricestrata.reporting import log
 from pricestrata.reports import REPORTS, ReportInputs
@@ -80,6 +80,13 @@ def _refresh(spark: SparkSession, args: Args) -> int:
     return FAILED if any(run.failure for run in runs) else OK
 
 
+def _append(spark: SparkSession, args: Args) -> int:
+    """Check a Parquet table of normalised rows and, if it passes, store it as a raw batch."""
+    verdict = batches.append_batch(_lake(spark, args), args.dataset, spark.read.parquet(args.table))
+    print(verdict)
+    return OK if verdict.passed else FAILED
+
+
 def _compact(spark: SparkSession, args: Args) -> int:
     """Rebuild curated snapshots from the raw rows."""
     job = incremental.compact_incrementally if args.incremental else compaction.compact
@@ -259,6 +266,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="do not compact a dataset that fails validation")
     option("--legacy", action="store_true", help="also ingest the older product search")
 
+    option = command("append", _append, lake)
+    option("dataset")
+    option("table", help="a Parquet file or folder")
+
     command("compact", _compact, lake, datasets, merging)
 
     option = command("duplication", _duplication, lake, datasets)

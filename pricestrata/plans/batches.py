@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 
 from pricestrata.clock import DEFAULT_NOW
 from pricestrata.operators.joins import lookup
-from pricestrata.operators.quality import SHRUNK_BELOW
-from pricestrata.session import work_folder
+from pricestrata.operators.quality import SHRUNK_BELOW, Verdict
+from pricestrata.plans.validation import validate_batch
+from pricestrata.session import materialize, work_folder
 from pricestrata.sources.tables import read_stored_table, read_table
-from pricestrata.store.raw import RawFolders
+from pricestrata.store.lake import Lake
+from pricestrata.store.raw import RawFolders, count_parquet_rows
+
+
+def append_batch(lake: Lake, dataset: str, rows: DataFrame, now: dt.datetime | None = None) -> Verdict:
+    """Check rows that were normalised elsewhere and, if they pass, store them as the dataset's batch of their day."""
+    raw, now = lake.batch_folders, now or dt.datetime.now(dt.UTC)
+    stored = raw.batches(lake.registry[dataset])
+    previous_rows = count_parquet_rows(stored[-1]) if stored else None
+    verdict = validate_batch(rows, dataset, registry=lake.registry, previous_rows=previous_rows, now=now)
+    if verdict.passed:
+        raw.write_daily(rows.withColumns({"dataset": F.lit(dataset), "batch_no": F.lit(len(stored) + 1)}), now.date())
+    return verdict
 
 
 def list_daily_batches(stored: DataFrame) -> DataFrame:
@@ -32,12 +45,11 @@ def list_daily_batches(stored: DataFrame) -> DataFrame:
     )
 
 
-def profile_batches(rows: DataFrame, entity: str = "series_id") -> DataFrame:
+def profile_batches(rows: DataFrame, batch: str = "batch_no") -> DataFrame:
     """Size and coverage of each batch, flagging those under half the size of their dataset's previous one."""
-    batch = "batch_no" if "batch_no" in rows.columns else "run"
     profiles = rows.groupBy("dataset", batch).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(entity).alias("series_count"),
+        F.count_distinct("series_id").alias("series_count"),
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
         F.max("fetched_at").alias("last_fetched_at"),
@@ -62,7 +74,7 @@ def compare_with_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     shared = history.select("dataset").distinct().join(catalog.select("dataset").distinct(), "dataset")
     status = F.when(F.col("raw_rows") == 0, "no_data").when(F.isnull("name"), "uncatalogued").otherwise("covered")
-    return lookup(series, shared, ["dataset"]).select(
+    return lookup(series, materialize(shared, "datasets"), ["dataset"]).select(
         "dataset", "series_id", status.alias("status"), "name", "raw_rows", "last_date"
     )
 

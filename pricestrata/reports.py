@@ -69,7 +69,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     # The health of the fetchers and of the lake.
     "audit_landed_pages": lambda of: audit_pages(of.tables("api_pages")),
     "truncated_report_notices": lambda of: find_truncated_reports(of.tables("api_pages")),
-    "batch_profile_history": lambda of: batches.profile_batches(of.series_history),
+    "batch_profile_history": lambda of: batches.profile_batches(of.series_history, of.views.lake.raw.batch_column),
     "catalog_coverage": lambda of: batches.compare_with_catalog(of.series_history, of.tables("series_catalog")),
     "natural_key_conflicts": lambda of: key_audit.audit_keys(of.views.lake),
     # Index series.
@@ -80,7 +80,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "index_rebase_and_change": lambda of: series.rebase(of.series),
     "series_gap_fill": lambda of: series.fill_gaps(of.series),
     "stalled_series": lambda of: series.overdue(of.series, of.today),
-    "forecast_index_series": lambda of: forecasting.forecast(of.series, of.last_published_month),
+    "forecast_index_series": lambda of: forecasting.forecast_and_judge(of.series, of.last_published_month),
     # Food markets.
     "market_price_rollup": lambda of: markets.roll_up(of.markets),
     "monthly_price_pivot": lambda of: markets.seasonal_table(of.markets),

@@ -23,6 +23,7 @@ from pricestrata.operators.dedup import rank_top
 from pricestrata.operators.joins import lookup
 from pricestrata.registry import DatasetSpec
 from pricestrata.reporting import describe_error, empty_frame
+from pricestrata.session import materialize
 from pricestrata.sources.drift import read_drifted_folder
 from pricestrata.sources.tables import Tables
 from pricestrata.store.folders import Folder
@@ -46,6 +47,9 @@ class NewestBatches:
 class RawLayer(Protocol):
     """Read access to raw rows. They carry their ``dataset``, so that one job can serve several datasets."""
 
+    batch_column: str
+    """The column that tells a dataset's batches apart and sorts them from old to new."""
+
     def location(self, spec: DatasetSpec) -> str | None:
         """Where a dataset's rows lie. Datasets may be passed together to the other methods if this is equal."""
 
@@ -74,6 +78,8 @@ def find_newest_batches(rows: DataFrame) -> NewestBatches | None:
 class RawTables:
     """Consolidated raw tables with the columns ``dataset`` and ``batch_no``, found by each spec's ``raw_table``."""
 
+    batch_column = "batch_no"
+
     def __init__(self, tables: Tables):
         self._table = cache(tables)
 
@@ -102,6 +108,8 @@ class RawFolders:
     folder and no other. Older batches may have other columns and types; reading reconciles them.
     """
 
+    batch_column = "run"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -163,7 +171,8 @@ class RawFolders:
             .groupBy("dataset", "run")
             .agg(F.max("batch_no").alias("batch_no"))
         )
-        self._write(lookup(rows, last_of_each_day, ["dataset", "batch_no"]), F.col("run"), day_stamp("run"))
+        filed = lookup(rows, materialize(last_of_each_day, "batches"), ["dataset", "batch_no"])
+        self._write(filed, F.col("run"), day_stamp("run"))
 
     def read_as(self, schema: StructType, batches: str = "dataset=*") -> DataFrame:
         """Read the folders matching ``batches`` with a known schema, followed by the folder columns as text."""

@@ -46,6 +46,17 @@ def test_from_fetched_files_to_a_published_release(spark, run, tmp_path):
     assert len(run("superseded", tmp_path / "lake")[1].splitlines()) == 2
 
 
+def test_a_batch_is_appended_only_if_it_passes(spark, run, tmp_path):
+    rows = spark.range(4).selectExpr("string(id) AS series_id", "date '2024-01-01' AS date", "1.5D AS value")
+    for name, batch in {"whole": rows, "broken": rows.drop("value"), "short": rows.limit(1)}.items():
+        batch.write.parquet(str(tmp_path / name))
+    lake = ["--lake", tmp_path / "lake"]
+    assert run("append", "macro_cpi", tmp_path / "whole", *lake)[0] == 0
+    assert run("append", "macro_cpi", tmp_path / "broken", *lake)[0] == 1
+    status, shown = run("append", "macro_cpi", tmp_path / "short", *lake)
+    assert status == 0 and "WARN  row_count: 1 rows after 4" in shown
+
+
 def test_validation_lists_failed_checks_and_hides_empty_datasets(run, odd_dir, tmp_path):
     lake = ["--lake", tmp_path, "--data", odd_dir, "--raw-tables", odd_dir, "--today", "2026-09-01"]
     status, shown = run("validate", *lake)
