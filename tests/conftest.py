@@ -16,8 +16,6 @@ from tests.odd_rows import write_odd_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
