@@ -1,4 +1,4 @@
-"""Made-up raw tables full of awkward rows: nulls, NaN, infinities, leap days, repeated keys and hot keys."""
+"""Made-up tables full of awkward rows: nulls, NaN, infinities, leap days, repeated keys and hot keys."""
 
 from __future__ import annotations
 
@@ -112,6 +112,29 @@ def _crowd_reports(dice: _Dice) -> list[dict]:
     return reports + reports[::7]
 
 
+def _grocery_page(dice: _Dice, page_id: int) -> dict:
+    def product() -> dict | None:
+        price = dice.mostly({"regular": dice.price(page_id / 4), "promo": dice.price(dice.choice([0.0, 1.0]))})
+        item = dice.mostly({"price": price, "fulfillment": dice.mostly({"inStore": dice.mostly(True, False)})})
+        listing = {
+            "upc": dice.mostly(f"0{dice.randrange(12)}", ""),
+            "description": dice.mostly("Milk", ""),
+            "categories": dice.mostly(["Dairy", "Fresh"], [], [None, "Dairy"]),
+            "items": dice.mostly([item, {"price": {"regular": 99.0}}], []),
+        }
+        return dice.mostly(listing)
+
+    return {
+        "page_id": page_id,
+        "feed": dice.choice(["grocery_products", "grocery_catalog"]),
+        "fetched_at": dice.choice(FETCH_TIMES),
+        "store_id": f"s{dice.randrange(5)}",
+        "store_name": dice.mostly("High Street", "Hub and SPOKE"),
+        "term": dice.choice(["milk", "dairy"]),
+        "products": dice.mostly([product() for _ in range(dice.randrange(8))]),
+    }
+
+
 def _registry() -> list[dict]:
     rows = []
     for spec in DATASETS:
@@ -144,6 +167,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         produce_quotes=[_quote(dice, row_id) for row_id in range(500)],
         shelf_prices=[_shelf_price(dice, row_id) for row_id in range(750)],
         crowd_prices=_crowd_reports(dice),
+        grocery_pages=[_grocery_page(dice, page_id) for page_id in range(200)],
         series_catalog=catalog,
         dataset_registry=_registry(),
     )

@@ -27,7 +27,12 @@ def _defined_jobs() -> dict[str, Callable]:
 
 
 JOBS = _defined_jobs()
-ON_RAW_TABLES = [name for name, job in JOBS.items() if ".ingest." not in job.__module__]
+ON_ODD_TABLES = [
+    *(name for name, job in JOBS.items() if ".ingest." not in job.__module__),
+    "ingest_crowd_prices",
+    "ingest_grocery_catalog",
+    "ingest_grocery_prices",
+]
 ON_LANDED_TEXT = [name for name, job in JOBS.items() if re.search("api_pages|csv_lines", sql_definition(job))]
 WITH_A_PATH_FOR_HUGE_INPUTS = [
     "assortment_changes",
@@ -70,7 +75,7 @@ def test_on_the_sample_tables(results, data_dir, name):
     assert_meets_definition(results[data_dir, name].result(), data_dir, name)
 
 
-@pytest.mark.parametrize("name", ON_RAW_TABLES)
+@pytest.mark.parametrize("name", ON_ODD_TABLES)
 def test_on_odd_rows(results, odd_dir, name):
     assert_meets_definition(results[odd_dir, name].result(), odd_dir, name)
 
