@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.operators.joins import join_groups
-from pricestrata.session import materialize
+from pricestrata.session import Scratch, materialize
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node`` to the least node of its component, ``root``. Roots themselves get no row."""
     edges = links.select(F.greatest(left, right).alias("child"), F.least(left, right).alias("parent"))
-    edges = materialize(edges.where(F.col("child") != F.col("parent")).distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.table(edges.where(F.col("child") != F.col("parent")).distinct())
+        while not _only_stars(edges):
+            edges = scratch.table(_small_star(_large_star(edges)))
+        return materialize(edges.select(F.col("child").alias("node"), F.col("parent").alias("root")), "roots")
 
 
 def _least_parents(edges: DataFrame, node: str) -> DataFrame:

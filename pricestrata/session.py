@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,16 +35,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in one process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricestrata-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="pricestrata-")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,7 +61,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The written table cuts the lineage, outlives lost executors and tells the optimiser its true size.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Intermediate tables that are needed only inside a ``with`` block, at whose end they are removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = work_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that nothing reads after the block."""
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

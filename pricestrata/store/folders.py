@@ -40,6 +40,12 @@ class Folder:
         """The value that a folder named ``column=value`` stands for."""
         return unquote(self.name.partition("=")[2])
 
+    @property
+    def uri(self) -> str:
+        """The full address, for readers that do not know the cluster's default file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -70,12 +76,15 @@ class Folder:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file, which must not exist. It appears whole or not at all."""
         system, path = self._resolve()
         _, draft = (self.parent / f".draft-{uuid.uuid4().hex}")._resolve()
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
