@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.llm.columns import or_empty
-from pricestrata.llm.tasks import Batches, bounded, map_batches
+from pricestrata.llm.tasks import bounded
 from pricestrata.llm.tokenizer import ID_TYPE, Encoder
+from pricestrata.workers import Batches, map_batches
 
 FIRST_WINDOW_CHARS = 128
 AGREEING_TOKENS = 16

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.llm.columns import or_empty
-from pricestrata.llm.tasks import Batches, map_batches
 from pricestrata.operators.joins import join_groups
 from pricestrata.session import materialize
+from pricestrata.workers import Batches, map_batches
 
 LOCAL_GROUPS = "content string, chars int, doc_id bigint, members array<bigint>"
 

@@ -26,10 +26,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pricestrata.llm.columns import attach, exact_ratio, numbered, pack, unpack, with_original
 from pricestrata.llm.rtree import CountTree, Points
 from pricestrata.llm.shingles import TOKENS_PER_GROUP, count_vector, folded, shingle_hashes, shingle_set
-from pricestrata.llm.tasks import Batches, bounded, count_buckets, map_batches
+from pricestrata.llm.tasks import bounded, count_buckets
 from pricestrata.operators.components import component_roots
 from pricestrata.operators.joins import join_groups
 from pricestrata.session import Scratch, materialize
+from pricestrata.workers import Batches, map_batches
 
 SKETCHES = pa.schema(
     {

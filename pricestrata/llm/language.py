@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from pricestrata.llm.columns import with_fields
 from pricestrata.llm.hashing import code_points, ngram_buckets
-from pricestrata.llm.tasks import count_buckets, ship_library
+from pricestrata.llm.tasks import count_buckets
+from pricestrata.workers import ship_library
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 3, 4)

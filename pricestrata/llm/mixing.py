@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from pricestrata.llm.columns import SPACE, WORD, attach, let, numbered, pack, unpack, words
 from pricestrata.llm.mix_schedule import SLOTS, Schedule, capped_targets
-from pricestrata.llm.tasks import Batches, map_batches
 from pricestrata.session import materialize
+from pricestrata.workers import Batches, map_batches
 
 STRETCHES_PER_SOURCE = 4096
 SOURCES = pa.schema({"source": pa.string(), "source_no": pa.int64(), "source_size": pa.int64(), "target": pa.float64()})

@@ -1,0 +1,11 @@
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS chars,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id,
+    first(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size,
+    doc_id = keep_id AS kept,
+    sha256(content) AS text_sha256
+FROM texts

@@ -2,49 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from pricestrata.session import work_folder
-from pricestrata.store.folders import Folder
-
-Batches = Iterator[pa.RecordBatch]
+from pricestrata.workers import Batches, map_batches
 
 SLICE_BYTES = 8 * 1024 * 1024
 COUNTERS_PER_ROW = 2048
 
 
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the Python workers, once, so that the executors need not have it installed."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # Imported from an archive, which was submitted with the job.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shipped = Folder(spark, f"{work_folder(spark, 'library')}.zip")
-    shipped.create(content.getvalue())
-    spark.sparkContext.addPyFile(shipped.uri)
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for functions that use this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
-
-
 def runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and end of every stretch over which none of the equally long arrays changes."""
     if not len(keys[0]):

@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 
 from pricestrata.llm import perfect_hash
 from pricestrata.llm.perfect_hash import PILOT_TYPE
-from pricestrata.llm.tasks import SLICE_BYTES, Batches, bounded, map_batches, runs
+from pricestrata.llm.tasks import SLICE_BYTES, bounded, runs
 from pricestrata.llm.tokenizer import ID_TYPE, Encoder
 from pricestrata.store.folders import Folder
+from pricestrata.workers import Batches, map_batches
 
 SLOT_TYPE = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"), ("offset", "<u8")])
 ENTRIES = "doc_id bigint, file string, offset bigint, n_tokens bigint"

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from pricestrata.llm.columns import with_fields
 from pricestrata.llm.hashing import code_points, distinct, ngram_buckets
-from pricestrata.llm.tasks import count_buckets, ship_library
+from pricestrata.llm.tasks import count_buckets
 from pricestrata.session import Scratch
+from pricestrata.workers import ship_library
 
 NGRAM_LENGTHS = (3, 4, 5)
 BUCKET_BITS = 21
