@@ -49,7 +49,8 @@ def exact_duplicates(
     local = map_batches(texts, _merge_locally, LOCAL_GROUPS).select(
         digest(F.col("content")).alias("digest"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
-        F.struct((-F.col("chars")).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id").alias("best"),
+        # The last field keeps two texts under one id apart, should their digests collide.
+        F.struct(-F.col("chars"), F.isnull("doc_id"), "doc_id", F.xxhash64("content")).alias("best"),
         F.size("members").cast("bigint").alias("group_size"),
         "content",
         "members",
