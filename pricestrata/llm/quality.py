@@ -46,11 +46,12 @@ class LikelihoodRatio:
     weights: tuple[int, ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, trusted_ids: DataFrame, buckets: int = 16_384) -> LikelihoodRatio:
+    def fit(cls, docs: DataFrame, trusted_ids: DataFrame, buckets: int = 4096) -> LikelihoodRatio:
         """Count the n-grams of all documents, and in the same pass of those whose ``doc_id`` is trusted.
 
         The raw counts get one more per bucket. The trusted ones get as many in all, spread like the raw ones, so that
-        little trusted text gives weights near 0 and none at all rejects nothing.
+        little trusted text gives weights near 0 and none at all rejects nothing. More buckets need more trusted text:
+        with few n-grams in each, chance gaps in the counts tell against good documents.
         """
         trusted_ids = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).dropna().distinct()
         marked = attach(docs.select("doc_id", "text"), trusted_ids, ["doc_id"], "left")
