@@ -27,15 +27,20 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def ngram_buckets(characters: np.ndarray, lengths: Collection[int], bits: int) -> np.ndarray:
-    """The bucket, below ``2**bits``, of every character n-gram of the given lengths."""
-    buckets = []
-    state = np.ones(len(characters) + 1, np.uint32)
+def ngram_buckets(characters: np.ndarray, lengths: Collection[int], bits: int, in_words: bool = False) -> np.ndarray:
+    """The bucket, below ``2**bits``, of every character n-gram of the given lengths.
+
+    With ``in_words``, only of those that have no space but at their ends.
+    """
+    buckets, is_no_space = [], characters != ord(" ")
+    state, wanted = np.ones(len(characters) + 1, np.uint32), np.ones(len(characters) + 1, bool)
     for length in range(1, max(lengths) + 1):
-        state = state[:-1]
+        state, wanted = state[:-1], wanted[:-1]
         state = ((state ^ (state >> np.uint32(15))) + characters[length - 1 :]) * np.uint32(GOLDEN_32)
+        if in_words and length > 2:
+            wanted &= is_no_space[length - 2 : -1]
         if length in lengths:
-            buckets.append(state)
+            buckets.append(state[wanted] if in_words else state)
     return np.concatenate(buckets) >> np.uint32(32 - bits)
 
 

@@ -25,8 +25,10 @@ from pricestrata.llm.tasks import count_buckets
 from pricestrata.session import Scratch
 from pricestrata.workers import ship_library
 
-NGRAM_LENGTHS = (3, 4, 5)
+# Long enough for the stem of an insult. The n-grams stay within words, which keeps their number down.
+NGRAM_LENGTHS = range(3, 9)
 BUCKET_BITS = 21
+TRAINING_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,12 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_features: int = 4096, penalty: float = 0.003) -> ToxicityModel:
+    def fit(cls, labelled: DataFrame, max_features: int = 4096, penalty: float = 1.0) -> ToxicityModel:
         """Learn from the rows whose ``toxic`` is 0 or 1. A null ``text`` is empty; repeated rows count each time.
 
         The regression uses the ``max_features`` buckets whose counts differ most significantly between the classes,
-        under an elastic net of strength ``penalty``. If a class is missing or no n-gram tells them apart, the model
-        gives every text the smoothed share of toxic rows, which is 0.1 without any rows.
+        under an elastic net that weighs ``penalty`` against the summed loss. If a class is missing or no n-gram tells
+        them apart, the model gives every text the smoothed share of toxic rows, which is 0.1 without any rows.
         """
         examples = labelled.select(F.col("toxic").cast("int").alias("label"), F.col("text").alias("text"))
         examples = examples.where(F.col("label").isin(0, 1))
@@ -71,9 +73,12 @@ class ToxicityModel:
             present = _present(shared.value, text)
             return SparseVector(len(ratios), present, ratios[present])
 
-        regression = LogisticRegression(regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=40)
+        regression = LogisticRegression(
+            regParam=penalty / n_rows, elasticNetParam=0.5, standardization=False, maxIter=TRAINING_STEPS
+        )
         with Scratch(labelled.sparkSession) as scratch:
-            fitted = regression.fit(scratch.table(examples.select("label", vector("text").alias("features"))))
+            vectors = examples.select("label", vector("text").alias("features")).hint("rebalance")
+            fitted = regression.fit(scratch.table(vectors))
         return cls(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -98,7 +103,8 @@ class ToxicityModel:
 
 
 def _buckets(text: str | None) -> np.ndarray:
-    return ngram_buckets(code_points(f" {(text or '').lower()} "), NGRAM_LENGTHS, BUCKET_BITS)
+    characters = np.maximum(code_points(f" {(text or '').lower()} "), ord(" "))
+    return ngram_buckets(characters, NGRAM_LENGTHS, BUCKET_BITS, in_words=True)
 
 
 def _present(features: np.ndarray, text: str | None) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -77,10 +78,12 @@ def test_a_score_right_on_the_threshold_is_toxic(spark):
 
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
-    scored = document_toxicity(spark, data_dir).join(read_labels(spark, data_dir), "doc_id")
+    # Most insults of the smaller languages are in none of the labelled rows of a smaller sample.
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    scored = document_toxicity(spark, folder).join(read_labels(spark, folder), "doc_id")
     rows = rows_of(scored, "doc_id", "held_out", "predicted", "toxic")
     assert all(held == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, held, _, _ in rows)
-    assert np.mean([predicted for _, held, predicted, toxic in rows if held and toxic]) >= 0.75
+    assert np.mean([predicted for _, held, predicted, toxic in rows if held and toxic]) >= 0.85
     assert np.mean([predicted for _, held, predicted, toxic in rows if held and not toxic]) <= 0.02
 
 
