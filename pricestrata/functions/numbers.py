@@ -12,6 +12,7 @@ from pricestrata.functions import ColumnOrName, as_column
 # Spark's cast alone would also accept '1d', '0x1p3' and 'inf'.
 _DECIMAL_LITERAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 _INTEGER_LITERAL = r"\A\s*[+-]?\d++(?:\.0*+)?\s*\z"
+_SCALED_LITERAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d{1,3}\s*\z"
 
 
 def is_finite(number: ColumnOrName) -> Column:
@@ -43,9 +44,12 @@ def parse_grouped_number(text: ColumnOrName) -> Column:
 
 
 def parse_integer(text: ColumnOrName, sql_type: str = "bigint") -> Column:
-    """The whole number written like '12' or '12.0' if it fits ``sql_type``, else null."""
+    """The whole number written like '12', '12.0' or '1.2e1' if it fits ``sql_type``, else null."""
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER_LITERAL), F.substring_index(text, ".", 1).try_cast(sql_type))
+    exact, rough = text.try_cast("decimal(38, 18)"), text.try_cast("double")
+    scaled = F.when((exact % 1 == 0) & (rough == F.rint(rough)), exact.try_cast(sql_type))
+    plain = F.substring_index(text, ".", 1).try_cast(sql_type)
+    return F.when(text.rlike(_INTEGER_LITERAL), plain).when(text.rlike(_SCALED_LITERAL), scaled)
 
 
 def midpoint(low: ColumnOrName, high: ColumnOrName) -> Column:

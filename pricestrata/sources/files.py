@@ -23,12 +23,12 @@ def read_csv_folder(
     *,
     encoding: str = "UTF-8",
     separator: str = ",",
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read CSV files that each start with a header line and hold the columns of ``schema`` in that order.
 
     Numbers may have thousands commas. An empty cell, or one that does not fit its type, is null. A byte-order
-    mark is skipped. Switch ``multiline`` off if no cell holds a line break: large files can then be split.
+    mark is skipped. Large files are split between tasks, unless ``multiline`` allows line breaks inside cells.
     """
     declared = StructType.fromDDL(schema)
     cells = spark.read.csv(

@@ -5,6 +5,7 @@ Members are declared as text, because feeds send numbers both bare and quoted; t
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from pricestrata.sources.records import arrival
 
 PAGE_COLUMNS = ("feed", "mode", "fetched_at", "request")
 
+# Names that no body can know, and so none can forge.
+_CONTENT, _SEAL = secrets.token_hex(8), secrets.token_hex(8)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -33,20 +36,19 @@ def parse_bodies(pages: DataFrame, document_type: str) -> DataFrame:
     """Add ``document``: the ``body`` read as ``document_type``, or null unless the whole body is valid JSON.
 
     Spark's parser stops after the first value and salvages parts of a cut-off one. So the body is put in an
-    envelope whose last member is only reached if the body is one complete value. A body in which something has
-    the wrong type, such as a number among the records, is read again as a variant: that is slower, but loses
-    only the misfit and not its neighbours.
+    envelope, which ends up with just its own two members only if the body is one complete value. A body in which
+    something has the wrong type, such as a number among the records, is read again as a variant: that is slower,
+    but loses only the misfit and not its neighbours.
     """
-    envelope = F.concat(F.lit('{"content":['), F.col("body"), F.lit('],"sealed":true}'))
-    members = f"content array<{document_type}>, sealed boolean"
-    reread = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{members}>")
+    envelope = F.concat(F.lit(f'{{"envelope":{{"{_CONTENT}":['), F.col("body"), F.lit(f'],"{_SEAL}":[]}}}}'))
+    declared = f"envelope map<string, array<{document_type}>>"
+    reread = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{declared}>")
     parsed = F.col("_parsed")
+    is_whole = (F.size(parsed) == 2) & parsed[_SEAL].isNotNull() & (F.size(parsed[_CONTENT]) == 1)
     return (
-        pages.withColumn("_parsed", F.from_json(envelope, f"{members}, misfit string", _STRICT_JSON))
-        .withColumn("_parsed", F.when(parsed["misfit"].isNull(), parsed.dropFields("misfit")).otherwise(reread))
-        .withColumn(
-            "document", F.when(parsed["sealed"] & (F.size(parsed["content"]) == 1), F.get(parsed["content"], 0))
-        )
+        pages.withColumn("_parsed", F.from_json(envelope, f"{declared}, misfit string", _STRICT_JSON))
+        .withColumn("_parsed", F.when(parsed["misfit"].isNull(), parsed["envelope"]).otherwise(reread["envelope"]))
+        .withColumn("document", F.when(is_whole, F.get(parsed[_CONTENT], 0)))
         .drop("_parsed")
     )
 
