@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.functions import ColumnOrName, quoted
@@ -39,12 +39,22 @@ def keep_latest(rows: DataFrame, key: Sequence[str], ties_are_copies: bool = Fal
     Ties go to the row stored last. Rows that record no position are compared by all their values instead, so the
     winner never depends on the order of the input; ``ties_are_copies`` says that this is not needed.
     """
-    others = [name for name in rows.columns if name not in key]
+    return keep_first(rows, key, latest_first(rows.columns, key, ties_are_copies) or [quoted(key[0])])
+
+
+def deciding_columns(columns: Sequence[str], key: Sequence[str], ties_are_copies: bool = False) -> list[str]:
+    """The columns that :func:`keep_latest` compares, most significant first."""
+    others = [name for name in columns if name not in key]
     recency = [name for name in RECENCY_COLUMNS if name in others]
     position = [name for name in POSITION_COLUMNS if name in others]
     values = [] if ties_are_copies else sorted(set(others) - set(recency))
-    order = [*map(F.desc_nulls_first, recency), *(F.desc(quoted(name)) for name in position or values)]
-    return keep_first(rows, key, order or [quoted(key[0])])
+    return [*recency, *(position or values)]
+
+
+def latest_first(columns: Sequence[str], key: Sequence[str], ties_are_copies: bool = False) -> list[Column]:
+    """The order of :func:`keep_latest`."""
+    deciding = deciding_columns(columns, key, ties_are_copies)
+    return [F.desc_nulls_first(name) if name in RECENCY_COLUMNS else F.desc(quoted(name)) for name in deciding]
 
 
 def content_columns(columns: Sequence[str]) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestrata.functions import quoted
@@ -14,10 +14,14 @@ SALTS = 256
 ROW_OVERHEAD_BYTES = 32
 
 
+def row_bytes() -> Column:
+    """A generous estimate of the memory that a row takes in a broadcast."""
+    return F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, uncompressed, against the broadcast limit."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+    return (table.agg(F.sum(row_bytes())).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -119,17 +119,27 @@ def _compare(visits: DataFrame, offers: DataFrame, cell: list[str], seeker: list
     )
 
 
+def _box() -> list[Column]:
+    """The least price of some offers and the box around them."""
+    return [
+        F.min("offer_price").alias("least_price"),
+        *(F.min(f"offer_{axis}").alias(f"low_{axis}") for axis in AXES),
+        *(F.max(f"offer_{axis}").alias(f"high_{axis}") for axis in AXES),
+    ]
+
+
+def _distances_to_box() -> tuple[Column, Column]:
+    """The least and the greatest distance from a seeker to a :func:`_box`."""
+    gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
+    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
+    return near, _length(F.least(below, above) for below, above in gaps)
+
+
 def _crowds(offers: DataFrame, cell: list[str]) -> DataFrame:
     """The crowded cubes, with the box around their offers. A crowd is named after its least offer id."""
     return (
         offers.groupBy(*cell)
-        .agg(
-            F.count("*").alias("offers"),
-            F.min("offer_id").alias("crowd"),
-            F.min("offer_price").alias("least_price"),
-            *(F.min(f"offer_{axis}").alias(f"low_{axis}") for axis in AXES),
-            *(F.max(f"offer_{axis}").alias(f"high_{axis}") for axis in AXES),
-        )
+        .agg(F.count("*").alias("offers"), F.min("offer_id").alias("crowd"), *_box())
         .where(F.col("offers") > CROWDED_CELL_ROWS.of(offers.sparkSession))
         .withColumn("extent", F.greatest(*(F.col(f"high_{axis}") - F.col(f"low_{axis}") for axis in AXES)))
     )
@@ -137,9 +147,7 @@ def _crowds(offers: DataFrame, cell: list[str]) -> DataFrame:
 
 def _visits_to_crowds(visits: DataFrame, crowds: DataFrame, cell: list[str], reach: float) -> DataFrame:
     """The visits that may find something in a crowd, with the least and greatest distance to its box."""
-    gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
-    near = _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps)
-    far = _length(F.least(below, above) for below, above in gaps)
+    near, far = _distances_to_box()
     return (
         join_groups(visits, crowds, cell)
         .where((F.col("least_price") < F.col("price")) & (near <= reach))
@@ -173,15 +181,18 @@ def _rank(visits: DataFrame, offers: DataFrame, cell: list[str], seeker: list[st
 
 
 def _inner_visits(visits: DataFrame, offers: DataFrame, cell: list[str], seeker: list[str], reach: float) -> DataFrame:
-    """Send seekers on to the smaller cubes of the crowds that still matter to them."""
+    """Send seekers on to those smaller cubes whose prices and boxes still matter to them."""
     # Each of these crowds holds a cheaper offer, so the nearest is no farther than any crowd's far corner.
     nearest_within = F.min("far").over(Window.partitionBy(*seeker)) + TIE_KM
-    unsettled = (
-        visits.withColumns({"counted": F.col("far") <= reach, "may_be_nearest": F.col("near") <= nearest_within})
-        .where(~F.col("one_spot") & (~F.col("counted") | F.col("may_be_nearest")))
-        .drop("near", "far", "one_spot", "may_be_nearest")
+    counted = F.col("far") <= reach
+    unsettled = visits.withColumns({"counted": counted, "horizon": F.when(counted, nearest_within).otherwise(reach)})
+    unsettled = unsettled.where(~F.col("one_spot") & (F.col("near") <= F.col("horizon")))
+    near, _ = _distances_to_box()
+    return (
+        join_groups(unsettled, offers.groupBy(*cell, "crowd", "inner_cube").agg(*_box()), cell)
+        .where((F.col("least_price") < F.col("price")) & (near <= F.col("horizon")))
+        .select(*visits.drop("near", "far", "one_spot").columns, "crowd", "inner_cube")
     )
-    return join_groups(unsettled, offers.select(*cell, "crowd", "inner_cube").distinct(), cell)
 
 
 def _step_in(rows: DataFrame) -> DataFrame:

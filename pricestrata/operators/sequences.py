@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricestrata.functions import ColumnOrName
-from pricestrata.operators.joins import join_groups
+from pricestrata.operators.joins import fits_broadcast, join_groups
 from pricestrata.operators.skew import HOT_KEY_ROWS, KeyLoad, key_bucket
 from pricestrata.session import materialize
 
 SLICE_BITS = 8
-# Any key beyond this many longer ones holds under a thousandth of the rows, and a plain window serves it.
-MAX_HOT_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -73,7 +71,6 @@ class Sequences:
 
     load: KeyLoad
     order: str
-    hot_hashes: tuple[int, ...] = ()
     cuts: DataFrame | None = None
 
     @classmethod
@@ -84,23 +81,24 @@ class Sequences:
         are processed later, such as the raw table before deduplication.
         """
         load = KeyLoad.measure(rows, key)
-        if not load.hot:
+        if not load.large:
             return cls(load, order)
         slices = 2**SLICE_BITS
         quantiles = F.percentile_approx(order, [step / slices for step in range(1, slices)])
         # Copies and neighbours in the same bucket do not make a key hot, so distinct values are counted per key.
-        longest = (
-            rows.where(key_bucket(key).isin(load.hot))
-            .select(F.xxhash64(*key).alias("_key_hash"), order)
+        limit = HOT_KEY_ROWS.of(rows.sparkSession)
+        suspects = rows.where(key_bucket(key).isin(load.large)).select(F.xxhash64(*key).alias("_key_hash"), order)
+        frequent = suspects.groupBy("_key_hash").count().where(F.col("count") > limit)
+        lengths = (
+            join_groups(suspects, frequent, ["_key_hash"], "semi")
             .distinct()
             .groupBy("_key_hash")
             .agg(F.count("*").alias("length"), quantiles.alias("_cuts"))
-            .where(F.col("length") > HOT_KEY_ROWS.of(rows.sparkSession))
-            .orderBy(F.desc("length"))
-            .limit(MAX_HOT_KEYS)
         )
-        cuts = materialize(longest.drop("length"), "cuts")
-        return cls(load, order, tuple(row[0] for row in cuts.select("_key_hash").collect()), cuts)
+        cuts = materialize(lengths.where(F.col("length") > limit).drop("length"), "cuts")
+        if cuts.isEmpty():
+            return cls(load, order)
+        return cls(replace(load, is_even=False), order, F.broadcast(cuts) if fits_broadcast(cuts) else cuts)
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -108,11 +106,11 @@ class Sequences:
 
     def add(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add a column per look. A look may use the columns of those before it."""
-        if not self.hot_hashes:
+        if self.cuts is None:
             return self._add_to_whole_groups(rows, looks)
-        is_hot = F.xxhash64(*self.key).isin(*self.hot_hashes)
-        ordinary = self._add_to_whole_groups(rows.where(~is_hot), looks)
-        return ordinary.unionByName(self._add_by_slices(rows.where(is_hot), looks))
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.key))
+        ordinary, hot = (hashed.join(self.cuts, "_key_hash", how).drop("_key_hash") for how in ("anti", "inner"))
+        return self._add_to_whole_groups(ordinary, looks).unionByName(self._add_by_slices(hot, looks))
 
     def with_runs(self, rows: DataFrame, state: str) -> DataFrame:
         """Number the unbroken runs of equal ``state``, which must not be null.
@@ -144,10 +142,9 @@ class Sequences:
         return rows.drop("_slice")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Binary search among the key's cuts. Those of ``MAX_HOT_KEYS`` keys take 2 MB, which bounds the broadcast."""
-        located = rows.withColumns({"_key_hash": F.xxhash64(*self.key), "_slice": F.lit(0)})
-        located = located.join(F.broadcast(self.cuts), "_key_hash")
+        """Binary search among the ``_cuts`` of each row's key."""
+        located = rows.withColumn("_slice", F.lit(0))
         for bit in reversed(range(SLICE_BITS)):
             beyond = F.get("_cuts", F.col("_slice") + 2**bit - 1) <= F.col(self.order)
             located = located.withColumn("_slice", F.col("_slice") + F.when(beyond, 2**bit).otherwise(0))
-        return located.drop("_key_hash", "_cuts")
+        return located.drop("_cuts")

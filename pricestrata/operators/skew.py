@@ -24,7 +24,9 @@ BROADCAST_BYTES = Limit("spark.pricestrata.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = Limit("spark.pricestrata.hotKeyRows", 200_000)
 CROWDED_CELL_ROWS = Limit("spark.pricestrata.crowdedCellRows", 256)
 SPREAD_ABOVE_BYTES = Limit("spark.pricestrata.spreadAboveBytes", 2 * 1024 * 1024)
+FEW_FILES = Limit("spark.pricestrata.fewFiles", 64)
 
+GATHER_BELOW_BYTES = 1024 * 1024 * 1024
 SPREAD_BELOW_BYTES_PER_CORE = 512 * 1024 * 1024
 KEY_BUCKETS = 4096
 HOT_FACTOR = 4
@@ -41,13 +43,14 @@ class KeyLoad:
     """How rows are distributed over a key.
 
     Attributes:
-        hot: the buckets that are both large and far above the average, as one that holds a hot key is. Any key
-            outside them has at most ``HOT_KEY_ROWS`` rows or a thousandth of all rows.
+        hot: the buckets that are both large and far above the average, as one that holds a hot key is.
+        large: the buckets above ``HOT_KEY_ROWS`` rows. No key outside them has more.
         is_even: no bucket is hot, and none holds a noticeable share of the rows either.
     """
 
     key: tuple[str, ...]
     hot: list[int]
+    large: list[int]
     is_even: bool
 
     @classmethod
@@ -55,9 +58,10 @@ class KeyLoad:
         """Count buckets instead of keys: that reads only the key columns and shuffles a few thousand rows per task."""
         sizes = dict(rows.groupBy(key_bucket(key)).count().collect())
         total = sum(sizes.values())
-        limit = max(HOT_KEY_ROWS.of(rows.sparkSession), HOT_FACTOR * total / KEY_BUCKETS)
-        hot = sorted(bucket for bucket, size in sizes.items() if size > limit)
-        return cls(tuple(key), hot, not hot and max(sizes.values(), default=0) <= EVEN_SHARE * total)
+        limit = HOT_KEY_ROWS.of(rows.sparkSession)
+        large = sorted(bucket for bucket, size in sizes.items() if size > limit)
+        hot = [bucket for bucket in large if sizes[bucket] > HOT_FACTOR * total / KEY_BUCKETS]
+        return cls(tuple(key), hot, large, not hot and max(sizes.values(), default=0) <= EVEN_SHARE * total)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key now, so that deduplication and all later steps within it share that one shuffle.
@@ -74,6 +78,26 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     by one or two tasks. Larger tables are left where they are read, and tiny ones are not worth a shuffle.
     """
     spark = rows.sparkSession
-    scanned_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    scanned_bytes = _estimated_bytes(rows)
     too_few_splits = scanned_bytes < spark.sparkContext.defaultParallelism * SPREAD_BELOW_BYTES_PER_CORE
     return rows.repartition(*by) if too_few_splits and scanned_bytes > SPREAD_ABOVE_BYTES.of(spark) else rows
+
+
+def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
+    """Read a scan that is not worth spreading in a single task, so that grouping it needs no shuffle."""
+    return rows.coalesce(1) if _is_tiny(rows) else rows
+
+
+def in_few_files(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring the rows of each folder together before a small write. In a large one, every task fills its own files."""
+    if _is_tiny(rows):
+        return rows.coalesce(1)
+    return rows.hint("rebalance", *folders) if _estimated_bytes(rows) < GATHER_BELOW_BYTES else rows
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= SPREAD_ABOVE_BYTES.of(rows.sparkSession)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
