@@ -1,7 +1,7 @@
 """A lake of consumer prices on Spark: landed feeds, raw batches, curated snapshots and price analytics."""
 
 from pricestrata.datasets import DATASETS
-from pricestrata.errors import UnknownDataset, UsageError
+from pricestrata.errors import DatasetsFailed, UnknownDataset, UsageError
 from pricestrata.registry import DatasetSpec, Registry, ValueRange
 from pricestrata.session import build_session
 from pricestrata.store.lake import Lake
@@ -11,6 +11,7 @@ __all__ = [
     "DATASETS",
     "AnalyticsView",
     "DatasetSpec",
+    "DatasetsFailed",
     "Lake",
     "Layer",
     "Registry",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from pricestrata.session import materialize, work_folder
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import Lake
 from pricestrata.store.raw import RawTables
-from pricestrata.store.snapshots import CuratedLayer
 from pricestrata.store.views import Layer, Views
 
 ITEM = ("commodity_id", "unit", "date")
@@ -120,7 +121,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def markets_above_country_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask in SQL which markets charge over a quarter more than the rest of their country."""
     raw = RawTables(lambda table: read_table(spark, data_dir, table).withColumn("dataset", F.lit(MARKET_FOOD.name)))
-    lake = Lake(spark, Registry([MARKET_FOOD]), raw, CuratedLayer(spark, work_folder(spark, "curated")))
+    lake = replace(Lake.at(spark, work_folder(spark, "lake"), Registry([MARKET_FOOD])), raw=raw)
     return dear_markets(Views(lake, Layer.LIVE))
 
 

@@ -1,8 +1,10 @@
-"""Mistakes of the caller, as opposed to flaws in the data, which jobs report and pass over."""
+"""Mistakes of the caller and failed datasets. Flaws in single rows are no errors: jobs pass over them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
 
 
 class UsageError(ValueError):
@@ -18,3 +20,19 @@ class UnknownDataset(UsageError):
 
 class NothingSelected(UsageError):
     """The options leave no source to run."""
+
+
+class DatasetsFailed(RuntimeError):
+    """A job finished all datasets but those in ``failures``. ``report`` covers what it did."""
+
+    def __init__(self, failures: Mapping[str, str], report: DataFrame):
+        super().__init__("\n".join(f"{name} failed: {reason}" for name, reason in sorted(failures.items())))
+        self.failures = dict(failures)
+        self.report = report
+
+
+def unless_failed(report: DataFrame, failures: Mapping[str, str]) -> DataFrame:
+    """The report, if nothing is missing from it."""
+    if failures:
+        raise DatasetsFailed(failures, report)
+    return report

@@ -10,9 +10,9 @@ from pricestrata.functions.numbers import parse_integer, parse_number
 from pricestrata.functions.text import slug
 from pricestrata.ingest.feed import PROVENANCE, Feed, of_feeds
 from pricestrata.operators.dedup import keep_first
-from pricestrata.reporting import log_notices
-from pricestrata.sources.csv_lines import named, position_of, read_cells, read_headers
+from pricestrata.sources.csv_lines import named, other_columns, position_of, read_cells, read_headers
 from pricestrata.sources.records import typed_rows, unchanged
+from pricestrata.store.run_log import notices
 
 PRICE_DATASETS = ("crop_fruit_prices", "crop_veg_prices")
 TRADE_DATASETS = ("crop_fruit_trade", "crop_veg_trade")
@@ -23,6 +23,7 @@ TIDY_COLUMNS = ("seriesid", "seriesname", "year", "monthnumber", "value")
 MONTH_COLUMN_WORDS = ("date", "month", "period", "time")
 TRADE_LABELS = ("trade_flow", "partner_country", "commodity", "commodity_detail", "unit_type")
 TRADE_FIGURES = ("amount", "value_per_unit")
+TRADE_FLOW = ("dataset", "fetched_at", *TRADE_LABELS, "date", *TRADE_FIGURES)
 
 
 def _price_headers(lines: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def _price_headers(lines: DataFrame) -> DataFrame:
     is_tidy = F.array_size(F.array_except(F.lit(list(TIDY_COLUMNS)), "header")) == 0
     layout = F.when(is_tidy, "tidy").when(F.get("header", 0).contains("category"), "wide")
     headers = read_headers(of_feeds(lines, *PRICE_DATASETS), tidy=lambda name: F.lower(F.trim(name)))
-    return typed_rows(headers, {**unchanged("file_id", "feed", "file_name", "header"), "layout": layout})
+    return typed_rows(headers, {**unchanged("file_id", "feed", "fetched_at", "file_name", "header"), "layout": layout})
 
 
 def normalise_crop_price_indexes(lines: DataFrame) -> DataFrame:
@@ -63,9 +64,8 @@ def normalise_crop_price_indexes(lines: DataFrame) -> DataFrame:
     return keep_first(rows, ["dataset", "fetched_at", "series_id", "date"])
 
 
-def _warn_of_unknown_layouts(lines: DataFrame) -> None:
-    unknown = _price_headers(lines).where(F.isnull("layout")).drop("header")
-    log_notices(unknown, "{feed}: file {file_name} ({file_id}) has an unknown layout and was skipped")
+def _unknown_layouts(lines: DataFrame) -> DataFrame:
+    return notices(_price_headers(lines).where(F.isnull("layout")), "unknown layout", name="file_name")
 
 
 def _trade_column_name(name: Column) -> Column:
@@ -77,23 +77,27 @@ def _first_header_with(word: str) -> Column:
 
 
 def normalise_crop_trade(lines: DataFrame) -> DataFrame:
-    """The distinct monthly flows of each run. Total lines have no month and drop out."""
+    """The distinct monthly flows of each run. Total lines have no month and drop out.
+
+    Any further columns of the files are kept as text, from the first line of each flow.
+    """
     lines = of_feeds(lines, *TRADE_DATASETS)
     month_column = F.coalesce(*map(_first_header_with, MONTH_COLUMN_WORDS))
-    positions = {**named(*TRADE_LABELS, *TRADE_FIGURES), "period": position_of(month_column)}
-    records = read_cells(lines, read_headers(lines, tidy=_trade_column_name), positions)
+    headers = read_headers(lines, tidy=_trade_column_name).where(month_column.isNotNull())
+    others = other_columns(headers, F.array_append(F.lit([*TRADE_LABELS, *TRADE_FIGURES]), month_column))
+    positions = {**named(*TRADE_LABELS, *TRADE_FIGURES), "date": position_of(month_column), **others}
     columns = {
         "dataset": "feed",
-        **unchanged("fetched_at", *TRADE_LABELS),
-        "date": parse_month_label("period"),
+        **PROVENANCE,
+        **unchanged(*TRADE_LABELS),
+        "date": parse_month_label("date"),
         **{name: parse_number(name) for name in TRADE_FIGURES},
+        **unchanged(*others),
     }
-    return typed_rows(records, columns, required=["date"]).distinct()
+    return keep_first(typed_rows(read_cells(lines, headers, positions), columns, required=["date"]), TRADE_FLOW)
 
 
-CROP_PRICE_INDEXES = Feed(
-    "crop_prices", PRICE_DATASETS, ("csv_lines",), normalise_crop_price_indexes, _warn_of_unknown_layouts
-)
+CROP_PRICE_INDEXES = Feed("crop_prices", PRICE_DATASETS, ("csv_lines",), normalise_crop_price_indexes, _unknown_layouts)
 CROP_TRADE = Feed("crop_trade", TRADE_DATASETS, ("csv_lines",), normalise_crop_trade)
 
 
@@ -104,4 +108,4 @@ def ingest_crop_price_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_crop_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load monthly fruit and vegetable imports and exports."""
-    return CROP_TRADE.run(spark, data_dir)
+    return CROP_TRADE.run(spark, data_dir).select(*TRADE_FLOW)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.functions.dates import utc_day
 from pricestrata.functions.numbers import nan_to_null, parse_number
-from pricestrata.ingest.feed import PROVENANCE, Feed, of_feeds
+from pricestrata.ingest.feed import PROVENANCE, Feed, distinct, of_feeds
 from pricestrata.sources.json_pages import read_records
 from pricestrata.sources.records import typed_rows, unchanged
 
@@ -55,7 +55,13 @@ def normalise_product_search(pages: DataFrame) -> DataFrame:
     return typed_rows(read_records(of_feeds(pages, "product_search"), ["products"], members), columns, ["price"])
 
 
-CROWD_DUMPS = Feed("crowd_dumps", (DATASET,), ("crowd_prices",), normalise_crowd_prices)
+CROWD_DUMPS = Feed(
+    "crowd_dumps",
+    (DATASET,),
+    ("crowd_prices",),
+    normalise_crowd_prices,
+    measures=distinct("currency", "location_country"),
+)
 PRODUCT_SEARCH = Feed("product_search", (DATASET,), ("api_pages",), normalise_product_search)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricestrata.functions.dates import parse_month
 from pricestrata.functions.numbers import parse_number
 from pricestrata.functions.text import qualified_id
-from pricestrata.ingest.feed import Feed, keep_recent_days, of_feeds
+from pricestrata.ingest.feed import Feed, distinct, keep_recent_days, of_feeds
 from pricestrata.sources.json_pages import with_document
 from pricestrata.sources.records import arrival, typed_rows, unchanged
 
@@ -148,8 +148,20 @@ def normalise_commodity_benchmarks(pages: DataFrame) -> DataFrame:
     return keep_recent_days(typed_rows(observations, columns, required=["indicator", "date", "value"]), RECENT_DAYS)
 
 
-HARMONISED_INDEXES = Feed("harmonised_indexes", ("union_hicp",), ("api_pages",), normalise_harmonised_indexes)
-BENCHMARKS = Feed("benchmarks", ("commodity_benchmarks",), ("api_pages",), normalise_commodity_benchmarks)
+HARMONISED_INDEXES = Feed(
+    "harmonised_indexes",
+    ("union_hicp",),
+    ("api_pages",),
+    normalise_harmonised_indexes,
+    measures=distinct("geo", "coicop"),
+)
+BENCHMARKS = Feed(
+    "benchmarks",
+    ("commodity_benchmarks",),
+    ("api_pages",),
+    normalise_commodity_benchmarks,
+    measures=distinct("indicator"),
+)
 
 
 def ingest_harmonised_index_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.functions.dates import month_start, parse_year, year_start
 from pricestrata.functions.numbers import parse_grouped_number, parse_integer, parse_number
-from pricestrata.ingest.feed import PROVENANCE, Feed, is_recent_year, of_feeds
+from pricestrata.ingest.feed import PROVENANCE, Feed, distinct, is_recent_year, of_feeds
 from pricestrata.sources.json_pages import explode_records, has_member, read_records, text_members, with_document
 from pricestrata.sources.records import typed_rows, unchanged
 
@@ -41,7 +41,7 @@ def normalise_farm_prices(pages: DataFrame) -> DataFrame:
         "dataset": "feed",
         **PROVENANCE,
         **FARM_LABELS,
-        "date": month_start(parse_year("year"), month),
+        "date": month_start(parse_year(F.trim("year")), month),
         "value": parse_grouped_number("Value"),
         "price_type": F.when(F.col("feed") == RECEIVED, "prices_received").otherwise("prices_paid"),
     }
@@ -69,7 +69,13 @@ def normalise_seafood_landings(pages: DataFrame) -> DataFrame:
 
 
 FARM_PRICES = Feed("farm_prices", (RECEIVED, PAID), ("api_pages",), normalise_farm_prices)
-SEAFOOD_LANDINGS = Feed("seafood_landings", (LANDINGS,), ("api_pages",), normalise_seafood_landings)
+SEAFOOD_LANDINGS = Feed(
+    "seafood_landings",
+    (LANDINGS,),
+    ("api_pages",),
+    normalise_seafood_landings,
+    measures=(*distinct("species"), "min:landing_year", "max:landing_year"),
+)
 
 
 def ingest_farm_prices(spark: SparkSession, data_dir: str) -> DataFrame:

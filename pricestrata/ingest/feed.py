@@ -9,13 +9,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricestrata.functions import ColumnOrName, as_column
 from pricestrata.functions.dates import utc_day
+from pricestrata.reporting import log
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import Tables, read_table
-from pricestrata.store.raw import FOLDER_COLUMNS, RawFolders
+from pricestrata.store.lake import Lake
+from pricestrata.store.raw import FOLDER_COLUMNS
 
 # Every normalised row says which run it belongs to and where it stood in it.
 PROVENANCE = {"fetched_at": "fetched_at", "arrival": "arrival"}
@@ -29,45 +30,50 @@ class Feed:
         name: goes into the names of the feed's batches.
         datasets: with several, the normalised rows name theirs in column ``dataset``.
         tables: the input tables, in the order of the normaliser's arguments.
-        inspect: logs what an operator should know about the first input table.
-        summarise: logs figures about the stored rows.
+        inspect: finds notices for the operator in the first input table.
+        measures: what each run's summary has besides its number of rows, such as 'distinct:series_id'.
     """
 
     name: str
     datasets: tuple[str, ...]
     tables: tuple[str, ...]
     normalise: Callable[..., DataFrame]
-    inspect: Callable[[DataFrame], None] | None = None
-    summarise: Callable[[DataFrame], None] | None = None
+    inspect: Callable[[DataFrame], DataFrame] | None = None
+    measures: tuple[str, ...] = ()
 
     def ingest(
-        self, tables: Tables, raw: RawFolders, only: Collection[str] | None = None, since: dt.datetime | None = None
-    ) -> StructType:
-        """Store each landed run as one raw batch, and return the schema of the stored rows.
+        self, tables: Tables, lake: Lake, only: Collection[str] | None = None, since: dt.datetime | None = None
+    ) -> DataFrame:
+        """Store each landed run as one raw batch, with its summary and notices, and return the stored rows.
 
-        A run that is ingested again replaces its own batch, and one without usable rows writes nothing. ``only``
-        limits the work to some of the feed's datasets, and ``since`` to the runs fetched from then on.
+        A run that is ingested again replaces its own batch and summary, and one without usable rows writes nothing.
+        ``only`` limits the work to some of the feed's datasets, and ``since`` to the runs fetched from then on.
         """
-        datasets = [name for name in self.datasets if only is None or name in only]
+        raw, datasets = lake.batch_folders, [name for name in self.datasets if only is None or name in only]
         inputs = [_fetched_since(tables(name), since) for name in self.tables]
         if self.inspect:
-            self.inspect(inputs[0])
+            lake.run_log.add_notices(self.name, self.inspect(inputs[0]))
         rows = self.normalise(*inputs)
         if len(self.datasets) == 1:
             rows = rows.withColumn("dataset", F.lit(self.datasets[0]))
-        raw.write_runs(rows.where(F.col("dataset").isin(datasets)), self.name)
-        if self.summarise:
-            self.summarise(_fetched_since(raw.read_runs(rows.schema, datasets, self.name), since))
-        return rows.schema
+        raw.write_runs(rows.where(F.col("dataset").isin(datasets)), self.name, lake.registry[datasets[0]].sort_order)
+        stored = _fetched_since(raw.read_runs(rows.schema, datasets, self.name), since)
+        lake.run_log.summarise(stored, self.measures)
+        return stored
 
     def run(self, spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
         """Ingest from the tables of a data folder into a lake, by default a new one; return the stored rows."""
-        raw = RawFolders(spark, f"{lake_root or work_folder(spark, 'lake')}/raw")
-        schema = self.ingest(partial(read_table, spark, data_dir), raw)
-        stored = raw.read_runs(schema, self.datasets, self.name).drop("arrival", *FOLDER_COLUMNS)
+        lake = Lake.at(spark, lake_root or work_folder(spark, "lake"))
+        stored = self.ingest(partial(read_table, spark, data_dir), lake).drop("arrival", *FOLDER_COLUMNS)
+        log.info("%s: the summaries of its runs are in %s/summaries", self.name, lake.run_log.root.path)
         return stored if len(self.datasets) > 1 else stored.drop("dataset")
 
 
+def distinct(*columns: str) -> tuple[str, ...]:
+    """Measures that count the different values of columns."""
+    return tuple(f"distinct:{column}" for column in columns)
+
+
 def _fetched_since(table: DataFrame, since: dt.datetime | None) -> DataFrame:
     return table.where(F.col("fetched_at") >= since) if since and "fetched_at" in table.columns else table
 

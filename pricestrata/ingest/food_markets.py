@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestrata.functions.dates import parse_iso_date, parse_month
 from pricestrata.functions.numbers import parse_grouped_number, parse_integer, parse_number
 from pricestrata.functions.text import slug
-from pricestrata.ingest.feed import PROVENANCE, Feed, fetch_year, is_incremental, keep_recent_days, of_feeds
+from pricestrata.ingest.feed import PROVENANCE, Feed, distinct, fetch_year, is_incremental, keep_recent_days, of_feeds
 from pricestrata.operators.dedup import keep_first
-from pricestrata.reporting import log_notices
-from pricestrata.sources.csv_lines import named, read_cells, read_columns, read_headers
+from pricestrata.sources.csv_lines import named, other_columns, read_cells, read_columns, read_headers
 from pricestrata.sources.records import typed_rows, unchanged
 
 FIRST_MARKET_YEAR = 1990
 RECENT_REGIONAL_DAYS = 390
 STAPLE_KEY = ("country", "market", "cpcv2", "price_type", "period_date")
+STAPLE_DETAILS = ("country_code", "product", "value", "unit", "currency", "note")
 
 
 def _is_wanted_yearly_file() -> Column:
@@ -46,29 +44,18 @@ def normalise_market_food_prices(lines: DataFrame) -> DataFrame:
     return typed_rows(records, {**PROVENANCE, **columns}, required=["countryiso3", "commodity", "date", "price"])
 
 
-def _log_market_runs(rows: DataFrame) -> None:
-    entities = {"countries": "countryiso3", "commodities": "commodity", "markets": "market_id"}
-    runs = (
-        rows.groupBy("run", *entities.values())
-        .count()
-        .groupBy("run")
-        .agg(F.sum("count").alias("rows"), *(F.count_distinct(of).alias(name) for name, of in entities.items()))
-    )
-    template = "Run {run}: {rows:,} rows, {countries:,} countries, {commodities:,} commodities, {markets:,} markets"
-    log_notices(runs.orderBy(F.desc("run")), template, logging.INFO)
-
-
 def normalise_staple_prices(lines: DataFrame) -> DataFrame:
-    """The first row per run and natural key. A missing value is kept: it says that the market was visited."""
-    columns = {
-        **unchanged("country", "market", "cpcv2", "price_type"),
-        "period_date": parse_iso_date("period_date"),
-        **unchanged("country_code", "product"),
-        "value": parse_grouped_number("value"),
-        **unchanged("unit", "currency", "note"),
-    }
-    records = read_columns(of_feeds(lines, "staple_food"), list(columns), tidy=slug)
-    rows = typed_rows(records, {**PROVENANCE, **columns, "source": "feed"}, required=STAPLE_KEY)
+    """The first row per run and natural key. A missing value is kept: it says that the market was visited.
+
+    Any further columns of the files are kept as text.
+    """
+    lines = of_feeds(lines, "staple_food")
+    headers = read_headers(lines, tidy=slug).where(F.array_size(F.array_except(F.lit(list(STAPLE_KEY)), "header")) == 0)
+    positions = named(*STAPLE_KEY, *STAPLE_DETAILS)
+    positions |= other_columns(headers, F.lit(list(positions)))
+    typed = {"period_date": parse_iso_date("period_date"), "value": parse_grouped_number("value"), "source": "feed"}
+    columns = {**PROVENANCE, **unchanged(*positions), **typed}
+    rows = typed_rows(read_cells(lines, headers, positions), columns, required=STAPLE_KEY)
     return keep_first(rows, ["fetched_at", *STAPLE_KEY])
 
 
@@ -95,20 +82,30 @@ def normalise_regional_retail_prices(lines: DataFrame) -> DataFrame:
 
 
 MARKET_FOOD_PRICES = Feed(
-    "market_food", ("market_food",), ("csv_lines",), normalise_market_food_prices, summarise=_log_market_runs
+    "market_food",
+    ("market_food",),
+    ("csv_lines",),
+    normalise_market_food_prices,
+    measures=distinct("countryiso3", "commodity", "market"),
 )
 STAPLE_PRICES = Feed("staples", ("staple_food",), ("csv_lines",), normalise_staple_prices)
-REGIONAL_PRICES = Feed("regional_retail", ("regional_retail",), ("csv_lines",), normalise_regional_retail_prices)
+REGIONAL_PRICES = Feed(
+    "regional_retail",
+    ("regional_retail",),
+    ("csv_lines",),
+    normalise_regional_retail_prices,
+    measures=distinct("item", "geo"),
+)
 
 
 def ingest_market_food_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the yearly files of market food prices and log what each run covers."""
+    """Load the yearly files of market food prices and record what each run covers."""
     return MARKET_FOOD_PRICES.run(spark, data_dir)
 
 
 def ingest_staple_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staple food prices from a file per country, however its header is spelled."""
-    return STAPLE_PRICES.run(spark, data_dir)
+    return STAPLE_PRICES.run(spark, data_dir).select("fetched_at", *STAPLE_KEY, *STAPLE_DETAILS, "source")
 
 
 def ingest_regional_retail_prices(spark: SparkSession, data_dir: str) -> DataFrame:

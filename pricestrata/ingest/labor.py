@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricestrata.functions.dates import month_of_period, month_start, parse_year
 from pricestrata.functions.numbers import parse_number
-from pricestrata.ingest.feed import PROVENANCE, Feed, catalog_of, of_feeds
+from pricestrata.ingest.feed import PROVENANCE, Feed, catalog_of, distinct, of_feeds
 from pricestrata.operators.dedup import keep_first
 from pricestrata.operators.joins import lookup
 from pricestrata.operators.skew import spread
@@ -93,9 +93,19 @@ def normalise_average_prices(lines: DataFrame, pages: DataFrame, catalog: DataFr
     )
 
 
-PRICE_INDEXES = Feed("price_indexes", INDEX_DATASETS, ("api_pages", "series_catalog"), normalise_price_indexes)
+PRICE_INDEXES = Feed(
+    "price_indexes",
+    INDEX_DATASETS,
+    ("api_pages", "series_catalog"),
+    normalise_price_indexes,
+    measures=distinct("series_id"),
+)
 AVERAGE_PRICES = Feed(
-    "average_prices", (AVERAGES_DATASET,), ("csv_lines", "api_pages", "series_catalog"), normalise_average_prices
+    "average_prices",
+    (AVERAGES_DATASET,),
+    ("csv_lines", "api_pages", "series_catalog"),
+    normalise_average_prices,
+    measures=distinct("item"),
 )
 
 

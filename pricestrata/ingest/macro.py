@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricestrata.functions.dates import parse_iso_date, parse_month
 from pricestrata.functions.numbers import parse_integer, parse_number
 from pricestrata.functions.text import qualified_id
-from pricestrata.ingest.feed import PROVENANCE, Feed, catalog_of, of_feeds
+from pricestrata.ingest.feed import PROVENANCE, Feed, catalog_of, distinct, of_feeds
 from pricestrata.operators.dedup import keep_first
 from pricestrata.operators.joins import lookup
 from pricestrata.sources.csv_lines import read_columns
@@ -70,9 +70,23 @@ def normalise_inflation_rates(pages: DataFrame) -> DataFrame:
     return typed_rows(records, columns, required=["inflation_year", "inflation"])
 
 
-CONSUMER_SERIES = Feed("consumer_series", CONSUMER_DATASETS, ("api_pages", "series_catalog"), normalise_consumer_series)
-HEADLINE_INDEX = Feed("headline_index", ("macro_cpi",), ("api_pages",), normalise_headline_index)
-COUNTRY_INDEXES = Feed("country_indexes", ("country_cpi",), ("csv_lines",), normalise_country_indexes)
+CONSUMER_SERIES = Feed(
+    "consumer_series",
+    CONSUMER_DATASETS,
+    ("api_pages", "series_catalog"),
+    normalise_consumer_series,
+    measures=distinct("series_id"),
+)
+HEADLINE_INDEX = Feed(
+    "headline_index", ("macro_cpi",), ("api_pages",), normalise_headline_index, measures=distinct("series_id")
+)
+COUNTRY_INDEXES = Feed(
+    "country_indexes",
+    ("country_cpi",),
+    ("csv_lines",),
+    normalise_country_indexes,
+    measures=distinct("geo", "expenditure"),
+)
 INFLATION_RATES = Feed("inflation_rates", ("inflation_rates",), ("api_pages",), normalise_inflation_rates)
 
 

@@ -11,10 +11,10 @@ from pricestrata.functions.numbers import midpoint, parse_integer, parse_number
 from pricestrata.functions.text import empty_to_null
 from pricestrata.ingest.feed import Feed, of_feeds
 from pricestrata.operators.quality import Severity
-from pricestrata.reporting import log_notices
 from pricestrata.sources.json_pages import explode_records, has_member, text_members, with_document
 from pricestrata.sources.records import typed_rows, unchanged
 from pricestrata.sources.tables import read_table
+from pricestrata.store.run_log import notices
 
 RETAIL, WHOLESALE = "produce_retail", "produce_wholesale"
 
@@ -68,13 +68,13 @@ def find_truncated_reports(pages: DataFrame) -> DataFrame:
     )
 
 
-def _warn_of_truncated_reports(pages: DataFrame) -> None:
-    template = "{feed}: report {report} (page {page_id}) was cut off at {returned_rows} of {total_rows} rows"
-    log_notices(find_truncated_reports(pages), template)
+def _cut_off_reports(pages: DataFrame) -> DataFrame:
+    detail = F.format_string("%d of %d rows", "returned_rows", "total_rows")
+    return notices(find_truncated_reports(pages), "cut-off report", file_id="page_id", name="report", detail=detail)
 
 
 PRODUCE_REPORTS = Feed(
-    "produce_reports", (RETAIL, WHOLESALE), ("api_pages",), normalise_produce_reports, _warn_of_truncated_reports
+    "produce_reports", (RETAIL, WHOLESALE), ("api_pages",), normalise_produce_reports, _cut_off_reports
 )
 
 

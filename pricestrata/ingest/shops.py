@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricestrata.functions import all_present
 from pricestrata.functions.numbers import parse_integer, parse_number
 from pricestrata.functions.text import empty_to_null
-from pricestrata.ingest.feed import PROVENANCE, Feed, of_feeds
+from pricestrata.ingest.feed import PROVENANCE, Feed, distinct, of_feeds
 from pricestrata.operators.dedup import keep_first
 from pricestrata.reporting import log
 from pricestrata.sources.files import read_json_folder
@@ -116,9 +116,27 @@ def normalise_electronics_prices(pages: DataFrame) -> DataFrame:
     return keep_first(typed_rows(records, columns, required=["sku", "product_name", "price"]), ["fetched_at", "sku"])
 
 
-GROCERY_PRICES = Feed("grocery_prices", ("grocery_products",), ("grocery_pages",), normalise_grocery_prices)
-GROCERY_CATALOG = Feed("grocery_catalog", ("grocery_catalog",), ("grocery_pages",), normalise_grocery_catalog)
-ELECTRONICS = Feed("electronics", ("electronics_products",), ("api_pages",), normalise_electronics_prices)
+GROCERY_PRICES = Feed(
+    "grocery_prices",
+    ("grocery_products",),
+    ("grocery_pages",),
+    normalise_grocery_prices,
+    measures=distinct("product_name", "store_id"),
+)
+GROCERY_CATALOG = Feed(
+    "grocery_catalog",
+    ("grocery_catalog",),
+    ("grocery_pages",),
+    normalise_grocery_catalog,
+    measures=distinct("upc", "store_id"),
+)
+ELECTRONICS = Feed(
+    "electronics",
+    ("electronics_products",),
+    ("api_pages",),
+    normalise_electronics_prices,
+    measures=distinct("category"),
+)
 
 
 def ingest_grocery_prices(spark: SparkSession, data_dir: str) -> DataFrame:

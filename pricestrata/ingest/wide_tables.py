@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricestrata.datasets import DATASETS
 from pricestrata.functions import quoted
 from pricestrata.functions.dates import month_of_name, month_start, parse_month, year_start
 from pricestrata.functions.numbers import parse_number
 from pricestrata.functions.text import empty_to_null, qualified_id
-from pricestrata.ingest.feed import PROVENANCE, Feed, is_recent_year, keep_recent_days, of_feeds
+from pricestrata.ingest.feed import PROVENANCE, Feed, distinct, is_recent_year, keep_recent_days, of_feeds
 from pricestrata.operators.skew import spread
+from pricestrata.reporting import empty_frame
 from pricestrata.sources.csv_lines import named, read_cells, read_headers, split_cells
 from pricestrata.sources.records import arrival, typed_rows, unchanged
 
@@ -32,6 +34,7 @@ DRUG_MEASURES = {
     "total_claims": "tot_clms",
     "total_beneficiaries": "tot_benes",
 }
+DRUG_NAMES = ("brnd_name", "gnrc_name", "mftr_name")
 
 
 def _year_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -105,7 +108,8 @@ def normalise_drug_spending(releases: DataFrame) -> DataFrame:
     present = {name.lower(): F.col(quoted(name)) for name in releases.columns}
     years = sorted(int(found[1]) for name in present if (found := re.fullmatch(r"tot_spndng_(\d{4})", name)))
     if not years:
-        raise ValueError("The drug spending release has no yearly tot_spndng_ columns.")
+        return empty_frame(releases.sparkSession, DATASETS["drug_pricing"].schema)
+    names = (present.get(name, F.lit(None)).cast("string").alias(name) for name in DRUG_NAMES)
 
     def figures_of(year: int) -> Column:
         cells = {name: present.get(f"{prefix}_{year}", F.lit(None)) for name, prefix in DRUG_MEASURES.items()}
@@ -113,7 +117,7 @@ def normalise_drug_spending(releases: DataFrame) -> DataFrame:
         return F.struct(F.lit(year).alias("spending_year"), *texts)
 
     yearly = spread(releases, "row_id").select(
-        "row_id", "fetched_at", "brnd_name", "gnrc_name", "mftr_name", F.inline(F.array(*map(figures_of, years)))
+        "row_id", "fetched_at", *names, F.inline(F.array(*map(figures_of, years)))
     )
     columns = {
         **unchanged("fetched_at"),
@@ -129,10 +133,22 @@ def normalise_drug_spending(releases: DataFrame) -> DataFrame:
     return rows.dropna(how="all", subset=["total_spending", "avg_spend_per_dosage_unit"])
 
 
-FOOD_INDEXES = Feed("food_indexes", ("agri_food_index",), ("csv_lines",), normalise_food_indexes)
-MEAT_PRICES = Feed("meat_prices", ("agri_meat_prices",), ("csv_lines",), normalise_meat_prices)
-COMMODITY_SHEETS = Feed("commodity_sheets", ("commodity_sheet",), ("csv_lines",), normalise_commodity_sheets)
-DRUG_SPENDING = Feed("drug_spending", ("drug_pricing",), ("drug_spending",), normalise_drug_spending)
+FOOD_INDEXES = Feed(
+    "food_indexes", ("agri_food_index",), ("csv_lines",), normalise_food_indexes, measures=distinct("area")
+)
+MEAT_PRICES = Feed(
+    "meat_prices", ("agri_meat_prices",), ("csv_lines",), normalise_meat_prices, measures=distinct("area", "item")
+)
+COMMODITY_SHEETS = Feed(
+    "commodity_sheets", ("commodity_sheet",), ("csv_lines",), normalise_commodity_sheets, measures=distinct("commodity")
+)
+DRUG_SPENDING = Feed(
+    "drug_spending",
+    ("drug_pricing",),
+    ("drug_spending",),
+    normalise_drug_spending,
+    measures=distinct("drug_name", "spending_year"),
+)
 
 
 def ingest_food_index_wide(spark: SparkSession, data_dir: str) -> DataFrame:

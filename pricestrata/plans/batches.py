@@ -8,24 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricestrata.clock import DEFAULT_NOW
+from pricestrata.datasets import SERIES_KEY
 from pricestrata.operators.joins import lookup
-from pricestrata.operators.quality import SHRUNK_BELOW, Verdict
-from pricestrata.plans.validation import validate_batch
+from pricestrata.operators.quality import SHRUNK_BELOW
 from pricestrata.session import materialize, work_folder
 from pricestrata.sources.tables import read_stored_table, read_table
-from pricestrata.store.lake import Lake
-from pricestrata.store.raw import RawFolders, count_parquet_rows
-
-
-def append_batch(lake: Lake, dataset: str, rows: DataFrame, now: dt.datetime | None = None) -> Verdict:
-    """Check rows that were normalised elsewhere and, if they pass, store them as the dataset's batch of their day."""
-    raw, now = lake.batch_folders, now or dt.datetime.now(dt.UTC)
-    stored = raw.batches(lake.registry[dataset])
-    previous_rows = count_parquet_rows(stored[-1]) if stored else None
-    verdict = validate_batch(rows, dataset, registry=lake.registry, previous_rows=previous_rows, now=now)
-    if verdict.passed:
-        raw.write_daily(rows.withColumns({"dataset": F.lit(dataset), "batch_no": F.lit(len(stored) + 1)}), now.date())
-    return verdict
+from pricestrata.store.raw import RawFolders
 
 
 def list_daily_batches(stored: DataFrame) -> DataFrame:
@@ -83,7 +71,7 @@ def write_raw_batches(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
     """File the series history as a raw layer, one batch per dataset and day, and list what was written."""
     history = read_stored_table(spark, data_dir, "series_history")
     raw = RawFolders(spark, work_folder(spark, "raw"))
-    raw.write_daily(history, now.date())
+    raw.write_daily(history, now.date(), SERIES_KEY)
     return list_daily_batches(raw.read_as(history.schema))
 
 

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from pricestrata.concurrency import run_concurrently
 from pricestrata.datasets import DATASETS, MARKET_FOOD, PRODUCE_RETAIL
+from pricestrata.errors import unless_failed
 from pricestrata.functions import quoted
 from pricestrata.ingest import crowd
 from pricestrata.operators.dedup import curate, identity_columns
 from pricestrata.operators.joins import join_groups
+from pricestrata.operators.skew import in_one_task_if_tiny
 from pricestrata.registry import DatasetSpec
 from pricestrata.reporting import empty_frame, report_frame
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import Lake, Outcome
+from pricestrata.store.layout import layout_of
 from pricestrata.store.snapshots import CuratedLayer
 
 DUPLICATION_LIMIT_PCT = 5.0
@@ -67,19 +70,23 @@ def compact(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction
     Only raw rows are read, never an earlier snapshot, so a rerun repairs whatever a wrong key or a stop did. Rows
     are counted in the files, because counters on a running job overcount when a lost executor's work is redone.
     """
+    return lake.run_per_scan(lake.registry.pick(names), partial(rebuild, lake))
 
-    def rebuild(specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
-        raw, key = lake.raw.read(specs), specs[0].natural_key
-        before = {} if raw is None else dict(raw.groupBy("dataset").count().collect())
-        after = lake.curated.row_counts(lake.curated.replace(curate(raw, key))) if before else {}
-        return {name: Reduction(name, rows, after[name], bool(key)) for name, rows in before.items()}
 
-    return lake.run_per_scan(lake.registry.pick(names), rebuild)
+def rebuild(lake: Lake, specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
+    """Compact datasets that are stored together and have one key, in a single job."""
+    spec, state = specs[0], lake.raw.state(specs)
+    if not (before := lake.raw.count_rows(specs)):
+        return {}
+    raw = in_one_task_if_tiny(lake.raw.read(specs))
+    after = lake.curated.replace(curate(raw, spec.natural_key), layout_of(spec, raw), spec.sort_order, state)
+    return {name: Reduction(name, rows, after[name], spec.keyed) for name, rows in before.items()}
 
 
 def compact_rows(raw: DataFrame, spec: DatasetSpec, curated: CuratedLayer) -> DataFrame:
     """Rebuild one dataset's snapshot from the given raw rows, and return it as written."""
-    return curated.table(spec.name).replace(curate(raw.drop("dataset"), spec.natural_key))
+    rows = curate(raw.drop("dataset"), spec.natural_key)
+    return curated.table(spec.name).replace(rows, layout_of(spec, rows), spec.sort_order)
 
 
 def measure_duplication(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction]:
@@ -124,7 +131,7 @@ def compact_produce_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the curated produce quotes. They have no key, so only exact re-fetches are merged."""
     quotes = curate(read_table(spark, data_dir, "produce_quotes"), PRODUCE_RETAIL.natural_key)
     curated = CuratedLayer(spark, work_folder(spark, "curated"))
-    written = curated.replace(quotes)
+    written = list(curated.replace(quotes, layout_of(PRODUCE_RETAIL, quotes), PRODUCE_RETAIL.sort_order))
     return curated.read_together(written) if written else quotes.select("dataset", *quotes.drop("dataset").columns)
 
 
@@ -135,7 +142,7 @@ def compact_crowd_mixed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spec, lake = DATASETS[crowd.DATASET], Lake.at(spark, work_folder(spark, "lake"))
     tables = partial(read_table, spark, data_dir)
-    run_concurrently(spark, lambda feed: feed.ingest(tables, lake.raw), [crowd.CROWD_DUMPS, crowd.PRODUCT_SEARCH])
+    run_concurrently(spark, lambda feed: feed.ingest(tables, lake), [crowd.CROWD_DUMPS, crowd.PRODUCT_SEARCH])
 
     report, raw = empty_frame(spark, _CROWD_REPORT), lake.raw.read([spec])
     if raw is None:
@@ -147,10 +154,15 @@ def compact_crowd_mixed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact every registered dataset by its own key, and report how many rows each lost."""
-    return compaction_report(spark, compact(Lake.over_tables(spark, data_dir)).results.values())
+    """Compact every registered dataset by its own key, and report how many rows each lost.
+
+    If a dataset cannot be read, the others are finished and then ``DatasetsFailed`` is raised.
+    """
+    outcome = compact(Lake.over_tables(spark, data_dir))
+    return unless_failed(compaction_report(spark, outcome.results.values()), outcome.failures)
 
 
 def duplication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report which datasets hold too many repeated rows to be queried uncompacted."""
-    return duplication_report(spark, measure_duplication(Lake.over_tables(spark, data_dir)).results.values())
+    """Report which datasets hold too many repeated rows to be queried uncompacted, or raise ``DatasetsFailed``."""
+    outcome = measure_duplication(Lake.over_tables(spark, data_dir))
+    return unless_failed(duplication_report(spark, outcome.results.values()), outcome.failures)

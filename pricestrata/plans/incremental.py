@@ -8,81 +8,86 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricestrata.datasets import SERIES_KEY
+from pricestrata.datasets import LABOR_CPI, SERIES_KEY
 from pricestrata.functions import quoted
-from pricestrata.functions.dates import SECONDS_PER_DAY
-from pricestrata.operators.dedup import curate, identity_columns
-from pricestrata.operators.joins import join_groups
-from pricestrata.plans.compaction import Reduction
+from pricestrata.operators.dedup import curate, deciding_columns, identity_columns, keep_first, latest_first
+from pricestrata.operators.joins import join_groups, row_bytes
+from pricestrata.operators.skew import BROADCAST_BYTES
+from pricestrata.plans.compaction import Reduction, rebuild
 from pricestrata.registry import DatasetSpec
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import Lake, Outcome
+from pricestrata.store.layout import layout_of, part_number
 from pricestrata.store.raw import RawFolders
-from pricestrata.store.snapshots import SnapshotTable, parts_of
-
-BY_YEAR = "year(date)"
-BY_FOUR_WEEKS_OF_FETCHES = f"unix_seconds(fetched_at) div {28 * SECONDS_PER_DAY}"
-IN_ONE_PART = "0"
+from pricestrata.store.snapshots import Snapshot, SnapshotTable
 
 
 def upsert(
     table: SnapshotTable,
     batches: DataFrame,
     key: Sequence[str],
-    partition_by: str,
+    layout: str,
     built_from: Mapping[str, Any] | None = None,
-) -> list[int]:
-    """Merge raw batches into a curated table, rewriting only the parts that they touch; return those parts.
+) -> None:
+    """Merge raw batches into a curated table, writing only their rows that win. A new table gets ``layout``.
 
     The outcome equals a compaction of all rows at once, in whatever order and however often batches arrive.
     """
+    curated = curate(batches, key)
+    identity = identity_columns(curated.columns, key)
+    if snapshot := table.current():
+        new = batches.select(*map(quoted, curated.columns))
+        snapshot.patch(_winners(snapshot, new, identity), identity, built_from)
+    else:
+        table.replace(curated, layout, identity, built_from)
+
 
-    def keep_current(stored: DataFrame | None) -> DataFrame:
-        return curate(batches if stored is None else stored.unionByName(batches, allowMissingColumns=True), key)
+def _winners(snapshot: Snapshot, new: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The new rows that beat all others of their key, stored ones included.
 
-    parts = parts_of(batches, partition_by)
-    table.rewrite(partition_by, parts, keep_current, built_from)
-    return parts
+    Of the stored rows, only the keys and recency of the parts concerned are read. While the new keys fit a broadcast,
+    only the stored rows with those keys are shuffled.
+    """
+    keys = new.select(*map(quoted, identity))
+    bytes_by_part = dict(keys.groupBy(part_number(snapshot.layout)).agg(F.sum(row_bytes())).collect())
+    stored = snapshot.read(bytes_by_part)
+    deciding = [name for name in (*identity, *deciding_columns(new.columns, identity)) if name in stored.columns]
+    rivals = stored.select(*map(quoted, deciding), F.lit(False).alias("_is_new"))
+    if sum(bytes_by_part.values()) <= BROADCAST_BYTES.of(new.sparkSession):
+        rivals = join_groups(rivals, F.broadcast(keys), identity, "semi")
+    contest = new.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+    order = [*latest_first(new.columns, identity), "_is_new"]
+    return keep_first(contest, identity, order).where("_is_new").drop("_is_new")
 
 
 def compact_incrementally(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction]:
-    """Give the same snapshots as a full compaction, reading only the batches that have come since the last time."""
+    """Give the same snapshots as a full compaction, reading only the batches that have come since the last one."""
     raw = lake.batch_folders
 
     def catch_up(specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
         (spec,) = specs
-        if not (raw_rows := raw.count_rows(spec)):
-            return {}
         table = lake.curated.table(spec.name)
-        _catch_up(table, raw, spec)
-        return {spec.name: Reduction(spec.name, raw_rows, table.read().count(), bool(spec.natural_key))}
+        if not _merge_new_batches(table, raw, spec):
+            return rebuild(lake, specs)
+        return {spec.name: Reduction(spec.name, raw.count_rows(specs)[spec.name], table.current().count(), spec.keyed)}
 
     return lake.run_per_scan(lake.registry.pick(names), catch_up)
 
 
-def _catch_up(table: SnapshotTable, raw: RawFolders, spec: DatasetSpec) -> None:
-    """Merge the new batches, or rebuild if a merged batch was replaced or the key or the columns have changed."""
-    rules, batches = [*spec.natural_key, spec.schema], raw.batch_versions(spec)
-    built_from = {"rules": rules, "batches": batches}
-    earlier = table.built_from()
-    if earlier == built_from:
-        return
-    if earlier and earlier["rules"] == rules and earlier["batches"].items() < batches.items():
-        new = raw.read_batches(spec, batches.keys() - earlier["batches"].keys()).drop("dataset")
-        if set(curate(new, spec.natural_key).dtypes) == set(table.read().dtypes):
-            upsert(table, new, spec.natural_key, _layout(spec, new), built_from)
-            return
-    rows = raw.read([spec]).drop("dataset")
-    table.replace(curate(rows, spec.natural_key), _layout(spec, rows), built_from)
-
-
-def _layout(spec: DatasetSpec, rows: DataFrame) -> str:
-    """Cut a snapshot by time if a row's identity includes one, since new fetches mostly concern recent periods."""
-    identity = identity_columns(rows.columns, spec.natural_key)
-    if spec.date_col in identity and dict(rows.dtypes)[spec.date_col] == "date":
-        return f"year({quoted(spec.date_col)})"
-    return BY_FOUR_WEEKS_OF_FETCHES if "fetched_at" in identity else IN_ONE_PART
+def _merge_new_batches(table: SnapshotTable, raw: RawFolders, spec: DatasetSpec) -> bool:
+    """False if merging is not enough, because a merged batch was replaced or the key or the columns have changed."""
+    snapshot, state = table.current(), raw.state([spec])
+    earlier = snapshot and snapshot.built_from
+    if earlier == state:
+        return True
+    if not earlier or earlier["rules"] != state["rules"] or not earlier["batches"].items() < state["batches"].items():
+        return False
+    new = raw.read_batches(spec, state["batches"].keys() - earlier["batches"].keys()).drop("dataset")
+    if set(curate(new, spec.natural_key).dtypes) != set(snapshot.read([]).dtypes):
+        return False
+    upsert(table, new, spec.natural_key, snapshot.layout, state)
+    return True
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -98,7 +103,7 @@ def upsert_curated_series(spark: SparkSession, data_dir: str, last_compacted_bat
     key = ("dataset", *SERIES_KEY)
     history = read_table(spark, data_dir, "series_history").select(*key, "value", "fetched_at", "row_id", "batch_no")
     is_new = F.col("batch_no") > last_compacted_batch
-    table = SnapshotTable(spark, work_folder(spark, "series"))
-    before = table.replace(curate(history.where(~is_new), key), BY_YEAR)
-    upsert(table, history.where(is_new), key, BY_YEAR)
+    table, layout = SnapshotTable(spark, work_folder(spark, "series")), layout_of(LABOR_CPI, history)
+    before = table.replace(curate(history.where(~is_new), key), layout, key)
+    upsert(table, history.where(is_new), key, layout)
     return label_changes(before, table.read(), key)

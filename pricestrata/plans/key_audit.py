@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pricestrata.errors import unless_failed
 from pricestrata.functions import all_present, quoted
 from pricestrata.functions.text import fingerprint
 from pricestrata.operators.dedup import content_columns, has_whole_key
@@ -39,7 +40,7 @@ def find_key_conflicts(raw: DataFrame, natural_key: Sequence[str]) -> DataFrame:
 
 
 def audit_keys(lake: Lake) -> DataFrame:
-    """:func:`find_key_conflicts` for every dataset that has raw rows and a usable key."""
+    """:func:`find_key_conflicts` for every dataset that has raw rows and a usable key, or ``DatasetsFailed``."""
 
     def audit(specs: Sequence[DatasetSpec]) -> dict[str, Row]:
         raw, key = lake.raw.read(specs), specs[0].natural_key
@@ -47,8 +48,8 @@ def audit_keys(lake: Lake) -> DataFrame:
             return {}
         return {row.dataset: row for row in find_key_conflicts(raw, key).collect()}
 
-    findings = lake.run_per_scan(list(lake.registry), audit).results
-    return report_frame(lake.spark, sorted(findings.values()), KEY_CONFLICTS)
+    findings = lake.run_per_scan(list(lake.registry), audit)
+    return unless_failed(report_frame(lake.spark, sorted(findings.results.values()), KEY_CONFLICTS), findings.failures)
 
 
 def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pricestrata.reporting import log, report_frame
 from pricestrata.session import work_folder
 from pricestrata.store.folders import Folder, Manifests
 from pricestrata.store.lake import Lake
-from pricestrata.store.snapshots import CuratedLayer
+from pricestrata.store.snapshots import CuratedLayer, Snapshot
 
 # The starts of dataset names by category. Any other dataset is a commodity dataset.
 CATEGORY_PREFIXES = {
@@ -79,12 +79,14 @@ def publish(curated: CuratedLayer, target: str, force: bool = False) -> list[Pub
 
     A stale or half-filled lake must not replace a fuller release, so publishing is refused if any dataset would
     lose rows, unless forced. An empty snapshot is always refused. Readers switch over only once all is written.
+    What is exported is what was counted, even if a dataset is compacted in between.
     """
     spark, folder = curated.spark, Folder(curated.spark, target)
     manifests = Manifests(folder / "manifests")
     current = manifests.latest()
 
-    local = curated.row_counts(curated.datasets())
+    snapshots = {name: curated.table(name).current() for name in curated.datasets()}
+    local = dict(zip(snapshots, run_concurrently(spark, Snapshot.count, list(snapshots.values()))))
     published = {entry["dataset"]: entry["row_count"] for entry in current["datasets"]} if current else {}
     shrinkages = find_shrinkages(published, local)
     if not any(local.values()):
@@ -100,7 +102,7 @@ def publish(curated: CuratedLayer, target: str, force: bool = False) -> list[Pub
 
     def export(name: str) -> PublishedDataset:
         path = f"{release}/{name}"
-        curated.read(name).write.parquet((folder / path).path)
+        snapshots[name].read().drop("arrival").write.parquet((folder / path).path)
         return PublishedDataset(name, category_of(name), local[name], (folder / path).parquet_bytes(), path)
 
     datasets = run_concurrently(spark, export, list(local))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricestrata.clock import DEFAULT_NOW
 from pricestrata.concurrency import run_concurrently
-from pricestrata.errors import NothingSelected
+from pricestrata.errors import NothingSelected, unless_failed
 from pricestrata.ingest.feed import Feed
 from pricestrata.ingest.feeds import FEEDS
 from pricestrata.operators.quality import Verdict
@@ -70,8 +70,9 @@ def refresh(
 ) -> list[DatasetRun]:
     """Bring the chosen sources' datasets up to date. Without ``landed`` tables, only validate and compact.
 
-    Sources do not depend on each other, so they run side by side, and one that fails does not stop the rest. Every
-    step replaces exactly what it wrote before, so a run that was stopped can simply be started again.
+    Sources do not depend on each other, so each goes through its steps without waiting for the rest, and one that
+    fails does not stop them. Every step replaces exactly what it wrote before, so a run that was stopped can simply
+    be started again.
     """
     specs = lake.registry.select_sources(options.stage, options.only, options.skip)
     if not specs:
@@ -81,7 +82,37 @@ def refresh(
     if options.dry_run:
         return [DatasetRun(spec, "DRY RUN") for spec in specs]
 
-    failures = {} if landed is None else _ingest(lake, landed, specs, feeds, options.since)
+    wanted = {spec.name for spec in specs}
+    chains: dict[frozenset[str], list[Feed]] = {}
+    for feed in feeds if landed else ():
+        if filled := frozenset(wanted.intersection(feed.datasets)):
+            chains.setdefault(filled, []).append(feed)
+    chains[frozenset(wanted.difference(*chains))] = []
+
+    def run_chain(datasets: frozenset[str]) -> list[DatasetRun]:
+        failures = _ingest(lake, landed, chains[datasets], datasets, options.since)
+        return _check_and_compact(lake, [spec for spec in specs if spec.name in datasets], failures, options)
+
+    runs = {run.spec.name: run for chain in run_concurrently(lake.spark, run_chain, list(chains)) for run in chain}
+    return [runs[spec.name] for spec in specs]
+
+
+def _ingest(
+    lake: Lake, landed: Tables, feeds: Sequence[Feed], datasets: Collection[str], since: dt.datetime | None
+) -> dict[str, str]:
+    """Run the feeds of some datasets; if one fails, return its error for each of them."""
+    for feed in feeds:
+        try:
+            feed.ingest(landed, lake, datasets, since)
+        except Exception as error:
+            log.exception("Feed %s failed", feed.name)
+            return dict.fromkeys(datasets, describe_error(error))
+    return {}
+
+
+def _check_and_compact(
+    lake: Lake, specs: Sequence[DatasetSpec], failures: dict[str, str], options: RefreshOptions
+) -> list[DatasetRun]:
     ran = [spec for spec in specs if spec.name not in failures]
     batches = lake.run_per_scan(ran, lake.raw.count_batches)
 
@@ -110,22 +141,8 @@ def refresh(
     ]
 
 
-def _ingest(
-    lake: Lake, landed: Tables, specs: Sequence[DatasetSpec], feeds: Sequence[Feed], since: dt.datetime | None
-) -> dict[str, str]:
-    """Run the feeds that fill any of the datasets; return the error of each dataset whose feed failed."""
-    raw, wanted = lake.batch_folders, {spec.name for spec in specs}
-
-    def attempt(feed: Feed) -> Outcome:
-        try:
-            feed.ingest(landed, raw, wanted, since)
-        except Exception as error:
-            log.exception("Feed %s failed", feed.name)
-            return Outcome(failures=dict.fromkeys(wanted.intersection(feed.datasets), describe_error(error)))
-        return Outcome()
-
-    needed = [feed for feed in feeds if wanted.intersection(feed.datasets)]
-    return Outcome.combined(run_concurrently(lake.spark, attempt, needed)).failures
+def failures_of(runs: Sequence[DatasetRun]) -> dict[str, str]:
+    return {run.spec.name: run.failure for run in runs if run.failure}
 
 
 def refresh_report(spark: SparkSession, runs: Sequence[DatasetRun]) -> DataFrame:
@@ -149,10 +166,13 @@ def refresh_report(spark: SparkSession, runs: Sequence[DatasetRun]) -> DataFrame
 
 
 def refresh_all_sources(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Build a new lake from everything that has landed in a data folder, and report on each dataset."""
+    """Build a new lake from everything that has landed in a data folder, and report on each dataset.
+
+    If a source fails, the others are finished and then ``DatasetsFailed`` is raised.
+    """
     lake = Lake.at(spark, work_folder(spark, "lake"), read_registry(spark, data_dir))
-    runs = refresh(lake, partial(read_table, spark, data_dir), RefreshOptions(today=now.date()))
-    return refresh_report(spark, runs).drop("status", "failure")
+    runs = refresh(lake, cache(partial(read_table, spark, data_dir)), RefreshOptions(today=now.date()))
+    return unless_failed(refresh_report(spark, runs).drop("status", "failure"), failures_of(runs))
 
 
 def refresh_selected_datasets(
@@ -169,4 +189,11 @@ def refresh_selected_datasets(
     name that is no source merely draws a warning.
     """
     runs = refresh(Lake.over_tables(spark, data_dir), None, RefreshOptions(stage, only, skip, today=now.date()))
-    return refresh_report(spark, runs).drop("stage", "status", "batches", "failure")
+    return unless_failed(refresh_report(spark, runs).drop("stage", "status", "batches", "failure"), failures_of(runs))
+
+
+def feed_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every feed and return each run's summary: its rows, and how many series, places or products they cover."""
+    lake = Lake.at(spark, work_folder(spark, "lake"))
+    runs = refresh(lake, cache(partial(read_table, spark, data_dir)), RefreshOptions(validate=False, compact=False))
+    return unless_failed(lake.run_log.summaries(), failures_of(runs))

@@ -21,6 +21,7 @@ from pricestrata.operators.quality import (
     check_size,
     measure,
 )
+from pricestrata.operators.skew import in_one_task_if_tiny
 from pricestrata.registry import DatasetSpec, Registry
 from pricestrata.reporting import log, report_frame
 from pricestrata.sources.tables import read_stored_table
@@ -42,13 +43,23 @@ def validate_batch(
     ``previous_rows`` is the size of the dataset's last batch. ``max_age_hours=None`` skips the freshness check.
     A dataset without rules passes with a warning.
     """
-    if dataset not in registry or not registry[dataset].has_rules:
-        return Verdict(dataset, (Check("rules", Severity.WARN, None, "no rules are registered, so none were run"),))
-    spec, now = registry[dataset], (now or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
-    profiles = measure(rows.withColumn("dataset", F.lit(dataset)), [spec], now.date())
-    profile = profiles.get(dataset, Profile(rows.columns))
+    now = (now or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
+    spec = registry[dataset] if dataset in registry else DatasetSpec(dataset)
+    return judge_batch(spec, profile_batch(rows, spec, now.date()), previous_rows, now, max_age_hours)
+
+
+def profile_batch(rows: DataFrame, spec: DatasetSpec, today: dt.date) -> Profile:
+    profiles = measure(in_one_task_if_tiny(rows).withColumn("dataset", F.lit(spec.name)), [spec], today)
+    return profiles.get(spec.name, Profile(rows.columns))
+
+
+def judge_batch(
+    spec: DatasetSpec, profile: Profile, previous_rows: int | None, now: dt.datetime, max_age_hours: float | None
+) -> Verdict:
+    if not spec.has_rules:
+        return Verdict(spec.name, (Check("rules", Severity.WARN, None, "no rules are registered, so none were run"),))
     freshness = [] if max_age_hours is None else [check_freshness(profile, now, max_age_hours)]
-    return Verdict(dataset, (*check_content(spec, profile), check_size(profile, previous_rows), *freshness))
+    return Verdict(spec.name, (*check_content(spec, profile), check_size(profile, previous_rows), *freshness))
 
 
 def validate_store(lake: Lake, names: Sequence[str] | None = None, today: dt.date | None = None) -> list[Verdict]:
@@ -60,7 +71,7 @@ def validate_store(lake: Lake, names: Sequence[str] | None = None, today: dt.dat
         batches = lake.raw.newest_batches(specs)
         if batches is None:
             return {}
-        profiles = measure(batches.rows, specs, today)
+        profiles = measure(in_one_task_if_tiny(batches.rows), specs, today)
         empty = Profile(batches.rows.columns)
         stored = (spec for spec in specs if spec.name in batches.previous_rows)
         return {spec.name: _judge_stored(spec, profiles.get(spec.name, empty), batches) for spec in stored}

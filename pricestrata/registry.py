@@ -57,6 +57,15 @@ class DatasetSpec:
         """The declared columns and the fetch time, as DDL."""
         return ", ".join(filter(None, ["fetched_at timestamp", self.columns]))
 
+    @property
+    def keyed(self) -> bool:
+        return bool(self.natural_key)
+
+    @property
+    def sort_order(self) -> tuple[str, ...]:
+        """How rows are sorted within stored files, so that filters on these columns skip row groups."""
+        return tuple(filter(None, dict.fromkeys([*self.natural_key, self.date_col])))
+
     @property
     def has_rules(self) -> bool:
         return bool(self.required or self.critical or self.ranges)

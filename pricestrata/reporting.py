@@ -1,4 +1,4 @@
-"""Small reports: per-dataset figures as DataFrames, and notices for the log."""
+"""Small reports: per-dataset figures as DataFrames, and errors on one line."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger("pricestrata")
 
-MAX_LOGGED_NOTICES = 100
-
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few report rows. It is passed as Arrow, so reading it starts no Python workers."""
@@ -27,15 +25,6 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return report_frame(spark, [], schema)
 
 
-def log_notices(notices: DataFrame, template: str, level: int = logging.WARNING) -> None:
-    """Log a line per notice, filling ``template`` from its columns, without flooding the log."""
-    shown = notices.take(MAX_LOGGED_NOTICES + 1)
-    for notice in shown[:MAX_LOGGED_NOTICES]:
-        log.log(level, template.format(**notice.asDict()))
-    if len(shown) > MAX_LOGGED_NOTICES:
-        log.log(level, "... and %d more notices of this kind", notices.count() - MAX_LOGGED_NOTICES)
-
-
 def describe_error(error: Exception) -> str:
     """An error on one line, without the JVM's stack trace."""
     lines = [line.strip(": ") for line in str(error).strip().splitlines()[:2] if not line.startswith("\tat ")]

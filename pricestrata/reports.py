@@ -72,6 +72,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "batch_profile_history": lambda of: batches.profile_batches(of.series_history, of.views.lake.raw.batch_column),
     "catalog_coverage": lambda of: batches.compare_with_catalog(of.series_history, of.tables("series_catalog")),
     "natural_key_conflicts": lambda of: key_audit.audit_keys(of.views.lake),
+    "feed_run_summaries": lambda of: of.views.lake.run_log.summaries(),
     # Index series.
     "series_revision_history": lambda of: series.revisions(of.series_history),
     "series_as_known_at": lambda of: series.as_known_at(

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from pricestrata.functions import ColumnOrName, as_column, quoted
 from pricestrata.functions.text import empty_to_null
+from pricestrata.operators.dedup import BOOKKEEPING, RECENCY_COLUMNS
 from pricestrata.operators.joins import lookup
 from pricestrata.operators.skew import spread
 from pricestrata.sources.records import arrival
 
 LINE_COLUMNS = ("feed", "mode", "fetched_at")
+RESERVED_NAMES = {"dataset", "date", "part", "source", *LINE_COLUMNS, *BOOKKEEPING, *RECENCY_COLUMNS}
 
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _LEADING_BYTE_ORDER_MARK = "\\A\ufeff"
@@ -53,6 +55,16 @@ def named(*names: str) -> dict[str, Column]:
     return {name: position_of(name) for name in names}
 
 
+def other_columns(headers: DataFrame, known: Column) -> dict[str, Column]:
+    """The positions of all columns that any file has besides its ``known`` ones, so that they can be stored too.
+
+    A name that the lake uses for something else gets the prefix 'source_'.
+    """
+    found = headers.select(F.explode_outer(F.array_except("header", known))).distinct().collect()
+    names = sorted(name for (name,) in found if name)
+    return {f"source_{name}" if name in RESERVED_NAMES else name: position_of(name) for name in names}
+
+
 def read_cells(
     lines: DataFrame,
     headers: DataFrame,

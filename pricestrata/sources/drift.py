@@ -6,12 +6,16 @@ one and 64 in another. Here files are grouped by shape, and each group is cast t
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial, reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +23,14 @@ from pyspark.sql import types as T
 from pricestrata.concurrency import run_concurrently
 from pricestrata.functions import quoted
 from pricestrata.functions.dates import as_date, as_utc_timestamp
+from pricestrata.operators.joins import join_groups
+from pricestrata.operators.skew import FEW_FILES
+from pricestrata.session import Scratch
+from pricestrata.store.footers import few_files, read_footer
+from pricestrata.workers import Batches, map_batches
 
 # All files of one Spark write carry its id in their names, and they all have one shape.
-_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$")
+_WRITE_ID = r"^.*/part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[^/]*$"
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 _TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -36,7 +45,11 @@ def read_drifted_folder(
     does not appear, so that validation can notice it. ``file_column`` adds the path of each row's file.
     """
     listing = spark.read.schema("unread int").parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    shapes = _paths_by_shape(spark, sorted(_GLOB_CHARACTERS.sub(r"\\\1", unquote(uri)) for uri in listing.inputFiles()))
+    files = few_files(listing)
+    samples = _sample_many_files(spark, folder) if files is None else {file: [_literal(file)] for file in files}
+    shapes = defaultdict(list)
+    for shape, paths in zip(run_concurrently(spark, partial(_shape_of, spark), list(samples)), samples.values()):
+        shapes[shape] += paths
     if not shapes:
         return None
     stored_types = defaultdict(set)
@@ -68,29 +81,54 @@ def common_type(types: Iterable[T.DataType]) -> T.DataType:
     return T.StringType()
 
 
-def _paths_by_shape(spark: SparkSession, files: Sequence[str]) -> dict[T.StructType, list[str]]:
-    """Read one footer per write, and name a folder instead of its files where they all have one shape.
+def _literal(path: str) -> str:
+    return _GLOB_CHARACTERS.sub(r"\\\1", path)
 
-    The cost thus grows with the number of runs and not with their size.
+
+def _shape_of(spark: SparkSession, file: str) -> T.StructType:
+    return read_footer(spark, file).schema or spark.read.parquet(_literal(file)).schema
+
+
+def _sample_many_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """One file of each shape, with patterns for all files like it, in a fixed number of jobs.
+
+    The executors read one footer per write, or per file where Spark did not name it. A folder whose files all have
+    one shape is then named as a whole, so what comes back grows with the number of batches and not with their size.
     """
-    write_of = {file: found[1] if (found := _WRITE_ID.search(file)) else file for file in files}
-    samples = {write: file for file, write in write_of.items()}
-    footers = run_concurrently(spark, lambda file: spark.read.parquet(file).schema, list(samples.values()))
-    shape_of = dict(zip(samples, footers))
-
-    folders = defaultdict(list)
-    for file in files:
-        folders[file.rpartition("/")[0]].append(file)
-    with_subfolders = {folder[: slash.start()] for folder in folders for slash in re.finditer("/", folder)}
-    paths = defaultdict(list)
-    for folder, members in folders.items():
-        shapes = {shape_of[write] for write in {write_of[file] for file in members}}
-        if len(shapes) == 1 and folder not in with_subfolders:
-            paths[shapes.pop()].append(folder)
-        else:
-            for file in members:
-                paths[shape_of[write_of[file]]].append(file)
-    return paths
+    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    files = listing.select(F.col("_metadata.file_path").alias("path"))
+    files = files.withColumn("write", F.regexp_replace("path", _WRITE_ID, "$1"))
+    files = files.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
+    writes, few = files.groupBy("write").agg(F.min("path").alias("sample")), FEW_FILES.of(spark)
+    if len(writes.take(few + 1)) <= few:
+        writes = writes.withColumn("shape", F.col("write"))
+    else:
+        writes = map_batches(writes, _with_shape, "write string, sample string, shape string")
+
+    with Scratch(spark) as scratch:
+        files = scratch.table(join_groups(files, writes, ["write"]))
+        sample_of = dict(files.groupBy("shape").agg(F.min("sample")).collect())
+        folders = files.groupBy("folder").agg(F.when(F.min("shape") == F.max("shape"), F.min("shape")).alias("only"))
+        mixed = join_groups(files, folders.where(F.isnull("only")), ["folder"], "semi")
+        mixed = mixed.select("shape", "path", F.lit(""))
+        whole = folders.dropna().select("only", "folder", F.lit("/*.parquet"))
+        samples = defaultdict(list)
+        for shape, path, pattern in sorted(whole.union(mixed).collect(), key=lambda found: found[1]):
+            samples[unquote(sample_of[shape])].append(_literal(unquote(path)) + pattern)
+        return samples
+
+
+def _with_shape(batches: Batches) -> Batches:
+    """Add a digest of the Parquet schema of each ``sample``."""
+
+    def shape(uri: str) -> str:
+        system, path = FileSystem.from_uri(uri)
+        schema = pq.read_metadata(path, filesystem=system).schema
+        columns = [(of.path, of.physical_type, of.logical_type.to_json()) for of in schema]
+        return hashlib.sha256(repr(columns).encode()).hexdigest()
+
+    for batch in batches:
+        yield batch.append_column("shape", pa.array(map(shape, batch["sample"].to_pylist()), pa.string()))
 
 
 def _conform(rows: DataFrame, targets: dict[str, T.DataType]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricestrata.functions import ColumnOrName, as_column
+from pricestrata.functions import ColumnOrName, as_column, quoted
 
 
 def arrival(document: ColumnOrName, record: ColumnOrName, entry: ColumnOrName | None = None) -> Column:
@@ -37,4 +37,4 @@ def typed_rows(records: DataFrame, columns: Mapping[str, ColumnOrName], required
 
 def unchanged(*names: str) -> dict[str, str]:
     """Columns that :func:`typed_rows` passes on as they are."""
-    return {name: name for name in names}
+    return {name: quoted(name) for name in names}

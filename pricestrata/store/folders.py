@@ -53,8 +53,12 @@ class Folder:
     def glob(self, pattern: str) -> list[Folder]:
         """The paths below this one that match, in the order of their names."""
         system, path = (self / pattern)._resolve()
-        matches = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
-        return [Folder(self.spark, match) for match in matches]
+        if not (statuses := system.globStatus(path)):
+            return []
+        # Joined in the JVM, since fetching each path on its own takes several calls.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [Folder(self.spark, match) for match in sorted(joined.split("\0"))]
 
     def last_match(self, pattern: str) -> Folder | None:
         """The last path of :meth:`glob`, without fetching all the others from the JVM."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Generic, TypeVar
 
@@ -18,6 +18,7 @@ from pricestrata.reporting import describe_error, log
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import read_stored_table, read_table
 from pricestrata.store.raw import RawFolders, RawLayer, RawTables
+from pricestrata.store.run_log import RunLog
 from pricestrata.store.snapshots import CuratedLayer
 
 Result = TypeVar("Result")
@@ -52,11 +53,13 @@ class Lake:
     registry: Registry
     raw: RawLayer
     curated: CuratedLayer
+    run_log: RunLog
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, registry: Registry = DATASETS) -> Lake:
         """The lake with its batches in ``<root>/raw`` and its snapshots in ``<root>/curated``."""
-        return cls(spark, registry, RawFolders(spark, f"{root}/raw"), CuratedLayer(spark, f"{root}/curated"))
+        raw, curated = RawFolders(spark, f"{root}/raw"), CuratedLayer(spark, f"{root}/curated")
+        return cls(spark, registry, raw, curated, RunLog(spark, root))
 
     @classmethod
     def over_tables(
@@ -66,9 +69,9 @@ class Lake:
 
         Snapshots go to ``<root>/curated``; without a root, to a new work folder.
         """
-        raw = RawTables(partial(read_stored_table, spark, data_dir))
-        curated = CuratedLayer(spark, f"{root or work_folder(spark, 'lake')}/curated")
-        return cls(spark, read_registry(spark, data_dir) if registry is None else registry, raw, curated)
+        registry = read_registry(spark, data_dir) if registry is None else registry
+        lake = cls.at(spark, root or work_folder(spark, "lake"), registry)
+        return replace(lake, raw=RawTables(partial(read_stored_table, spark, data_dir)))
 
     @property
     def batch_folders(self) -> RawFolders:
@@ -80,7 +83,7 @@ class Lake:
     def run_per_scan(
         self, specs: Sequence[DatasetSpec], job: Callable[[Sequence[DatasetSpec]], Mapping[str, Result]]
     ) -> Outcome[Result]:
-        """Run ``job`` side by side on each group of datasets that share a location and a natural key.
+        """Run ``job`` side by side on each group of datasets that share a location, key and date column.
 
         A shared table is thus scanned once, not once per dataset. If a group fails, its datasets are tried one by
         one, so that a broken dataset is reported without stopping any other.
@@ -98,5 +101,5 @@ class Lake:
         groups = defaultdict(list)
         for spec in specs:
             if location := self.raw.location(spec):
-                groups[location, spec.natural_key].append(spec)
+                groups[location, spec.natural_key, spec.date_col].append(spec)
         return Outcome.combined(run_concurrently(self.spark, attempt, list(groups.values())))

@@ -7,17 +7,19 @@ tables that hold several datasets each (:class:`RawTables`). The jobs work on bo
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricestrata.errors import UsageError
+from pricestrata.functions import quoted
 from pricestrata.functions.dates import day_stamp, utc_day, utc_stamp
 from pricestrata.operators.dedup import rank_top
 from pricestrata.operators.joins import lookup
@@ -27,6 +29,7 @@ from pricestrata.session import materialize
 from pricestrata.sources.drift import read_drifted_folder
 from pricestrata.sources.tables import Tables
 from pricestrata.store.folders import Folder
+from pricestrata.store.footers import count_parquet_rows
 
 FOLDER_COLUMNS = ("year", "month", "run")
 
@@ -62,6 +65,12 @@ class RawLayer(Protocol):
     def count_batches(self, specs: Sequence[DatasetSpec]) -> dict[str, int]:
         """The number of batches of each dataset that has any."""
 
+    def count_rows(self, specs: Sequence[DatasetSpec]) -> dict[str, int]:
+        """The number of rows of each dataset that has any."""
+
+    def state(self, specs: Sequence[DatasetSpec]) -> dict[str, Any] | None:
+        """What a snapshot records about its input, so that later batches can be told from those it includes."""
+
 
 def find_newest_batches(rows: DataFrame) -> NewestBatches | None:
     """Pick the greatest ``batch_no`` of each of a few datasets with a filter that reaches the scan."""
@@ -100,12 +109,19 @@ class RawTables:
         rows = self.read(specs)
         return {} if rows is None else dict(rows.groupBy("dataset").agg(F.count_distinct("batch_no")).collect())
 
+    def count_rows(self, specs: Sequence[DatasetSpec]) -> dict[str, int]:
+        rows = self.read(specs)
+        return {} if rows is None else dict(rows.groupBy("dataset").count().collect())
+
+    def state(self, specs: Sequence[DatasetSpec]) -> None:
+        return None
+
 
 class RawFolders:
     """Batches in ``<root>/dataset=<name>/year=YYYY/month=MM/run=<run>/``, filed by when they were fetched.
 
-    Run names start with the fetch time, so they sort from old to new. Writing a run again replaces that run's
-    folder and no other. Older batches may have other columns and types; reading reconciles them.
+    Run names start with the day of the fetch. Writing a run again replaces that run's folder and no other. Older
+    batches may have other columns and types; reading reconciles them.
     """
 
     batch_column = "run"
@@ -118,7 +134,7 @@ class RawFolders:
         return self._folder(spec).path
 
     def batches(self, spec: DatasetSpec) -> list[Folder]:
-        """A dataset's batch folders, oldest first."""
+        """A dataset's batch folders, by day and then by name."""
         return self._folder(spec).glob("year=*/month=*/run=*")
 
     def read(self, specs: Sequence[DatasetSpec]) -> DataFrame | None:
@@ -126,38 +142,56 @@ class RawFolders:
         folder = self._folder(spec)
         return self._read_folder(spec, folder) if folder.exists() else None
 
-    def batch_versions(self, spec: DatasetSpec) -> dict[str, str]:
-        """For each batch's folder name, the name of a file in it, which changes whenever the batch is written again."""
-        return {batch.name: file.name for batch in self.batches(spec) if (file := batch.last_match("*.parquet"))}
+    def state(self, specs: Sequence[DatasetSpec]) -> dict[str, Any]:
+        """The dataset's rules, and for each batch the name of a file, which changes when it is written again."""
+        (spec,) = specs
+        batches = {batch.name: file.name for batch in self.batches(spec) if (file := batch.last_match("*.parquet"))}
+        return {"rules": [*spec.natural_key, spec.schema], "batches": batches}
 
     def read_batches(self, spec: DatasetSpec, names: Collection[str]) -> DataFrame:
-        """The rows of some of the batches that :meth:`batch_versions` lists."""
+        """The rows of some of the batches that :meth:`state` lists."""
         return self._read_folder(spec, self._folder(spec) / f"year=*/month=*/{{{','.join(sorted(names))}}}")
 
-    def count_rows(self, spec: DatasetSpec) -> int:
-        folder = self._folder(spec)
-        return count_parquet_rows(folder) if folder.exists() else 0
+    def count_rows(self, specs: Sequence[DatasetSpec]) -> dict[str, int]:
+        folders = {spec.name: folder for spec in specs if (folder := self._folder(spec)).exists()}
+        return {name: rows for name, folder in folders.items() if (rows := count_parquet_rows(self.spark, folder.path))}
+
+    def last_batches(self, spec: DatasetSpec, count: int) -> list[Folder]:
+        """The most recently fetched batches, oldest first.
+
+        Feeds name their runs by the exact time. Where a batch that is named by its day alone shares that day, the
+        newest fetch times in the rows decide, an unknown one counting as newest.
+        """
+        batches = self.batches(spec)
+        days = {_day_of(batch) for batch in batches[-count:]}
+        rivals = [batch for batch in batches if _day_of(batch) in days]
+        if len(rivals) == len(days) or all(batch.partition_value[8:9] == "T" for batch in rivals):
+            return rivals[-count:]
+        rows = self.read_batches(spec, [batch.name for batch in rivals])
+        newest = F.unix_micros(F.max("fetched_at")) if "fetched_at" in rows.columns else F.max(F.lit(None))
+        fetched = {run: micros for run, micros in rows.groupBy("run").agg(newest).collect() if micros is not None}
+        return sorted(rivals, key=lambda batch: (_day_of(batch), fetched.get(batch.partition_value, math.inf)))[-count:]
 
     def newest_batches(self, specs: Sequence[DatasetSpec]) -> NewestBatches | None:
         (spec,) = specs
-        batches = self.batches(spec)
-        newest = self._read_folder(spec, batches[-1]) if batches else None
+        batches = self.last_batches(spec, 2)
+        newest = self._read_folder(spec, batches.pop()) if batches else None
         if newest is None:
             return None
         try:
-            return NewestBatches(newest, {spec.name: count_parquet_rows(batches[-2]) if batches[:-1] else None})
+            previous_rows = count_parquet_rows(self.spark, batches[0].path) if batches else None
         except Exception as error:
             return NewestBatches(newest, {spec.name: None}, describe_error(error))
+        return NewestBatches(newest, {spec.name: previous_rows})
 
     def count_batches(self, specs: Sequence[DatasetSpec]) -> dict[str, int]:
         return {spec.name: len(batches) for spec in specs if (batches := self.batches(spec))}
 
-    def write_runs(self, rows: DataFrame, feed: str) -> None:
+    def write_runs(self, rows: DataFrame, feed: str, order: Sequence[str] = ()) -> None:
         """Store a batch per ``dataset`` and ``fetched_at``. Runs of different feeds never replace each other."""
-        _refuse_folder_columns(rows)
-        self._write(rows, utc_day("fetched_at"), F.concat(utc_stamp("fetched_at"), F.lit(f"_{feed}")))
+        self.write(rows, utc_day("fetched_at"), F.concat(utc_stamp("fetched_at"), F.lit(f"_{feed}")), order)
 
-    def write_daily(self, rows: DataFrame, today: dt.date) -> None:
+    def write_daily(self, rows: DataFrame, today: dt.date, order: Sequence[str] = ()) -> None:
         """Store numbered batches, at most one per dataset and day.
 
         A batch is one ``dataset`` and ``batch_no``. It is filed whole under the UTC day of its newest fetch, or
@@ -167,12 +201,17 @@ class RawFolders:
         newest_fetch = utc_day(F.max("fetched_at")) if "fetched_at" in rows.columns else F.lit(None)
         last_of_each_day = (
             rows.groupBy("dataset", "batch_no")
-            .agg(F.coalesce(newest_fetch, F.lit(today)).alias("run"))
-            .groupBy("dataset", "run")
+            .agg(F.coalesce(newest_fetch, F.lit(today)).alias("_day"))
+            .groupBy("dataset", "_day")
             .agg(F.max("batch_no").alias("batch_no"))
         )
         filed = lookup(rows, materialize(last_of_each_day, "batches"), ["dataset", "batch_no"])
-        self._write(filed, F.col("run"), day_stamp("run"))
+        self._write(_with_folders(filed, F.col("_day"), day_stamp("_day")).drop("_day"), order)
+
+    def write(self, rows: DataFrame, day: Column, run: Column, order: Sequence[str] = ()) -> None:
+        """Store a batch per ``dataset`` and ``run``, whose name starts with ``day``. Files are sorted by ``order``."""
+        _refuse_folder_columns(rows)
+        self._write(_with_folders(rows, day, run), order)
 
     def read_as(self, schema: StructType, batches: str = "dataset=*") -> DataFrame:
         """Read the folders matching ``batches`` with a known schema, followed by the folder columns as text."""
@@ -197,15 +236,21 @@ class RawFolders:
         run = F.regexp_extract("_file", "/run=([^/]+)/[^/]+$", 1)
         return rows.withColumns({"dataset": F.lit(spec.name), "run": run}).drop("_file")
 
-    def _write(self, rows: DataFrame, day: Column, run: Column) -> None:
-        folders = {"year": F.year(day), "month": F.lpad(F.month(day).cast("string"), 2, "0"), "run": run}
-        writer = rows.withColumns(folders).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.root.path, mode="overwrite", partitionBy=["dataset", *FOLDER_COLUMNS])
+    def _write(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Rebalancing gives each batch as many files as its size calls for, however its rows were spread."""
+        folders = ["dataset", *FOLDER_COLUMNS]
+        within = [quoted(name) for name in order if name in rows.columns]
+        ordered = rows.hint("rebalance", "dataset", "run").sortWithinPartitions(*folders, *within)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.root.path, mode="overwrite", partitionBy=folders)
+
+
+def _with_folders(rows: DataFrame, day: Column, run: Column) -> DataFrame:
+    return rows.withColumns({"year": F.year(day), "month": F.lpad(F.month(day).cast("string"), 2, "0"), "run": run})
 
 
-def count_parquet_rows(folder: Folder) -> int:
-    """Count the rows in a folder from the files' footers, whatever their columns."""
-    return folder.spark.read.schema("unread int").parquet(folder.path).count()
+def _day_of(batch: Folder) -> str:
+    return batch.partition_value[:8]
 
 
 def _refuse_folder_columns(rows: DataFrame) -> None:

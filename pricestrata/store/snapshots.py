@@ -1,44 +1,122 @@
-"""Tables that are replaced or merged into while others read them.
+"""Tables that are replaced or amended while others read them.
 
 Layout of one table::
 
-    version=<id>/[part=<n>/]*.parquet     written once, never changed
+    version=<id>/part=<n>/*.parquet       written once, never changed
     _manifests/0000000007.json            which of those folders make up the table now
+
+A table is a base and a few *patches*, each with the rows that one change added, replaced or withdrew. A change thus
+writes in proportion to itself. Readers lay the patches over the base until a full compaction makes a new base.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from pricestrata.errors import UsageError
+from pricestrata.functions import quoted
+from pricestrata.operators.dedup import keep_first
+from pricestrata.operators.joins import join_groups
+from pricestrata.operators.skew import in_few_files
 from pricestrata.reporting import empty_frame
 from pricestrata.store.folders import Folder, Manifests
-
-WHOLE_TABLE = "all"
-MAX_PARTS = 100_000
-# Every task writes a file to each part. Beyond this many, a shuffle is cheaper than all the small files.
-MAX_FILES_PER_TASK = 16
-
-
-def part_number(partition_by: str) -> Column:
-    """The part that a row belongs to, given as an integer SQL expression such as ``year(date)``."""
-    return F.pmod(F.coalesce(F.expr(partition_by), F.lit(0)), F.lit(MAX_PARTS)).cast("int").alias("part")
-
-
-def parts_of(rows: DataFrame, partition_by: str) -> list[int]:
-    """The parts that rows fall into, of which there are at most ``MAX_PARTS``."""
-    return [row.part for row in rows.select(part_number(partition_by)).distinct().collect()]
-
-
-def _new_version() -> str:
-    return f"v{uuid.uuid4().hex}"
+from pricestrata.store.footers import count_parquet_rows
+from pricestrata.store.layout import IN_ONE_PART, by_period, part_number, period_of
+
+WITHDRAWN = "_withdrawn"
+# Beyond this many patches, the newest are merged.
+MOST_PATCHES = 8
+
+
+class Layer(NamedTuple):
+    """The base or a patch: a folder, named from the table's own, with the parts and the number of rows in it."""
+
+    path: str
+    parts: list[int]
+    rows: int
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table as of one manifest, whatever is written later. Changing a snapshot that is outdated is refused."""
+
+    table: SnapshotTable
+    number: int
+    schema: StructType
+    layout: str
+    layers: tuple[Layer, ...]
+    key: tuple[str, ...] = ()
+    built_from: Mapping[str, Any] | None = None
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of some parts or of all."""
+        base, *patches = self.layers
+        rows = self._scan(base, parts).drop(WITHDRAWN)
+        if not patches:
+            return rows
+        changes = self._newest(patches, parts)
+        unchanged = join_groups(rows, changes.select(*map(quoted, self.key)), self.key, "anti")
+        return unchanged.union(changes.where(F.isnull(WITHDRAWN)).drop(WITHDRAWN))
+
+    def read_dates(self, date_col: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
+        """At least the rows between two days, without listing the folders of other periods."""
+        months = next((months for months in range(1, 13) if by_period(date_col, months) == self.layout), None)
+        if months is None:
+            return self.read()
+        first = period_of(start, months) if start else -math.inf
+        last = period_of(end, months) if end else math.inf
+        return self.read({part for layer in self.layers for part in layer.parts if first <= part <= last})
+
+    def count(self) -> int:
+        return self.read().count() if self.layers[1:] else self.layers[0].rows
+
+    def patch(self, rows: DataFrame, key: Sequence[str], built_from: Mapping[str, Any] | None = None) -> None:
+        """Let rows, one per key, replace the stored ones of their keys. Without any, the table keeps its files."""
+        added = (field for field in rows.schema if field.name not in (*self.schema.names, WITHDRAWN))
+        layer = self.table.write_layer(rows, self.layout, key, is_patch=True)
+        changed = replace(self, built_from=built_from)
+        if layer.rows:
+            schema = StructType([*self.schema, *added])
+            changed = replace(changed, schema=schema, key=tuple(key), layers=(*self.layers, layer))._merged()
+        if changed != self:
+            changed.commit()
+
+    def commit(self) -> None:
+        """Make this the table's next state."""
+        fields = {name: getattr(self, name) for name in ("layout", "layers", "key", "built_from")}
+        self.table.manifests.add({"schema": self.schema.jsonValue(), **fields}, {"number": self.number})
+
+    def _merged(self) -> Snapshot:
+        """Merge the newest layers for as long as they outweigh the one before, so that a row is rarely rewritten."""
+        if len(self.layers) <= 1 + MOST_PATCHES:
+            return self
+        first = len(self.layers) - 2
+        while first and sum(layer.rows for layer in self.layers[first:]) >= self.layers[first - 1].rows:
+            first -= 1
+        rows = self._newest(self.layers[first:], None) if first else self.read()
+        merged = self.table.write_layer(rows, self.layout, self.key, is_patch=bool(first))
+        return replace(self, layers=(*self.layers[:first], merged))
+
+    def _newest(self, patches: Sequence[Layer], parts: Collection[int] | None) -> DataFrame:
+        if len(patches) == 1:
+            return self._scan(patches[0], parts)
+        numbered = (self._scan(patch, parts).withColumn("_patch", F.lit(nth)) for nth, patch in enumerate(patches))
+        return keep_first(reduce(DataFrame.union, numbered), self.key, [F.desc("_patch")]).drop("_patch")
+
+    def _scan(self, layer: Layer, parts: Collection[int] | None) -> DataFrame:
+        spark, schema = self.table.spark, StructType([*self.schema, StructField(WITHDRAWN, BooleanType())])
+        wanted = [part for part in layer.parts if parts is None or part in parts]
+        paths = [(self.table.locate(layer.path) / f"part={part}").path for part in wanted]
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema.toNullable())
 
 
 class SnapshotTable:
@@ -49,105 +127,77 @@ class SnapshotTable:
         self.folder = Folder(spark, path)
         self.manifests = Manifests(self.folder / "_manifests")
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame | None:
-        """The current rows, of some parts or of all; None if nothing was ever written.
-
-        Later writes do not affect the result.
-        """
-        manifest = self.manifests.latest()
-        if not manifest:
+    def current(self) -> Snapshot | None:
+        """The table as it is now; None if nothing was ever written."""
+        if not (manifest := self.manifests.latest()):
             return None
-        stored = manifest["parts"].keys()
-        return self._read(manifest, stored if parts is None else stored & set(map(str, parts)))
+        schema, layers = StructType.fromJson(manifest["schema"]), tuple(map(Layer._make, manifest["layers"]))
+        return Snapshot(
+            self, manifest["number"], schema, manifest["layout"], layers, tuple(manifest["key"]), manifest["built_from"]
+        )
 
-    def built_from(self) -> dict[str, Any] | None:
-        """What the last writer recorded about its input, if anything."""
-        manifest = self.manifests.latest()
-        return manifest and manifest.get("built_from")
+    def read(self, parts: Collection[int] | None = None) -> DataFrame | None:
+        """The current rows, of some parts or of all; None if nothing was ever written."""
+        snapshot = self.current()
+        return snapshot and snapshot.read(parts)
 
     def replace(
-        self, rows: DataFrame, partition_by: str | None = None, built_from: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        layout: str = IN_ONE_PART,
+        order: Sequence[str] = (),
+        built_from: Mapping[str, Any] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as written."""
-        parts = self._write(rows, partition_by)
-        self._commit(rows.schema, partition_by, parts, built_from, self.manifests.latest())
-        return self.read()
+        """Make ``rows`` the whole table, sorted by ``order`` within its files, and return them as written.
 
-    def adopt(self, version: str, schema: StructType) -> None:
-        """Make a completely written subfolder the whole table."""
-        self._commit(schema, None, {WHOLE_TABLE: version}, None, self.manifests.latest())
+        ``layout`` must depend on key columns only, so that all versions of a row meet in one part.
+        """
+        self.adopt(self.write_layer(rows, layout, order), rows.schema, layout, built_from)
+        return self.read()
 
-    def rewrite(
-        self,
-        partition_by: str,
-        parts: Collection[int],
-        merge: Callable[[DataFrame | None], DataFrame],
-        built_from: Mapping[str, Any] | None = None,
+    def amend(
+        self, rows: DataFrame, key: Sequence[str], layout: str, outdated: Callable[[Snapshot], DataFrame]
     ) -> None:
-        """Replace some parts by what ``merge`` makes of their stored rows (None if there are none).
+        """Put rows, one per key, in place of the stored ones that ``outdated`` picks. A new table gets ``layout``.
 
-        The other parts keep their files. ``partition_by`` must depend on key columns only, so that all versions of
-        a row meet in one part. A table that was laid out differently is rewritten once as a whole.
+        Only the rows that differ or have gone are written.
         """
-        manifest = self.manifests.latest()
-        if manifest and not parts:
-            return
-        stored = manifest["parts"] if manifest else {}
-        touched = set(stored)
-        if manifest and manifest["partition_by"] == partition_by:
-            touched &= {str(part) for part in parts}
-        rows = merge(self._read(manifest, touched) if touched else None)
-        written = self._write(rows, partition_by, gather=len(parts) > MAX_FILES_PER_TASK)
-        kept = {part: path for part, path in stored.items() if part not in touched}
-        schema = _with_columns_of(rows.schema, manifest) if kept else rows.schema
-        self._commit(schema, partition_by, kept | written, built_from, manifest)
-
-    def require_layout(self, partition_by: str) -> None:
-        """Refuse to go on if the table exists and is partitioned in another way."""
-        manifest = self.manifests.latest()
-        if manifest and manifest["partition_by"] != partition_by:
-            raise UsageError(f"{self.folder.path} is partitioned by {manifest['partition_by']}, not {partition_by}.")
+        if snapshot := self.current():
+            snapshot.patch(_differences(outdated(snapshot), rows, key), key)
+        else:
+            self.replace(rows, layout, key)
+
+    def adopt(self, base: Layer, schema: StructType, layout: str, built_from: Mapping[str, Any] | None) -> None:
+        """Make a completely written folder the whole table."""
+        last = self.manifests.latest()
+        Snapshot(self, last["number"] if last else 0, schema, layout, (base,), built_from=built_from).commit()
+
+    def write_layer(self, rows: DataFrame, layout: str, order: Sequence[str], is_patch: bool = False) -> Layer:
+        """Write a new version folder, which no reader sees yet."""
+        version = _new_version()
+        _write_parts(rows, self.folder / version, [], layout, order, is_patch)
+        return self.measure_layer(version)
+
+    def measure_layer(self, path: str) -> Layer:
+        folder = self.locate(path)
+        parts = [int(part.partition_value) for part in folder.glob("part=*")]
+        return Layer(path, parts, count_parquet_rows(self.spark, folder.path) if parts else 0)
+
+    def locate(self, path: str) -> Folder:
+        """A layer's folder. Tables that were written in one job share a version folder beside them."""
+        return self.folder.parent / path.removeprefix("../") if path.startswith("../") else self.folder / path
 
     def superseded(self) -> list[str]:
         """The version folders that the current table does not use, for a retention job to expire.
 
         They may still be read, or still be being written, so only folders older than any running job should go.
         """
-        manifest = self.manifests.latest()
-        in_use = {path.partition("/")[0] for path in manifest["parts"].values()} if manifest else set()
-        return [version.path for version in self.folder.glob("version=*") if version.name not in in_use]
-
-    def _write(self, rows: DataFrame, partition_by: str | None, gather: bool = False) -> dict[str, str]:
-        """Write a new version folder, and return the path of each part in it."""
-        version = self.folder / f"version={_new_version()}"
-        if partition_by is None:
-            rows.write.parquet(version.path)
-            return {WHOLE_TABLE: version.name}
-        placed = rows.select("*", part_number(partition_by))
-        (placed.hint("rebalance", "part") if gather else placed).write.parquet(version.path, partitionBy="part")
-        return {part.partition_value: f"{version.name}/{part.name}" for part in version.glob("part=*")}
-
-    def _commit(
-        self,
-        schema: StructType,
-        partition_by: str | None,
-        parts: Mapping[str, str],
-        built_from: Mapping[str, Any] | None,
-        based_on: dict[str, Any] | None,
-    ) -> None:
-        content = {"schema": schema.jsonValue(), "partition_by": partition_by, "parts": parts, "built_from": built_from}
-        self.manifests.add(content, based_on)
-
-    def _read(self, manifest: dict[str, Any], parts: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [(self.folder / manifest["parts"][part]).path for part in sorted(parts)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
-
-
-def _with_columns_of(schema: StructType, manifest: dict[str, Any]) -> StructType:
-    """Keep the columns that only the untouched parts have."""
-    earlier = StructType.fromJson(manifest["schema"])
-    return StructType([*schema, *(field for field in earlier if field.name not in schema.names)])
+        snapshot = self.current()
+        in_use = {layer.path for layer in snapshot.layers} if snapshot else set()
+        own = {version.name: version for version in self.folder.glob("version=*")}
+        beside = self.folder.parent.glob(f"version=*/{self.folder.name}")
+        shared = {f"../{version.parent.name}/{version.name}": version for version in beside}
+        return [version.path for path, version in (own | shared).items() if path not in in_use]
 
 
 class CuratedLayer:
@@ -173,21 +223,43 @@ class CuratedLayer:
         """The snapshots of one or more datasets of the same shape, told apart by column ``dataset``."""
         return reduce(DataFrame.union, (self.read(name).select(F.lit(name).alias("dataset"), "*") for name in datasets))
 
-    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
-        """The sizes of existing snapshots, taken from the files' footers in one job."""
-        if not names:
-            return {}
-        rows = reduce(DataFrame.union, (self.read(name).select(F.lit(name).alias("dataset")) for name in names))
-        return dict.fromkeys(names, 0) | dict(rows.groupBy("dataset").count().collect())
-
-    def replace(self, rows: DataFrame) -> list[str]:
-        """Replace the snapshot of each dataset named in column ``dataset``, all in one job; return the names."""
-        version = _new_version()
-        # The dynamic mode stages each job's files apart, so jobs for other datasets may run at the same time.
-        writer = rows.withColumn("version", F.lit(version)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.root.path, mode="overwrite", partitionBy=["dataset", "version"])
-        written = self.root.glob(f"dataset=*/version={version}")
+    def replace(
+        self,
+        rows: DataFrame,
+        layout: str = IN_ONE_PART,
+        order: Sequence[str] = (),
+        built_from: Mapping[str, Any] | None = None,
+    ) -> dict[str, int]:
+        """Replace the snapshot of each dataset named in column ``dataset``, all in one job; return their sizes."""
+        version = self.root / _new_version()
+        _write_parts(rows, version, ["dataset"], layout, order, is_patch=False)
         schema = StructType([field for field in rows.schema if field.name != "dataset"])
-        for folder in written:
-            SnapshotTable(self.spark, folder.parent.path).adopt(folder.name, schema)
-        return [folder.parent.partition_value for folder in written]
+        sizes = {}
+        for folder in version.glob("dataset=*"):
+            table = self.table(folder.partition_value)
+            base = table.measure_layer(f"../{version.name}/{folder.name}")
+            table.adopt(base, schema, layout, built_from)
+            sizes[folder.partition_value] = base.rows
+        return sizes
+
+
+def _new_version() -> str:
+    return f"version=v{uuid.uuid4().hex}"
+
+
+def _differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    key, row = list(map(quoted, key)), F.struct(*map(quoted, after.columns))
+    both = before.select(*key, row.alias("_old")).unionByName(after.select(*key, row.alias("_new")), True)
+    pairs = both.groupBy(*key).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).where("NOT _old <=> _new")
+    changes = pairs.select(F.coalesce("_new", "_old").alias("row"), F.when(F.isnull("_new"), True).alias(WITHDRAWN))
+    return changes.select("row.*", WITHDRAWN)
+
+
+def _write_parts(
+    rows: DataFrame, folder: Folder, outer: list[str], layout: str, order: Sequence[str], is_patch: bool
+) -> None:
+    folders = [*outer, "part"]
+    placed = rows.select("*", part_number(layout))
+    placed = placed.hint("rebalance", *folders) if is_patch else in_few_files(placed, *folders)
+    ordered = placed.sortWithinPartitions(*folders, *(quoted(name) for name in order if name in rows.columns))
+    ordered.write.parquet(folder.path, partitionBy=folders)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricestrata.errors import UsageError
 from pricestrata.functions import all_present
-from pricestrata.session import materialize
+from pricestrata.session import Scratch
 from pricestrata.store.folders import Folder
-from pricestrata.store.snapshots import SnapshotTable, part_number, parts_of
+from pricestrata.store.layout import part_number, parts_of
+from pricestrata.store.snapshots import SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -21,8 +24,7 @@ class Recorded:
     Attributes:
         parts: the parts that its keys fall into.
         keys: its keys, each with the earliest fetch time of its new rows in ``since``.
-        context: for each of those keys at least all rows from ``since`` on and the last usable ones before. Rows
-            may repeat, and other keys of the same parts are there with their latest rows.
+        context: for each of those keys at least all rows from ``since`` on and the last usable ones before.
     """
 
     parts: list[int]
@@ -36,45 +38,51 @@ class KeyHistory:
 
     Every increment is appended to an *archive*. A small table of *latest* rows holds each key's newest fetch and
     its last usable one before that, which is all that rows arriving in order build on. The archive is read only
-    for keys that receive a row older than their newest, and only in their parts.
+    for keys that receive a row older than their newest, only in their parts, and once per increment.
 
     Attributes:
-        partition_by: an integer SQL expression of the key.
+        layout: an integer SQL expression of the key.
+        row_key: what tells the rows apart that ``condense`` leaves.
         condense: drops rows that lose against another row of the same key and fetch.
         usable: true for the rows that results are made of.
     """
 
     folder: Folder
     key: Sequence[str]
-    partition_by: str
+    layout: str
+    row_key: Sequence[str]
     condense: Callable[[DataFrame], DataFrame]
     usable: Column
 
-    def record(self, increment: DataFrame, number: int) -> Recorded:
+    @contextmanager
+    def record(self, increment: DataFrame, number: int) -> Iterator[Recorded]:
         """Remember an increment. Recording it again after a stop leaves the same history."""
-        latest = SnapshotTable(self.folder.spark, (self.folder / "latest").path)
-        latest.require_layout(self.partition_by)
+        spark = increment.sparkSession
+        table = SnapshotTable(spark, (self.folder / "latest").path)
+        if (latest := table.current()) and latest.layout != self.layout:
+            raise UsageError(f"{self.folder.path} is partitioned by {latest.layout}, not {self.layout}.")
         new, parts = self._archive(increment.where(all_present(*self.key, "fetched_at")), number)
-        known = latest.read(parts)
-        known = new.limit(0) if known is None else known
-
-        keys = materialize(self._mentioned_keys(new, known), "keys")
-        late = keys.where(F.col("newest_known") > F.col("since"))
-        context = new.unionByName(known)
-        if late_parts := parts_of(late, self.partition_by):
-            archived = self._read_archive(new, "*", late_parts)
-            context = context.unionByName(archived.join(late, list(self.key), "semi"))
-        latest.rewrite(self.partition_by, parts, lambda _: self._latest_rows(context))
-        return Recorded(parts, keys.drop("newest_known"), context)
+        known = latest.read(parts).join(new, list(self.key), "semi") if latest else new.limit(0)
+
+        with Scratch(spark) as scratch:
+            known = scratch.table(known) if latest else known
+            keys = scratch.table(self._mentioned_keys(new, known))
+            late = keys.where(F.col("newest_known") > F.col("since"))
+            context = new.unionByName(known)
+            if latest and (late_parts := parts_of(late, self.layout)):
+                archived = self._read_archive(new, "*", late_parts)
+                context = context.unionByName(archived.join(late, list(self.key), "semi"))
+            context = scratch.table(self.condense(context))
+            table.amend(self._latest_rows(context), self.row_key, self.layout, lambda _: known)
+            yield Recorded(parts, keys.drop("newest_known"), context)
 
     def _mentioned_keys(self, new: DataFrame, known: DataFrame) -> DataFrame:
         times = new.withColumnRenamed("fetched_at", "since").unionByName(known, allowMissingColumns=True)
-        spans = times.groupBy(*self.key).agg(F.min("since").alias("since"), F.max("fetched_at").alias("newest_known"))
-        return spans.where(F.isnotnull("since"))
+        return times.groupBy(*self.key).agg(F.min("since").alias("since"), F.max("fetched_at").alias("newest_known"))
 
     def _archive(self, rows: DataFrame, number: int) -> tuple[DataFrame, list[int]]:
         archive = self.folder / "archive"
-        entries = rows.select("*", F.lit(number).alias("increment"), part_number(self.partition_by))
+        entries = rows.select("*", F.lit(number).alias("increment"), part_number(self.layout))
         writer = entries.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(archive.path, mode="overwrite", partitionBy=["increment", "part"])
         parts = [int(part.partition_value) for part in archive.glob(f"increment={number}/part=*")]
@@ -84,11 +92,10 @@ class KeyHistory:
         if not parts:
             return like.limit(0)
         archive = self.folder / "archive"
-        reader = self.folder.spark.read.schema(like.schema).option("basePath", archive.path)
+        reader = like.sparkSession.read.schema(like.schema).option("basePath", archive.path)
         rows = reader.parquet((archive / f"increment={increments}").path)
         return rows.where(F.col("part").isin(parts)).select(*like.columns)
 
     def _latest_rows(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key, self.usable).orderBy(F.desc("fetched_at"))
-        ranked = self.condense(rows).withColumn("_age", F.dense_rank().over(newest_first))
-        return ranked.where(F.col("_age") <= 2).drop("_age")
+        return rows.withColumn("_age", F.dense_rank().over(newest_first)).where(F.col("_age") <= 2).drop("_age")

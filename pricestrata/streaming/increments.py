@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from pricestrata.operators.joins import join_groups
-from pricestrata.session import materialize
 from pricestrata.store.folders import Folder
-from pricestrata.store.snapshots import SnapshotTable, parts_of
+from pricestrata.store.snapshots import SnapshotTable
 from pricestrata.streaming.history import KeyHistory
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,7 +27,6 @@ class FileStream:
             arrived and ends.
         buckets: into how many parts tables and state are cut by hash. Raise it to keep a part at a few gigabytes;
             it must not change once the stream has run.
-        table_path: a table to maintain instead of the one in ``home``, such as a snapshot of a lake.
     """
 
     spark: SparkSession
@@ -39,11 +35,10 @@ class FileStream:
     files_per_increment: int | None = None
     interval: str | None = None
     buckets: int = 8
-    table_path: str | None = None
 
     @property
     def table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.table_path or f"{self.home}/table")
+        return SnapshotTable(self.spark, f"{self.home}/table")
 
     def helper_table(self, name: str) -> SnapshotTable:
         """A table that the stream keeps for its own use."""
@@ -55,40 +50,34 @@ class FileStream:
             reader = reader.option("maxFilesPerTrigger", self.files_per_increment)
         return reader.parquet(self.inbox)
 
-    def history(self, key: Sequence[str], condense: Callable[[DataFrame], DataFrame], usable: Column) -> KeyHistory:
+    def history(
+        self, key: Sequence[str], row_key: Sequence[str], condense: Callable[[DataFrame], DataFrame], usable: Column
+    ) -> KeyHistory:
         """The stream's history, cut into parts by the hash of the key's first column."""
-        partition_by = f"pmod(xxhash64({key[0]}), {self.buckets})"
-        return KeyHistory(Folder(self.spark, f"{self.home}/history"), key, partition_by, condense, usable)
+        layout = f"pmod(xxhash64({key[0]}), {self.buckets})"
+        return KeyHistory(Folder(self.spark, f"{self.home}/history"), key, layout, row_key, condense, usable)
 
     def run(self, updates: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply`` with each increment and its number. After a stop, the last increment may come again."""
-        self._start(updates, apply).awaitTermination()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = updates.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        writer.start(checkpointLocation=f"{self.home}/checkpoint").awaitTermination()
 
-    def keep_aggregates(self, aggregates: DataFrame, key: Sequence[str], partition_by: str) -> None:
+    def keep_aggregates(
+        self, schema: str, aggregate: Callable[[DataFrame], DataFrame], key: Sequence[str], layout: str
+    ) -> None:
         """Store a streaming aggregation: after each increment, the groups that changed replace their rows."""
 
-        def store(increment: DataFrame, _: int) -> None:
-            # Written first, because every further pass over the increment would run the stateful operators again.
-            changed = materialize(increment.hint("rebalance"), "changes")
-
-            def merge(stored: DataFrame | None) -> DataFrame:
-                if stored is None:
-                    return changed
-                return join_groups(stored, changed.select(*key), key, "anti").unionByName(changed)
-
-            self.table.rewrite(partition_by, parts_of(changed, partition_by), merge)
-
-        # A stream keeps a state store per shuffle partition that the session has at its start, and commits each
-        # after every increment. The session's own number is sized for whole tables, far too many for aggregates.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.buckets)
-        try:
-            query = self._start(aggregates, store)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
-        query.awaitTermination()
-
-    def _start(self, updates: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = updates.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.home}/checkpoint")
+        def store(changed: DataFrame, _: int) -> None:
+            if snapshot := self.table.current():
+                snapshot.patch(changed, key)
+            else:
+                self.table.replace(changed, layout, key)
+
+        # A stream keeps a state store per shuffle partition that its session has at the start, and commits each
+        # after every increment. The caller's number is sized for whole tables, far too many for aggregates.
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        session.conf.set(SHUFFLE_PARTITIONS, self.buckets)
+        self.run(aggregate(replace(self, spark=session).read(schema)), store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +12,48 @@ from pricestrata.analytics.current import PRODUCT, SIGHTING, sightings
 from pricestrata.analytics.produce import usable_quotes, weekly_summaries
 from pricestrata.analytics.shelves import price_changes
 from pricestrata.datasets import MARKET_FOOD, PRODUCE_RETAIL
-from pricestrata.functions.dates import utc_day
+from pricestrata.errors import DatasetsFailed
+from pricestrata.functions.dates import day_stamp, utc_day
 from pricestrata.functions.numbers import is_positive
 from pricestrata.ingest.shops import catalog_candidates, first_per_search, is_complete_listing, sweep_listings
 from pricestrata.operators.dedup import keep_first
+from pricestrata.operators.joins import join_groups
 from pricestrata.operators.quality import NULL_SHARE_ERROR, NULL_SHARE_WARN, Severity, is_missing
 from pricestrata.plans.compaction import market_snapshot_columns
-from pricestrata.plans.incremental import BY_FOUR_WEEKS_OF_FETCHES, BY_YEAR, upsert
+from pricestrata.plans.incremental import compact_incrementally, upsert
+from pricestrata.session import Scratch
 from pricestrata.sources.tables import SCHEMAS
-from pricestrata.store.snapshots import parts_of
+from pricestrata.store.lake import Lake
+from pricestrata.store.layout import BY_FOUR_WEEKS_OF_FETCHES, layout_of, parts_of
+from pricestrata.store.snapshots import Snapshot
 from pricestrata.streaming.increments import FileStream
 
 # Quotes are stored by quarter, in such a way that a week is never split.
 QUOTE_PERIOD = "year(week_start) * 4 + quarter(week_start)"
+QUOTE_WEEK = ("dataset", "commodity", "unit", "week_start")
 
 
 def curate_market_prices(stream: FileStream) -> None:
-    """Keep the curated market prices current. An increment rewrites only the years that it has prices for."""
+    """Keep the curated market prices current. An increment writes only its prices that are newer than those stored."""
     prices = market_snapshot_columns(stream.read(SCHEMAS["market_prices"]))
-    stream.run(prices, lambda increment, _: upsert(stream.table, increment, MARKET_FOOD.natural_key, BY_YEAR))
+    layout = layout_of(MARKET_FOOD, prices)
+    stream.run(prices, lambda increment, _: upsert(stream.table, increment, MARKET_FOOD.natural_key, layout))
+
+
+def stream_market_prices_into(lake: Lake, stream: FileStream) -> None:
+    """Store each increment as a raw batch of a lake and merge it, so that its rows outlast a full compaction."""
+    origin = hashlib.sha256(stream.home.encode()).hexdigest()[:8]
+
+    def update(increment: DataFrame, number: int) -> None:
+        # The name depends on the increment alone, so one that comes again after a stop replaces itself.
+        day = F.lit(increment.agg(utc_day(F.max("fetched_at"))).first()[0] or dt.date(1970, 1, 1))
+        run = F.concat(day_stamp(day), F.lit(f"_stream_{origin}_{number}"))
+        rows = increment.withColumn("dataset", F.lit(MARKET_FOOD.name))
+        lake.batch_folders.write(rows, day, run, MARKET_FOOD.sort_order)
+        if failures := compact_incrementally(lake, [MARKET_FOOD.name]).failures:
+            raise DatasetsFailed(failures, increment.limit(0))
+
+    stream.run(stream.read(SCHEMAS["market_prices"]), update)
 
 
 def maintain_grocery_catalog(stream: FileStream) -> None:
@@ -39,12 +63,16 @@ def maintain_grocery_catalog(stream: FileStream) -> None:
     another search or an older sweep. That is why the first listing of every search is remembered.
     """
     columns = [*PRODUCT, "product_name", "price", "match_term", "fetched_at"]
-    history = stream.history(PRODUCT, first_per_search, is_complete_listing())
+    history = stream.history(PRODUCT, [*SIGHTING, "match_term"], first_per_search, is_complete_listing())
 
     def update(increment: DataFrame, number: int) -> None:
-        recorded = history.record(increment, number)
-        catalog = keep_first(catalog_candidates(recorded.context), PRODUCT, [F.desc("fetched_at"), "arrival"])
-        stream.table.rewrite(history.partition_by, recorded.parts, lambda _: catalog.select(*columns))
+        with history.record(increment, number) as recorded:
+
+            def mentioned(catalog: Snapshot) -> DataFrame:
+                return catalog.read(recorded.parts).join(recorded.keys, list(PRODUCT), "semi")
+
+            entries = keep_first(catalog_candidates(recorded.context), PRODUCT, [F.desc("fetched_at"), "arrival"])
+            stream.table.amend(entries.select(*columns), PRODUCT, history.layout, mentioned)
 
     stream.run(sweep_listings(stream.read(SCHEMAS["grocery_pages"])).select(*columns, "arrival"), update)
 
@@ -54,21 +82,18 @@ def log_shelf_price_changes(stream: FileStream) -> None:
 
     New rows can only affect a product's entries from their own time on, so older parts of the log stay untouched.
     """
-    history = stream.history(PRODUCT, sightings, is_positive("price"))
+    history = stream.history(PRODUCT, SIGHTING, sightings, is_positive("price"))
 
     def update(increment: DataFrame, number: int) -> None:
-        recorded = history.record(increment, number)
+        with history.record(increment, number) as recorded:
 
-        def entries(rows: DataFrame, affected: bool) -> DataFrame:
-            is_affected = F.coalesce(F.col("fetched_at") >= F.col("since"), F.lit(False))
-            return rows.join(recorded.keys, list(PRODUCT), "left").where(is_affected == affected).drop("since")
+            def affected(rows: DataFrame) -> DataFrame:
+                return rows.join(recorded.keys, list(PRODUCT)).where("fetched_at >= since").drop("since")
 
-        def merge(stored: DataFrame | None) -> DataFrame:
-            revised = entries(price_changes(recorded.context), affected=True)
-            return revised if stored is None else entries(stored, affected=False).unionByName(revised)
+            def outdated(log: Snapshot) -> DataFrame:
+                return affected(log.read(parts_of(affected(recorded.context), log.layout)))
 
-        parts = parts_of(entries(recorded.context, affected=True), BY_FOUR_WEEKS_OF_FETCHES)
-        stream.table.rewrite(BY_FOUR_WEEKS_OF_FETCHES, parts, merge)
+            stream.table.amend(affected(price_changes(recorded.context)), SIGHTING, BY_FOUR_WEEKS_OF_FETCHES, outdated)
 
     stream.run(stream.read(SCHEMAS["shelf_prices"]).select(*SIGHTING, "price", "row_id"), update)
 
@@ -79,36 +104,45 @@ def watch_batch_quality(stream: FileStream, today: dt.date | None = None) -> Non
     Without ``today``, a date counts as future if it lies after the day on which its row arrives.
     """
     last_day = F.lit(today) if today else utc_day(F.current_timestamp())
-    rows = stream.read(SCHEMAS["series_history"]).withColumn("is_future", F.col("date") > last_day)
     key = ["dataset", "batch_no"]
     watched = {"null_series": "series_id", "null_dates": "date", "null_values": "value"}
-    counts = rows.groupBy(*key).agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(is_missing(of, rows.schema[of].dataType)).alias(name) for name, of in watched.items()),
-        F.count_if("is_future").alias("future_dates"),
-    )
     worst_share = F.greatest(*watched) / F.col("row_count")
     severity = (
         F.when(worst_share > NULL_SHARE_ERROR, Severity.ERROR.value)
         .when((worst_share > NULL_SHARE_WARN) | (F.col("future_dates") > 0), Severity.WARN.value)
         .otherwise(Severity.OK.value)
     )
-    stream.keep_aggregates(counts.withColumn("severity", severity), key, "batch_no div 1000")
+
+    def count(rows: DataFrame) -> DataFrame:
+        nulls = (F.count_if(is_missing(of, rows.schema[of].dataType)).alias(name) for name, of in watched.items())
+        batches = rows.withColumn("is_future", F.col("date") > last_day).groupBy(*key)
+        counts = batches.agg(F.count("*").alias("row_count"), *nulls, F.count_if("is_future").alias("future_dates"))
+        return counts.withColumn("severity", severity)
+
+    stream.keep_aggregates(SCHEMAS["series_history"], count, key, "batch_no div 1000")
 
 
 def summarise_weekly_quotes(stream: FileStream) -> None:
     """Keep weekly price summaries per commodity and unit, counting a quote once however often it is fetched.
 
     A copy may come any time later, so all distinct quotes are remembered. They lie in a table cut by date rather
-    than in streaming state, which could never shrink: an increment then touches only the weeks that it quotes.
+    than in streaming state, which could never shrink: an increment adds its new quotes, and only the
+    summaries that it has quotes for are worked out again.
     """
     distinct_quotes = stream.helper_table("quotes")
 
     def update(increment: DataFrame, _: int) -> None:
-        parts = upsert(distinct_quotes, increment, PRODUCE_RETAIL.natural_key, QUOTE_PERIOD)
-        stream.table.rewrite(QUOTE_PERIOD, parts, lambda _: weekly_summaries(distinct_quotes.read(parts)))
-
-    stream.run(usable_quotes(stream.read(SCHEMAS["produce_quotes"])), update)
+        upsert(distinct_quotes, increment, PRODUCE_RETAIL.natural_key, QUOTE_PERIOD)
+        with Scratch(stream.spark) as scratch:
+            weeks = scratch.table(increment.select(*QUOTE_WEEK).distinct())
+            parts = parts_of(weeks, QUOTE_PERIOD)
+            summaries = weekly_summaries(join_groups(distinct_quotes.read(parts), weeks, QUOTE_WEEK, "semi"))
+            if stored := stream.table.current():
+                stored.patch(join_groups(summaries, stored.read(parts), [*QUOTE_WEEK, "quotes"], "anti"), QUOTE_WEEK)
+            else:
+                stream.table.replace(summaries, QUOTE_PERIOD, QUOTE_WEEK)
+
+    stream.run(usable_quotes(stream.read(SCHEMAS["produce_quotes"])).drop("batch_no", "fetched_at"), update)
 
 
 STREAMS = {
