@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricestrata.functions import ColumnOrName, quoted
+from pricestrata.functions import ColumnOrName, as_column, quoted
+
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
+
+
+def decode_text(content: ColumnOrName, encoding: str, drop_byte_order_mark: bool = False) -> Column:
+    """Bytes as text, in UTF-8 or a one-byte encoding. Each invalid byte or cut-off character of UTF-8 is replaced."""
+    content = as_column(content).cast("binary")
+    if encoding != "UTF-8":
+        return F.decode(content, encoding)
+    if drop_byte_order_mark:
+        marked = F.substring(content, 1, 3) == F.lit(codecs.BOM_UTF8)
+        content = F.when(marked, F.substr(content, F.lit(4))).otherwise(content)
+    return F.make_valid_utf8(content.cast("string"))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

@@ -1,16 +1,21 @@
-"""Turning the files that a fetcher saved into rows of the landed tables ``api_pages`` and ``csv_lines``."""
+"""Reading a folder that a fetcher saved: as rows of ``fetched_files``, or line by line."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricestrata.functions.text import decode_text
 from pricestrata.operators.joins import lookup
 from pricestrata.session import materialize
 
+STORE_FIELDS = ("store_id", "store_name", "zip_code")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -25,28 +30,32 @@ class Run:
         return [F.lit(getattr(self, name)).alias(name) for name in ("feed", "mode", "fetched_at")]
 
 
-def land_pages(spark: SparkSession, folder: str, run: Run) -> DataFrame:
-    """A page per file. The file's name, less '.json', says what was requested: for some feeds the series id."""
-    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
-    )
-    request = F.regexp_replace(_file_name(), r"\.json\z", "")
-    return lookup(pages, _numbered_files(spark, folder, run), ["path"]).select(
-        F.col("number").alias("page_id"), *run.columns(), request.alias("request"), "body"
+def list_files(spark: SparkSession, folder: str, run: Run, store: Sequence[str | None] | None = None) -> DataFrame:
+    """A row of ``fetched_files`` per file. Its name, less '.json', says what was requested."""
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    files = files.select(F.col("_metadata.file_path").alias("path"), "content")
+    fields = (F.lit(value).cast("string").alias(name) for name, value in zip(STORE_FIELDS, store or [None] * 3))
+    return lookup(files, _numbered_files(spark, folder, run), ["path"]).select(
+        F.col("number").alias("file_id"),
+        *run.columns(),
+        _file_name().alias("file_name"),
+        F.regexp_replace(_file_name(), r"\.json\z", "").alias("request"),
+        F.struct(*fields).alias("store"),
+        "content",
     )
 
 
 def land_lines(spark: SparkSession, folder: str, run: Run, encoding: str = "UTF-8") -> DataFrame:
-    """A row per line of each text file, in UTF-8 or a one-byte encoding.
+    """A row per line of each '.csv' and '.txt' file, in UTF-8 or a one-byte encoding. Bad bytes are replaced.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the lines in the blocks before
     are added afterwards, so no file has to pass through one task.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("counter"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+        decode_text("value", encoding).alias("line"),
     )
     # The counters must not change between the two passes.
     lines = materialize(lines, "lines")
@@ -64,10 +73,14 @@ def land_lines(spark: SparkSession, folder: str, run: Run, encoding: str = "UTF-
 
 
 def _numbered_files(spark: SparkSession, folder: str, run: Run) -> DataFrame:
-    """Number the files without opening them. The window holds only their listing, as Spark's own file index does."""
+    """Number the files in the order of their paths, without opening them. Each range of paths is counted by a task."""
     listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    files = listing.select(F.col("_metadata.file_path").alias("path"))
-    return files.withColumn("number", F.row_number().over(Window.orderBy("path")).cast("bigint") + run.first_id - 1)
+    files = listing.select(F.col("_metadata.file_path").alias("path")).repartitionByRange("path")
+    files = materialize(files.withColumn("range", F.spark_partition_id()), "paths")
+    sizes = dict(files.groupBy("range").count().collect())
+    before = list(accumulate((sizes.get(nth, 0) for nth in range(max(sizes, default=0))), initial=run.first_id - 1))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("path"))
+    return files.select("path", (F.get(F.lit(before), "range").cast("bigint") + place).alias("number"))
 
 
 def _file_name() -> Column:

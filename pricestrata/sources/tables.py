@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Finds a table by its name, for example ``functools.partial(read_table, spark, data_dir)``.
 Tables = Callable[[str], DataFrame]
@@ -22,6 +23,10 @@ GROCERY_PAGES = """
     >>"""
 
 SCHEMAS = {
+    # A download folder as a table: a row per file, with its bytes as they were sent.
+    "fetched_files": """
+        file_id bigint, feed string, mode string, fetched_at timestamp, file_name string, request string,
+        store struct<store_id string, store_name string, zip_code string>, content binary""",
     # Landed tables: what the feeds sent, unchanged.
     "api_pages": "page_id bigint, feed string, mode string, fetched_at timestamp, request string, body string",
     "csv_lines": """
@@ -73,4 +78,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Tables whose columns vary, such as yearly releases, have none."""
     if name not in SCHEMAS:
         return spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
