@@ -7,30 +7,33 @@ import datetime as dt
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricestrata.analytics.views import ANALYTICS_VIEWS
 from pricestrata.clock import utc_today
-from pricestrata.datasets import DATASETS
-from pricestrata.errors import UsageError
+from pricestrata.datasets import DATASETS, MARKET_FOOD
+from pricestrata.errors import DatasetsFailed, UsageError
 from pricestrata.ingest.feeds import FEEDS, LEGACY_FEEDS
-from pricestrata.plans import batches, compaction, incremental, publishing, validation
-from pricestrata.plans.refresh import RefreshOptions, refresh, refresh_report
+from pricestrata.landing.area import LandingArea
+from pricestrata.landing.downloads import land_folder
+from pricestrata.plans import compaction, deliveries, incremental, publishing, recovery, validation
+from pricestrata.plans.end_to_end import land_and_refresh
+from pricestrata.plans.refresh import RefreshOptions, failures_of, refresh, refresh_report
+from pricestrata.registry import Registry
 from pricestrata.reporting import log
 from pricestrata.reports import REPORTS, ReportInputs
 from pricestrata.session import build_session
-from pricestrata.sources.landing import Run, land_lines, land_pages
-from pricestrata.sources.tables import read_table, table_path
+from pricestrata.sources.tables import SCHEMAS
 from pricestrata.store.folders import Folder
 from pricestrata.store.lake import Lake, read_registry
+from pricestrata.store.run_log import RunLog
 from pricestrata.store.snapshots import SnapshotTable
 from pricestrata.store.views import Layer, Views
 from pricestrata.streaming.increments import FileStream
-from pricestrata.streaming.jobs import STREAMS
+from pricestrata.streaming.jobs import STREAMS, curate_market_prices, stream_market_prices_into
 
 OK, FAILED, MISUSED = 0, 1, 2
 
@@ -46,17 +49,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (UsageError, AnalysisException) as mistake:
         print(str(mistake).strip().partition("\n")[0], file=sys.stderr)
         return MISUSED
+    except DatasetsFailed as failed:
+        _show(failed.report, args)
+        return _report_failures(failed.failures)
 
 
 def _land(spark: SparkSession, args: Args) -> int:
-    """Append a folder of fetched files to the landed tables, as one run of a feed."""
-    table, id_column = ("api_pages", "page_id") if args.kind == "json" else ("csv_lines", "file_id")
-    landed = _optional_table(spark, args, table)
-    last_id = None if landed is None else landed.agg(F.max(id_column)).first()[0]
-    mode = "backfill" if args.backfill else "incremental"
-    run = Run(args.feed, args.fetched_at or dt.datetime.now(dt.UTC), mode, (last_id or 0) + 1)
-    read = land_pages if args.kind == "json" else partial(land_lines, encoding=args.encoding)
-    read(spark, args.folder, run).write.parquet(table_path(args.data, table), mode="append")
+    """Add a folder of fetched files to the landed tables as one run of a feed, or of CSV lists to the catalog."""
+    area = LandingArea(spark, args.data, _registry(spark, args))
+    store = args.store_id, args.store_name, args.zip_code
+    land_folder(area, args.folder, args.feed, args.fetched_at, _mode(args), store, args.encoding)
     return OK
 
 
@@ -74,17 +76,36 @@ def _refresh(spark: SparkSession, args: Args) -> int:
         strict=args.strict,
         today=args.today,
     )
-    landed = partial(read_table, spark, args.data) if args.data and not args.raw_tables else None
-    runs = refresh(_lake(spark, args), landed, options, FEEDS + LEGACY_FEEDS if args.legacy else FEEDS)
+    lake = _lake(spark, args)
+    if args.files:
+        files = spark.read.schema(SCHEMAS["fetched_files"]).parquet(args.files)
+        runs = land_and_refresh(lake, LandingArea(spark, args.data or args.lake, lake.registry), files, options)
+    else:
+        landed = cache(partial(_table, spark, args)) if args.data and not args.raw_tables else None
+        runs = refresh(lake, landed, options, FEEDS + LEGACY_FEEDS if args.legacy else FEEDS)
     _show(refresh_report(spark, runs), args)
-    return FAILED if any(run.failure for run in runs) else OK
+    return _report_failures(failures_of(runs))
 
 
 def _append(spark: SparkSession, args: Args) -> int:
-    """Check a Parquet table of normalised rows and, if it passes, store it as a raw batch."""
-    verdict = batches.append_batch(_lake(spark, args), args.dataset, spark.read.parquet(args.table))
-    print(verdict)
-    return OK if verdict.passed else FAILED
+    """Check a Parquet table of normalised rows and, if it passes, store it as that day's raw batch of its mode."""
+    lake, rows = _lake(spark, args), spark.read.parquet(args.table)
+    spec = lake.registry[args.dataset]
+    receipt = deliveries.append_batch(lake, spec, rows, _mode(args), keep_failed=args.keep_failed)
+    print(receipt.verdict)
+    return OK if receipt.verdict.passed else FAILED
+
+
+def _recover(spark: SparkSession, args: Args) -> int:
+    """Find damaged datasets and rebuild all snapshots whose raw files are sound."""
+    recovered = recovery.recover(_lake(spark, args))
+    _show(recovered.report, args)
+    return _report_failures(recovered.failures)
+
+
+def _notices(spark: SparkSession, args: Args) -> int:
+    """List what landing or ingest passed over, from a data folder or a lake."""
+    return _show(RunLog(spark, args.folder).notices(), args)
 
 
 def _compact(spark: SparkSession, args: Args) -> int:
@@ -155,36 +176,47 @@ def _sql(spark: SparkSession, args: Args) -> int:
 
 def _report(spark: SparkSession, args: Args) -> int:
     """Run an analysis or an audit on the lake."""
-
-    def table(name: str) -> DataFrame:
-        if (found := _optional_table(spark, args, name)) is None:
-            raise UsageError(f"This report needs --data with the table {name}.")
-        return found
-
-    inputs = ReportInputs(_views(spark, args), table, args.today or utc_today())
+    inputs = ReportInputs(_views(spark, args), partial(_table, spark, args), args.today or utc_today())
     return _show(REPORTS[args.name](inputs), args)
 
 
 def _stream(spark: SparkSession, args: Args) -> int:
     """Keep a table up to date from the Parquet files that arrive in a folder."""
-    stream = FileStream(spark, args.inbox, args.home, args.files_per_increment, args.interval, args.buckets, args.table)
-    STREAMS[args.name](stream)
-    table = stream.table.read()
+    stream = FileStream(spark, args.inbox, args.home, args.files_per_increment, args.interval, args.buckets)
+    if not args.lake:
+        STREAMS[args.name](stream)
+        table = stream.table.read()
+    elif STREAMS[args.name] is curate_market_prices:
+        lake = Lake.at(spark, args.lake)
+        stream_market_prices_into(lake, stream)
+        table = lake.curated.read(MARKET_FOOD.name)
+    else:
+        raise UsageError(f"The table of {args.name} is no dataset of a lake.")
     return OK if table is None else _show(table, args)
 
 
 def _optional_table(spark: SparkSession, args: Args, name: str) -> DataFrame | None:
-    if args.data and Folder(spark, table_path(args.data, name)).exists():
-        return read_table(spark, args.data, name)
-    return None
+    return LandingArea(spark, args.data).find(name) if args.data else None
+
+
+def _table(spark: SparkSession, args: Args, name: str) -> DataFrame:
+    if (found := _optional_table(spark, args, name)) is None:
+        raise UsageError(f"This needs --data with the table {name}.")
+    return found
+
+
+def _mode(args: Args) -> str:
+    return "backfill" if args.backfill else "incremental"
+
+
+def _registry(spark: SparkSession, args: Args) -> Registry:
+    return DATASETS if _optional_table(spark, args, "dataset_registry") is None else read_registry(spark, args.data)
 
 
 def _lake(spark: SparkSession, args: Args) -> Lake:
-    has_registry = _optional_table(spark, args, "dataset_registry") is not None
-    registry = read_registry(spark, args.data) if has_registry else DATASETS
     if args.raw_tables:
-        return Lake.over_tables(spark, args.raw_tables, args.lake, registry)
-    return Lake.at(spark, args.lake, registry)
+        return Lake.over_tables(spark, args.raw_tables, args.lake, _registry(spark, args))
+    return Lake.at(spark, args.lake, _registry(spark, args))
 
 
 def _views(spark: SparkSession, args: Args) -> Views:
@@ -247,15 +279,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     option = command("land", _land)
-    option("kind", choices=["json", "text"], help="a JSON response per file, or CSV and flat files")
-    option("feed")
+    option("feed", help="the feed that sent the files, or series_catalog for lists of tracked series")
     option("folder")
     option("--data", required=True, help="the folder with the landed tables")
-    option("--fetched-at", type=_moment, help="by default now")
+    option("--fetched-at", type=_moment, help="by default when the newest file was saved")
     option("--backfill", action="store_true", help="keep the whole history that the files hold")
-    option("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
+    option("--encoding", choices=["UTF-8", "ISO-8859-1"], help="of text files; by default the feed's own")
+    for name in ("--store-id", "--store-name", "--zip-code"):
+        option(name, help="of the store whose grocery searches these are")
 
     option = command("refresh", _refresh, lake, clock, merging)
+    option("--files", help="first land this Parquet table of fetched files, in --data or else in the lake")
     option("--stage", type=int, help="run only the sources of this stage")
     option("--only", type=_names, default=(), help="sources to run, separated by commas")
     option("--skip", type=_names, default=(), help="sources to leave out, separated by commas")
@@ -269,6 +303,13 @@ def _parser() -> argparse.ArgumentParser:
     option = command("append", _append, lake)
     option("dataset")
     option("table", help="a Parquet file or folder")
+    option("--backfill", action="store_true", help="store it beside that day's incremental batch")
+    option("--keep-failed", action="store_true", help="store it even if it fails a check")
+
+    command("recover", _recover, lake)
+
+    option = command("notices", _notices, output)
+    option("folder")
 
     command("compact", _compact, lake, datasets, merging)
 
@@ -307,7 +348,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=sorted(STREAMS))
     option("--inbox", required=True, help="where the files arrive")
     option("--home", required=True, help="where the table and the stream's progress are kept")
-    option("--table", help="maintain this table, such as a lake's curated/dataset=NAME, instead of one in the home")
+    option("--lake", help="for market-prices: store the increments as raw batches of this lake and merge them there")
     option("--files-per-increment", type=int)
     option("--interval", help="keep running and look for files this often, such as '5 minutes'")
     option("--buckets", type=int, default=FileStream.buckets, help="parts of tables that are cut by hash")
