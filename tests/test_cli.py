@@ -27,8 +27,8 @@ def test_from_fetched_files_to_a_published_release(spark, run, tmp_path):
         files.mkdir()
         (pages / "ALL.json").write_text(json.dumps({"observations": [{"date": "2026-01-01", "value": value}]}))
         (files / "indexes.csv").write_text(f"REF_AREA,TIME_PERIOD,OBS_VALUE\nPER,2026-01,{value}\n")
-        assert run("land", "json", "macro_cpi", pages, "--fetched-at", fetched_at, *data)[0] == 0
-        assert run("land", "text", "country_cpi", files, "--fetched-at", fetched_at, *data)[0] == 0
+        assert run("land", "macro_cpi", pages, "--fetched-at", fetched_at, *data)[0] == 0
+        assert run("land", "country_cpi", files, "--fetched-at", fetched_at, *data)[0] == 0
 
     assert run("publish", tmp_path / "published", *lake)[0] == 1
     assert run("refresh", "--only", "macro_headline,country_index", "--since", "2026-08-01", *lake)[0] == 0

@@ -12,14 +12,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-import pricestrata
+from pricestrata import analytics, ingest, landing, plans
 from pricestrata.definitions import sql_definition
 from tests.mangled_feeds import write_mangled_tables
 from tests.support import assert_same_table, run_sql
 
 
 def _defined_jobs() -> dict[str, Callable]:
-    found = pkgutil.walk_packages(pricestrata.__path__, "pricestrata.")
+    packages = (analytics, ingest, landing, plans)
+    found = (
+        module for package in packages for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     modules = [importlib.import_module(module.name) for module in found]
     functions = {name: job for module in modules for name, job in inspect.getmembers(module, inspect.isfunction)}
     jobs = {name: job for name, job in functions.items() if "data_dir" in inspect.signature(job).parameters}
@@ -28,7 +31,7 @@ def _defined_jobs() -> dict[str, Callable]:
 
 JOBS = _defined_jobs()
 ON_ODD_TABLES = [
-    *(name for name, job in JOBS.items() if ".ingest." not in job.__module__),
+    *(name for name, job in JOBS.items() if not re.search("ingest|landing", job.__module__)),
     "ingest_crowd_prices",
     "ingest_grocery_catalog",
     "ingest_grocery_prices",

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from pricestrata import DATASETS, Lake, Registry
+from pricestrata import DATASETS, Lake, Registry, Views
 from pricestrata.plans.compaction import compact
 from pricestrata.plans.incremental import compact_incrementally
 from pricestrata.plans.refresh import RefreshOptions, refresh
@@ -32,7 +32,7 @@ def values_after_compaction(lake: Lake) -> list[float]:
     return [value for (value,) in rows_of(lake.curated.read(SERIES), "value")]
 
 
-def test_only_the_years_of_new_batches_are_rewritten(lake):
+def test_new_batches_are_merged_without_rewriting_stored_files(lake):
     def files() -> set[str]:
         return set(lake.curated.read(SERIES).inputFiles())
 
@@ -44,7 +44,16 @@ def test_only_the_years_of_new_batches_are_rewritten(lake):
     store_run(lake, "2026-02-01", {"2026-01-01": 9, "2026-02-01": 9})
     store_run(lake, "2026-04-01", {"2026-02-01": 3})
     assert values_after_compaction(lake) == [1, 2, 3]
-    assert {file.split("/")[-2] for file in files() & first} == {"part=2020"}
+    assert first < files() and {file.split("/")[-2] for file in files() - first} == {"part=2026"}
+
+
+def test_a_full_compaction_leaves_nothing_to_merge_and_lets_loads_skip_folders(lake):
+    store_run(lake, "2026-03-01", {"2020-01-01": 1, "2025-12-31": 2, "2026-01-01": 3})
+    compact(lake, [SERIES])
+    compacted = lake.curated.table(SERIES).current().number
+    assert values_after_compaction(lake) == [1, 2, 3] and lake.curated.table(SERIES).current().number == compacted
+    loaded = Views(lake).load(SERIES, start="2021-06-01", end="2025-12-31")
+    assert rows_of(loaded, "value") == [(2,)] and [file.split("/")[-2] for file in loaded.inputFiles()] == ["part=2025"]
 
 
 def test_a_snapshot_is_rebuilt_when_merging_would_not_be_enough(lake):

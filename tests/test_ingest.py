@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 import pytest
@@ -124,14 +123,15 @@ def test_wholesale_quotes_are_priced_at_the_middle_of_their_range(pages):
     assert rows_of(produce.normalise_produce_reports(landed), "price") == [(3,), (7,), (15,)]
 
 
-def test_cut_off_reports_are_warned_of(pages, caplog):
+def test_cut_off_reports_are_warned_of(pages):
     def report(total, returned, cap) -> dict:
         return {"stats": {"totalRows": total, "returnedRows": returned, "userAllowedRows": cap}}
 
     landed = pages("produce_retail", report("12", 5, 5), report(5, 5, 5), report(12, 4, 5), report(12, 5, None))
     assert rows_of(produce.find_truncated_reports(landed), "page_id", "missing_rows") == [(1, 7)]
-    produce.PRODUCE_REPORTS.inspect(landed)
-    assert caplog.messages == ["produce_retail: report all (page 1) was cut off at 5 of 12 rows"]
+    assert rows_of(produce.PRODUCE_REPORTS.inspect(landed)) == [
+        ("cut-off report", "produce_retail", FETCHED, 1, None, "all", "5 of 12 rows")
+    ]
 
 
 def test_farm_period_codes_are_clipped_to_months(pages):
@@ -215,12 +215,24 @@ def test_market_files_are_chosen_by_the_year_in_their_name(spark):
     assert rows_of(rows, "price") == [(1,), (4,)]
 
 
-def test_market_runs_are_summarised(spark, tmp_path, caplog):
-    content = ["countryiso3,commodity,market_id,date,price", *(f"AAA,Rice,{nth % 2},2024-01-15,1" for nth in range(3))]
-    data = write_tables(tmp_path, csv_lines=line_rows("market_food", *content, file_name="prices_2024.csv"))
-    with caplog.at_level(logging.INFO, "pricestrata"):
-        food_markets.ingest_market_food_prices(spark, data)
-    assert "3 rows, 1 countries, 1 commodities, 2 markets" in caplog.text
+def test_whole_numbers_may_have_an_exponent_and_years_padding(pages):
+    landing = {"ts_afs_name": "Cod", "year": " 2024 ", "tot_count": "1e3", "tsn": "1.5e0"}
+    landings = farms.normalise_seafood_landings(pages("seafood_landings", {"items": [landing]}))
+    assert rows_of(landings, "landing_year", "tot_count", "species_tsn") == [(2024, 1000, None)]
+    rates = [{"year": year, "inflation": 1} for year in (" 2.02e3 ", "1e-30", "1e30", "1e-999999999")]
+    assert rows_of(macro.normalise_inflation_rates(pages("inflation_rates", rates)), "inflation_year") == [(2020,)]
+    products = pages("electronics_products", '{"products":[{"sku":12345678.0,"name":"TV","regularPrice":1}]}')
+    assert rows_of(shops.normalise_electronics_prices(products), "sku") == [(12345678,)]
+    prices = farms.normalise_farm_prices(pages("farm_paid", {"data": [{"year": " 2024 ", "Value": 1}]}))
+    assert rows_of(prices, "date") == [(day("2024-01-01"),)]
+
+
+def test_staple_and_trade_files_keep_their_other_columns(lines):
+    header = "country,market,cpcv2,price_type,period_date,Admin Area,Year,Source"
+    staples = food_markets.normalise_staple_prices(lines("staple_food", header, "K,M,c,R,2024-01-31,North,2024,survey"))
+    assert rows_of(staples, "admin_area", "source_year", "source_source") == [("North", "2024", "survey")]
+    content = ["Month,Amount,Port No.", "Jan 2025,1,first", "Jan 2025,1,second"]
+    assert rows_of(crops.normalise_crop_trade(lines("crop_veg_trade", *content)), "`port_no.`") == [("first",)]
 
 
 def test_the_first_staple_row_wins_even_without_a_value(lines):
@@ -250,7 +262,7 @@ def test_drug_years_come_from_the_column_names(spark):
     assert rows_of(rows, "drug_name", "spending_year", "total_spending", "total_claims") == [("aspirin", 2031, 2.5, 7)]
 
 
-def test_crop_prices_come_in_two_layouts(spark, caplog):
+def test_crop_prices_come_in_two_layouts(spark):
     feed = "crop_veg_prices"
     wide = ["Price CATEGORY,Jan 2025,Jan 2025,Annual 2025", "Fresh leeks!,-,1,9", "fresh leeks,2,3,9"]
     tidy = ["Value, SeriesID,seriesName,Year,MonthNumber ", "4,,Figs,2025,2", "5,X,Figs,2025,13"]
@@ -258,8 +270,7 @@ def test_crop_prices_come_in_two_layouts(spark, caplog):
     landed = frame(spark, "csv_lines", line_rows(feed, *wide) + line_rows(feed, *tidy, file_id=2) + stray)
     rows = rows_of(crops.normalise_crop_price_indexes(landed), "value", "series_id", "series_name", "commodity")
     assert rows == [(2, "fresh_leeks", "fresh leeks", None), (4, None, None, "Figs")]
-    crops.CROP_PRICE_INDEXES.inspect(landed)
-    assert caplog.messages == ["crop_veg_prices: file notes.csv (3) has an unknown layout and was skipped"]
+    assert rows_of(crops.CROP_PRICE_INDEXES.inspect(landed), "feed", "file_id", "name") == [(feed, 3, "notes.csv")]
 
 
 def test_the_trade_month_column_is_found_by_its_name(lines):

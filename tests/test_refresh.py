@@ -10,10 +10,10 @@ from pricestrata import DATASETS, DatasetSpec, Lake, UnknownDataset
 from pricestrata.definitions import read_definition
 from pricestrata.errors import NothingSelected
 from pricestrata.plans.compaction import Reduction, compact
-from pricestrata.plans.refresh import RefreshOptions, refresh, refresh_all_sources
+from pricestrata.plans.refresh import RefreshOptions, feed_run_summaries, refresh, refresh_all_sources
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import read_registry
-from tests.support import day, page_rows, rows_of, run_sql, write_tables
+from tests.support import counted_jobs, day, page_rows, rows_of, run_sql, write_tables
 
 TODAY = day("2026-09-01")
 OPTIONS = RefreshOptions(only=("inflation", "macro_headline"), today=TODAY)
@@ -49,6 +49,26 @@ INGEST_DEFINITIONS = {
     "seafood_landings": "seafood_landings",
     "staple_prices": "staple_food",
 }
+RUN = ["dataset", "fetched_at"]
+# The columns whose different values a run's summary counts.
+COUNTED = {
+    **dict.fromkeys(["labor_cpi", "labor_ppi", "macro_consumer", "macro_used_cars", "macro_cpi"], "series_id"),
+    "agri_food_index": "area",
+    "agri_meat_prices": "area item",
+    "commodity_benchmarks": "indicator",
+    "commodity_sheet": "commodity",
+    "country_cpi": "geo expenditure",
+    "crowd_reports": "currency location_country",
+    "drug_pricing": "drug_name spending_year",
+    "electronics_products": "category",
+    "grocery_catalog": "upc store_id",
+    "grocery_products": "product_name store_id",
+    "labor_avg_prices": "item",
+    "market_food": "countryiso3 commodity market",
+    "regional_retail": "item geo",
+    "seafood_landings": "species",
+    "union_hicp": "geo coicop",
+}
 
 
 def expected_figures(spec: DatasetSpec, raw: pd.DataFrame) -> tuple[int, ...]:
@@ -75,7 +95,22 @@ def test_a_full_refresh_matches_the_definitions(spark, data_dir):
         for filled, raw in [(dataset, rows)] if dataset else rows.groupby("dataset"):
             spec = registry[filled]
             expected.append((filled, spec.source, spec.stage, *expected_figures(spec, raw)))
-    assert rows_of(refresh_all_sources(spark, data_dir)) == sorted(expected)
+    with counted_jobs(spark) as jobs:
+        report = refresh_all_sources(spark, data_dir)
+    assert rows_of(report) == sorted(expected)
+    assert len(jobs) < 255
+
+
+def test_run_summaries_match_the_definitions(spark, small_dir):
+    summaries, expected = rows_of(feed_run_summaries(spark, small_dir)), []
+    for name, dataset in INGEST_DEFINITIONS.items():
+        rows = run_sql(small_dir, read_definition("pricestrata.ingest", f"ingest_{name}")).to_pandas()
+        for (filled, fetched_at), run in (rows.assign(dataset=dataset) if dataset else rows).groupby(RUN):
+            values = {f"distinct:{column}": run[column].nunique() for column in COUNTED.get(filled, "").split()}
+            if filled == "seafood_landings":
+                values |= {"min:landing_year": run.landing_year.min(), "max:landing_year": run.landing_year.max()}
+            expected += [(filled, fetched_at, *measure) for measure in (values | {"rows": len(run)}).items()]
+    assert summaries == sorted(expected)
 
 
 @pytest.fixture

@@ -9,14 +9,17 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from pricestrata.landing.text import as_pages
+from pricestrata.operators.skew import FEW_FILES
 from pricestrata.sources.csv_lines import read_columns, split_cells
 from pricestrata.sources.drift import read_drifted_folder
 from pricestrata.sources.files import read_csv_folder, read_json_folder
 from pricestrata.sources.json_pages import read_records
-from pricestrata.sources.landing import Run, land_lines, land_pages
-from tests.support import FETCHED, day, frame, line_rows, moment, page_rows, rows_of
+from pricestrata.sources.landing import Run, land_lines, list_files
+from tests.support import FETCHED, counted_jobs, day, frame, line_rows, moment, page_rows, rows_of
 
 
 def codes_in(spark, *bodies) -> list[tuple]:
@@ -30,6 +33,19 @@ def test_a_body_that_is_not_wholly_valid_json_gives_no_records(spark):
     assert codes_in(spark, *broken, '{"data":[{"code":"a"}],"rate":NaN}', "<html>", "", None) == []
 
 
+def test_a_body_cannot_break_out_of_its_envelope(spark):
+    whole = '{"data":[{"code":"a"}]}'
+    bodies = [whole + '],"x":[1', whole + "]}}", whole + '],"x":[]}}', '1]},"envelope":{"x":[' + whole]
+    assert codes_in(spark, *bodies) == []
+
+
+def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    (tmp_path / "ids.csv").write_text("\n".join(["id", *map(str, range(2000))]))
+    rows = read_csv_folder(spark, str(tmp_path), "id int")
+    assert rows.count() == 2000 and rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_records_count_only_where_the_shape_has_them(spark):
     assert codes_in(spark, {"data": {"code": "a"}}, [{"data": [{"code": "a"}]}], {"data": '[{"code":"a"}]'}, 7) == []
 
@@ -67,7 +83,8 @@ def test_csv_files_keep_their_text_in_either_encoding(spark, tmp_path):
     for encoding, codec in {"ISO-8859-1": "latin-1", "UTF-8": "utf-8-sig"}.items():
         (tmp_path / encoding).mkdir()
         (tmp_path / encoding / "prices.csv").write_text(content, encoding=codec)
-        assert rows_of(read_csv_folder(spark, str(tmp_path / encoding), schema, encoding=encoding)) == expected
+        options = {"encoding": encoding, "multiline": True}
+        assert rows_of(read_csv_folder(spark, str(tmp_path / encoding), schema, **options)) == expected
 
 
 def test_broken_json_documents_are_set_aside(spark, tmp_path):
@@ -77,7 +94,19 @@ def test_broken_json_documents_are_set_aside(spark, tmp_path):
     assert rows_of(landed.unreadable, "body") == [('{"id":2,"tags":["cut"]',)]
 
 
-def test_drifted_files_are_read_as_one_table(spark, tmp_path):
+def test_many_foreign_files_take_a_fixed_number_of_jobs(spark, tmp_path):
+    for number in range(300):
+        (tmp_path / str(number % 3)).mkdir(exist_ok=True)
+        value = str(number) if number % 6 == 0 else number
+        pq.write_table(pa.table({"id": [value]}), tmp_path / str(number % 3) / f"{number}.parquet")
+    with counted_jobs(spark) as jobs:
+        table = read_drifted_folder(spark, str(tmp_path), "id bigint")
+    assert len(jobs) < 25 and rows_of(table) == [(number,) for number in range(300)]
+
+
+@pytest.mark.parametrize("few_files", [64, 0])
+def test_drifted_files_are_read_as_one_table(spark, tmp_path, configure, few_files):
+    configure({FEW_FILES.setting: few_files})
     shapes = {
         "old one [1].parquet": {"id": pa.array([1], pa.int32()), "date": ["2024-01-15"], "price": [3], "note": [7]},
         "year=2025/month=01/utc.parquet": {"price": [1.5], "date": [moment("2024-02-15")], "id": [2**40]},
@@ -112,7 +141,7 @@ def test_landed_lines_are_numbered_across_blocks(spark, tmp_path, configure):
 def test_landed_pages_are_named_after_their_files(spark, tmp_path):
     (tmp_path / "S2.json").write_text("{\n}")
     (tmp_path / "S1.json").write_text("[]")
-    landed = land_pages(spark, str(tmp_path), Run("any", FETCHED))
+    landed = as_pages(list_files(spark, str(tmp_path), Run("any", FETCHED)))
     assert landed.dtypes == frame(spark, "api_pages", []).dtypes
     assert rows_of(landed.where(F.col("fetched_at") == FETCHED), "page_id", "request", "body") == [
         (1, "S1", "[]"),

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pricestrata import DATASETS
 from pricestrata.plans.incremental import upsert
 from pricestrata.session import shared_folder
 from pricestrata.store.raw import RawFolders
-from pricestrata.store.snapshots import SnapshotTable
+from pricestrata.store.snapshots import MOST_PATCHES, SnapshotTable
 from tests.support import day, frame, moment, rows_of
 
 TODAY = day("2026-09-01")
@@ -47,9 +49,9 @@ def test_readers_keep_their_snapshot_while_it_is_replaced(spark, table):
     assert len(table.superseded()) == 1
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, table):
+def test_a_merge_leaves_stored_files_alone(spark, table):
     upsert(table, frame(spark, VERSIONS, [(1, "a", NEW, 1), (2, "b", NEW, 2), (None, "c", OLD, 3)]), ["id"], "id % 2")
-    untouched = {path for path in table.read().inputFiles() if "part=1" in path}
+    untouched = set(table.read().inputFiles())
     late = frame(spark, f"{VERSIONS}, note string", [(2, "outdated", OLD, 4, "x"), (None, "d", NEW, 5, "y")])
     for _ in range(2):
         upsert(table, late, ["id"], "id % 2")
@@ -57,6 +59,41 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, table):
     assert untouched and untouched < set(table.read().inputFiles())
 
 
+def test_a_merge_writes_only_the_rows_that_win(spark, table):
+    upsert(table, frame(spark, VERSIONS, [(key, "a", OLD, key) for key in range(100)]), ["id"], "id % 2")
+    again = frame(
+        spark, VERSIONS, [(1, "a", OLD, 1), (2, "lost", OLD, 0), (3, "won", NEW, 200), (100, "new", OLD, 201)]
+    )
+    upsert(table, again, ["id"], "id % 2")
+    merged = table.current()
+    assert [layer.rows for layer in merged.layers] == [100, 2] and merged.count() == 101
+    upsert(table, again, ["id"], "id % 2")
+    assert table.current() == merged
+
+
+def test_patches_are_merged_without_bringing_back_withdrawn_rows(spark, table):
+    dice, expected = random.Random(1), dict.fromkeys(range(40), 0)
+    table.replace(frame(spark, "id int, value int", expected.items()), "id % 2")
+    for step in range(1, MOST_PATCHES + 4):
+        keys = dice.sample(range(50), 4)
+        expected = {key: value for key, value in expected.items() if key not in keys} | dict.fromkeys(keys[:2], step)
+        rows = frame(spark, "id int, value int", [(key, step) for key in keys[:2]])
+        table.amend(rows, ["id"], "id % 2", lambda snapshot: snapshot.read().where(F.col("id").isin(keys)))
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert len(table.current().layers) <= MOST_PATCHES and table.current().layers[0].rows == 40
+
+
+def test_a_batch_gets_sorted_files_by_its_size_and_not_one_per_task(spark, tmp_path):
+    raw = RawFolders(spark, str(tmp_path))
+    runs = spark.range(4000, numPartitions=20).selectExpr(
+        "'d' AS dataset", "timestamp(id % 10) AS fetched_at", "-id AS key"
+    )
+    raw.write_runs(runs, "feed", ["key"])
+    files = list(tmp_path.rglob("*.parquet"))
+    keys = pq.ParquetFile(files[0]).read()["key"].to_pylist()
+    assert len(files) == 10 and keys == sorted(keys)
+
+
 def test_a_merge_can_follow_a_full_compaction(spark, table):
     table.replace(frame(spark, VERSIONS, [(1, "a", OLD, 1), (2, "b", OLD, 2)]))
     upsert(table, frame(spark, VERSIONS, [(2, "c", NEW, 3)]), ["id"], "id % 2")
@@ -72,13 +109,11 @@ def test_a_merge_that_stops_leaves_the_earlier_table(spark, table):
 
 
 def test_a_writer_with_an_outdated_view_is_refused(spark, table):
-    def overtaken(stored):
-        table.replace(spark.range(5))
-        return stored
-
     table.replace(spark.range(1))
+    outdated = table.current()
+    table.replace(spark.range(5))
     with pytest.raises(FileExistsError):
-        table.rewrite("id", [0], overtaken)
+        outdated.patch(spark.range(2), ["id"])
     assert table.read().count() == 5
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,10 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricestrata import Lake
 from pricestrata.analytics import current
 from pricestrata.analytics.produce import weekly_summaries
 from pricestrata.analytics.shelves import price_changes
-from pricestrata.plans.compaction import compact_market_prices
+from pricestrata.ingest.shops import normalise_grocery_catalog
+from pricestrata.operators.dedup import keep_latest
+from pricestrata.plans.compaction import compact, compact_market_prices
 from pricestrata.sources.tables import SCHEMAS, read_table
 from pricestrata.store.folders import Manifests
 from pricestrata.streaming import jobs
@@ -40,14 +44,58 @@ def all_price_changes(spark, folder):
     return price_changes(read_table(spark, folder, "shelf_prices"))
 
 
-@pytest.mark.parametrize(
-    ("table", "job", "in_one_go"),
-    [
-        ("market_prices", jobs.curate_market_prices, compact_market_prices),
-        ("produce_quotes", jobs.summarise_weekly_quotes, weekly_summary),
-        ("shelf_prices", jobs.log_shelf_price_changes, all_price_changes),
-    ],
-)
+def whole_catalog(spark, folder):
+    entries = keep_latest(normalise_grocery_catalog(read_table(spark, folder, "grocery_pages")), current.PRODUCT)
+    return entries.select(*current.PRODUCT, "product_name", "price", "match_term", "fetched_at")
+
+
+def batch_quality(spark, folder):
+    statement = """
+        SELECT *, CASE
+            WHEN 2 * greatest(null_series, null_dates, null_values) > row_count THEN 'ERROR'
+            WHEN 20 * greatest(null_series, null_dates, null_values) > row_count OR future_dates > 0 THEN 'WARN'
+            ELSE 'OK' END AS severity
+        FROM (
+            SELECT dataset, batch_no, count(*) AS row_count, count_if(series_id IS NULL) AS null_series,
+                count_if(date IS NULL) AS null_dates, count_if(value IS NULL OR isnan(value)) AS null_values,
+                count_if(date > '2026-09-01') AS future_dates
+            FROM {history} GROUP BY ALL
+        )"""
+    return spark.sql(statement, history=read_table(spark, folder, "series_history"))
+
+
+STREAMS = [
+    ("market_prices", jobs.curate_market_prices, compact_market_prices),
+    ("produce_quotes", jobs.summarise_weekly_quotes, weekly_summary),
+    ("shelf_prices", jobs.log_shelf_price_changes, all_price_changes),
+    ("grocery_pages", jobs.maintain_grocery_catalog, whole_catalog),
+    ("series_history", partial(jobs.watch_batch_quality, today=day("2026-09-01")), batch_quality),
+]
+
+
+@pytest.mark.parametrize(("table", "job"), [case[:2] for case in STREAMS[:4]])
+def test_rows_that_come_again_write_nothing(odd_dir, stream, table, job):
+    rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+    deliver(stream, rows)
+    job(stream)
+    files = set(Path(stream.home).glob("**/version=*/**/*.parquet"))
+    deliver(stream, rows[::2])
+    job(stream)
+    assert files and set(Path(stream.home).glob("**/version=*/**/*.parquet")) == files
+
+
+def test_rows_streamed_into_a_lake_outlast_a_compaction(spark, odd_dir, stream, tmp_path):
+    rows, lake = pq.read_table(f"{odd_dir}/market_prices.parquet"), Lake.at(spark, str(tmp_path / "lake"))
+    deliver(stream, rows[0::2])
+    deliver(stream, rows[1::2])
+    jobs.stream_market_prices_into(lake, stream)
+    expected = rows_of(compact_market_prices(spark, odd_dir), "row_id")
+    assert rows_of(lake.curated.read("market_food"), "row_id") == expected
+    compact(lake)
+    assert rows_of(lake.curated.read("market_food"), "row_id") == expected
+
+
+@pytest.mark.parametrize(("table", "job", "in_one_go"), STREAMS)
 def test_a_stream_survives_stops_before_and_after_a_commit(spark, odd_dir, stream, monkeypatch, table, job, in_one_go):
     rows = pq.read_table(f"{odd_dir}/{table}.parquet")
     order = random.Random(8).sample(range(rows.num_rows), rows.num_rows)

@@ -100,10 +100,11 @@ def test_a_preview_holds_matching_rows_only(spark, data_dir):
         "SELECT date FROM labor_cpi INTERSECT ALL SELECT date FROM macro_cpi",
         "SELECT year(date), month(date), count(*) FROM macro_cpi GROUP BY CUBE (year(date), month(date))",
         "SELECT count(a.value), count(b.date) FROM labor_cpi a FULL JOIN macro_cpi b ON a.series_id = b.series_id",
+        "SELECT count(a.value), count(b.date) FROM labor_cpi a RIGHT JOIN macro_cpi b ON a.date = b.date",
         """SELECT series_id, date FROM macro_cpi a
             WHERE value = (SELECT max(value) FROM macro_cpi b WHERE b.series_id = a.series_id)""",
     ],
-    ids=["except", "intersect", "cube", "full join", "correlated subquery"],
+    ids=["except", "intersect", "cube", "full join", "right join", "correlated subquery"],
 )
 def test_any_sql_runs_over_the_curated_views(spark, small_dir, statement):
     curated = """
