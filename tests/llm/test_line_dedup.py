@@ -75,7 +75,9 @@ def test_odd_rows_ties_and_chains(spark, either_size):
 
 def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     verified, verify = [], line_dedup._verify
-    monkeypatch.setattr(line_dedup, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        line_dedup, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
+    )
     base = " ".join(f"n{number}" for number in range(40))
     cleaned = dedup_lines(corpus(spark, [(doc_id, f"{base} own{doc_id}") for doc_id in range(2000)]))
     assert rows_of(cleaned.where("text != ''"), "doc_id") == [(0,)]

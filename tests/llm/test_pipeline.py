@@ -26,7 +26,9 @@ def document(doc_id: int | None, text: str | None, source: str | None = "web") -
 def folder(spark, tmp_path_factory) -> str:
     dice, path = random.Random(16), tmp_path_factory.mktemp("corpus")
     texts = ["\n".join(" ".join(prose(dice, 40)) for _ in range(3)) for _ in range(40)]
-    docs = [document(doc_id, f"{text}\n{FOOTER}", "web" if doc_id % 4 else "books") for doc_id, text in enumerate(texts)]
+    docs = [
+        document(doc_id, f"{text}\n{FOOTER}", "web" if doc_id % 4 else "books") for doc_id, text in enumerate(texts)
+    ]
     docs += [document(JUNK, "$$$ ".join(prose(dice, 4000))), document(SHORT, "too short"), document(104, None)]
     docs += [document(COPY, texts[1]), document(REFLOWED, texts[2].replace("\n", " "))]
     pq.write_table(arrow_table(DOCUMENTS, docs), path / "documents.parquet")
