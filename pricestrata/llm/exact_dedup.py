@@ -1,7 +1,7 @@
 """Exact deduplication in three combining stages, none of which gathers a large group of copies in one task.
 
 1. Every task merges the copies among its own rows.
-2. Its winners meet by digest and a salt, so a text that every task holds is merged in many places.
+2. Its winners meet by digest and the task's salt, so a text that every task holds is merged in many places.
 3. The winners of the salts meet by digest alone: at most one row per salt.
 
 The digest only decides where rows meet. Every stage compares the whole content.
@@ -48,7 +48,7 @@ def exact_duplicates(
     )
     local = map_batches(texts, _merge_locally, LOCAL_GROUPS).select(
         digest(F.col("content")).alias("digest"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        (F.spark_partition_id() % salts).alias("salt"),
         # The last field keeps two texts under one id apart, should their digests collide.
         F.struct(-F.col("chars"), F.isnull("doc_id"), "doc_id", F.xxhash64("content")).alias("best"),
         F.size("members").cast("bigint").alias("group_size"),
@@ -56,9 +56,12 @@ def exact_duplicates(
         "members",
     )
     salted = _merge(local, F.col("salt")).withColumn("salt_best", F.col("best"))
-    # Rows that lost have shed their content and only ride along, scattered, to keep this one pass over the texts.
-    meeting = F.when(F.col("content").isNull(), F.xxhash64("members"))
-    merged = _merge(salted.withColumn("won_salt", F.col("content").isNotNull()), meeting)
+    # Each salt's winner goes on without its members. Their ids ride along by salt, to keep this one pass over the
+    # texts, and so end up in the same place however a task that is run again cuts its batches.
+    won = F.col("won_salt")
+    parted = salted.withColumn("won_salt", F.explode(F.array_distinct(F.array(F.lit(False), F.isnotnull("content")))))
+    parted = parted.withColumns({"content": F.when(won, F.col("content")), "members": F.when(~won, F.col("members"))})
+    merged = _merge(parted, F.when(~won, F.col("salt")))
     merged = materialize(merged.drop("content"), "copies")
 
     salt_group = ["digest", "salt", "salt_best"]

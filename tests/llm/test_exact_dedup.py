@@ -30,7 +30,7 @@ def test_groups_follow_the_content_whatever_the_digest(spark, configure, digest)
     texts = [*ODD_TEXTS, *["hot text"] * 200, "hot  text", "long " * 100_000, "long" * 100_000]
     texts += ["".join(dice.choices("ab \n", k=5)) for _ in range(300)]
     rows = [*enumerate(texts), (None, "x"), (None, "alone"), (900, "twice"), (900, "twice"), (901, "one"), (901, "two")]
-    groups = exact_duplicates(with_clashes(corpus(spark, rows), "content", "salt"), without_whitespace, digest, salts=4)
+    groups = exact_duplicates(with_clashes(corpus(spark, rows), "content", "salt"), without_whitespace, digest, salts=2)
     assert_same_rows(rows_of(groups.drop("digest")), brute_force(rows))
 
 
@@ -44,5 +44,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus_meets_the_definition(spark, data_dir):
-    expected = run_sql(data_dir, read_definition("pricestrata.llm", "copy_groups"))
+    expected = run_sql(data_dir, read_definition("pricestrata.llm", "exact_copies"))
     assert_same_table(exact_copies(spark, data_dir).toArrow(), expected)
