@@ -86,9 +86,13 @@ def numbered(rows: DataFrame) -> DataFrame:
 def with_original(table: DataFrame, order: str, scratch: Scratch) -> DataFrame:
     """Give each row of a stored, numbered table its ``original``: the least ``order`` and ``row`` of its ``digest``.
 
-    Only those three columns are shuffled, and every task sheds its copies first.
+    Groups are found on those three columns, and every task sheds its copies first. If there are too many to
+    broadcast, the result is stored, so that the join is not repeated for every use.
     """
     place = F.struct(order, "row")
     groups = table.groupBy("digest").agg(F.min(place).alias("original"), F.count("*").alias("copies"))
     repeated = scratch.table(groups.where(F.col("copies") > 1).drop("copies"))
-    return attach(table, repeated, ["digest"], "left").withColumn("original", F.coalesce("original", place))
+    is_small = fits_broadcast(repeated)
+    marked = join_groups(table, F.broadcast(repeated) if is_small else repeated, ["digest"], "left")
+    marked = marked.withColumn("original", F.coalesce("original", place))
+    return marked if is_small else scratch.table(marked)

@@ -102,7 +102,7 @@ class LanguageModel:
 
         @F.pandas_udf("nearest_lang string, score double, rejected boolean, language string")
         def classify(texts: pd.Series) -> pd.DataFrame:
-            verdicts = [model.value.classify(text or "") for text in texts]
+            verdicts = [model.value.classify(text) for text in texts.fillna("")]
             return pd.DataFrame(verdicts, columns=["nearest_lang", "score", "rejected", "language"])
 
         return with_fields(docs, classify("text"))

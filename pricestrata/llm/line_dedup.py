@@ -207,7 +207,7 @@ def _verify(
         return F.transform("wanted", lambda line: line.withField("line", F.get(all_lines, line.line_no)))
 
     found = attach(texts, wanted, ["document"]).select("document", F.inline(let(F.split("text", "\n"), pick)))
-    found = scratch.table(found.select(F.struct("document", "line_no").alias("place"), "row", "line"))
+    found = scratch.table(found.select(F.struct("document", "line_no").alias("place"), "row", "line").distinct())
     for side in ("one", "other"):
         columns = F.struct("place", "row").alias(f"{side}_place"), F.col("line").alias(f"{side}_line")
         pairs = join_groups(pairs, found.select(F.col("row").alias(side), *columns), [side])

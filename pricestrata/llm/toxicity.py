@@ -92,7 +92,7 @@ class ToxicityModel:
 
         @F.pandas_udf("score double, predicted int")
         def judge(texts: pd.Series) -> pd.DataFrame:
-            scores = np.array([model.value.probability(text) for text in texts])
+            scores = np.array([model.value.probability(text) for text in texts.fillna("")])
             return pd.DataFrame({"score": scores, "predicted": (scores >= threshold).astype(np.int32)})
 
         return with_fields(docs, judge("text"))
