@@ -1,8 +1,9 @@
-"""How snapshots are cut into parts. A layout is an integer SQL expression of a row's key."""
+"""How stored rows are cut into parts and sorted. A layout is an integer SQL expression of a row's key."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,3 +43,13 @@ def part_number(layout: str) -> Column:
 def parts_of(rows: DataFrame, layout: str) -> list[int]:
     """The parts that rows fall into, whose number the calendar or a count of buckets bounds."""
     return [row.part for row in rows.select(part_number(layout)).distinct().collect()]
+
+
+def sorted_in_folders(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort each task's rows for a write that is partitioned by ``folders``, and then by what they have of ``order``.
+
+    The folder columns pass through a one-row generator. Otherwise the optimiser would take a constant one out of the
+    sort, and the writer would answer with a sort of its own, by the folders alone.
+    """
+    opaque = rows.select(*map(quoted, rows.drop(*folders).columns), F.inline(F.array(F.struct(*folders))))
+    return opaque.sortWithinPartitions(*folders, *(quoted(name) for name in order if name in rows.columns))

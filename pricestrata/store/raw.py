@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricestrata.errors import UsageError
-from pricestrata.functions import quoted
 from pricestrata.functions.dates import day_stamp, utc_day, utc_stamp
 from pricestrata.operators.dedup import rank_top
 from pricestrata.operators.joins import lookup
@@ -30,6 +29,7 @@ from pricestrata.sources.drift import read_drifted_folder
 from pricestrata.sources.tables import Tables
 from pricestrata.store.folders import Folder
 from pricestrata.store.footers import count_parquet_rows
+from pricestrata.store.layout import sorted_in_folders
 
 FOLDER_COLUMNS = ("year", "month", "run")
 
@@ -239,8 +239,7 @@ class RawFolders:
     def _write(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Rebalancing gives each batch as many files as its size calls for, however its rows were spread."""
         folders = ["dataset", *FOLDER_COLUMNS]
-        within = [quoted(name) for name in order if name in rows.columns]
-        ordered = rows.hint("rebalance", "dataset", "run").sortWithinPartitions(*folders, *within)
+        ordered = sorted_in_folders(rows.hint("rebalance", "dataset", "run"), folders, order)
         writer = ordered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root.path, mode="overwrite", partitionBy=folders)
 

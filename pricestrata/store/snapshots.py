@@ -30,7 +30,7 @@ from pricestrata.operators.skew import in_few_files
 from pricestrata.reporting import empty_frame
 from pricestrata.store.folders import Folder, Manifests
 from pricestrata.store.footers import count_parquet_rows
-from pricestrata.store.layout import IN_ONE_PART, by_period, part_number, period_of
+from pricestrata.store.layout import IN_ONE_PART, by_period, part_number, period_of, sorted_in_folders
 
 WITHDRAWN = "_withdrawn"
 # Beyond this many patches, the newest are merged.
@@ -261,5 +261,4 @@ def _write_parts(
     folders = [*outer, "part"]
     placed = rows.select("*", part_number(layout))
     placed = placed.hint("rebalance", *folders) if is_patch else in_few_files(placed, *folders)
-    ordered = placed.sortWithinPartitions(*folders, *(quoted(name) for name in order if name in rows.columns))
-    ordered.write.parquet(folder.path, partitionBy=folders)
+    sorted_in_folders(placed, folders, order).write.parquet(folder.path, partitionBy=folders)
