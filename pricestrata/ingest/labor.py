@@ -85,6 +85,7 @@ def normalise_average_prices(lines: DataFrame, pages: DataFrame, catalog: DataFr
     """Monthly prices of the tracked items from a run's flat files, or from its responses if those give none."""
     tracked = catalog_of(catalog, AVERAGES_DATASET).select("series_id", F.col("name").alias("item"), "unit")
     from_files = lookup(_monthly_prices(_file_observations(of_feeds(lines, AVERAGES_DATASET))), tracked, ["series_id"])
+    from_files = materialize(from_files, "flat-files")
     covered_runs = materialize(from_files.select("fetched_at").distinct(), "runs")
     needed_pages = lookup(of_feeds(pages, AVERAGES_DATASET), covered_runs, ["fetched_at"], "anti")
     from_pages = lookup(_monthly_prices(_page_observations(needed_pages)), tracked, ["series_id"])

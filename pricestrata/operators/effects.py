@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricestrata.operators.joins import fits_broadcast, salted_join
+from pricestrata.operators.joins import fits_broadcast, join_salted, with_salt
 from pricestrata.operators.skew import KeyLoad
-from pricestrata.session import materialize
+from pricestrata.session import Scratch, materialize
 
 SWEEPS_PER_PLAN = 2
 
@@ -19,27 +20,31 @@ def fit_effects(rows: DataFrame, subject: Sequence[str], control: Sequence[str],
 
     Subjects start at 0. Each sweep sets every control's effect, then every subject's, to the mean of what the
     other leaves unexplained. The result has the ``subject`` columns, ``observations`` and ``effect``. No key may
-    be null. While the effects fit a broadcast, the rows are only scanned and never shuffled.
+    be null. While the effects fit a broadcast, the rows are only scanned and never shuffled. Beyond that they are
+    shuffled once per key, and only the effects in each sweep.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
-    rows = materialize(rows.select(*subject, *control, value), "observations")
-    with_subjects, with_controls = _joiner(rows, subject), _joiner(rows, control)
-    unexplained = F.avg(F.col(value) - F.col("effect")).alias("effect")
-
-    explained = rows.withColumn("effect", F.lit(0.0))
-    for sweep in range(1, sweeps + 1):
-        controls = explained.groupBy(*control).agg(unexplained)
-        subjects = with_controls(controls).groupBy(*subject).agg(F.count("*").alias("observations"), unexplained)
-        if sweep % SWEEPS_PER_PLAN == 0 and sweep < sweeps:
-            subjects = materialize(subjects, "effects")
-        explained = with_subjects(subjects.drop("observations"))
-    return subjects
-
-
-def _joiner(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    with Scratch(rows.sparkSession) as scratch, ExitStack() as kept:
+        rows = scratch.table(rows.select(*subject, *control, value))
+        with_subjects, with_controls = _joiner(rows, subject, kept), _joiner(rows, control, kept)
+        unexplained = F.avg(F.col(value) - F.col("effect")).alias("effect")
+
+        explained = rows.withColumn("effect", F.lit(0.0))
+        for sweep in range(1, sweeps + 1):
+            controls = explained.groupBy(*control).agg(unexplained)
+            subjects = with_controls(controls).groupBy(*subject).agg(F.count("*").alias("observations"), unexplained)
+            if sweep % SWEEPS_PER_PLAN == 0 and sweep < sweeps:
+                subjects = scratch.table(subjects)
+            explained = with_subjects(subjects.drop("observations"))
+        return materialize(subjects, "effects")
+
+
+def _joiner(rows: DataFrame, key: Sequence[str], kept: ExitStack) -> Callable[[DataFrame], DataFrame]:
     """Choose once how to attach a table with one effect per key; its size is the same in every sweep."""
     if fits_broadcast(rows.select(*key).distinct()):
         return lambda effects: rows.join(F.broadcast(effects), list(key))
     hot = KeyLoad.measure(rows, key).hot
-    return lambda effects: salted_join(rows, effects, key, "inner", hot)
+    placed = with_salt(rows, key, hot).repartition(*key, "_salt").sortWithinPartitions(*key, "_salt").persist()
+    kept.callback(placed.unpersist)
+    return lambda effects: join_salted(placed, effects, key, "inner", hot)

@@ -41,12 +41,22 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     """
     if not hot:
         return rows.join(table, list(on), how)
-    salts = F.when(key_bucket(on).isin(hot), SALTS).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), salts))
-    copied = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on}).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return join_salted(with_salt(rows, on, hot), table, on, how, hot)
+
+
+def with_salt(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), _salts(on, hot)))
+
+
+def join_salted(salted: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
+    """The second half of :func:`salted_join`, for rows that are joined many times and so are salted only once."""
+    typed = table.withColumns({name: F.col(name).cast(salted.schema[name].dataType) for name in on})
+    copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(on, hot) - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts(on: Sequence[str], hot: Sequence[int]) -> Column:
+    return F.when(key_bucket(on).isin(hot), SALTS).otherwise(1)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
