@@ -229,8 +229,8 @@ def test_whole_numbers_may_have_an_exponent_and_years_padding(pages):
 
 def test_staple_and_trade_files_keep_their_other_columns(lines):
     header = "country,market,cpcv2,price_type,period_date,Admin Area,Year,Source"
-    staples = food_markets.normalise_staple_prices(lines("staple_food", header, "K,M,c,R,2024-01-31,North,2024,survey"))
-    assert rows_of(staples, "admin_area", "source_year", "source_source") == [("North", "2024", "survey")]
+    staples = food_markets.normalise_staple_prices(lines("staple_food", header, "K,M,c,R,2024-01-31,North,2024,agency"))
+    assert rows_of(staples, "admin_area", "source_year", "source_source") == [("North", "2024", "agency")]
     content = ["Month,Amount,Port No.", "Jan 2025,1,first", "Jan 2025,1,second"]
     assert rows_of(crops.normalise_crop_trade(lines("crop_veg_trade", *content)), "`port_no.`") == [("first",)]
 
