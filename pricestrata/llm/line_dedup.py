@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +64,11 @@ def dedup_lines(
         def later_matches(candidates: DataFrame) -> DataFrame:
             return _verify(scratch.table(candidates), originals, texts, similarity, scratch)
 
-        settled = scratch.table(later_matches(_pair_with_earliest(originals, _level(common_above), similarity)))
+        is_common = F.shiftright("key", HASH_BITS) >= _level(common_above)
+        settled = scratch.table(later_matches(_pair_with_earliest(originals, is_common, similarity)))
         flagged = attach(originals, settled.select("row", F.lit(True).alias("settled")), ["row"], "left")
-        matched = later_matches(_join_prefixes(flagged.withColumn("open", F.isnull("settled")), similarity))
+        flagged = flagged.withColumn("open", F.isnull("settled"))
+        matched = later_matches(_join_prefixes(flagged, is_common, similarity, scratch))
         removed = copies.select("place").union(settled.select("place")).union(matched.select("place"))
         numbers = F.sort_array(F.collect_set("place.line_no")).alias("removed")
         removals = materialize(removed.groupBy("place.document").agg(numbers), "removed-lines")
@@ -155,44 +158,53 @@ def _bit(position: int) -> int:
     return 0 if not 0 <= position < 64 else 1 << position if position < 63 else -(1 << 63)
 
 
-def _pair_with_earliest(lines: DataFrame, common_level: int, similarity: _Similarity) -> DataFrame:
+def _pair_with_earliest(lines: DataFrame, is_common: Column, similarity: _Similarity) -> DataFrame:
     """Pair each line with the earliest lines that have one of its common prefix words in their own prefix."""
     postings = lines.select(F.explode_outer("prefix").alias("key"), F.struct("place", *SKETCH).alias("line"))
-    postings = postings.where(F.shiftright("key", HASH_BITS) >= common_level)
+    postings = postings.where(is_common)
     paired = join_groups(postings, postings.groupBy("key").agg(F.min("line").alias("earliest")), ["key"])
     paired = paired.where((F.col("line.row") != F.col("earliest.row")) & similarity.is_possible("line", "earliest"))
     return paired.select(F.col("line.row").alias("one"), F.col("earliest.row").alias("other")).distinct()
 
 
-def _join_prefixes(lines: DataFrame, similarity: _Similarity) -> DataFrame:
+def _join_prefixes(lines: DataFrame, is_common: Column, similarity: _Similarity, scratch: Scratch) -> DataFrame:
     """The pairs that pass all filters and of which at least one line is still ``open``.
 
     A word's ``reach`` is the greatest overlap that can follow if the shared words begin no earlier. The shorter line
-    of a pair only offers its ``core``, the words that would do against a line of its own size. Core and rest are
-    joined apart, so that no word is shuffled twice.
+    of a pair only offers its *core*, the words that would do against a line of its own size. Core and rest are joined
+    apart, so that no word is shuffled twice. The common words of settled lines only ever meet those of open ones, so
+    the members of a large group are not even tried against each other.
     """
     size = F.col("size")
     postings = lines.select(F.posexplode_outer("prefix").alias("position", "key"), "open", *SKETCH).select(
         F.shiftright("key", HASH_BITS - JOIN_HASH_BITS).alias("word"),
+        is_common.alias("common"),
         "open",
         (size - F.col("position") + similarity.extra_matches(size)).alias("reach"),
         *SKETCH,
     )
     in_core = similarity.is_met(F.col("reach"), size, size)
-    reach = F.least("short.reach", "long.reach")
-    short, long = F.col("short.size"), F.col("long.size")
+    core, rest = (postings.where("open OR NOT common").where(part) for part in (in_core, ~in_core))
+    crowds = postings.where("common AND NOT open")
+    visitors = attach(postings.where("common AND open"), scratch.table(crowds[["word"]].distinct()), ["word"], "semi")
+    sides = [(core, core), (core, rest), (crowds, visitors), (visitors, crowds)]
+    meetings = reduce(DataFrame.union, (_meet(short, long, similarity) for short, long in sides))
+    shared = meetings.groupBy("one", "other", "size").count()
+    return shared.where(F.col("count") > similarity.extra_matches(size)).select("one", "other")
+
+
+def _meet(short: DataFrame, long: DataFrame, similarity: _Similarity) -> DataFrame:
+    """A row per word that two lines share and that passes the filters, with the ``size`` of the shorter line."""
+    size, long_size = F.col("short.size"), F.col("long.size")
     conditions = [
         F.col("short.word") == F.col("long.word"),
-        similarity.is_met(reach, short, long),
+        similarity.is_met(F.least("short.reach", "long.reach"), size, long_size),
         similarity.is_possible("short", "long"),
-        (short < long) | ((short == long) & (F.col("short.row") < F.col("long.row"))),
+        (size < long_size) | ((size == long_size) & (F.col("short.row") < F.col("long.row"))),
         F.col("short.open") | F.col("long.open"),
     ]
-    core, rest = postings.where(in_core), postings.where(~in_core)
-    pair = F.col("short.row").alias("one"), F.col("long.row").alias("other"), short
-    within, beyond = (core.alias("short").join(side.alias("long"), conditions).select(*pair) for side in (core, rest))
-    shared = within.union(beyond).groupBy("one", "other", "size").count()
-    return shared.where(F.col("count") > similarity.extra_matches(size)).select("one", "other")
+    met = short.alias("short").join(long.alias("long"), conditions)
+    return met.select(F.col("short.row").alias("one"), F.col("long.row").alias("other"), size)
 
 
 def _verify(
