@@ -16,8 +16,9 @@ _SUBQUERY = re.compile(r"\{\{(\w+)\.(\w+)\}\}")
 
 def sql_definition(job: Callable) -> str | None:
     """The SQL that defines a job's result, or None where the result is an estimate or otherwise open."""
+    package = job.__module__.rpartition(".")[0]
     try:
-        return read_definition(job.__module__.rpartition(".")[0], job.__name__)
+        return read_definition(package, job.__name__) if package else None
     except FileNotFoundError:
         return None
 
