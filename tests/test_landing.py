@@ -150,7 +150,7 @@ def test_crowd_dumps_drift_in_columns_and_types(spark, area):
     }
     other = {"a.parquet": parquet_bytes(id=[9], price_is_discounted=[False], location_osm_lat=[NAN])}
     dump = fetched(spark, "crowd_reports", files)
-    for landed in (dump, fetched(spark, "crowd_reports", other, 9, fetched_at=EARLIER), dump):
+    for landed in (dump.where("file_id < 3"), fetched(spark, "crowd_reports", other, 9, fetched_at=EARLIER), dump):
         jobs.CROWD.run(area, landed)
     assert rows_of(area.table("crowd_prices"), "id", "price", "date", "owner") == [
         (1, 1.5, day("2024-02-29"), None),
