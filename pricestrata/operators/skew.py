@@ -26,7 +26,7 @@ CROWDED_CELL_ROWS = Limit("spark.pricestrata.crowdedCellRows", 256)
 SPREAD_ABOVE_BYTES = Limit("spark.pricestrata.spreadAboveBytes", 2 * 1024 * 1024)
 FEW_FILES = Limit("spark.pricestrata.fewFiles", 64)
 
-GATHER_BELOW_BYTES = 1024 * 1024 * 1024
+TINY_BYTES = 512 * 1024
 SPREAD_BELOW_BYTES_PER_CORE = 512 * 1024 * 1024
 KEY_BUCKETS = 4096
 HOT_FACTOR = 4
@@ -85,18 +85,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
     """Read a scan that is not worth spreading in a single task, so that grouping it needs no shuffle."""
-    return rows.coalesce(1) if _is_tiny(rows) else rows
-
-
-def in_few_files(rows: DataFrame, *folders: str) -> DataFrame:
-    """Bring the rows of each folder together before a small write. In a large one, every task fills its own files."""
-    if _is_tiny(rows):
-        return rows.coalesce(1)
-    return rows.hint("rebalance", *folders) if _estimated_bytes(rows) < GATHER_BELOW_BYTES else rows
-
-
-def _is_tiny(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= SPREAD_ABOVE_BYTES.of(rows.sparkSession)
+    return rows.coalesce(1) if _estimated_bytes(rows) <= TINY_BYTES else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -79,7 +79,8 @@ def rebuild(lake: Lake, specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
     if not (before := lake.raw.count_rows(specs)):
         return {}
     raw = in_one_task_if_tiny(lake.raw.read(specs))
-    after = lake.curated.replace(curate(raw, spec.natural_key), layout_of(spec, raw), spec.sort_order, state)
+    curated = curate(raw, spec.natural_key)
+    after = lake.curated.replace(curated, layout_of(spec, raw), spec.sort_order, state, gather=len(before) > 2)
     return {name: Reduction(name, rows, after[name], spec.keyed) for name, rows in before.items()}
 
 

@@ -22,6 +22,8 @@ from pricestrata.store.layout import layout_of, part_number
 from pricestrata.store.raw import RawFolders
 from pricestrata.store.snapshots import Snapshot, SnapshotTable
 
+FEW_NEW_KEYS = 0.25
+
 
 def upsert(
     table: SnapshotTable,
@@ -46,15 +48,17 @@ def upsert(
 def _winners(snapshot: Snapshot, new: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The new rows that beat all others of their key, stored ones included.
 
-    Of the stored rows, only the keys and recency of the parts concerned are read. While the new keys fit a broadcast,
-    only the stored rows with those keys are shuffled.
+    Of the stored rows, only the keys and recency of the parts concerned are read. If the new keys are few beside them
+    and fit a broadcast, only the stored rows with those keys are shuffled.
     """
     keys = new.select(*map(quoted, identity))
-    bytes_by_part = dict(keys.groupBy(part_number(snapshot.layout)).agg(F.sum(row_bytes())).collect())
-    stored = snapshot.read(bytes_by_part)
+    sizes = F.count("*").alias("rows"), F.sum(row_bytes()).alias("bytes")
+    parts = keys.groupBy(part_number(snapshot.layout)).agg(*sizes).collect()
+    stored = snapshot.read({size.part for size in parts})
     deciding = [name for name in (*identity, *deciding_columns(new.columns, identity)) if name in stored.columns]
     rivals = stored.select(*map(quoted, deciding), F.lit(False).alias("_is_new"))
-    if sum(bytes_by_part.values()) <= BROADCAST_BYTES.of(new.sparkSession):
+    are_few = sum(size.rows for size in parts) < FEW_NEW_KEYS * snapshot.layers[0].rows
+    if are_few and sum(size.bytes for size in parts) <= BROADCAST_BYTES.of(new.sparkSession):
         rivals = join_groups(rivals, F.broadcast(keys), identity, "semi")
     contest = new.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     order = [*latest_first(new.columns, identity), "_is_new"]

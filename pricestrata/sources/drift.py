@@ -26,7 +26,7 @@ from pricestrata.functions.dates import as_date, as_utc_timestamp
 from pricestrata.operators.joins import join_groups
 from pricestrata.operators.skew import FEW_FILES
 from pricestrata.session import Scratch
-from pricestrata.store.footers import few_files, read_footer
+from pricestrata.store.footers import few_files, recorded_schema
 from pricestrata.workers import Batches, map_batches
 
 # All files of one Spark write carry its id in their names, and they all have one shape.
@@ -46,7 +46,7 @@ def read_drifted_folder(
     """
     listing = spark.read.schema("unread int").parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
     files = few_files(listing)
-    samples = _sample_many_files(spark, folder) if files is None else {file: [_literal(file)] for file in files}
+    samples = _sample_many_files(spark, folder) if files is None else _sample_few_files(files)
     shapes = defaultdict(list)
     for shape, paths in zip(run_concurrently(spark, partial(_shape_of, spark), list(samples)), samples.values()):
         shapes[shape] += paths
@@ -86,7 +86,15 @@ def _literal(path: str) -> str:
 
 
 def _shape_of(spark: SparkSession, file: str) -> T.StructType:
-    return read_footer(spark, file).schema or spark.read.parquet(_literal(file)).schema
+    return recorded_schema(spark, file) or spark.read.parquet(_literal(file)).schema
+
+
+def _sample_few_files(files: Iterable[str]) -> dict[str, list[str]]:
+    """One file of each write, with patterns for all its files."""
+    sample_of, samples = {}, defaultdict(list)
+    for file in files:
+        samples[sample_of.setdefault(re.sub(_WRITE_ID, r"\1", file), file)].append(_literal(file))
+    return samples
 
 
 def _sample_many_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
-from typing import NamedTuple
+from collections.abc import Callable
+from contextlib import closing
+from functools import lru_cache
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +17,17 @@ from pricestrata.operators.skew import FEW_FILES
 SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 
 
-class Footer(NamedTuple):
-    """``schema`` is the one that Spark recorded when it wrote the file; None for other writers' files."""
-
-    rows: int
-    schema: StructType | None
-
-
 def few_files(rows: DataFrame) -> list[str] | None:
     """The paths that a DataFrame reads, unless they are many: those never leave the JVM."""
     files = rows._jdf.inputFiles()
     return sorted(map(unquote, files)) if len(files) <= FEW_FILES.of(rows.sparkSession) else None
 
 
-def read_footer(spark: SparkSession, file: str) -> Footer:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(file)
-    inputs = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(
-        inputs.fromPath(path, spark._jsc.hadoopConfiguration())
-    )
-    try:
+def recorded_schema(spark: SparkSession, file: str) -> StructType | None:
+    """The schema that Spark recorded when it wrote a file; None for other writers' files."""
+    with closing(_opener(spark)(file)) as reader:
         recorded = reader.getFileMetaData().getKeyValueMetaData().get(SPARK_SCHEMA_KEY)
-        return Footer(reader.getRecordCount(), recorded and StructType.fromJson(json.loads(recorded)).toNullable())
-    finally:
-        reader.close()
+    return recorded and StructType.fromJson(json.loads(recorded)).toNullable()
 
 
 def count_parquet_rows(spark: SparkSession, *folders: str) -> int:
@@ -46,4 +36,19 @@ def count_parquet_rows(spark: SparkSession, *folders: str) -> int:
         return 0
     rows = spark.read.schema("unread int").parquet(*folders, recursiveFileLookup=True)
     files = few_files(rows)
-    return rows.count() if files is None else sum(read_footer(spark, file).rows for file in files)
+    return rows.count() if files is None else sum(_rows_in(spark, file) for file in files)
+
+
+def _rows_in(spark: SparkSession, file: str) -> int:
+    with closing(_opener(spark)(file)) as reader:
+        return reader.getRecordCount()
+
+
+@lru_cache(maxsize=8)
+def _opener(spark: SparkSession) -> Callable[[str], Any]:
+    """Looking up the JVM's classes and building the reader's options cost more than reading a footer."""
+    configuration, as_path = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    as_input = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(configuration).build()
+    open_file = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    return lambda file: open_file(as_input(as_path(file), configuration), options)

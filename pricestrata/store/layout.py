@@ -48,8 +48,8 @@ def parts_of(rows: DataFrame, layout: str) -> list[int]:
 def sorted_in_folders(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Sort each task's rows for a write that is partitioned by ``folders``, and then by what they have of ``order``.
 
-    The folder columns pass through a one-row generator. Otherwise the optimiser would take a constant one out of the
-    sort, and the writer would answer with a sort of its own, by the folders alone.
+    The folder columns are made to look variable. Otherwise the optimiser would take a constant one out of the sort,
+    and the writer would answer with a sort of its own, by the folders alone.
     """
-    opaque = rows.select(*map(quoted, rows.drop(*folders).columns), F.inline(F.array(F.struct(*folders))))
+    opaque = rows.withColumns({name: F.expr(f"if(spark_partition_id() < 0, NULL, {name})") for name in folders})
     return opaque.sortWithinPartitions(*folders, *(quoted(name) for name in order if name in rows.columns))

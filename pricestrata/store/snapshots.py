@@ -26,11 +26,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from pricestrata.functions import quoted
 from pricestrata.operators.dedup import keep_first
 from pricestrata.operators.joins import join_groups
-from pricestrata.operators.skew import in_few_files
 from pricestrata.reporting import empty_frame
 from pricestrata.store.folders import Folder, Manifests
 from pricestrata.store.footers import count_parquet_rows
-from pricestrata.store.layout import IN_ONE_PART, by_period, part_number, period_of, sorted_in_folders
+from pricestrata.store.layout import IN_ONE_PART, MONTHS_PER_PART, by_period, part_number, period_of, sorted_in_folders
 
 WITHDRAWN = "_withdrawn"
 # Beyond this many patches, the newest are merged.
@@ -82,7 +81,7 @@ class Snapshot:
     def patch(self, rows: DataFrame, key: Sequence[str], built_from: Mapping[str, Any] | None = None) -> None:
         """Let rows, one per key, replace the stored ones of their keys. Without any, the table keeps its files."""
         added = (field for field in rows.schema if field.name not in (*self.schema.names, WITHDRAWN))
-        layer = self.table.write_layer(rows, self.layout, key, is_patch=True)
+        layer = self.table.write_layer(rows, self.layout, key, gather=True)
         changed = replace(self, built_from=built_from)
         if layer.rows:
             schema = StructType([*self.schema, *added])
@@ -103,7 +102,7 @@ class Snapshot:
         while first and sum(layer.rows for layer in self.layers[first:]) >= self.layers[first - 1].rows:
             first -= 1
         rows = self._newest(self.layers[first:], None) if first else self.read()
-        merged = self.table.write_layer(rows, self.layout, self.key, is_patch=bool(first))
+        merged = self.table.write_layer(rows, self.layout, self.key, gather=True)
         return replace(self, layers=(*self.layers[:first], merged))
 
     def _newest(self, patches: Sequence[Layer], parts: Collection[int] | None) -> DataFrame:
@@ -172,10 +171,13 @@ class SnapshotTable:
         last = self.manifests.latest()
         Snapshot(self, last["number"] if last else 0, schema, layout, (base,), built_from=built_from).commit()
 
-    def write_layer(self, rows: DataFrame, layout: str, order: Sequence[str], is_patch: bool = False) -> Layer:
-        """Write a new version folder, which no reader sees yet."""
+    def write_layer(self, rows: DataFrame, layout: str, order: Sequence[str], gather: bool = False) -> Layer:
+        """Write a new version folder, which no reader sees yet.
+
+        Every task writes a file to each part. If those would be small, ``gather`` first brings each part together.
+        """
         version = _new_version()
-        _write_parts(rows, self.folder / version, [], layout, order, is_patch)
+        _write_parts(rows, self.folder / version, [], layout, order, gather)
         return self.measure_layer(version)
 
     def measure_layer(self, path: str) -> Layer:
@@ -229,10 +231,11 @@ class CuratedLayer:
         layout: str = IN_ONE_PART,
         order: Sequence[str] = (),
         built_from: Mapping[str, Any] | None = None,
+        gather: bool = True,
     ) -> dict[str, int]:
         """Replace the snapshot of each dataset named in column ``dataset``, all in one job; return their sizes."""
         version = self.root / _new_version()
-        _write_parts(rows, version, ["dataset"], layout, order, is_patch=False)
+        _write_parts(rows, version, ["dataset"], layout, order, gather)
         schema = StructType([field for field in rows.schema if field.name != "dataset"])
         sizes = {}
         for folder in version.glob("dataset=*"):
@@ -256,9 +259,10 @@ def _differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
 
 
 def _write_parts(
-    rows: DataFrame, folder: Folder, outer: list[str], layout: str, order: Sequence[str], is_patch: bool
+    rows: DataFrame, folder: Folder, outer: list[str], layout: str, order: Sequence[str], gather: bool
 ) -> None:
     folders = [*outer, "part"]
     placed = rows.select("*", part_number(layout))
-    placed = placed.hint("rebalance", *folders) if is_patch else in_few_files(placed, *folders)
+    if gather or MONTHS_PER_PART.of(rows.sparkSession) < 12:
+        placed = placed.hint("rebalance", *folders)
     sorted_in_folders(placed, folders, order).write.parquet(folder.path, partitionBy=folders)
