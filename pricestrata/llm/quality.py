@@ -8,6 +8,7 @@ Everything is a Spark SQL expression, and judging a document needs no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -129,26 +130,36 @@ def _repeats(values: Column) -> Column:
 
 
 def _words_in_repeated_windows(all_words: Column) -> Column:
-    """Hashes clear most texts at little cost. In the others, sorting the windows brings equal ones together."""
-    starts = F.sequence(F.lit(1), F.size(all_words) - REPEAT_WINDOW + 1)
+    """Sorting brings equal windows together. A hash of some of their words first clears most texts and most windows."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(all_words, start, REPEAT_WINDOW))
-
-    def has_repeats(hashes: Column) -> Column:
-        return _repeats(F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))) > 0
+    def cheap_hash(start: Column) -> Column:
+        return F.hash(*(F.get(all_words, start + step) for step in range(0, REPEAT_WINDOW, 2)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.words == F.get(ordered, at - 1).words) | (entry.words == F.get(ordered, at + 1).words)
+    def suspects(hashes: Column) -> Column:
+        with_starts = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), 32) + start)
+        alike = _with_twins(with_starts, lambda entry: F.shiftright(entry, 32))
+        return F.when(_repeats(hashes) > 0, F.transform(alike, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int")))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def window(start: Column) -> Column:
+        content = F.concat_ws(" ", F.slice(all_words, start + 1, REPEAT_WINDOW))
+        return F.struct(content.alias("words"), start.alias("start"))
 
     def covered(repeated: Column) -> Column:
         gains = F.transform(repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    windows = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("start")))
-    exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    suspect = let(F.transform(all_words, lambda word: F.xxhash64(word)), has_repeats)
-    return F.when(F.size(all_words) <= REPEAT_WINDOW, 0).when(suspect, exact).otherwise(0)
+    hashes = F.transform(F.sequence(F.lit(0), F.size(all_words) - REPEAT_WINDOW), cheap_hash)
+    repeated = _with_twins(F.transform(let(hashes, suspects), window), lambda entry: entry.words)
+    return F.coalesce(F.when(F.size(all_words) > REPEAT_WINDOW, let(F.sort_array(repeated.start), covered)), F.lit(0))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
+
+    def keep_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), keep_twins)
