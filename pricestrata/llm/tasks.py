@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from pricestrata.workers import Batches, map_batches
 
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 COUNTERS_PER_ROW = 2048
 
 
@@ -30,6 +30,7 @@ def bounded(batches: Batches, column: str = "text") -> Batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def count_buckets(
