@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pricestrata.errors import UsageError
 from pricestrata.landing.area import LandingArea
 from pricestrata.landing.jobs import LANDINGS, TEXT
 from pricestrata.landing.text import LATIN_1_FEEDS, is_named, lines_with_replaced_bytes
@@ -45,14 +46,17 @@ def _run_of(area: LandingArea, folder: str, feed: str, fetched_at: dt.datetime |
     """Give a folder's files their ids, which are reserved first, so that a second landing gets the same."""
     listing = area.spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     newest = F.unix_micros(F.max("modificationTime"))
-    count, names_hash, micros = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length")), newest).first()
+    count, files_hash, micros = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length")), newest).first()
     fetched_at = fetched_at or dt.datetime.fromtimestamp(0, dt.UTC) + dt.timedelta(microseconds=micros or 0)
 
     reservations = Manifests(Folder(area.spark, area.data_dir) / "_landed_folders")
     last = reservations.latest()
-    first_ids, name = last["first_ids"] if last else {}, f"{feed} {fetched_at.timestamp()} {names_hash}"
-    if name not in first_ids:
+    runs, name = last["runs"] if last else {}, f"{feed} {fetched_at.timestamp()} {Folder(area.spark, folder).uri}"
+    if name not in runs:
         in_tables = (area.table(table).agg(F.max(column)).first()[0] or 0 for table, column in ID_COLUMNS.items())
-        first_ids[name] = max(last["last_id"] if last else 0, *in_tables) + 1
-        reservations.add({"first_ids": first_ids, "last_id": first_ids[name] + count - 1}, last)
-    return Run(feed, fetched_at, mode, first_ids[name])
+        last_id = max(last["last_id"] if last else 0, *in_tables)
+        runs[name] = {"first_id": last_id + 1, "files": files_hash}
+        reservations.add({"runs": runs, "last_id": last_id + count}, last)
+    if runs[name]["files"] != files_hash:
+        raise UsageError(f"{folder} had other files when it landed as this run. Land it with another fetch time.")
+    return Run(feed, fetched_at, mode, runs[name]["first_id"])

@@ -15,10 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pricestrata import Lake
+from pricestrata import Lake, UsageError
 from pricestrata.cli import main
 from pricestrata.landing import jobs
 from pricestrata.landing.area import LandingArea
+from pricestrata.landing.downloads import land_folder
 from pricestrata.landing.drugs import release_cells
 from pricestrata.plans.end_to_end import land_and_refresh, refresh_from_fetched_files
 from pricestrata.plans.refresh import RefreshOptions
@@ -207,6 +208,16 @@ def test_a_failed_landing_fails_its_datasets_and_unusable_files_fail_none(spark,
     assert statuses == {"grocery_products": "FAIL", "drug_pricing": "PASS", "crowd_reports": "PASS"}
 
 
+def test_a_run_whose_folder_has_changed_is_refused_instead_of_doubled(area, tmp_path):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "B.json").write_text("{}")
+    land_folder(area, str(tmp_path / "pages"), "macro_cpi", FETCHED)
+    (tmp_path / "pages" / "A.json").write_text("{}")
+    with pytest.raises(UsageError, match="other files"):
+        land_folder(area, str(tmp_path / "pages"), "macro_cpi", FETCHED)
+    assert rows_of(area.table("api_pages"), "request") == [("B",)]
+
+
 def test_the_command_line_leads_from_folders_to_curated_rows(spark, tmp_path):
     product = {"upc": "01", "description": "Milk", "items": [{"price": {"regular": 2}}]}
     folders = {
