@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pricestrata.llm.columns import with_fields
 from pricestrata.llm.hashing import code_points, ngram_buckets
 from pricestrata.llm.tasks import count_buckets
+from pricestrata.operators.dedup import rank_top
+from pricestrata.session import materialize
 from pricestrata.workers import ship_library
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 3, 4)
 FEATURE_BITS = 16
 CLUSTERING_STEPS = 10
+SPARE_HASHES = 30
 SCORE_BINS = 1000
 MOST_MODEL_BYTES = 512 * 1024 * 1024
 
@@ -143,11 +146,15 @@ def _unit_vector(text: str, idf: np.ndarray) -> Vector:
 
 
 def _sample(examples: DataFrame, size: int) -> DataFrame:
-    """The texts with the least hashes in each language. They are chosen first, so that no others are shuffled."""
+    """The texts with the least hashes in each language. They are chosen first, so that no others are shuffled.
+
+    Hashes are spread evenly, so their number tells where to cut to leave a few times ``size`` for exact ranking.
+    """
     hashed = examples.withColumn("hash", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = hashed.select("lang", "hash").distinct().withColumn("rank", rank)
-    chosen = ranked.where(F.col("rank") <= size).drop("rank")
+    hashes = materialize(hashed.select("lang", "hash").distinct(), "hashes")
+    is_low = (F.col("hash") / 2.0**64 + 0.5) * F.col("count") <= 2 * size + SPARE_HASHES
+    candidates = hashes.join(F.broadcast(hashes.groupBy("lang").count()), "lang").where(is_low)
+    chosen = rank_top(candidates, ["lang"], ["hash"], size, "rank").select("lang", "hash")
     return hashed.join(F.broadcast(chosen), ["lang", "hash"], "semi").drop("hash").distinct()
 
 
