@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ RARITY_LEVELS_PER_DOUBLING = 2
 # A word's sort key holds its rarity level above this many bits of its hash. The join needs fewer of them.
 HASH_BITS, JOIN_HASH_BITS = 56, 40
 WORDS_PER_EXTRA_MATCH = 64
+RARE_SPACES = "\t\v\f\r"
 SKETCH = ["row", "size", "low_bits", "high_bits"]
 
 
@@ -44,7 +47,8 @@ def dedup_lines(
     in id and text are one document and get the same result. An empty table gives an empty result.
 
     Args:
-        rarity_buckets: the number of counters that rank the words of all documents by rarity.
+        rarity_buckets: the number of counters that rank the words of all documents by rarity, rounded up to a power
+            of two.
         common_above: the count from which the lines with a word in their prefix are first compared with the earliest
             of them. That settles a large group of near copies without pairing its members.
 
@@ -55,13 +59,13 @@ def dedup_lines(
     texts = docs.select(document.alias("document"), F.col("text").alias("text"))
 
     with Scratch(docs.sparkSession) as scratch:
-        sketches = _sketch_lines(texts, _rarity_levels(texts, rarity_buckets), similarity)
-        lines = with_original(scratch.table(numbered(sketches)).where(F.col("size") > 0), "place", scratch)
+        sketches = scratch.table(numbered(_sketch_lines(texts, _rarity_levels(texts, rarity_buckets), similarity)))
+        lines = with_original(sketches.where(F.col("size") > 0), "place", scratch)
         copies = lines.where(F.col("place") > F.col("original.place"))
         originals = lines.where(F.col("row") == F.col("original.row"))
 
         def later_matches(candidates: DataFrame) -> DataFrame:
-            return _verify(scratch.table(candidates), originals, texts, similarity, scratch)
+            return _verify(scratch.table(candidates), sketches, texts, similarity, scratch)
 
         settled = scratch.table(later_matches(_pair_with_earliest(originals, _level(common_above), similarity)))
         flagged = attach(originals, settled.select("row", F.lit(True).alias("settled")), ["row"], "left")
@@ -95,17 +99,28 @@ class _Similarity:
         """By how many words a prefix is lengthened, and so how many more it shares with that of any larger match."""
         return (size / max(WORDS_PER_EXTRA_MATCH, math.ceil(2 / self.threshold))).cast("int")
 
-    def is_possible(self, one: str, other: str) -> Column:
-        """The length and bitmap filters on two sketches: each differing bit stands for a word that one line lacks."""
+    def largest_partner(self, overlap: Column, size: Column) -> Column:
+        """The largest set that can match one of ``size`` by sharing no more than ``overlap`` of its words."""
+        above, below = self.threshold.as_integer_ratio()
+        both_sizes = F.call_function("div", (above + below) * F.least(overlap, size).cast("bigint"), F.lit(above))
+        return F.least(both_sizes - size, F.lit(2**31 - 1)).cast("int")
+
+    def bitmaps_agree(self, one: str, other: str) -> Column:
+        """The bitmap filter on two sketches: each differing bit stands for a word that one line lacks."""
         size, other_size = F.col(f"{one}.size"), F.col(f"{other}.size")
         low, high = (F.bit_count(F.col(f"{one}.{bits}").bitwiseXOR(F.col(f"{other}.{bits}"))) for bits in SKETCH[2:])
-        by_bitmap = F.shiftright(size + other_size - low - high, 1)
-        return self.is_met(F.least(size, other_size), size, other_size) & self.is_met(by_bitmap, size, other_size)
+        return self.is_met(F.shiftright(size + other_size - low - high, 1), size, other_size)
+
+    def is_possible(self, one: str, other: str) -> Column:
+        """The length and bitmap filters on two sketches."""
+        size, other_size = F.col(f"{one}.size"), F.col(f"{other}.size")
+        return self.is_met(F.least(size, other_size), size, other_size) & self.bitmaps_agree(one, other)
 
 
-def _words_of_line(line: Column) -> Column:
-    """Splitting at a single character is much faster than matching words, and other white space is rare."""
-    return F.array_remove(F.split(F.regexp_replace(line, r"[\x09-\x0D]", " "), " "), "")
+def _with_plain_spaces(text: Column) -> Column:
+    """Splitting at a single character is much faster than matching words, and few texts have other white space."""
+    has_others = reduce(or_, map(text.contains, RARE_SPACES))
+    return F.when(has_others, F.regexp_replace(text, f"[{RARE_SPACES}]", " ")).otherwise(text)
 
 
 def _level(count: int) -> int:
@@ -114,31 +129,39 @@ def _level(count: int) -> int:
 
 def _rarity_levels(texts: DataFrame, buckets: int) -> list[int]:
     """The logarithm of each bucket's word count. Sharing a bucket blurs the order, but any one order is exact."""
-    occurrences = texts.select(F.explode(_words_of_line(F.col("text"))).alias("word"))
-    levels = [0] * buckets
-    for bucket, count in occurrences.groupBy(F.pmod(F.hash("word"), F.lit(buckets))).count().collect():
+    levels = [0] * (1 << (buckets - 1).bit_length())
+    one_line = F.replace(_with_plain_spaces(F.col("text")), F.lit("\n"), F.lit(" "))
+    occurrences = texts.select(F.explode_outer(F.split(one_line, " ")).alias("word")).where(F.octet_length("word") > 0)
+    for bucket, count in occurrences.groupBy(F.xxhash64("word").bitwiseAND(len(levels) - 1)).count().collect():
         levels[bucket] = _level(count)
     return levels
 
 
 def _sketch_lines(texts: DataFrame, levels: list[int], similarity: _Similarity) -> DataFrame:
-    """All that the filters need of each line, at a fraction of its size."""
-    table = constant_array(levels, "tinyint")
+    """All that the filters need of each line, at a fraction of its size.
+
+    Spark interprets the functions that it applies to array elements, so a word is only hashed there. All further
+    steps see each distinct hash of a line once.
+    """
+    table = constant_array(levels, "bigint")
 
-    def sort_key(word: Column) -> Column:
-        level = F.coalesce(F.get(table, F.pmod(F.hash(word), F.lit(len(levels)))).cast("bigint"), F.lit(0))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS))
+    def sort_key(hashed: Column) -> Column:
+        # An array that cannot hold nulls is sorted as primitive numbers.
+        level = F.coalesce(table[hashed.bitwiseAND(len(levels) - 1)], F.lit(0))
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - HASH_BITS))
 
     def parities(half: int) -> Column:
         flips = constant_array((_bit(bit - 64 * half) for bit in range(128)), "bigint")
         empty = F.lit(0).cast("bigint")
         return F.aggregate("keys", empty, lambda bits, key: bits.bitwiseXOR(flips[key.bitwiseAND(127)]))
 
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    all_lines = F.split(_with_plain_spaces(F.col("text")), "\n")
+    lines = texts.select("document", F.posexplode(all_lines).alias("line_no", "line"))
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
     ordered = lines.select(
         F.struct("document", "line_no").alias("place"),
         F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
-        F.sort_array(F.array_distinct(F.transform(_words_of_line(F.col("line")), sort_key))).alias("keys"),
+        F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), sort_key)).alias("keys"),
     )
     return ordered.select(
         "place",
@@ -167,31 +190,32 @@ def _pair_with_earliest(lines: DataFrame, common_level: int, similarity: _Simila
 def _join_prefixes(lines: DataFrame, similarity: _Similarity) -> DataFrame:
     """The pairs that pass all filters and of which at least one line is still ``open``.
 
-    A word's ``reach`` is the greatest overlap that can follow if the shared words begin no earlier. The shorter line
-    of a pair only offers its ``core``, the words that would do against a line of its own size. Core and rest are
-    joined apart, so that no word is shuffled twice.
+    A word's ``limit`` is the largest line that can match if the shared words begin no earlier, so the length and
+    positional filters cost two comparisons a pair. The shorter line of a pair passes them only with its ``core``, the
+    words that would do against a line of its own size. Core and rest are joined apart, so no word is shuffled twice.
     """
     size = F.col("size")
+    reach = size - F.col("position") + similarity.extra_matches(size)
     postings = lines.select(F.posexplode_outer("prefix").alias("position", "key"), "open", *SKETCH).select(
         F.shiftright("key", HASH_BITS - JOIN_HASH_BITS).alias("word"),
         "open",
-        (size - F.col("position") + similarity.extra_matches(size)).alias("reach"),
+        similarity.largest_partner(reach, size).alias("limit"),
         *SKETCH,
     )
-    in_core = similarity.is_met(F.col("reach"), size, size)
-    reach = F.least("short.reach", "long.reach")
-    short, long = F.col("short.size"), F.col("long.size")
+    in_core = F.col("limit") >= size
     conditions = [
-        F.col("short.word") == F.col("long.word"),
-        similarity.is_met(reach, short, long),
-        similarity.is_possible("short", "long"),
-        (short < long) | ((short == long) & (F.col("short.row") < F.col("long.row"))),
-        F.col("short.open") | F.col("long.open"),
+        F.col("one.word") == F.col("other.word"),
+        F.col("one.size") <= F.col("other.limit"),
+        F.col("other.size") <= F.col("one.limit"),
+        similarity.bitmaps_agree("one", "other"),
+        F.col("one.open") | F.col("other.open"),
     ]
     core, rest = postings.where(in_core), postings.where(~in_core)
-    pair = F.col("short.row").alias("one"), F.col("long.row").alias("other"), short
-    within, beyond = (core.alias("short").join(side.alias("long"), conditions).select(*pair) for side in (core, rest))
-    shared = within.union(beyond).groupBy("one", "other", "size").count()
+    within = core.alias("one").join(core.alias("other"), [F.col("one.row") < F.col("other.row"), *conditions])
+    beyond = rest.alias("one").join(core.alias("other"), conditions)
+    shorter = F.least("one.size", "other.size").alias("size")
+    pair = F.least("one.row", "other.row").alias("one"), F.greatest("one.row", "other.row").alias("other"), shorter
+    shared = within.select(*pair).union(beyond.select(*pair)).groupBy("one", "other", "size").count()
     return shared.where(F.col("count") > similarity.extra_matches(size)).select("one", "other")
 
 
@@ -206,17 +230,20 @@ def _verify(
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("line", F.get(all_lines, line.line_no)))
 
+    def words(line: str) -> Column:
+        return F.array_remove(F.split(line, " "), "")
+
     found = attach(texts, wanted, ["document"]).select("document", F.inline(let(F.split("text", "\n"), pick)))
-    found = scratch.table(found.select(F.struct("document", "line_no").alias("place"), "row", "line").distinct())
+    place, plain = F.struct("document", "line_no").alias("place"), _with_plain_spaces(F.col("line")).alias("line")
+    found = found.select(place, "row", plain).distinct()
+    found = scratch.table(found.withColumn("size", F.size(F.array_distinct(words("line")))))
     for side in ("one", "other"):
-        columns = F.struct("place", "row").alias(f"{side}_place"), F.col("line").alias(f"{side}_line")
-        pairs = join_groups(pairs, found.select(F.col("row").alias(side), *columns), [side])
-
-    def are_similar(sets: Column) -> Column:
-        return similarity.is_met(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]), F.size(sets[1]))
+        named = found.select("row", F.struct("place", "row"), "line", "size")
+        pairs = join_groups(pairs, named.toDF(side, f"{side}_place", f"{side}_line", f"{side}_size"), [side])
 
-    sets = F.array(*(F.array_distinct(_words_of_line(F.col(f"{side}_line"))) for side in ("one", "other")))
-    later = pairs.where(let(sets, are_similar)).select(F.greatest("one_place", "other_place").alias("later"))
+    overlap = F.size(F.array_intersect(words("one_line"), words("other_line")))
+    similar = pairs.where(similarity.is_met(overlap, F.col("one_size"), F.col("other_size")))
+    later = similar.select(F.greatest("one_place", "other_place").alias("later"))
     return later.select("later.*").distinct()
 
 
