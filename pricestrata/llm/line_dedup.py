@@ -28,6 +28,8 @@ RARITY_LEVELS_PER_DOUBLING = 2
 # A word's sort key holds its rarity level above this many bits of its hash. The join needs fewer of them.
 HASH_BITS, JOIN_HASH_BITS = 56, 40
 WORDS_PER_EXTRA_MATCH = 64
+# A common word has a crowd if its prefix lines number at least this share of the count that makes it common.
+CROWD_SHARE = 0.25
 RARE_SPACES = "\t\v\f\r"
 SKETCH = ["row", "size", "low_bits", "high_bits"]
 
@@ -49,8 +51,8 @@ def dedup_lines(
     Args:
         rarity_buckets: the number of counters that rank the words of all documents by rarity, rounded up to a power
             of two.
-        common_above: the count from which the lines with a word in their prefix are first compared with the earliest
-            of them. That settles a large group of near copies without pairing its members.
+        common_above: the count from which a word may mark a group of near copies. If a crowd of lines has it in their
+            prefix, they are first compared with the earliest of them, and those that match never meet each other.
 
     Neither of the two changes the result.
     """
@@ -67,9 +69,12 @@ def dedup_lines(
         def later_matches(candidates: DataFrame) -> DataFrame:
             return _verify(scratch.table(candidates), sketches, texts, similarity, scratch)
 
-        settled = scratch.table(later_matches(_pair_with_earliest(originals, _level(common_above), similarity)))
-        flagged = attach(originals, settled.select("row", F.lit(True).alias("settled")), ["row"], "left")
-        matched = later_matches(_join_prefixes(flagged.withColumn("open", F.isnull("settled")), similarity))
+        crowd_size = CROWD_SHARE * common_above
+        crowded = scratch.table(_crowded_words(_common_postings(sketches, common_above), crowd_size))
+        crowds = scratch.table(attach(_common_postings(originals, common_above), crowded, ["word"], "semi"))
+        settled = scratch.table(later_matches(_pair_with_earliest(crowds, similarity)))
+        group_words = scratch.table(_crowded_words(crowds.join(settled, "row", "semi"), crowd_size))
+        matched = later_matches(_join_prefixes(_postings(originals, settled, group_words, similarity), similarity))
         removed = copies.select("place").union(settled.select("place")).union(matched.select("place"))
         numbers = F.sort_array(F.collect_set("place.line_no")).alias("removed")
         removals = materialize(removed.groupBy("place.document").agg(numbers), "removed-lines")
@@ -178,31 +183,50 @@ def _bit(position: int) -> int:
     return 0 if not 0 <= position < 64 else 1 << position if position < 63 else -(1 << 63)
 
 
-def _pair_with_earliest(lines: DataFrame, common_level: int, similarity: _Similarity) -> DataFrame:
-    """Pair each line with the earliest lines that have one of its common prefix words in their own prefix."""
-    postings = lines.select(F.explode_outer("prefix").alias("key"), F.struct("place", *SKETCH).alias("line"))
-    postings = postings.where(F.shiftright("key", HASH_BITS) >= common_level)
-    paired = join_groups(postings, postings.groupBy("key").agg(F.min("line").alias("earliest")), ["key"])
+def _prefix_words(lines: DataFrame) -> DataFrame:
+    """A row per line and ``word`` of its prefix, with the word's ``position``. A word's top bits are its level."""
+    exploded = lines.select("*", F.posexplode_outer("prefix").alias("position", "word")).drop("prefix")
+    return exploded.withColumn("word", F.shiftright("word", HASH_BITS - JOIN_HASH_BITS))
+
+
+def _common_postings(lines: DataFrame, common_above: int) -> DataFrame:
+    is_common = F.shiftright("word", JOIN_HASH_BITS) >= _level(common_above)
+    return _prefix_words(lines).where(is_common).select("word", "place", *SKETCH)
+
+
+def _crowded_words(postings: DataFrame, crowd_size: float) -> DataFrame:
+    return postings.groupBy("word").count().where(F.col("count") >= crowd_size).select("word")
+
+
+def _pair_with_earliest(crowds: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Pair each line with the earliest line of every crowd that it is in."""
+    postings = crowds.select("word", F.struct("place", *SKETCH).alias("line"))
+    paired = join_groups(postings, postings.groupBy("word").agg(F.min("line").alias("earliest")), ["word"])
     paired = paired.where((F.col("line.row") != F.col("earliest.row")) & similarity.is_possible("line", "earliest"))
     return paired.select(F.col("line.row").alias("one"), F.col("earliest.row").alias("other")).distinct()
 
 
-def _join_prefixes(lines: DataFrame, similarity: _Similarity) -> DataFrame:
+def _postings(lines: DataFrame, settled: DataFrame, group_words: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The prefix words of all lines. Two of them need to meet only if at least one is ``in_core``.
+
+    A word's ``limit`` is the largest line that can match if the shared words begin no earlier. The shorter line of a
+    pair can thus match only by words that would do against a line of its own size, and these are its core. Under the
+    words of a settled group the lines that are still ``open`` are the core instead, so the group costs linear time.
+    """
+    lines = attach(lines, settled.select("row", F.lit(True).alias("settled")), ["row"], "left")
+    postings = attach(_prefix_words(lines), group_words.withColumn("of_group", F.lit(True)), ["word"], "left")
+    size, is_open = F.col("size"), F.isnull("settled")
+    limit = similarity.largest_partner(size - F.col("position") + similarity.extra_matches(size), size)
+    in_core = F.when(F.isnull("of_group"), limit >= size).otherwise(is_open)
+    return postings.select("word", is_open.alias("open"), limit.alias("limit"), in_core.alias("in_core"), *SKETCH)
+
+
+def _join_prefixes(postings: DataFrame, similarity: _Similarity) -> DataFrame:
     """The pairs that pass all filters and of which at least one line is still ``open``.
 
-    A word's ``limit`` is the largest line that can match if the shared words begin no earlier, so the length and
-    positional filters cost two comparisons a pair. The shorter line of a pair passes them only with its ``core``, the
-    words that would do against a line of its own size. Core and rest are joined apart, so no word is shuffled twice.
+    The two comparisons with a ``limit`` are the length and positional filters. Core and rest are joined apart, so that
+    no word is shuffled twice.
     """
-    size = F.col("size")
-    reach = size - F.col("position") + similarity.extra_matches(size)
-    postings = lines.select(F.posexplode_outer("prefix").alias("position", "key"), "open", *SKETCH).select(
-        F.shiftright("key", HASH_BITS - JOIN_HASH_BITS).alias("word"),
-        "open",
-        similarity.largest_partner(reach, size).alias("limit"),
-        *SKETCH,
-    )
-    in_core = F.col("limit") >= size
     conditions = [
         F.col("one.word") == F.col("other.word"),
         F.col("one.size") <= F.col("other.limit"),
@@ -210,13 +234,13 @@ def _join_prefixes(lines: DataFrame, similarity: _Similarity) -> DataFrame:
         similarity.bitmaps_agree("one", "other"),
         F.col("one.open") | F.col("other.open"),
     ]
-    core, rest = postings.where(in_core), postings.where(~in_core)
+    core, rest = postings.where("in_core"), postings.where(~F.col("in_core"))
     within = core.alias("one").join(core.alias("other"), [F.col("one.row") < F.col("other.row"), *conditions])
     beyond = rest.alias("one").join(core.alias("other"), conditions)
     shorter = F.least("one.size", "other.size").alias("size")
     pair = F.least("one.row", "other.row").alias("one"), F.greatest("one.row", "other.row").alias("other"), shorter
     shared = within.select(*pair).union(beyond.select(*pair)).groupBy("one", "other", "size").count()
-    return shared.where(F.col("count") > similarity.extra_matches(size)).select("one", "other")
+    return shared.where(F.col("count") > similarity.extra_matches(F.col("size"))).select("one", "other")
 
 
 def _verify(

@@ -6,6 +6,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricestrata.llm import line_dedup
 from pricestrata.llm.jobs import deduplicated_lines
@@ -84,6 +85,25 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(verified) < 3 * 2000
 
 
+def test_the_members_of_a_large_group_do_not_meet_in_the_join(spark, monkeypatch):
+    meetings, join = [], line_dedup._join_prefixes
+
+    def counted_join(postings, similarity):
+        per_word = postings.groupBy("word").agg((F.count_if("in_core") * F.count("*")).alias("meetings"))
+        meetings.append(per_word.agg(F.sum("meetings")).first()[0])
+        return join(postings, similarity)
+
+    monkeypatch.setattr(line_dedup, "_join_prefixes", counted_join)
+    base = [f"n{number}" for number in range(40)]
+    rows = [(doc_id, " ".join([*base, f"own{doc_id}"])) for doc_id in range(1000)]
+    # Two lines that are too far from the group's earliest, and match only a shorter and a longer settled member.
+    extra = [f"x{number}" for number in range(12)]
+    rows += enumerate(map(" ".join, [base[:35], base[:30], base + extra[:6], base + extra]), 1000)
+    cleaned = dedup_lines(corpus(spark, rows))
+    assert rows_of(cleaned, "doc_id", "text", "removed_lines") == brute_force(rows, "0.8")
+    assert meetings[0] < 50 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(corpus(spark, []), rarity_buckets=64).count() == 0
 
