@@ -25,6 +25,7 @@ from pricestrata.operators.joins import join_groups
 from pricestrata.session import Scratch, materialize
 
 RARITY_LEVELS_PER_DOUBLING = 2
+COUNTERS_PER_ROW = 1 << 3
 # A word's sort key holds its rarity level above this many bits of its hash. The join needs fewer of them.
 HASH_BITS, JOIN_HASH_BITS = 56, 40
 WORDS_PER_EXTRA_MATCH = 64
@@ -133,12 +134,20 @@ def _level(count: int) -> int:
 
 
 def _rarity_levels(texts: DataFrame, buckets: int) -> list[int]:
-    """The logarithm of each bucket's word count. Sharing a bucket blurs the order, but any one order is exact."""
+    """The logarithm of each bucket's word count. Sharing a bucket blurs the order, but any one order is exact.
+
+    Neighbouring buckets are counted in the columns of one row, which keeps a task's hash table in the CPU's cache.
+    """
     levels = [0] * (1 << (buckets - 1).bit_length())
     one_line = F.replace(_with_plain_spaces(F.col("text")), F.lit("\n"), F.lit(" "))
     occurrences = texts.select(F.explode_outer(F.split(one_line, " ")).alias("word")).where(F.octet_length("word") > 0)
-    for bucket, count in occurrences.groupBy(F.xxhash64("word").bitwiseAND(len(levels) - 1)).count().collect():
-        levels[bucket] = _level(count)
+    hashed = occurrences.select(F.xxhash64("word").bitwiseAND(len(levels) - 1).alias("bucket"))
+    column = F.col("bucket").bitwiseAND(COUNTERS_PER_ROW - 1)
+    counters = [F.sum((column == number).cast("bigint")) for number in range(COUNTERS_PER_ROW)]
+    for first, *counts in hashed.groupBy(F.col("bucket").bitwiseAND(-COUNTERS_PER_ROW)).agg(*counters).collect():
+        for bucket, count in enumerate(counts, first):
+            if count:
+                levels[bucket] = _level(count)
     return levels
 
 
