@@ -12,9 +12,12 @@ most bits of a parity bitmap (Sandes et al., 2017), and long ones must share sev
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +35,7 @@ WORDS_PER_EXTRA_MATCH = 64
 # A common word has a crowd if its prefix lines number at least this share of the count that makes it common.
 CROWD_SHARE = 0.25
 RARE_SPACES = "\t\v\f\r"
-SKETCH = ["row", "size", "low_bits", "high_bits"]
+SKETCH = ["row", "size", "rare_bits", "common_bits"]
 
 
 def dedup_lines(
@@ -114,8 +117,8 @@ class _Similarity:
     def bitmaps_agree(self, one: str, other: str) -> Column:
         """The bitmap filter on two sketches: each differing bit stands for a word that one line lacks."""
         size, other_size = F.col(f"{one}.size"), F.col(f"{other}.size")
-        low, high = (F.bit_count(F.col(f"{one}.{bits}").bitwiseXOR(F.col(f"{other}.{bits}"))) for bits in SKETCH[2:])
-        return self.is_met(F.shiftright(size + other_size - low - high, 1), size, other_size)
+        rare, common = (F.bit_count(F.col(f"{one}.{bits}").bitwiseXOR(F.col(f"{other}.{bits}"))) for bits in SKETCH[2:])
+        return self.is_met(F.shiftright(size + other_size - rare - common, 1), size, other_size)
 
     def is_possible(self, one: str, other: str) -> Column:
         """The length and bitmap filters on two sketches."""
@@ -151,47 +154,51 @@ def _rarity_levels(texts: DataFrame, buckets: int) -> list[int]:
     return levels
 
 
+def _middle_level(levels: list[int]) -> int:
+    """The level below which about half of all word occurrences lie."""
+    distinct, buckets = zip(*sorted(Counter(levels).items()))
+    so_far = list(accumulate(n * 2 ** (level / RARITY_LEVELS_PER_DOUBLING) for level, n in zip(distinct, buckets)))
+    return distinct[bisect_left(so_far, so_far[-1] / 2)]
+
+
 def _sketch_lines(texts: DataFrame, levels: list[int], similarity: _Similarity) -> DataFrame:
     """All that the filters need of each line, at a fraction of its size.
 
-    Spark interprets the functions that it applies to array elements, so a word is only hashed there. All further
-    steps see each distinct hash of a line once.
+    Spark interprets the functions that it applies to array elements, so there are just three such passes: to hash the
+    words, to rank the distinct ones, and to flip a bit for each. Rare and common words have a bitmap each, and are
+    told apart by a boundary key that is sorted in with theirs.
     """
     table = constant_array(levels, "bigint")
+    boundary = F.lit(_middle_level(levels) << HASH_BITS).cast("bigint")
 
     def sort_key(hashed: Column) -> Column:
         # An array that cannot hold nulls is sorted as primitive numbers.
         level = F.coalesce(table[hashed.bitwiseAND(len(levels) - 1)], F.lit(0))
         return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - HASH_BITS))
 
-    def parities(half: int) -> Column:
-        flips = constant_array((_bit(bit - 64 * half) for bit in range(128)), "bigint")
-        empty = F.lit(0).cast("bigint")
-        return F.aggregate("keys", empty, lambda bits, key: bits.bitwiseXOR(flips[key.bitwiseAND(127)]))
+    def flip(bits: Column, key: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int")))
 
     all_lines = F.split(_with_plain_spaces(F.col("text")), "\n")
-    lines = texts.select("document", F.posexplode(all_lines).alias("line_no", "line"))
     hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-    ordered = lines.select(
+    lines = texts.select("document", F.posexplode(all_lines).alias("line_no", "line")).select(
         F.struct("document", "line_no").alias("place"),
         F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
-        F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), sort_key)).alias("keys"),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
     )
+    keys = F.sort_array(F.concat(F.transform("hashes", sort_key), F.array(boundary)))
+    cut = F.array_position("keys", boundary).cast("int")
+    halves = {"rare": F.slice("keys", 1, cut - 1), "common": F.slice("keys", cut + 1, F.col("size"))}
+    ordered = lines.withColumns({"size": F.size("hashes"), "keys": keys}).withColumns(halves)
     return ordered.select(
         "place",
         "digest",
-        F.size("keys").alias("size"),
-        parities(0).alias("low_bits"),
-        parities(1).alias("high_bits"),
-        F.slice("keys", 1, similarity.prefix_length(F.size("keys"))).alias("prefix"),
+        "size",
+        *(F.aggregate(half, F.lit(0).cast("bigint"), flip).alias(f"{half}_bits") for half in halves),
+        F.slice(F.concat(*halves), 1, similarity.prefix_length(F.col("size"))).alias("prefix"),
     )
 
 
-def _bit(position: int) -> int:
-    """The signed 64-bit number with only that bit set, or 0 if there is no such bit."""
-    return 0 if not 0 <= position < 64 else 1 << position if position < 63 else -(1 << 63)
-
-
 def _prefix_words(lines: DataFrame) -> DataFrame:
     """A row per line and ``word`` of its prefix, with the word's ``position``. A word's top bits are its level."""
     exploded = lines.select("*", F.posexplode_outer("prefix").alias("position", "word")).drop("prefix")
