@@ -32,7 +32,7 @@ COUNTERS_PER_ROW = 1 << 3
 # A word's sort key holds its rarity level above this many bits of its hash. The join needs fewer of them.
 HASH_BITS, JOIN_HASH_BITS = 56, 40
 WORDS_PER_EXTRA_MATCH = 64
-# A common word has a crowd if its prefix lines number at least this share of the count that makes it common.
+# Lines with one mark are a crowd if they number at least this share of the count that makes a word common.
 CROWD_SHARE = 0.25
 RARE_SPACES = "\t\v\f\r"
 SKETCH = ["row", "size", "rare_bits", "common_bits"]
@@ -56,7 +56,8 @@ def dedup_lines(
         rarity_buckets: the number of counters that rank the words of all documents by rarity, rounded up to a power
             of two.
         common_above: the count from which a word may mark a group of near copies. If a crowd of lines has it in their
-            prefix, they are first compared with the earliest of them, and those that match never meet each other.
+            prefix, with the same word next in rarity, they are first compared with the earliest of them, and those
+            that match never meet each other.
 
     Neither of the two changes the result.
     """
@@ -74,10 +75,10 @@ def dedup_lines(
             return _verify(scratch.table(candidates), sketches, texts, similarity, scratch)
 
         crowd_size = CROWD_SHARE * common_above
-        crowded = scratch.table(_crowded_words(_common_postings(sketches, common_above), crowd_size))
-        crowds = scratch.table(attach(_common_postings(originals, common_above), crowded, ["word"], "semi"))
+        crowded = scratch.table(_crowded(_marks(sketches, common_above), "mark", crowd_size))
+        crowds = scratch.table(attach(_marks(originals, common_above), crowded, ["mark"], "semi"))
         settled = scratch.table(later_matches(_pair_with_earliest(crowds, similarity)))
-        group_words = scratch.table(_crowded_words(crowds.join(settled, "row", "semi"), crowd_size))
+        group_words = scratch.table(_crowded(crowds.join(settled, "row", "semi"), "word", crowd_size))
         matched = later_matches(_join_prefixes(_postings(originals, settled, group_words, similarity), similarity))
         removed = copies.select("place").union(settled.select("place")).union(matched.select("place"))
         numbers = F.sort_array(F.collect_set("place.line_no")).alias("removed")
@@ -190,34 +191,42 @@ def _sketch_lines(texts: DataFrame, levels: list[int], similarity: _Similarity)
     cut = F.array_position("keys", boundary).cast("int")
     halves = {"rare": F.slice("keys", 1, cut - 1), "common": F.slice("keys", cut + 1, F.col("size"))}
     ordered = lines.withColumns({"size": F.size("hashes"), "keys": keys}).withColumns(halves)
+    by_rarity, prefix_length = F.concat(*halves), similarity.prefix_length(F.col("size"))
     return ordered.select(
         "place",
         "digest",
         "size",
         *(F.aggregate(half, F.lit(0).cast("bigint"), flip).alias(f"{half}_bits") for half in halves),
-        F.slice(F.concat(*halves), 1, similarity.prefix_length(F.col("size"))).alias("prefix"),
+        F.slice(by_rarity, 1, prefix_length).alias("prefix"),
+        F.get(by_rarity, prefix_length).alias("after_prefix"),
     )
 
 
 def _prefix_words(lines: DataFrame) -> DataFrame:
     """A row per line and ``word`` of its prefix, with the word's ``position``. A word's top bits are its level."""
-    exploded = lines.select("*", F.posexplode_outer("prefix").alias("position", "word")).drop("prefix")
+    exploded = lines.select("*", F.posexplode_outer("prefix").alias("position", "word"))
     return exploded.withColumn("word", F.shiftright("word", HASH_BITS - JOIN_HASH_BITS))
 
 
-def _common_postings(lines: DataFrame, common_above: int) -> DataFrame:
+def _marks(lines: DataFrame, common_above: int) -> DataFrame:
+    """The common prefix words, each with a ``mark`` made of itself and of the line's next word by rarity.
+
+    In a large corpus any one word is shared by many unrelated lines. Near copies also agree in the word that follows.
+    """
     is_common = F.shiftright("word", JOIN_HASH_BITS) >= _level(common_above)
-    return _prefix_words(lines).where(is_common).select("word", "place", *SKETCH)
+    next_word = F.coalesce(F.get("prefix", F.col("position") + 1), "after_prefix")
+    mark = F.xxhash64("word", next_word).alias("mark")
+    return _prefix_words(lines).where(is_common).select("word", mark, "place", *SKETCH)
 
 
-def _crowded_words(postings: DataFrame, crowd_size: float) -> DataFrame:
-    return postings.groupBy("word").count().where(F.col("count") >= crowd_size).select("word")
+def _crowded(postings: DataFrame, key: str, crowd_size: float) -> DataFrame:
+    return postings.groupBy(key).count().where(F.col("count") >= crowd_size).select(key)
 
 
 def _pair_with_earliest(crowds: DataFrame, similarity: _Similarity) -> DataFrame:
     """Pair each line with the earliest line of every crowd that it is in."""
-    postings = crowds.select("word", F.struct("place", *SKETCH).alias("line"))
-    paired = join_groups(postings, postings.groupBy("word").agg(F.min("line").alias("earliest")), ["word"])
+    postings = crowds.select("mark", F.struct("place", *SKETCH).alias("line"))
+    paired = join_groups(postings, postings.groupBy("mark").agg(F.min("line").alias("earliest")), ["mark"])
     paired = paired.where((F.col("line.row") != F.col("earliest.row")) & similarity.is_possible("line", "earliest"))
     return paired.select(F.col("line.row").alias("one"), F.col("earliest.row").alias("other")).distinct()
 

@@ -104,6 +104,23 @@ def test_the_members_of_a_large_group_do_not_meet_in_the_join(spark, monkeypatch
     assert meetings[0] < 50 * len(rows)
 
 
+def test_lines_that_share_a_word_by_chance_neither_join_nor_hide_a_crowd(spark, monkeypatch):
+    members, pair = [], line_dedup._pair_with_earliest
+
+    def recorded_pairing(crowds, similarity):
+        members.extend(rows_of(crowds.select("place.document.doc_id").distinct()))
+        return pair(crowds, similarity)
+
+    monkeypatch.setattr(line_dedup, "_pair_with_earliest", recorded_pairing)
+    base, fillers = [f"n{number}" for number in range(10)], [f"filler{number}" for number in range(30)]
+    strangers = [f"{word} {filler}" for word in base for filler in fillers]
+    group = [" ".join([*base, f"own{number}"]) for number in range(50)]
+    rows = list(enumerate([*strangers, *group, " ".join(fillers * 500)]))
+    cleaned = dedup_lines(corpus(spark, rows), rarity_buckets=1 << 14, common_above=32)
+    assert rows_of(cleaned, "doc_id", "text", "removed_lines") == brute_force(rows, "0.8")
+    assert members == [(doc_id,) for doc_id, text in rows if text in group]
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(corpus(spark, []), rarity_buckets=64).count() == 0
 
