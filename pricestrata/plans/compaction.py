@@ -17,13 +17,13 @@ from pricestrata.functions import quoted
 from pricestrata.ingest import crowd
 from pricestrata.operators.dedup import curate, identity_columns
 from pricestrata.operators.joins import join_groups
-from pricestrata.operators.skew import in_one_task_if_tiny
+from pricestrata.operators.skew import KeyRanges, in_one_task_if_tiny
 from pricestrata.registry import DatasetSpec
 from pricestrata.reporting import empty_frame, report_frame
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import Lake, Outcome
-from pricestrata.store.layout import layout_of
+from pricestrata.store.layout import curate_in_parts, layout_of
 from pricestrata.store.snapshots import CuratedLayer
 
 DUPLICATION_LIMIT_PCT = 5.0
@@ -79,15 +79,20 @@ def rebuild(lake: Lake, specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
     if not (before := lake.raw.count_rows(specs)):
         return {}
     raw = in_one_task_if_tiny(lake.raw.read(specs))
-    curated = curate(raw, spec.natural_key)
-    after = lake.curated.replace(curated, layout_of(spec, raw), spec.sort_order, state, gather=len(before) > 2)
+    layout = layout_of(spec, raw)
+    ranges = KeyRanges.plan(raw, identity_columns(raw.columns, spec.natural_key), sum(before.values()))
+    curated = curate_in_parts(raw, spec.natural_key, layout, ranges)
+    after = lake.curated.replace(curated, layout, spec.sort_order, state, gather=len(before) > 2 and not ranges)
     return {name: Reduction(name, rows, after[name], spec.keyed) for name, rows in before.items()}
 
 
 def compact_rows(raw: DataFrame, spec: DatasetSpec, curated: CuratedLayer) -> DataFrame:
     """Rebuild one dataset's snapshot from the given raw rows, and return it as written."""
-    rows = curate(raw.drop("dataset"), spec.natural_key)
-    return curated.table(spec.name).replace(rows, layout_of(spec, rows), spec.sort_order)
+    raw = raw.drop("dataset")
+    layout = layout_of(spec, raw)
+    ranges = KeyRanges.plan(raw, identity_columns(raw.columns, spec.natural_key), raw.count())
+    rows = curate_in_parts(raw, spec.natural_key, layout, ranges)
+    return curated.table(spec.name).replace(rows, layout, spec.sort_order)
 
 
 def measure_duplication(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction]:
