@@ -12,13 +12,13 @@ from pricestrata.datasets import LABOR_CPI, SERIES_KEY
 from pricestrata.functions import quoted
 from pricestrata.operators.dedup import curate, deciding_columns, identity_columns, keep_first, latest_first
 from pricestrata.operators.joins import join_groups, row_bytes
-from pricestrata.operators.skew import BROADCAST_BYTES
+from pricestrata.operators.skew import BROADCAST_BYTES, KeyRanges
 from pricestrata.plans.compaction import Reduction, rebuild
 from pricestrata.registry import DatasetSpec
 from pricestrata.session import work_folder
 from pricestrata.sources.tables import read_table
 from pricestrata.store.lake import Lake, Outcome
-from pricestrata.store.layout import layout_of, part_number
+from pricestrata.store.layout import PART, curate_in_parts, in_stored_order, layout_of, part_number
 from pricestrata.store.raw import RawFolders
 from pricestrata.store.snapshots import Snapshot, SnapshotTable
 
@@ -40,13 +40,16 @@ def upsert(
     identity = identity_columns(curated.columns, key)
     if snapshot := table.current():
         new = batches.select(*map(quoted, curated.columns))
-        snapshot.patch(_winners(snapshot, new, identity), identity, built_from)
+        _add_winners(snapshot, new, identity, built_from)
     else:
-        table.replace(curated, layout, identity, built_from)
+        ranges = KeyRanges.plan(batches, identity, batches.count())
+        table.replace(curate_in_parts(batches, key, layout, ranges), layout, identity, built_from)
 
 
-def _winners(snapshot: Snapshot, new: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The new rows that beat all others of their key, stored ones included.
+def _add_winners(
+    snapshot: Snapshot, new: DataFrame, identity: Sequence[str], built_from: Mapping[str, Any] | None
+) -> None:
+    """Patch in the new rows that beat all others of their key, stored ones included.
 
     Of the stored rows, only the keys and recency of the parts concerned are read. If the new keys are few beside them
     and fit a broadcast, only the stored rows with those keys are shuffled.
@@ -54,15 +57,20 @@ def _winners(snapshot: Snapshot, new: DataFrame, identity: Sequence[str]) -> Dat
     keys = new.select(*map(quoted, identity))
     sizes = F.count("*").alias("rows"), F.sum(row_bytes()).alias("bytes")
     parts = keys.groupBy(part_number(snapshot.layout)).agg(*sizes).collect()
-    stored = snapshot.read({size.part for size in parts})
+    concerned, new_rows = {size.part for size in parts}, sum(size.rows for size in parts)
+    stored, rival_rows = snapshot.read(concerned), sum(layer.rows_in(concerned) for layer in snapshot.layers)
     deciding = [name for name in (*identity, *deciding_columns(new.columns, identity)) if name in stored.columns]
     rivals = stored.select(*map(quoted, deciding), F.lit(False).alias("_is_new"))
-    are_few = sum(size.rows for size in parts) < FEW_NEW_KEYS * snapshot.layers[0].rows
+    are_few = new_rows < FEW_NEW_KEYS * snapshot.layers[0].rows
     if are_few and sum(size.bytes for size in parts) <= BROADCAST_BYTES.of(new.sparkSession):
-        rivals = join_groups(rivals, F.broadcast(keys), identity, "semi")
+        rivals, rival_rows = join_groups(rivals, F.broadcast(keys), identity, "semi"), min(rival_rows, new_rows)
     contest = new.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     order = [*latest_first(new.columns, identity), "_is_new"]
-    return keep_first(contest, identity, order).where("_is_new").drop("_is_new")
+    if ranges := KeyRanges.plan(keys, identity, new_rows + rival_rows):
+        best = in_stored_order(contest, snapshot.layout, ranges, lambda of: keep_first(of, [PART, *identity], order))
+    else:
+        best = keep_first(contest, identity, order)
+    snapshot.patch(best.where("_is_new").drop("_is_new"), identity, built_from, gather=not ranges)
 
 
 def compact_incrementally(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction]:

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricestrata import DATASETS
+from pricestrata.operators.skew import TASK_ROWS
 from pricestrata.plans.incremental import upsert
 from pricestrata.session import shared_folder
 from pricestrata.store.raw import RawFolders
 from pricestrata.store.snapshots import MOST_PATCHES, SnapshotTable
-from tests.support import day, frame, moment, rows_of
+from tests.support import day, frame, moment, physical_plan, rows_of
 
 TODAY = day("2026-09-01")
 BATCH = "dataset string, batch_no int, fetched_at timestamp, value double"
@@ -83,6 +84,28 @@ def test_patches_are_merged_without_bringing_back_withdrawn_rows(spark, table):
     assert len(table.current().layers) <= MOST_PATCHES and table.current().layers[0].rows == 40
 
 
+def test_large_merges_write_bounded_files_of_the_rows_that_win(spark, table, configure, either_size):
+    configure({TASK_ROWS.setting: 100})
+    arrivals = [("a", OLD, range(400)), ("b", NEW, range(200, 600)), ("c", OLD, range(500, 800))]
+    for nth, (value, fetched_at, keys) in enumerate(arrivals):
+        rows = [(key, value, fetched_at, row_id) for row_id, key in enumerate([*keys, *[None] * 20], nth * 1000)]
+        upsert(table, frame(spark, VERSIONS, rows), ["id"], "id % 2")
+    assert rows_of(table.read(), "id", "value") == [(None, "b"), *enumerate("a" * 200 + "b" * 400 + "c" * 200)]
+    assert [layer.rows for layer in table.current().layers] == [401, 401, 200]
+    assert max(pq.read_metadata(file).num_rows for file in table.read().inputFiles()) <= 100
+
+
+@pytest.mark.parametrize(("size", "shuffles"), [(400, 1), (2000, 2)])
+def test_patches_beyond_one_task_are_read_in_key_ranges(spark, table, configure, size, shuffles):
+    configure({TASK_ROWS.setting: 100})
+    table.replace(frame(spark, "id int, value int", [(key, 0) for key in [*range(size), 399]]), "id % 2")
+    table.current().patch(frame(spark, "id int, value int", [(key, 1) for key in range(200)]), ["id"])
+    table.amend(frame(spark, "id int, value int", [(9, 2)]), ["id"], "id % 2", lambda old: old.read().where("id < 10"))
+    assert rows_of(table.read()) == sorted([(9, 2), (399, 0), *((key, int(key < 200)) for key in range(10, size))])
+    plan = physical_plan(table.read())
+    assert "Exchange hashpartitioning" not in plan and plan.count("Exchange rangepartitioning") == shuffles
+
+
 def test_a_batch_gets_sorted_files_by_its_size_and_not_one_per_task(spark, tmp_path):
     raw = RawFolders(spark, str(tmp_path))
     runs = spark.range(4000, numPartitions=20).selectExpr(
