@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricestrata.datasets import MARKET_FOOD, SERIES_KEY
 from pricestrata.functions import all_present
 from pricestrata.operators.dedup import keep_latest, merge_copies
-from pricestrata.operators.skew import KeyLoad
+from pricestrata.operators.skew import KeyLoad, KeyRanges
 from pricestrata.sources.tables import read_table
 
 SERIES = ("dataset", "series_id")
@@ -23,16 +23,22 @@ SIGHTING = (*PRODUCT, "fetched_at")
 
 def market_prices(spark: SparkSession, data_dir: str, grouped_by: Sequence[str] = ()) -> DataFrame:
     """``grouped_by`` names the key columns within which the caller goes on to work, which saves it a shuffle."""
-    return keep_latest(_grouped(read_table(spark, data_dir, "market_prices"), grouped_by), MARKET_FOOD.natural_key)
+    return _latest(read_table(spark, data_dir, "market_prices"), MARKET_FOOD.natural_key, grouped_by)
 
 
 def series_values(spark: SparkSession, data_dir: str, grouped_by: Sequence[str] = ()) -> DataFrame:
     """``grouped_by`` is as for :func:`market_prices`."""
-    return keep_latest(_grouped(read_table(spark, data_dir, "series_history"), grouped_by), OBSERVATION)
+    return _latest(read_table(spark, data_dir, "series_history"), OBSERVATION, grouped_by)
 
 
-def _grouped(raw: DataFrame, key: Sequence[str]) -> DataFrame:
-    return KeyLoad.measure(raw, key).colocate(raw) if key else raw
+def _latest(raw: DataFrame, key: Sequence[str], grouped_by: Sequence[str]) -> DataFrame:
+    """Many rows in uneven groups take two shuffles of bounded tasks, the first of which sheds their copies."""
+    if not grouped_by:
+        return keep_latest(raw, key)
+    load = KeyLoad.measure(raw, grouped_by)
+    if not load.is_even and (ranges := KeyRanges.plan(raw, key, load.size)):
+        return ranges.apply(raw, lambda rows: keep_latest(rows, key)).repartition(ranges.tasks, *grouped_by)
+    return keep_latest(load.colocate(raw), key)
 
 
 def produce_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

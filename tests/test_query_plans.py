@@ -6,11 +6,13 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from pricestrata.analytics import markets, series, shelves
+from pricestrata.analytics import current, markets, series, shelves
 from pricestrata.ingest import energy, farms, food_markets, wide_tables
+from pricestrata.operators.skew import HOT_KEY_ROWS, TASK_ROWS
 from pricestrata.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import day, physical_plan, rows_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -32,6 +34,22 @@ def test_deduplication_and_windows_share_a_shuffle(spark, data_dir, job, shuffle
     assert physical_plan(job(spark, data_dir)).count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize("copies", [0, 1000])
+def test_a_shared_shuffle_gives_each_task_a_bounded_number_of_rows(spark, tmp_path, configure, copies):
+    configure({TASK_ROWS.setting: 200, HOT_KEY_ROWS.setting: 100})
+    goods = {"countryiso3": "XAA", "commodity_id": 1, "pricetype": "Retail", "unit": "KG", "currency": "USD"}
+    rows = [
+        goods | {"market_id": market, "date": day(date), "price": price}
+        for market in range(2000)
+        for date, price in (("2025-01-15", 1), ("2026-01-15", market))
+    ]
+    folder = write_tables(tmp_path, market_prices=rows + rows[-1:] * copies)
+    tasks = current.market_prices(spark, folder, markets.STALL).groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(tasks, "count")) < (300,)
+    risers = rows_of(markets.top_price_risers(spark, folder), "place", "market_id")
+    assert risers == [(place, 2000 - place) for place in range(1, 6)]
+
+
 def test_copies_of_a_hot_key_are_shed_before_any_shuffle(spark, odd_dir):
     first_stage = physical_plan(markets.rolling_price_statistics(spark, odd_dir)).rpartition("Exchange")[2]
     assert re.search("WindowGroupLimit .* Partial", first_stage)
