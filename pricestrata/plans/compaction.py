@@ -81,7 +81,9 @@ def rebuild(lake: Lake, specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
     raw = in_one_task_if_tiny(lake.raw.read(specs))
     layout = layout_of(spec, raw)
     ranges = KeyRanges.plan(raw, identity_columns(raw.columns, spec.natural_key), sum(before.values()))
-    curated = curate_in_parts(raw, spec.natural_key, layout, ranges)
+    # No name is missing, but only if the schema says so can the rows be written without another sort.
+    named = raw.withColumn("dataset", F.coalesce("dataset", F.lit("")))
+    curated = curate_in_parts(named, spec.natural_key, layout, ranges, keep_part=True)
     after = lake.curated.replace(curated, layout, spec.sort_order, state, gather=len(before) > 2 and not ranges)
     return {name: Reduction(name, rows, after[name], spec.keyed) for name, rows in before.items()}
 
@@ -91,7 +93,7 @@ def compact_rows(raw: DataFrame, spec: DatasetSpec, curated: CuratedLayer) -> Da
     raw = raw.drop("dataset")
     layout = layout_of(spec, raw)
     ranges = KeyRanges.plan(raw, identity_columns(raw.columns, spec.natural_key), raw.count())
-    rows = curate_in_parts(raw, spec.natural_key, layout, ranges)
+    rows = curate_in_parts(raw, spec.natural_key, layout, ranges, keep_part=True)
     return curated.table(spec.name).replace(rows, layout, spec.sort_order)
 
 

@@ -43,7 +43,7 @@ def upsert(
         _add_winners(snapshot, new, identity, built_from)
     else:
         ranges = KeyRanges.plan(batches, identity, batches.count())
-        table.replace(curate_in_parts(batches, key, layout, ranges), layout, identity, built_from)
+        table.replace(curate_in_parts(batches, key, layout, ranges, keep_part=True), layout, identity, built_from)
 
 
 def _add_winners(

@@ -22,6 +22,7 @@ from pricestrata.reporting import log, report_frame
 from pricestrata.session import work_folder
 from pricestrata.store.folders import Folder, Manifests
 from pricestrata.store.lake import Lake
+from pricestrata.store.layout import COMPRESSION
 from pricestrata.store.snapshots import CuratedLayer, Snapshot
 
 # The starts of dataset names by category. Any other dataset is a commodity dataset.
@@ -102,7 +103,7 @@ def publish(curated: CuratedLayer, target: str, force: bool = False) -> list[Pub
 
     def export(name: str) -> PublishedDataset:
         path = f"{release}/{name}"
-        snapshots[name].read().drop("arrival").write.parquet((folder / path).path)
+        snapshots[name].read().drop("arrival").write.parquet((folder / path).path, compression=COMPRESSION)
         return PublishedDataset(name, category_of(name), local[name], (folder / path).parquet_bytes(), path)
 
     datasets = run_concurrently(spark, export, list(local))

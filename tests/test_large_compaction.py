@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pricestrata import DATASETS, Lake
 from pricestrata.operators.dedup import curate, identity_columns
 from pricestrata.operators.skew import HOT_KEY_ROWS, TASK_ROWS, KeyRanges
-from pricestrata.plans.compaction import compact
-from pricestrata.store.layout import IN_ONE_PART, by_period, curate_in_parts
+from pricestrata.plans.compaction import compact, compact_rows
+from pricestrata.store.layout import IN_ONE_PART, PART, by_period, curate_in_parts
 from pricestrata.store.raw import RawFolders
 from tests.support import day, physical_plan, rows_of
 
@@ -35,6 +35,14 @@ def fetches(spark):
     )
 
 
+def plan_of_write(spark, folder) -> str:
+    """The plan by which a folder was just written, with any sort that the writer added."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (history.apply(nth).physicalPlanDescription() for nth in reversed(range(history.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan and str(folder) in plan).partition("== Initial Plan")[0]
+
+
 def test_compaction_writes_bounded_files_of_neighbouring_keys(spark, tmp_path):
     lake = Lake.at(spark, str(tmp_path))
     lake.raw.write_runs(fetches(spark), "feed")
@@ -45,6 +53,23 @@ def test_compaction_writes_bounded_files_of_neighbouring_keys(spark, tmp_path):
     assert all(max(earlier) < min(later) for earlier, later in pairwise(keys))
 
 
+@pytest.mark.parametrize("whole_lake", [True, False])
+def test_picking_the_winners_and_writing_them_share_a_sort(spark, tmp_path, configure, whole_lake):
+    configure({"spark.sql.ui.explainMode": "simple"})
+    lake = Lake.at(spark, str(tmp_path))
+    lake.raw.write_runs(fetches(spark), "feed")
+    if whole_lake:
+        compact(lake, [SERIES.name])
+    else:
+        compact_rows(fetches(spark), SERIES, lake.curated)
+    assert plan_of_write(spark, tmp_path / "curated").count("Sort [") == 1
+    stored = lake.curated.read(SERIES.name)
+    assert stored.count() == 1200 and PART not in stored.columns
+    for file in (tmp_path / "curated").rglob("*.parquet"):
+        keys = pq.ParquetFile(file).read()["series_id"].to_pylist()
+        assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("key", [SERIES.natural_key, ()])
 @pytest.mark.parametrize("layout", [by_period("date", 12), IN_ONE_PART])
 def test_curating_and_gathering_share_a_shuffle(spark, key, layout):

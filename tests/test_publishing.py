@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricestrata.definitions import read_definition
@@ -48,6 +49,12 @@ def test_a_shrinking_snapshot_is_published_only_by_force(spark, tmp_path):
     assert published_sizes(spark, target) == {"same": 1, "shrunk": 3, "new": 9}
 
 
+def test_a_release_is_compressed_like_its_snapshot(spark, tmp_path):
+    publish(snapshot(spark, tmp_path / "full", prices=4), str(tmp_path / "published"))
+    footers = map(pq.read_metadata, (tmp_path / "published").rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
 def test_an_empty_snapshot_is_never_published(spark, tmp_path):
     with pytest.raises(PublishRefused, match="empty"):
         publish(snapshot(spark, tmp_path / "empty"), str(tmp_path / "published"), force=True)
