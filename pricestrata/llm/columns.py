@@ -94,5 +94,7 @@ def with_original(table: DataFrame, order: str, scratch: Scratch) -> DataFrame:
     repeated = scratch.table(groups.where(F.col("copies") > 1).drop("copies"))
     is_small = fits_broadcast(repeated)
     marked = join_groups(table, F.broadcast(repeated) if is_small else repeated, ["digest"], "left")
-    marked = marked.withColumn("original", F.coalesce("original", place))
+    # Field by field, so that a reader of one field need not load the other.
+    fields = {name: F.nvl2("original.row", F.col("original")[name], name) for name in (order, "row")}
+    marked = marked.withColumn("original", F.struct(*(value.alias(name) for name, value in fields.items())))
     return marked if is_small else scratch.table(marked)

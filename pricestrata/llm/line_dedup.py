@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestrata.llm.columns import attach, constant_array, exact_ratio, let, numbered, pack, unpack, with_original
-from pricestrata.operators.joins import join_groups
-from pricestrata.session import Scratch, materialize
+from pricestrata.operators.joins import join_groups, lookup
+from pricestrata.session import Scratch, kept_on_disk, materialize
 
 RARITY_LEVELS_PER_DOUBLING = 2
-COUNTERS_PER_ROW = 1 << 3
+COUNTER_BITS = 3
+COUNTERS_PER_ROW = 1 << COUNTER_BITS
 # A word's sort key holds its rarity level above this many bits of its hash. The join needs fewer of them.
 HASH_BITS, JOIN_HASH_BITS = 56, 40
 WORDS_PER_EXTRA_MATCH = 64
@@ -55,9 +56,9 @@ def dedup_lines(
     Args:
         rarity_buckets: the number of counters that rank the words of all documents by rarity, rounded up to a power
             of two.
-        common_above: the count from which a word may mark a group of near copies. If a crowd of lines has it in their
-            prefix, with the same word next in rarity, they are first compared with the earliest of them, and those
-            that match never meet each other.
+        common_above: the number of lines from which a word may mark a group of near copies. If a crowd of lines has it
+            in their prefix, with the same word next in rarity, they are first compared with the earliest of them, and
+            those that match never meet each other.
 
     Neither of the two changes the result.
     """
@@ -66,7 +67,9 @@ def dedup_lines(
     texts = docs.select(document.alias("document"), F.col("text").alias("text"))
 
     with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.table(numbered(_sketch_lines(texts, _rarity_levels(texts, rarity_buckets), similarity)))
+        with kept_on_disk(_hash_lines(texts)) as hashed:
+            levels = _rarity_levels(hashed, rarity_buckets)
+            sketches = scratch.table(numbered(_sketch_lines(hashed, levels, similarity)))
         lines = with_original(sketches.where(F.col("size") > 0), "place", scratch)
         copies = lines.where(F.col("place") > F.col("original.place"))
         originals = lines.where(F.col("row") == F.col("original.row"))
@@ -133,23 +136,41 @@ def _with_plain_spaces(text: Column) -> Column:
     return F.when(has_others, F.regexp_replace(text, f"[{RARE_SPACES}]", " ")).otherwise(text)
 
 
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """Each line's ``digest`` and the ``hashes`` of its distinct words, which serve both to count and to rank them.
+
+    The place of a line is left in plain columns, which Spark's cache compresses, unlike a struct.
+    """
+    all_lines = F.split(_with_plain_spaces(F.col("text")), "\n")
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    return texts.select("document.*", F.posexplode(all_lines).alias("line_no", "line")).select(
+        "doc_id",
+        "text_hash",
+        "line_no",
+        F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
+    )
+
+
 def _level(count: int) -> int:
     return int(RARITY_LEVELS_PER_DOUBLING * math.log2(count))
 
 
-def _rarity_levels(texts: DataFrame, buckets: int) -> list[int]:
-    """The logarithm of each bucket's word count. Sharing a bucket blurs the order, but any one order is exact.
+def _rarity_levels(lines: DataFrame, buckets: int) -> list[int]:
+    """The logarithm of each bucket's word count, in which a word counts once a line.
 
-    Neighbouring buckets are counted in the columns of one row, which keeps a task's hash table in the CPU's cache.
+    Sharing a bucket blurs the order, but any one order is exact. Neighbouring buckets are counted in the columns of
+    one row, which keeps a task's hash table in the CPU's cache, and rows are numbered without gaps, so none collide.
     """
     levels = [0] * (1 << (buckets - 1).bit_length())
-    one_line = F.replace(_with_plain_spaces(F.col("text")), F.lit("\n"), F.lit(" "))
-    occurrences = texts.select(F.explode_outer(F.split(one_line, " ")).alias("word")).where(F.octet_length("word") > 0)
-    hashed = occurrences.select(F.xxhash64("word").bitwiseAND(len(levels) - 1).alias("bucket"))
-    column = F.col("bucket").bitwiseAND(COUNTERS_PER_ROW - 1)
-    counters = [F.sum((column == number).cast("bigint")) for number in range(COUNTERS_PER_ROW)]
-    for first, *counts in hashed.groupBy(F.col("bucket").bitwiseAND(-COUNTERS_PER_ROW)).agg(*counters).collect():
-        for bucket, count in enumerate(counts, first):
+    occurrences = lines.select(F.explode("hashes").alias("hash"))
+    hashed = occurrences.select(F.col("hash").bitwiseAND(len(levels) - 1).alias("bucket"))
+    row = F.shiftright("bucket", COUNTER_BITS)
+    # Shifts choose the counter, since the CPU could not predict the outcome of comparisons.
+    chosen = F.call_function("shiftleft", F.lit(1), F.col("bucket").bitwiseAND(COUNTERS_PER_ROW - 1).cast("int"))
+    counters = [F.sum(F.shiftright(chosen, number).bitwiseAND(1)) for number in range(COUNTERS_PER_ROW)]
+    for number, *counts in hashed.groupBy(row).agg(*counters).collect():
+        for bucket, count in enumerate(counts, number * COUNTERS_PER_ROW):
             if count:
                 levels[bucket] = _level(count)
     return levels
@@ -162,14 +183,15 @@ def _middle_level(levels: list[int]) -> int:
     return distinct[bisect_left(so_far, so_far[-1] / 2)]
 
 
-def _sketch_lines(texts: DataFrame, levels: list[int], similarity: _Similarity) -> DataFrame:
+def _sketch_lines(lines: DataFrame, levels: list[int], similarity: _Similarity) -> DataFrame:
     """All that the filters need of each line, at a fraction of its size.
 
-    Spark interprets the functions that it applies to array elements, so there are just three such passes: to hash the
-    words, to rank the distinct ones, and to flip a bit for each. Rare and common words have a bitmap each, and are
-    told apart by a boundary key that is sorted in with theirs.
+    Spark interprets the functions that it applies to array elements, so there are just two such passes: to rank the
+    hashed words, and to flip a bit for each. Rare and common words have a bitmap each, and are told apart by a
+    boundary key that is sorted in with theirs.
     """
     table = constant_array(levels, "bigint")
+    single_bits = constant_array([*(1 << bit for bit in range(63)), -1 << 63], "bigint")
     boundary = F.lit(_middle_level(levels) << HASH_BITS).cast("bigint")
 
     def sort_key(hashed: Column) -> Column:
@@ -178,22 +200,15 @@ def _sketch_lines(texts: DataFrame, levels: list[int], similarity: _Similarity)
         return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 64 - HASH_BITS))
 
     def flip(bits: Column, key: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int")))
+        return bits.bitwiseXOR(single_bits[key.bitwiseAND(63)])
 
-    all_lines = F.split(_with_plain_spaces(F.col("text")), "\n")
-    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-    lines = texts.select("document", F.posexplode(all_lines).alias("line_no", "line")).select(
-        F.struct("document", "line_no").alias("place"),
-        F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
-        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
-    )
     keys = F.sort_array(F.concat(F.transform("hashes", sort_key), F.array(boundary)))
     cut = F.array_position("keys", boundary).cast("int")
     halves = {"rare": F.slice("keys", 1, cut - 1), "common": F.slice("keys", cut + 1, F.col("size"))}
     ordered = lines.withColumns({"size": F.size("hashes"), "keys": keys}).withColumns(halves)
     by_rarity, prefix_length = F.concat(*halves), similarity.prefix_length(F.col("size"))
     return ordered.select(
-        "place",
+        F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no").alias("place"),
         "digest",
         "size",
         *(F.aggregate(half, F.lit(0).cast("bigint"), flip).alias(f"{half}_bits") for half in halves),
@@ -239,7 +254,7 @@ def _postings(lines: DataFrame, settled: DataFrame, group_words: DataFrame, simi
     words of a settled group the lines that are still ``open`` are the core instead, so the group costs linear time.
     """
     lines = attach(lines, settled.select("row", F.lit(True).alias("settled")), ["row"], "left")
-    postings = attach(_prefix_words(lines), group_words.withColumn("of_group", F.lit(True)), ["word"], "left")
+    postings = lookup(_prefix_words(lines), group_words.withColumn("of_group", F.lit(True)), ["word"], "left")
     size, is_open = F.col("size"), F.isnull("settled")
     limit = similarity.largest_partner(size - F.col("position") + similarity.extra_matches(size), size)
     in_core = F.when(F.isnull("of_group"), limit >= size).otherwise(is_open)

@@ -121,6 +121,35 @@ def test_lines_that_share_a_word_by_chance_neither_join_nor_hide_a_crowd(spark,
     assert members == [(doc_id,) for doc_id, text in rows if text in group]
 
 
+def test_a_word_in_many_unrelated_lines_makes_no_crowd(spark, monkeypatch):
+    crowd_rows, pair = [], line_dedup._pair_with_earliest
+
+    def counted_pairing(crowds, similarity):
+        crowd_rows.append(crowds.count())
+        return pair(crowds, similarity)
+
+    monkeypatch.setattr(line_dedup, "_pair_with_earliest", counted_pairing)
+    rows = list(enumerate(f"n{number} filler{filler}" for number in range(80) for filler in range(40)))
+    cleaned = dedup_lines(corpus(spark, rows), rarity_buckets=1 << 14, common_above=32)
+    assert rows_of(cleaned, "doc_id", "text") == rows
+    assert crowd_rows == [0]
+
+
+def test_counting_and_ranking_share_one_pass_over_the_texts(spark, monkeypatch):
+    inputs = []
+
+    def recorded(step):
+        return lambda lines, *rest: inputs.append((lines, lines.storageLevel.useDisk)) or step(lines, *rest)
+
+    for name in ("_rarity_levels", "_sketch_lines"):
+        monkeypatch.setattr(line_dedup, name, recorded(getattr(line_dedup, name)))
+    cleaned = dedup_lines(corpus(spark, [(1, "a b a\nc"), (2, "b a")]), rarity_buckets=4)
+    assert rows_of(cleaned, "doc_id", "removed_lines") == [(1, []), (2, [0])]
+    (counted, kept_for_counting), (ranked, kept_for_ranking) = inputs
+    assert counted is ranked and "text" not in counted.columns
+    assert kept_for_counting and kept_for_ranking and not counted.storageLevel.useDisk
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(corpus(spark, []), rarity_buckets=64).count() == 0
 
