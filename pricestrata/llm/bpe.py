@@ -26,6 +26,8 @@ from pricestrata.workers import Batches, map_batches
 
 FIRST_WINDOW_CHARS = 128
 AGREEING_TOKENS = 16
+# About how many bytes of ids and decoded text a byte of text turns into, rounded up.
+ENCODING_GROWTH = 4
 
 ENCODED = "doc_id bigint, ids binary, decoded string"
 LEAVES = "doc_id bigint, digest binary, leaf bigint, text string"
@@ -53,7 +55,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, leaf_ch
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
 
     def encode_short(batches: Batches) -> Batches:
-        for batch in bounded(batches):
+        for batch in bounded(batches, growth=ENCODING_GROWTH):
             yield _with_decoded(encoder.value, batch["doc_id"], encoder.value.encode_all(batch["text"]))
 
     def cut(batches: Batches) -> Batches:
@@ -64,7 +66,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, leaf_ch
             yield pa.RecordBatch.from_pylist([text | {"leaf": leaf, "text": part} for leaf, part in leaves], schema)
 
     def encode_leaves(batches: Batches) -> Batches:
-        for batch in bounded(batches):
+        for batch in bounded(batches, growth=ENCODING_GROWTH):
             yield batch.append_column("ids", encoder.value.encode_all(batch["text"]))
 
     def join_leaves(batches: Batches) -> Batches:

@@ -32,6 +32,9 @@ from pricestrata.operators.joins import join_groups
 from pricestrata.session import Scratch, materialize
 from pricestrata.workers import Batches, map_batches
 
+# About how many bytes of words and hashes a byte of text turns into.
+SHINGLING_GROWTH = 4
+
 SKETCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -196,7 +199,7 @@ def _sketch(texts: DataFrame, join: JaccardJoin, threshold: Fraction) -> DataFra
     def counters(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return ((hashes >> rest).astype(np.int64) for hashes in shingle_hashes(batch["text"], join.shingle_words))
 
-    counts = count_buckets(texts.select("text"), counters, 1 << join.rarity_bits)
+    counts = count_buckets(texts.select("text"), counters, 1 << join.rarity_bits, SHINGLING_GROWTH)
     ranks = np.empty(len(counts), np.uint32)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint32)
     shared_ranks = texts.sparkSession.sparkContext.broadcast(ranks)
@@ -208,7 +211,7 @@ def _sketch(texts: DataFrame, join: JaccardJoin, threshold: Fraction) -> DataFra
         return len(hashes), hashlib.sha256(hashes).digest(), rarest.astype(np.int64), count_vector(hashes).tobytes()
 
     def sketch(batches: Batches) -> Batches:
-        for batch in bounded(batches):
+        for batch in bounded(batches, growth=SHINGLING_GROWTH):
             columns = zip(*map(describe, shingle_hashes(batch["text"], join.shingle_words)))
             yield pa.record_batch([batch["doc_id"], *map(list, columns)], schema=SKETCHES)
 

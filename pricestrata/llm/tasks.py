@@ -14,6 +14,7 @@ from pricestrata.workers import Batches, map_batches
 
 SLICE_BYTES = 2 * 1024 * 1024
 COUNTERS_PER_ROW = 2048
+COUNTER_ROWS_PER_BATCH = 64
 
 
 def runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -24,43 +25,49 @@ def runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(keys[0])])
 
 
-def bounded(batches: Batches, column: str = "text") -> Batches:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of a column. A longer value is never cut."""
+def bounded(batches: Batches, column: str = "text", growth: int = 1) -> Batches:
+    """Cut batches so that each holds about ``SLICE_BYTES`` of a column. A longer value is never cut.
+
+    Work that makes arrays ``growth`` times as large as the column gets that many times less of it at once.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in runs(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES):
+        for start, end in runs(np.cumsum(sizes, dtype=np.int64) * growth // SLICE_BYTES):
             yield batch.slice(start, end - start)
         pa.default_memory_pool().release_unused()
 
 
 def count_buckets(
-    rows: DataFrame, buckets_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int
+    rows: DataFrame, buckets_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int, growth: int = 1
 ) -> np.ndarray:
     """Count how often each number below ``size`` occurs in the arrays that ``buckets_of`` makes from all texts.
 
     Every task adds up its own rows and sends one set of counters, in ranges that other tasks sum. Only the ``size``
-    totals are collected.
+    totals are collected. ``growth`` is that of ``buckets_of``, as in :func:`bounded`.
     """
     schema = "start int, counts binary"
 
-    def as_batch(ranges: dict[int, np.ndarray]) -> pa.RecordBatch:
-        counts = pa.array([values.tobytes() for values in ranges.values()], pa.binary())
-        return pa.record_batch({"start": pa.array(list(ranges), pa.int32()), "counts": counts})
+    def as_batches(ranges: dict[int, np.ndarray]) -> Batches:
+        starts = list(ranges)
+        for first in range(0, len(starts), COUNTER_ROWS_PER_BATCH):
+            some = starts[first : first + COUNTER_ROWS_PER_BATCH]
+            counts = pa.array([ranges[start].tobytes() for start in some], pa.binary())
+            yield pa.record_batch({"start": pa.array(some, pa.int32()), "counts": counts})
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros(size, np.uint32)
-        for batch in bounded(batches):
+        for batch in bounded(batches, growth=growth):
             for buckets in buckets_of(batch):
                 np.add.at(totals, buckets, np.uint32(1))
         ranges = {start: totals[start : start + COUNTERS_PER_ROW] for start in range(0, size, COUNTERS_PER_ROW)}
-        yield as_batch({start: values for start, values in ranges.items() if values.any()})
+        yield from as_batches({start: values for start, values in ranges.items() if values.any()})
 
     def add(batches: Batches) -> Batches:
         ranges: dict[int, np.ndarray] = {}
         for batch in batches:
             for start, counts in zip(batch["start"].to_pylist(), batch["counts"]):
                 ranges[start] = ranges.get(start, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
-        yield as_batch(ranges)
+        yield from as_batches(ranges)
 
     totals = np.zeros(size, np.int64)
     for start, counts in map_batches(map_batches(rows, count, schema).repartition("start"), add, schema).collect():

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +14,16 @@ from tokenizers import Tokenizer
 
 from pricestrata.llm.columns import WHITESPACE
 from pricestrata.llm.hashing import Words
+from pricestrata.llm.tasks import runs
+from pricestrata.llm.word_cache import WordCache
 
 # Token ids travel as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 32 * 1024 * 1024
 WORDS_PER_CALL = 1024
+BYTES_PER_CALL = 32 * 1024
 
 # The steps of tokenizers that drop white space and mark the ends of words. None of them looks across white space.
 WORDWISE_NORMALIZERS = [
@@ -50,7 +53,6 @@ class Encoder:
         """Read a tokenizer's JSON file, by default ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``."""
         path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         self._definition = path.read_text(encoding="utf-8")
-        self._known: dict[str, bytes] = {}
         steps = json.loads(self._definition)
         added = steps["added_tokens"]
         self.greatest_id = max([*steps["model"]["vocab"].values(), *(token["id"] for token in added)])
@@ -68,6 +70,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _known(self) -> WordCache:
+        return WordCache(REMEMBERED_WORDS, REMEMBERED_BYTES)
+
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
@@ -79,20 +85,26 @@ class Encoder:
         if not self.is_wordwise:
             return pa.array([self.encode(text or "").tobytes() for text in texts.to_pylist()], pa.binary())
         words = Words.of(texts)
-        occurrences = pa.array(self._encode_words(words.vocabulary), pa.binary()).take(words.codes)
+        occurrences = self._encode_words(words.vocabulary).take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds, occurrences), b"")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        unknown = [word for word in words if word not in known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            some = unknown[first : first + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            known.update(zip(some, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        encoded = [known[word] for word in words]
-        # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        for word in list(islice(reversed(known), max(0, len(known) - REMEMBERED_WORDS))):
-            del known[word]
-        return encoded
+    def _encode_words(self, vocabulary: list[str]) -> pa.BinaryArray:
+        words = pa.array(vocabulary, pa.binary())
+        hashes = np.fromiter(map(hash, vocabulary), np.int64, len(vocabulary)).astype(np.uint32)
+        ids = self._known.get(words, hashes)
+        if not ids.null_count:
+            return ids
+        is_new = ids.is_null()
+        new = words.filter(is_new)
+        sizes = pc.binary_length(new).to_numpy()
+        calls = runs(np.arange(len(new)) // WORDS_PER_CALL, np.cumsum(sizes, dtype=np.int64) // BYTES_PER_CALL)
+        new_ids = pa.concat_arrays([self._encode_anew(new[start:end]) for start, end in calls])
+        self._known.add(new, hashes[is_new.to_numpy(zero_copy_only=False)], new_ids)
+        return pc.replace_with_mask(ids, is_new, new_ids)
+
+    def _encode_anew(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)

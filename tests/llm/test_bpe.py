@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,32 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         assert forgetful.encode_all(pa.array([text])).to_pylist() == [as_bytes(plain_ids(text))]
 
 
+@pytest.mark.parametrize(("words", "letters"), [(40_000, 10), (200, 4000)])
+def test_a_worker_does_not_swell_with_the_words_it_has_seen(words, letters):
+    dice, fresh = random.Random(4), Encoder(tokenizer_path())
+    text = " ".join("".join(dice.choices("etaoinshr", k=letters)) for _ in range(words))
+    texts, expected = pa.array([text]), [as_bytes(plain_ids(text))]
+    assert fresh.encode_all(pa.array([""])).to_pylist() == [b""]
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for _ in range(2):
+            assert fresh.encode_all(texts).to_pylist() == expected
+        growth = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert growth < 500_000
+
+
+def test_long_words_reach_the_tokenizer_a_few_at_a_time(monkeypatch):
+    dice, watched = random.Random(5), Encoder(tokenizer_path())
+    texts = ["".join(dice.choices("日本語の文", k=1000)) for _ in range(100)]
+    library = Mock(wraps=watched._tokenizer)
+    monkeypatch.setattr(watched, "_tokenizer", library)
+    assert watched.encode_all(pa.array(texts)).to_pylist() == [as_bytes(plain_ids(text)) for text in texts]
+    assert max(len("".join(call.args[0]).encode()) for call in library.encode.call_args_list) < 40_000
+
+
 def test_a_seam_in_text_without_spaces_is_mended_by_a_small_window(monkeypatch):
     text, watched = "".join(random.Random(2).choices("etaoinshr", k=40_000)), Encoder(tokenizer_path())
     halves = [Piece(half, watched.encode(half)) for half in halve(text, 20_000)]
