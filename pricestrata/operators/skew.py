Store unordered raw batches without sorting them

Symptom: recover_damaged_store spills while it stores raw batches, as soon as an input split outgrows a task's memory.
Evidence: Each task sorted its whole split, uncompressed, only to group the rows by batch folder: 302 MB for 750,000 market prices on 0.07 GB of input, the most of any stage.
Fix: When no order is asked for, rows go straight to an open file per batch, at most 16 a task. The setting applies to that write alone, not to the caller's session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2095 -> 1895 s, shuffle 7.08 -> 7.14 GB, spill 0.93 -> 0.00 GB, read 3.63 -> 3.58 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 906 -> 226 MB; at 6 GB of input CPU 9115 -> 8656 s, shuffle 42.32 -> 42.63 GB, spill 22.57 -> 15.57 GB, read 22.33 -> 21.59 GB, longest task 53 -> 31 s, peak JVM execution memory of a task 1812 -> 1242 MB; with hot keys, at 1 GB of input CPU 1946 -> 2021 s, shuffle 7.62 -> 7.66 GB, spill 0.96 -> 0.00 GB, read 3.85 -> 3.81 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 906 -> 226 MB.

@@ -30,6 +30,7 @@ CROWDED_CELL_ROWS = Limit("spark.pricestrata.crowdedCellRows", 256)
 SPREAD_ABOVE_BYTES = Limit("spark.pricestrata.spreadAboveBytes", 2 * 1024 * 1024)
 FEW_FILES = Limit("spark.pricestrata.fewFiles", 64)
 TASK_ROWS = Limit("spark.pricestrata.taskRows", 500_000)
+OPEN_FILES = Limit("spark.pricestrata.openFiles", 16)
 
 TINY_BYTES = 512 * 1024
 SPREAD_BELOW_BYTES_PER_CORE = 512 * 1024 * 1024

@@ -34,6 +34,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """``rows`` in a copy of their session with further ``settings``, which thus reach no other job of the caller."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

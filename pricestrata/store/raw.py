@@ -22,10 +22,10 @@ from pricestrata.errors import UsageError
 from pricestrata.functions.dates import day_stamp, utc_day, utc_stamp
 from pricestrata.operators.dedup import rank_top
 from pricestrata.operators.joins import lookup
-from pricestrata.operators.skew import TASK_ROWS
+from pricestrata.operators.skew import OPEN_FILES, TASK_ROWS
 from pricestrata.registry import DatasetSpec
 from pricestrata.reporting import describe_error, empty_frame
-from pricestrata.session import materialize
+from pricestrata.session import materialize, under_settings
 from pricestrata.sources.drift import read_drifted_folder
 from pricestrata.sources.tables import Tables
 from pricestrata.store.folders import Folder
@@ -33,6 +33,7 @@ from pricestrata.store.footers import count_parquet_rows
 from pricestrata.store.layout import COMPRESSION, sorted_in_folders
 
 FOLDER_COLUMNS = ("year", "month", "run")
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -218,7 +219,11 @@ class RawFolders:
         """
         _refuse_folder_columns(rows)
         filed = _with_folders(rows, day, run)
-        self._write(filed, order, gather=_is_scattered(filed))
+        gather = _is_scattered(filed)
+        if order:
+            self._write(filed, order, gather)
+        else:
+            self._write_unsorted(filed, gather)
 
     def read_as(self, schema: StructType, batches: str = "dataset=*") -> DataFrame:
         """Read the folders matching ``batches`` with a known schema, followed by the folder columns as text."""
@@ -250,6 +255,16 @@ class RawFolders:
         writer = ordered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root.path, mode="overwrite", partitionBy=folders, compression=COMPRESSION)
 
+    def _write_unsorted(self, rows: DataFrame, gather: bool) -> None:
+        """Pass rows straight to an open file per batch, as sorting them by folder would hold a task's whole input.
+
+        Once a task has ``OPEN_FILES`` open, Spark sorts its remaining rows after all, so the buffers stay bounded.
+        """
+        folders, placed = ["dataset", *FOLDER_COLUMNS], rows.hint("rebalance", "dataset", "run") if gather else rows
+        with under_settings(placed, {CONCURRENT_WRITERS: str(OPEN_FILES.of(self.spark))}) as unsorted:
+            writer = unsorted.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.root.path, mode="overwrite", partitionBy=folders, compression=COMPRESSION)
+
 
 def _with_folders(rows: DataFrame, day: Column, run: Column) -> DataFrame:
     return rows.withColumns({"year": F.year(day), "month": F.lpad(F.month(day).cast("string"), 2, "0"), "run": run})

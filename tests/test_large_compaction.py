@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricestrata import DATASETS, Lake
 from pricestrata.operators.dedup import curate, identity_columns
-from pricestrata.operators.skew import HOT_KEY_ROWS, TASK_ROWS, KeyRanges
+from pricestrata.operators.skew import HOT_KEY_ROWS, OPEN_FILES, TASK_ROWS, KeyRanges
 from pricestrata.plans.compaction import compact, compact_rows
 from pricestrata.store.layout import IN_ONE_PART, PART, by_period, curate_in_parts
 from pricestrata.store.raw import RawFolders
@@ -93,3 +93,25 @@ def test_batches_are_shuffled_only_if_they_are_scattered(spark, tmp_path, batch,
     rows = spark.range(400, numPartitions=4).withColumn("dataset", F.lit("d"))
     RawFolders(spark, str(tmp_path)).write(rows, F.lit(day("2026-01-01")), F.expr(f"concat('20260101_', {batch})"))
     assert [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")] == [400 // files] * files
+
+
+@pytest.mark.parametrize("batch", ["id div 200", "id % 10"])
+def test_batches_without_an_order_are_written_without_a_sort(spark, tmp_path, configure, batch):
+    configure({"spark.sql.ui.explainMode": "simple"})
+    settings = spark.conf.getAll
+    rows = spark.range(400, numPartitions=4).withColumn("dataset", F.lit("d"))
+    RawFolders(spark, str(tmp_path)).write(rows, F.lit(day("2026-01-01")), F.expr(f"concat('20260101_', {batch})"))
+    assert "Sort [" not in plan_of_write(spark, tmp_path)
+    assert spark.conf.getAll == settings
+    assert spark.sql("SHOW VIEWS IN global_temp").where("namespace = 'global_temp'").isEmpty()
+
+
+@pytest.mark.parametrize("open_files", [2, 16])
+def test_interleaved_batches_keep_their_null_and_repeated_rows(spark, tmp_path, configure, open_files):
+    configure({OPEN_FILES.setting: open_files})
+    rows = spark.range(100, numPartitions=1).selectExpr("'d' AS dataset", "id % 5 AS batch", "nullif(id % 3, 0) AS key")
+    raw, run = RawFolders(spark, str(tmp_path)), F.expr("concat('20260101_', batch)")
+    for delivered in (rows, rows.where("batch = 1"), rows.limit(0)):
+        raw.write(delivered, F.lit(day("2026-01-01")), run)
+    assert rows_of(raw.read_as(rows.schema), "run", "batch", "key") == rows_of(rows.select(run, "batch", "key"))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 5
