Merge large increments without computing their rows again

Symptom: stream_curate_market_prices read each large increment four times and the stored table twice per merge and per read.
Evidence: Sizing an increment, finding its hot keys and drawing range bounds each took a scan before the real one. Earlier patches were resolved in a shuffle of their own, whose window then ran twice.
Fix: One scan sizes an increment and finds its hot keys. Dated rows are dealt out by a hash of series and part, which needs no bounds; uneven increments and those over many parts keep ranges. Rows that lost an earlier merge stay among the rivals, as they cannot win.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1277 -> 1106 s, shuffle 3.04 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.16 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 226 MB; at 6 GB of input CPU 5770 -> 4965 s, shuffle 17.42 -> 18.12 GB, spill 10.95 -> 9.26 GB, read 21.62 -> 13.52 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1879 -> 1879 MB; with hot keys, at 1 GB of input CPU 1097 -> 1060 s, shuffle 3.14 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.63 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, FloatType
+from pyspark.sql.types import AtomicType, DateType, DoubleType, FloatType
 
 from pricestrata.functions import quoted
 
@@ -37,6 +38,8 @@ SPREAD_BELOW_BYTES_PER_CORE = 512 * 1024 * 1024
 KEY_BUCKETS = 4096
 HOT_FACTOR = 4
 EVEN_SHARE = 0.02
+# The share of a task's rows that one key may add to it before a hash deals rows out less evenly than ranges do.
+FINE_SHARE = 0.1
 
 _FLOATING = (FloatType(), DoubleType())
 
@@ -46,6 +49,22 @@ def key_bucket(key: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
 
 
+def plain_columns(rows: DataFrame, key: Sequence[str]) -> tuple[str, ...]:
+    """The key columns by which rows can be dealt out, quoted.
+
+    Spark normalises floating-point and nested keys before it groups by them and would then shuffle once more.
+    """
+    kinds = {quoted(name): rows.schema[name].dataType for name in key}
+    return tuple(name for name, of in kinds.items() if isinstance(of, AtomicType) and of not in _FLOATING)
+
+
+def series_columns(rows: DataFrame, key: Sequence[str]) -> tuple[str, ...]:
+    """A plain key without its one date: what names a series with a key per day at most. Empty for any other key."""
+    undated = [name for name in key if rows.schema[name].dataType != DateType()]
+    series = plain_columns(rows, undated)
+    return series if len(series) == len(undated) == len(key) - 1 else ()
+
+
 def task_count(spark: SparkSession, size: int) -> int | None:
     """Over how many tasks to deal ``size`` rows so that each sorts its share in memory; None if one task could.
 
@@ -65,6 +84,8 @@ class KeyLoad:
         large: the buckets above ``HOT_KEY_ROWS`` rows. No key outside them has more.
         is_even: no bucket is hot, and none holds a noticeable share of the rows either.
         size: the number of rows.
+        is_fine: outside the hot buckets, every key is small beside a task's share of the rows.
+        groups: the number of ``rows`` and the totals of each group that was asked for.
     """
 
     key: tuple[str, ...]
@@ -72,16 +93,27 @@ class KeyLoad:
     large: list[int]
     is_even: bool
     size: int
+    is_fine: bool
+    groups: dict[Any, Row]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str]) -> KeyLoad:
-        """Count buckets instead of keys: that reads only the key columns and shuffles a few thousand rows per task."""
-        sizes = dict(rows.groupBy(key_bucket(key)).count().collect())
+    def measure(cls, rows: DataFrame, key: Sequence[str], by: str | None = None, summed: Sequence[str] = ()) -> KeyLoad:
+        """Count buckets instead of keys: that reads only the key columns and shuffles a few thousand rows per task.
+
+        The same scan counts the rows, and adds up the ``summed`` columns, for each of the few values of column ``by``.
+        """
+        bucketed = rows.withColumn("_bucket", key_bucket(key) if key else F.lit(0))
+        grouped = bucketed.groupingSets([["_bucket"], [by]], "_bucket", by) if by else bucketed.groupBy("_bucket")
+        counts = grouped.agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in summed)).collect()
+        sizes = {count["_bucket"]: count.rows for count in counts if count["_bucket"] is not None}
+        groups = {count[by]: count for count in counts if count["_bucket"] is None}
         total = sum(sizes.values())
         limit = HOT_KEY_ROWS.of(rows.sparkSession)
         large = sorted(bucket for bucket, size in sizes.items() if size > limit)
         hot = [bucket for bucket in large if sizes[bucket] > HOT_FACTOR * total / KEY_BUCKETS]
-        return cls(tuple(key), hot, large, not hot and max(sizes.values(), default=0) <= EVEN_SHARE * total, total)
+        fullest = max((sizes[bucket] for bucket in sizes.keys() - hot), default=0)
+        is_fine = fullest - total / KEY_BUCKETS <= FINE_SHARE * TASK_ROWS.of(rows.sparkSession)
+        return cls(tuple(key), hot, large, not hot and fullest <= EVEN_SHARE * total, total, is_fine, groups)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key now, so that deduplication and all later steps within it share that one shuffle.
@@ -104,33 +136,46 @@ class KeyRanges:
 
     Attributes:
         hot: the key buckets that stay out of the ranges, so that their copies are shed in the map tasks.
+        series: if not empty, the ranges are whole series with these columns, dealt out by their hash. Any other
+            range has bounds, for which Spark computes all rows one more time.
     """
 
     key: tuple[str, ...]
     tasks: int
     hot: list[int]
+    series: tuple[str, ...] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: Sequence[str], size: int, repeats: bool = True) -> KeyRanges | None:
+    def plan(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        size: int,
+        repeats: bool = True,
+        load: KeyLoad | None = None,
+        by_series: bool = False,
+    ) -> KeyRanges | None:
         """The ranges for ``size`` rows; None if they are few. ``repeats`` says that a key may be frequent in ``rows``.
 
-        Spark normalises floating-point and nested keys before it groups by them and would then shuffle once more, so
-        ranges are cut by the other key columns.
+        Ranges are cut by the :func:`plain_columns`, or with ``by_series`` by the :func:`series_columns` if there are
+        any. A ``load`` that the caller has measured by those columns spares a scan.
         """
-        kinds = {quoted(name): rows.schema[name].dataType for name in key}
-        plain = [name for name, of in kinds.items() if isinstance(of, AtomicType) and of not in _FLOATING]
+        plain, series = plain_columns(rows, key), series_columns(rows, key) if by_series else ()
         tasks = task_count(rows.sparkSession, size)
         if not tasks or not plain:
             return None
-        return cls(tuple(plain), tasks, KeyLoad.measure(rows, plain).hot if repeats else [])
+        if repeats and not (load and load.key == (series or plain)):
+            load = KeyLoad.measure(rows, series or plain)
+        return cls(plain, tasks, load.hot if repeats else [], series)
 
     def apply(self, rows: DataFrame, job: Callable[[DataFrame], DataFrame], outer: Sequence[str] = ()) -> DataFrame:
         """Run a ``job`` that groups by the key and by ``outer``, columns that follow from the key and sort first."""
-        order = dict.fromkeys([*map(quoted, outer), *self.key])
-        if not self.hot:
-            return job(rows.repartitionByRange(self.tasks, *order))
-        is_hot = key_bucket(self.key).isin(self.hot)
-        return job(rows.where(~is_hot).repartitionByRange(self.tasks, *order)).union(job(rows.where(is_hot)))
+        key = self.series or self.key
+        is_hot = key_bucket(key).isin(self.hot)
+        others = rows.where(~is_hot) if self.hot else rows
+        deal = others.repartition if self.series else others.repartitionByRange
+        result = job(deal(self.tasks, *dict.fromkeys([*map(quoted, outer), *key])))
+        return result.union(job(rows.where(is_hot))) if self.hot else result
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pricestrata.datasets import LABOR_CPI, SERIES_KEY
 from pricestrata.functions import quoted
 from pricestrata.operators.dedup import curate, deciding_columns, identity_columns, keep_first, latest_first
 from pricestrata.operators.joins import join_groups, row_bytes
-from pricestrata.operators.skew import BROADCAST_BYTES, KeyRanges
+from pricestrata.operators.skew import BROADCAST_BYTES, KeyLoad, KeyRanges, plain_columns, series_columns
 from pricestrata.plans.compaction import Reduction, rebuild
 from pricestrata.registry import DatasetSpec
 from pricestrata.session import work_folder
@@ -23,6 +23,8 @@ from pricestrata.store.raw import RawFolders
 from pricestrata.store.snapshots import Snapshot, SnapshotTable
 
 FEW_NEW_KEYS = 0.25
+# A task that is dealt whole series writes a file to every part. Beyond this many parts those files get too small.
+FEW_PARTS = 10
 
 
 def upsert(
@@ -42,7 +44,8 @@ def upsert(
         new = batches.select(*map(quoted, curated.columns))
         _add_winners(snapshot, new, identity, built_from)
     else:
-        ranges = KeyRanges.plan(batches, identity, batches.count())
+        load = KeyLoad.measure(batches, plain_columns(batches, identity))
+        ranges = KeyRanges.plan(batches, identity, load.size, load=load)
         table.replace(curate_in_parts(batches, key, layout, ranges, keep_part=True), layout, identity, built_from)
 
 
@@ -55,22 +58,26 @@ def _add_winners(
     and fit a broadcast, only the stored rows with those keys are shuffled.
     """
     keys = new.select(*map(quoted, identity))
-    sizes = F.count("*").alias("rows"), F.sum(row_bytes()).alias("bytes")
-    parts = keys.groupBy(part_number(snapshot.layout)).agg(*sizes).collect()
-    concerned, new_rows = {size.part for size in parts}, sum(size.rows for size in parts)
-    stored, rival_rows = snapshot.read(concerned), sum(layer.rows_in(concerned) for layer in snapshot.layers)
-    deciding = [name for name in (*identity, *deciding_columns(new.columns, identity)) if name in stored.columns]
-    rivals = stored.select(*map(quoted, deciding), F.lit(False).alias("_is_new"))
+    sized = keys.withColumns({PART: part_number(snapshot.layout), "_bytes": row_bytes()})
+    load = KeyLoad.measure(sized, series_columns(keys, identity) or plain_columns(keys, identity), PART, ["_bytes"])
+    concerned, new_rows = set(load.groups), load.size
+    deciding = (*identity, *deciding_columns(new.columns, identity))
+    stored = snapshot.read_rivals(concerned, deciding)
+    compared = [quoted(name) for name in deciding if name in stored.columns]
+    rivals = stored.select(*compared, F.lit(False).alias("_is_new"))
+    rival_rows = sum(layer.rows_in(concerned) for layer in snapshot.layers)
     are_few = new_rows < FEW_NEW_KEYS * snapshot.layers[0].rows
-    if are_few and sum(size.bytes for size in parts) <= BROADCAST_BYTES.of(new.sparkSession):
-        rivals, rival_rows = join_groups(rivals, F.broadcast(keys), identity, "semi"), min(rival_rows, new_rows)
+    if are_few and sum(part["_bytes"] for part in load.groups.values()) <= BROADCAST_BYTES.of(new.sparkSession):
+        rivals = join_groups(rivals, F.broadcast(keys), identity, "semi")
+        rival_rows = min(rival_rows, new_rows * len(snapshot.layers))
     contest = new.withColumn("_is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     order = [*latest_first(new.columns, identity), "_is_new"]
-    if ranges := KeyRanges.plan(keys, identity, new_rows + rival_rows):
+    by_series = load.is_fine and len(concerned) <= FEW_PARTS
+    if ranges := KeyRanges.plan(keys, identity, new_rows + rival_rows, bool(load.hot), load, by_series):
         best = in_stored_order(contest, snapshot.layout, ranges, lambda of: keep_first(of, [PART, *identity], order))
     else:
         best = keep_first(contest, identity, order)
-    snapshot.patch(best.where("_is_new").drop("_is_new"), identity, built_from, gather=not ranges)
+    snapshot.patch(best.where("_is_new").drop("_is_new"), identity, built_from, gather=not ranges, won_by=deciding)
 
 
 def compact_incrementally(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction]:

@@ -30,7 +30,7 @@ from pricestrata.operators.skew import KeyRanges
 from pricestrata.reporting import empty_frame
 from pricestrata.store.folders import Folder, Manifests
 from pricestrata.store.footers import count_parquet_rows
-from pricestrata.store.layout import COMPRESSION, IN_ONE_PART, PART, by_period, period_of, sorted_in_parts
+from pricestrata.store.layout import COMPRESSION, IN_ONE_PART, PART, by_period, part_number, period_of, sorted_in_parts
 
 WITHDRAWN = "_withdrawn"
 # Beyond this many patches, the newest are merged.
@@ -53,7 +53,11 @@ class Layer(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table as of one manifest, whatever is written later. Changing a snapshot that is outdated is refused."""
+    """A table as of one manifest, whatever is written later. Changing a snapshot that is outdated is refused.
+
+    Attributes:
+        won_by: the columns by which the rows of every patch have beaten those that they replace, if there are such.
+    """
 
     table: SnapshotTable
     number: int
@@ -62,6 +66,7 @@ class Snapshot:
     layers: tuple[Layer, ...]
     key: tuple[str, ...] = ()
     built_from: Mapping[str, Any] | None = None
+    won_by: tuple[str, ...] = ()
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of some parts or of all."""
@@ -71,14 +76,25 @@ class Snapshot:
             return rows
         patched = sum(patch.rows for patch in patches)
         size = sum(layer.rows_in(parts) for layer in self.layers)
-        if patched > LARGE_PATCHES * base.rows and (ranges := KeyRanges.plan(rows, self.key, size, repeats=False)):
-            newest = F.max("_patch").over(Window.partitionBy(*map(quoted, self.key)))
-            versions = ranges.apply(self._stacked(self.layers, parts), lambda of: of.withColumn("_newest", newest))
+        are_large = patched > LARGE_PATCHES * base.rows
+        if are_large and (ranges := KeyRanges.plan(rows, self.key, size, repeats=False, by_series=True)):
+            newest = F.max("_patch").over(Window.partitionBy(*map(quoted, self.key), PART))
+            stacked = self._stacked(self.layers, parts).withColumn(PART, part_number(self.layout))
+            versions = ranges.apply(stacked, lambda of: of.withColumn("_newest", newest), [PART]).drop(PART)
             return versions.where(f"_patch = _newest AND {WITHDRAWN} IS NULL").drop("_patch", "_newest", WITHDRAWN)
         changes = self._newest(patches, parts)
         unchanged = join_groups(rows, changes.select(*map(quoted, self.key)), self.key, "anti")
         return unchanged.union(changes.where(F.isnull(WITHDRAWN)).drop(WITHDRAWN))
 
+    def read_rivals(self, parts: Collection[int], deciding: Sequence[str]) -> DataFrame:
+        """The stored rows of some parts that a new row has to beat by the ``deciding`` columns.
+
+        Replaced rows are left in if they have lost by the same columns. They cannot win, so no shuffle removes them.
+        """
+        if self.won_by and self.won_by == tuple(deciding):
+            return self._stacked(self.layers, parts).drop("_patch", WITHDRAWN)
+        return self.read(parts)
+
     def read_dates(self, date_col: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
         """At least the rows between two days, without listing the folders of other periods."""
         months = next((months for months in range(1, 13) if by_period(date_col, months) == self.layout), None)
@@ -92,7 +108,12 @@ class Snapshot:
         return self.read().count() if self.layers[1:] else self.layers[0].rows
 
     def patch(
-        self, rows: DataFrame, key: Sequence[str], built_from: Mapping[str, Any] | None = None, gather: bool = True
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        built_from: Mapping[str, Any] | None = None,
+        gather: bool = True,
+        won_by: tuple[str, ...] = (),
     ) -> None:
         """Let rows, one per key, replace the stored ones of their keys. Without any, the table keeps its files."""
         added = (field for field in rows.schema if field.name not in (*self.schema.names, WITHDRAWN))
@@ -100,13 +121,14 @@ class Snapshot:
         changed = replace(self, built_from=built_from)
         if layer.rows:
             schema = StructType([*self.schema, *added])
+            changed = replace(changed, won_by=won_by if won_by == self.won_by or len(self.layers) == 1 else ())
             changed = replace(changed, schema=schema, key=tuple(key), layers=(*self.layers, layer))._merged()
         if changed != self:
             changed.commit()
 
     def commit(self) -> None:
         """Make this the table's next state."""
-        fields = {name: getattr(self, name) for name in ("layout", "layers", "key", "built_from")}
+        fields = {name: getattr(self, name) for name in ("layout", "layers", "key", "built_from", "won_by")}
         self.table.manifests.add({"schema": self.schema.jsonValue(), **fields}, {"number": self.number})
 
     def _merged(self) -> Snapshot:
@@ -151,8 +173,9 @@ class SnapshotTable:
         if not (manifest := self.manifests.latest()):
             return None
         schema, layers = StructType.fromJson(manifest["schema"]), tuple(map(Layer._make, manifest["layers"]))
+        key, won_by = tuple(manifest["key"]), tuple(manifest.get("won_by", ()))
         return Snapshot(
-            self, manifest["number"], schema, manifest["layout"], layers, tuple(manifest["key"]), manifest["built_from"]
+            self, manifest["number"], schema, manifest["layout"], layers, key, manifest["built_from"], won_by
         )
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame | None:
