@@ -76,11 +76,12 @@ def compact(lake: Lake, names: Iterable[str] | None = None) -> Outcome[Reduction
 def rebuild(lake: Lake, specs: Sequence[DatasetSpec]) -> dict[str, Reduction]:
     """Compact datasets that are stored together and have one key, in a single job."""
     spec, state = specs[0], lake.raw.state(specs)
-    if not (before := lake.raw.count_rows(specs)):
+    counts = lake.raw.count_rows(specs)
+    if not (before := counts.by_dataset):
         return {}
     raw = in_one_task_if_tiny(lake.raw.read(specs))
-    layout = layout_of(spec, raw)
-    ranges = KeyRanges.plan(raw, identity_columns(raw.columns, spec.natural_key), sum(before.values()))
+    layout, identity = layout_of(spec, raw), identity_columns(raw.columns, spec.natural_key)
+    ranges = KeyRanges.plan(raw, identity, sum(before.values()), load=counts.load)
     # No name is missing, but only if the schema says so can the rows be written without another sort.
     named = raw.withColumn("dataset", F.coalesce("dataset", F.lit("")))
     curated = curate_in_parts(named, spec.natural_key, layout, ranges, keep_part=True)

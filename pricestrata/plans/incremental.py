@@ -89,7 +89,8 @@ def compact_incrementally(lake: Lake, names: Iterable[str] | None = None) -> Out
         table = lake.curated.table(spec.name)
         if not _merge_new_batches(table, raw, spec):
             return rebuild(lake, specs)
-        return {spec.name: Reduction(spec.name, raw.count_rows(specs)[spec.name], table.current().count(), spec.keyed)}
+        raw_rows = raw.count_rows(specs).by_dataset[spec.name]
+        return {spec.name: Reduction(spec.name, raw_rows, table.current().count(), spec.keyed)}
 
     return lake.run_per_scan(lake.registry.pick(names), catch_up)
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pricestrata import DATASETS, Lake
+from pricestrata import DATASETS, Lake, Registry
 from pricestrata.operators.dedup import curate, identity_columns
 from pricestrata.operators.skew import HOT_KEY_ROWS, OPEN_FILES, TASK_ROWS, KeyRanges
 from pricestrata.plans.compaction import compact, compact_rows
 from pricestrata.store.layout import IN_ONE_PART, PART, by_period, curate_in_parts
-from pricestrata.store.raw import RawFolders
-from tests.support import day, physical_plan, rows_of
+from pricestrata.store.raw import RawFolders, RawTables
+from tests.support import counted_reads, day, physical_plan, rows_of
 
 SERIES = DATASETS["macro_cpi"]
 
@@ -88,6 +89,29 @@ def test_hot_and_null_keys_are_curated_as_in_a_small_table(spark, configure, key
     assert rows_of(curate_in_parts(rows, key, by_period("date", 12), ranges)) == rows_of(curate(rows, key))
 
 
+def lake_over(rows, folder, key=SERIES.natural_key) -> Lake:
+    """A lake with three datasets in one consolidated table."""
+    specs = [replace(SERIES, name=name, natural_key=key, raw_table="all") for name in (SERIES.name, "other", "empty")]
+    return replace(Lake.at(rows.sparkSession, str(folder), Registry(specs)), raw=RawTables(lambda _: rows))
+
+
+def test_one_scan_counts_a_consolidated_table_and_finds_its_hot_keys(spark, tmp_path):
+    rows, reads = counted_reads(fetches(spark))
+    assert compact(lake_over(rows, tmp_path)).results[SERIES.name].raw_rows == 2400
+    assert reads.value == 3 * 2400
+
+
+@pytest.mark.parametrize(("key", "distinct"), [(SERIES.natural_key, 1), ((), 1200), (("series_id", "absent"), 1200)])
+def test_null_and_repeated_rows_of_a_consolidated_table_are_counted_exactly(spark, tmp_path, configure, key, distinct):
+    configure({HOT_KEY_ROWS.setting: 100})
+    nulls = {"dataset": F.lit("other"), "series_id": F.lit(None), "date": F.lit(None)}
+    unregistered = fetches(spark).withColumn("dataset", F.when(F.col("value") < 600, "unregistered"))
+    rows = fetches(spark).union(fetches(spark)).union(fetches(spark).withColumns(nulls)).union(unregistered)
+    outcome = compact(lake_over(rows, tmp_path, key))
+    counts = {name: (reduction.raw_rows, reduction.curated_rows) for name, reduction in outcome.results.items()}
+    assert counts == {SERIES.name: (4800, 1200), "other": (2400, distinct)} and not outcome.failures
+
+
 @pytest.mark.parametrize(("batch", "files"), [("id div 200", 4), ("id % 10", 10)])
 def test_batches_are_shuffled_only_if_they_are_scattered(spark, tmp_path, batch, files):
     rows = spark.range(400, numPartitions=4).withColumn("dataset", F.lit("d"))
